@@ -1,0 +1,232 @@
+"""Outlier models fitted separately for each group: isolation forest and local outlier factor."""
+
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pricewarden import policy
+from pricewarden.functions.numeric import min_max_scaled
+from pricewarden.kernels.arrays import matrix
+from pricewarden.kernels.forest import Forest, grow, score
+from pricewarden.kernels.nearest import DENSITY_GUARD, local_outlier_factors
+from pricewarden.operators.blocks import cogroup_in_blocks
+from pricewarden.operators.groups import Groups
+from pricewarden.operators.keyed import top_per_key
+from pricewarden.operators.neighbours import neighbours_across_tasks
+from pricewarden.operators.statistics import hot_tails, tail_columns
+from pricewarden.sources.scratch import materialize
+
+# Scores all points of one group, given how many of them, from the first, the model is fitted on.
+GroupScorer = Callable[[np.ndarray, int, object], np.ndarray]
+
+
+class Space(NamedTuple):
+    """The columns that make rows points: a bigint id, unique in its group, and finite doubles."""
+
+    id_column: str
+    features: Sequence[str]
+
+
+class Detector(ABC):
+    """A model that can score a group inside one task or, if the group is hot, across many."""
+
+    score_column: str
+    # By how much a score must exceed the group's cutoff to be flagged.
+    flag_margin = 0.0
+
+    @abstractmethod
+    def in_task(self) -> GroupScorer:
+        """The function that scores a small group."""
+
+    @abstractmethod
+    def across_tasks(self, rows: DataFrame, key: str, space: Space) -> DataFrame:
+        """Add the score to materialized rows of hot groups, fitting on those marked ``fitted``."""
+
+    def is_flagged(self) -> Column:
+        """On the result of ``with_outlier_scores``: true above the group's cutoff."""
+        _, _, cutoff = tail_columns(self.score_column)
+        return F.col(self.score_column) - F.col(cutoff) > self.flag_margin
+
+    def scaled_score(self) -> Column:
+        """On the result of ``with_outlier_scores``: the score from 0 to 1 within its group."""
+        low, high, _ = tail_columns(self.score_column)
+        return min_max_scaled(self.score_column, low, high)
+
+
+def with_outlier_scores(
+    groups: Groups,
+    space: Space,
+    detectors: Sequence[Detector],
+    fitted: Column | None = None,
+    quantile: float = policy.FLAG_QUANTILE,
+) -> DataFrame:
+    """Add each detector's score, with the minimum, maximum and quantile of it in the group.
+
+    Models and these ``tail_columns`` come from the ``fitted`` rows only, which by default are all.
+    Small groups pass through Python once for all detectors.
+    """
+    key, (id_column, features) = groups.key, space
+    groups = groups.with_columns(fitted=F.lit(True) if fitted is None else fitted)
+    scorers = {(d.score_column, *tail_columns(d.score_column)): d.in_task() for d in detectors}
+    added = ", ".join(f"{name} double" for names in scorers for name in names)
+    schema = f"{groups.small.schema.toDDL()}, {added}"
+
+    def score_group(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("fitted", "descending"), (id_column, "ascending")])
+        points, known = matrix(group, features), np.count_nonzero(group["fitted"].to_numpy())
+        columns = dict(zip(group.column_names, group.columns, strict=True))
+        for (name, *tail_names), scorer in scorers.items():
+            columns[name] = scorer(points, known, group[key][0].as_py())
+            tail = np.quantile(columns[name][:known], [0, 1, quantile])
+            columns.update(zip(tail_names, np.outer(tail, np.ones(len(points))), strict=True))
+        return pa.table(columns)
+
+    def score_hot(rows: DataFrame) -> DataFrame:
+        for detector in detectors:
+            rows = materialize(detector.across_tasks(materialize(rows), key, space))
+            tails = hot_tails(groups, rows.where("fitted"), detector.score_column, quantile)
+            rows = rows.join(tails, key)
+        return rows
+
+    scored = groups.map(lambda rows: rows.groupBy(key).applyInArrow(score_group, schema), score_hot)
+    return scored.rows().drop("fitted")
+
+
+@dataclass(frozen=True)
+class IsolationForest(Detector):
+    """Scores a point by how few random cuts isolate it. The result ignores the order of rows."""
+
+    trees: int = policy.FOREST_TREES
+    sample: int = policy.FOREST_SAMPLE
+    seed: int = policy.FOREST_SEED
+
+    score_column = "raw_score"
+
+    def in_task(self) -> GroupScorer:
+        fit = partial(grow, **asdict(self))
+        return lambda points, known, group: score(fit(points[:known], group), points)
+
+    def across_tasks(self, rows: DataFrame, key: str, space: Space) -> DataFrame:
+        forests = self._grow(self._pool(rows.where("fitted"), key, space), key, space, [], 1.0)
+        return self.apply(forests, rows, key, space)
+
+    def scaled_score(self) -> Column:
+        """The scale is anchored at the top: a group's highest score gives exactly 1."""
+        low, high, _ = tail_columns(self.score_column)
+        return 1 - min_max_scaled(-F.col(self.score_column), -F.col(high), -F.col(low))
+
+    def fit(
+        self,
+        groups: Groups,
+        space: Space,
+        carried: Sequence[str] = (),
+        quantile: float = policy.FLAG_QUANTILE,
+    ) -> DataFrame:
+        """One row per group: its ``forest`` and the ``cutoff``, that quantile of its rows' scores.
+
+        The ``carried`` columns, constant within a group, are kept beside them.
+        """
+        key = groups.key
+
+        def fit_hot(rows: DataFrame) -> DataFrame:
+            rows = materialize(rows)
+            pool = self._pool(rows, key, space)
+            forests = materialize(self._grow(pool, key, space, carried, quantile).drop("cutoff"))
+            scores = materialize(self.apply(forests, rows.drop(*carried), key, space))
+            tails = hot_tails(groups, scores, self.score_column, quantile)
+            cutoff = F.col(tail_columns(self.score_column)[-1]).alias("cutoff")
+            return forests.join(tails.select(key, cutoff), key)
+
+        points = groups.select(key, space.id_column, *space.features, *carried)
+        grow_small = partial(self._grow, key=key, space=space, carried=carried, quantile=quantile)
+        return points.map(grow_small, fit_hot).rows()
+
+    @classmethod
+    def apply(cls, forests: DataFrame, rows: DataFrame, key: str, space: Space) -> DataFrame:
+        """Score rows with the forest of their group. Rows of a group without one are left out."""
+        name, features = cls.score_column, space.features
+
+        def task(block: pa.Table, model: pa.Table) -> pa.Table:
+            forest = Forest.from_bytes(model["forest"][0].as_py())
+            return block.append_column(name, [score(forest, matrix(block, features))])
+
+        schema = f"{rows.schema.toDDL()}, {name} double"
+        models = forests.select(key, "forest")
+        return cogroup_in_blocks(rows, models, [key], space.id_column, task, schema)
+
+    def _pool(self, rows: DataFrame, key: str, space: Space) -> DataFrame:
+        """A uniform draw of as many rows as all trees use together, for the trees to draw from."""
+        shard = F.pmod(F.xxhash64(F.lit(self.seed), space.id_column), self.trees)
+        lot = F.xxhash64(space.id_column, F.lit(self.seed))
+        sharded = rows.withColumn("shard", shard)
+        return top_per_key(sharded, [key, "shard"], [lot], self.sample, "lot").drop("shard", "lot")
+
+    def _grow(
+        self, rows: DataFrame, key: str, space: Space, carried: Sequence[str], quantile: float
+    ) -> DataFrame:
+        (id_column, features), fit = space, partial(grow, **asdict(self))
+
+        def task(group: pa.Table) -> pa.Table:
+            points = matrix(group.sort_by(id_column), features)
+            forest = fit(points, group[key][0].as_py())
+            model = group.select([key, *carried]).slice(0, 1)
+            model = model.append_column("forest", [[forest.to_bytes()]])
+            return model.append_column("cutoff", [[np.quantile(score(forest, points), quantile)]])
+
+        schema = f"{rows.select(key, *carried).schema.toDDL()}, forest binary, cutoff double"
+        points = rows.select(key, id_column, *features, *carried)
+        return points.groupBy(key).applyInArrow(task, schema)
+
+
+@dataclass(frozen=True)
+class LocalOutlierFactor(Detector):
+    """Scores a point by how much denser the surroundings of its neighbours are than its own."""
+
+    neighbours: int = policy.NEIGHBOURS
+
+    score_column = "lof"
+    # Points with the same neighbours differ in their factors only by rounding.
+    flag_margin = 1e-9
+
+    def in_task(self) -> GroupScorer:
+        k = self.neighbours
+        return lambda points, known, group: local_outlier_factors(points, known, k)
+
+    def across_tasks(self, rows: DataFrame, key: str, space: Space) -> DataFrame:
+        identity = [key, space.id_column, "fitted"]
+        lists = materialize(neighbours_across_tasks(rows, key, *space, self.neighbours))
+        edges = lists.select(*identity, F.explode("neighbours").alias("edge")).select(
+            *identity, F.col("edge.id").alias("neighbour"), "edge.distance"
+        )
+
+        def of_neighbour(points: DataFrame, value: Column) -> DataFrame:
+            neighbour = F.col(space.id_column).alias("neighbour")
+            values = points.where("fitted").select(key, neighbour, value.alias("value"))
+            return edges.join(values, [key, "neighbour"])
+
+        reach = F.greatest("distance", "value")
+        densities = materialize(
+            of_neighbour(lists, F.array_max("neighbours.distance"))
+            .groupBy(identity)
+            .agg((1 / (F.avg(reach) + DENSITY_GUARD)).alias("density"))
+        )
+        factors = (
+            of_neighbour(densities, F.col("density"))
+            .groupBy(identity)
+            .agg(F.avg("value").alias("around"))
+            .join(densities, identity)
+            .select(*identity, (F.col("around") / F.col("density")).alias(self.score_column))
+        )
+        return rows.join(factors, identity, "left").fillna({self.score_column: 1.0})
+
+
+# The models as the surveillance policy configures them.
+FOREST = IsolationForest()
+LOF = LocalOutlierFactor()

@@ -1,0 +1,95 @@
+"""Generating clean price histories for the funds in the master, to hold drills on."""
+
+import math
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from pricewarden import policy
+from pricewarden.functions.assumptions import assumed_correlation, assumed_drift, assumed_volatility
+from pricewarden.functions.dates import days_between, is_weekday
+from pricewarden.functions.draws import standard_normal, uniform
+from pricewarden.functions.numeric import is_finite, rounded
+from pricewarden.operators.calendar import numbered_dates
+from pricewarden.operators.ordering import number_rows, so_far
+from pricewarden.sources.schemas import FUND_DAY, FUNDS, INPUTS, PRICES, conform
+from pricewarden.sources.tables import Source, read_table
+
+FIRST_DATE = date(2023, 1, 2)
+LAST_DATE = date(2025, 12, 31)
+
+# Regimes follow each other in this cycle, each lasting from 40 to 119 weekdays.
+REGIME_CYCLE = "bull neutral bear neutral stress neutral bull neutral bear neutral".split()
+REGIME_DAYS = range(40, 120)
+
+# The benchmark's drift and volatility as shares of the fund's.
+BENCHMARK_DRIFT_SHARE = 0.8
+BENCHMARK_VOLATILITY_SHARE = 0.9
+
+SHARES_OUTSTANDING = 1_000_000
+RETURN_DECIMALS = 8
+
+
+def regime_calendar(spark: SparkSession, first: date, last: date, seed: int) -> DataFrame:
+    """The weekdays from ``first`` through ``last``, with ``day_index`` and ``market_regime``."""
+    dates = F.explode(days_between(F.lit(first), F.lit(last))).alias("price_date")
+    weekdays = numbered_dates(spark.range(1).select(dates).where(is_weekday("price_date")))
+
+    enough_periods = max(0, (last - first).days) // REGIME_DAYS.start + 1
+    length = REGIME_DAYS.start + F.floor(uniform(seed, "regime", "id") * len(REGIME_DAYS))
+    end = F.sum(length).over(so_far(Window.orderBy("id")))
+    periods = spark.range(enough_periods).select(
+        F.lit(REGIME_CYCLE)[F.col("id") % len(REGIME_CYCLE)].alias("market_regime"),
+        F.sequence(end - length, end - 1).alias("days"),
+    )
+    regimes = periods.select("market_regime", F.explode("days").alias("day_index"))
+    return weekdays.join(regimes, "day_index").select("price_date", "day_index", "market_regime")
+
+
+def generate_prices(
+    spark: SparkSession,
+    source: Source,
+    first_date: date = FIRST_DATE,
+    last_date: date = LAST_DATE,
+    seed: int = 7,
+) -> DataFrame:
+    """Generate a ``fact_nav_pricing`` table: a price per weekday for each fund of a known class.
+
+    Returns are normal, with the drift and volatility assumed for the asset class in the day's
+    regime, and follow a benchmark drawn alike. The NAV compounds them from the fund's initial one.
+    """
+    funds = read_table(spark, source, FUNDS).select("fund_id", "asset_class", "initial_nav")
+    funds = funds.where(assumed_correlation().isNotNull() & is_finite("initial_nav"))
+    calendar = regime_calendar(spark, first_date, last_date, seed)
+    # The funds are spread out before they multiply into days, so the days need no shuffle.
+    days = (
+        number_rows(funds, ["fund_id"], "fund_index", first=0)
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "fund_id")
+        .withColumn("price_date", F.explode(days_between(F.lit(first_date), F.lit(last_date))))
+        .join(F.broadcast(calendar), "price_date")
+    )
+
+    drift = assumed_drift() / policy.TRADING_DAYS_PER_YEAR
+    volatility = assumed_volatility() / math.sqrt(policy.TRADING_DAYS_PER_YEAR)
+    link = assumed_correlation()
+    market_shock = BENCHMARK_VOLATILITY_SHARE * standard_normal(seed, "market", *FUND_DAY)
+    own_shock = F.sqrt(1 - link * link) * standard_normal(seed, "fund", *FUND_DAY)
+    history = so_far(Window.partitionBy("fund_id").orderBy("price_date"))
+    paths = (
+        days.withColumn("benchmark", BENCHMARK_DRIFT_SHARE * drift + volatility * market_shock)
+        .withColumn("gain", drift + link * F.col("benchmark") + volatility * own_shock)
+        .withColumn("nav", F.col("initial_nav") * F.product(1 + F.col("gain")).over(history))
+    )
+
+    ids_per_fund = (last_date - first_date).days + 1
+    published = {
+        "nav_id": F.col("fund_index") * ids_per_fund + F.col("day_index") + 1,
+        "total_net_assets": rounded(F.col("nav") * SHARES_OUTSTANDING, policy.ASSET_DECIMALS),
+        "shares_outstanding": F.lit(SHARES_OUTSTANDING),
+        "nav_value": rounded("nav", policy.NAV_DECIMALS),
+        "benchmark_return": rounded("benchmark", RETURN_DECIMALS),
+        "daily_return": rounded("gain", RETURN_DECIMALS),
+        "is_injected_anomaly": F.lit(False),
+    }
+    return conform(paths.withColumns(published), INPUTS[PRICES])
