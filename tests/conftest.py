@@ -63,3 +63,10 @@ def hot_groups(spark):
     uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with settings(spark, {TASK_ROWS_SETTING: "60", "spark.sql.shuffle.partitions": "4"} | uncoalesced):
         yield
+
+
+@pytest.fixture(params=["small groups", "hot groups"])
+def any_groups(request):
+    """Run a test with both kinds of plan."""
+    if request.param == "hot groups":
+        request.getfixturevalue("hot_groups")

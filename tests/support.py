@@ -1,6 +1,7 @@
 """Building input folders and comparing results."""
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from pathlib import Path
@@ -45,6 +46,13 @@ def by_key(result: DataFrame | Iterable[dict], *key: str) -> dict:
     return indexed
 
 
+def grouped(result: DataFrame | Iterable[dict], key: str) -> dict[object, Rows]:
+    groups = defaultdict(list)
+    for row in rows_of(result):
+        groups[row[key]].append(row)
+    return groups
+
+
 def run_sql(folder: str, statement: str) -> Rows:
     with duckdb.connect() as connection:
         for name in INPUTS:
@@ -55,11 +63,11 @@ def run_sql(folder: str, statement: str) -> Rows:
 
 def assert_same_rows(actual, expected, rel: float = 1e-9, absolute: float = 1e-9) -> None:
     """Compare in any order: doubles within a tolerance, everything else exactly."""
-    actual, expected = (sorted(rows_of(rows), key=_exact_part) for rows in (actual, expected))
+    actual, expected = (sorted(rows_of(rows), key=_order) for rows in (actual, expected))
     assert [_exact_part(row) for row in actual] == [_exact_part(row) for row in expected]
     for got, wanted in zip(actual, expected, strict=True):
         for name, value in wanted.items():
-            if isinstance(value, float) and math.isfinite(value):
+            if _is_double(value):
                 assert math.isclose(got[name], value, rel_tol=rel, abs_tol=absolute), (got, wanted)
 
 
@@ -76,10 +84,13 @@ def settings(spark: SparkSession, values: Mapping[str, str]):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+def _is_double(value: object) -> bool:
+    return isinstance(value, float) and math.isfinite(value)
+
+
 def _exact_part(row: dict) -> str:
-    return repr(
-        {
-            name: "a double" if isinstance(value, float) and math.isfinite(value) else value
-            for name, value in row.items()
-        }
-    )
+    return repr({name: "a double" if _is_double(value) else value for name, value in row.items()})
+
+
+def _order(row: dict) -> tuple:
+    return _exact_part(row), [value for value in row.values() if _is_double(value)]
