@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from pricewarden.functions.numeric import ColumnOrName
 
-_SHUFFLE_STEPS = 48
+# Each step about halves what is left of the starting order.
+_SHUFFLE_STEPS = 32
 
 
 def uniform(seed: int, purpose: str, *keys: ColumnOrName) -> Column:
@@ -29,11 +30,11 @@ def shuffled_position(position: Column, size: int, seed: int, key: ColumnOrName)
     row. This is the swap-or-not shuffle of Hoang, Morris and Rogaway (CRYPTO 2012).
     """
 
-    def swap_or_not(current: Column, step: Column) -> Column:
-        step_key = F.xxhash64(F.lit(seed), key, step)
-        partner = F.pmod(F.pmod(step_key, size) - current, size)
+    def swap_or_not(current: Column, step_key: Column) -> Column:
+        partner = F.pmod(step_key - current, size)
         coin = F.xxhash64(step_key, F.greatest(current, partner))
         return F.when(coin < 0, partner).otherwise(current)
 
     steps = F.sequence(F.lit(1), F.lit(_SHUFFLE_STEPS))
-    return F.aggregate(steps, position.cast("long"), swap_or_not)
+    step_keys = F.transform(steps, lambda step: F.shiftright(F.xxhash64(F.lit(seed), key, step), 1))
+    return F.aggregate(step_keys, position.cast("long"), swap_or_not)

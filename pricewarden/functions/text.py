@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from pricewarden.functions.numeric import ColumnOrName, finite
 
-# The look-behind makes the second branch try each run of white space once, not once per character.
-_OUTER_WHITE_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
+# The characters with Unicode's White_Space property.
+_WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def fixed(value: ColumnOrName, places: int) -> Column:
@@ -29,7 +32,7 @@ def fixed(value: ColumnOrName, places: int) -> Column:
 
 def strip(text: ColumnOrName) -> Column:
     """Remove Unicode white space from both ends; ``trim`` removes only spaces."""
-    return F.regexp_replace(text, _OUTER_WHITE_SPACE, "")
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def to_ascii(text: ColumnOrName) -> Column:

@@ -7,11 +7,12 @@ import pyarrow as pa
 
 
 def matrix(table: pa.Table, columns: Sequence[str]) -> np.ndarray:
-    """The named double columns as a matrix with one row per table row."""
+    """The named columns as a matrix with one row per table row."""
     return np.column_stack([table[name].to_numpy() for name in columns])
 
 
-def lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
-    """Cut a flat array into consecutive lists of the given lengths."""
-    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, values)
+def lists(values: np.ndarray, chosen: np.ndarray | bool = True) -> pa.ListArray:
+    """One list for each row of a matrix, holding all its values or the ``chosen`` ones."""
+    chosen = np.broadcast_to(chosen, values.shape)
+    offsets = np.concatenate([[0], chosen.sum(axis=1).cumsum()]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, values[chosen])

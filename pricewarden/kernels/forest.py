@@ -35,42 +35,21 @@ def expected_path(size: np.ndarray) -> np.ndarray:
     return np.where(size > 2, depth, size == 2)
 
 
-def grow(points: np.ndarray, group: object, trees: int, sample: int, seed: int) -> Forest:
-    """Fit a forest. Its random draws depend only on the seed, the group and the row order."""
+def fit(
+    points: np.ndarray, group: object, trees: int, sample: int, seed: int
+) -> tuple[Forest, np.ndarray]:
+    """Grow a forest and score the points. The draws depend on seed, group and row order only."""
     random = np.random.default_rng([seed, *str(group).encode()])
     count = len(points)
     if count == 1:
-        return Forest(np.full(trees, LEAF), np.ones(trees))
+        return Forest(np.full(trees, LEAF), np.ones(trees)), np.array([0.5])
     if count <= sample:
-        sample, rows = count, np.tile(np.arange(count), trees)
-    else:
-        draws = [random.choice(count, sample, replace=False, shuffle=False) for _ in range(trees)]
-        rows = np.concatenate(draws)
-
-    path_below = expected_path(np.arange(sample + 1))
-    max_depth = (sample - 1).bit_length()
-    node, nodes = np.repeat(np.arange(trees), sample), trees
-    features, values = [], []
-    for depth in range(max_depth + 1):
-        size = np.bincount(node, minlength=nodes)
-        path = (depth + path_below[size]) / path_below[sample]
-        if depth == max_depth:
-            features.append(np.full(nodes, LEAF))
-            values.append(path)
-            break
-        feature, coordinate, low, high = _choose_features(points, rows, node, size, random)
-        threshold = low + random.random(nodes) * (high - low)
-        # Rounding may lift a threshold to the top of its range, which would split off nothing.
-        threshold = np.where(threshold < high, threshold, low)
-        splits = low < high
-        features.append(np.where(splits, feature, LEAF))
-        values.append(np.where(splits, threshold, path))
-
-        left_child = 2 * np.cumsum(splits) - 2
-        going_on = np.flatnonzero(splits[node])
-        node = (left_child[node] + (coordinate > threshold[node]))[going_on]
-        rows, nodes = rows[going_on], 2 * np.count_nonzero(splits)
-    return Forest(np.concatenate(features), np.concatenate(values))
+        # Every tree holds every point, so growing them has already walked all the paths.
+        forest, paths = _grow(points, np.tile(np.arange(count), (trees, 1)), random)
+        return forest, 2.0 ** -paths.mean(axis=1)
+    samples = [random.choice(count, sample, replace=False, shuffle=False) for _ in range(trees)]
+    forest, _ = _grow(points, np.array(samples), random)
+    return forest, score(forest, points)
 
 
 def score(forest: Forest, points: np.ndarray) -> np.ndarray:
@@ -101,6 +80,39 @@ def score(forest: Forest, points: np.ndarray) -> np.ndarray:
     return 2.0**-mean_path
 
 
+def _grow(
+    points: np.ndarray, samples: np.ndarray, random: np.random.Generator
+) -> tuple[Forest, np.ndarray]:
+    """Grow a tree on each row of ``samples``; also return the sampled points' paths by tree."""
+    trees, sample = samples.shape
+    rows, node = samples.T.ravel(), np.tile(np.arange(trees), sample)
+    path_below = expected_path(np.arange(sample + 1))
+    # A leaf stays on as its own only child, which is cheaper than taking its points out.
+    depth, is_new = np.zeros(trees), np.ones(trees, dtype=bool)
+    features, values = [], []
+    for levels_left in reversed(range((sample - 1).bit_length() + 1)):
+        size = np.bincount(node)
+        path = (depth + path_below[size]) / path_below[sample]
+        if levels_left == 0:
+            break
+        feature, coordinate, low, high = _choose_features(points, rows, node, size, random)
+        share = random.random(len(size))
+        threshold = np.maximum(low, (1 - share) * low + share * high)
+        # Rounding may lift a threshold to the top of its range, which would split off nothing.
+        threshold = np.where(threshold < high, threshold, low)
+        splits = low < high
+        features.append(np.where(splits, feature, LEAF)[is_new])
+        values.append(np.where(splits, threshold, path)[is_new])
+
+        children = 1 + splits
+        node = (np.cumsum(children) - children)[node] + (coordinate > threshold[node])
+        depth, is_new = np.repeat(depth + splits, children), np.repeat(splits, children)
+    features.append(np.full(np.count_nonzero(is_new), LEAF))
+    values.append(path[is_new])
+    forest = Forest(np.concatenate(features), np.concatenate(values))
+    return forest, path[node].reshape(sample, trees)
+
+
 def _choose_features(
     points: np.ndarray,
     rows: np.ndarray,

@@ -1,7 +1,7 @@
 """Applying planned errors one after another, each to the price that the earlier ones left."""
 
-from collections.abc import Iterable, Iterator
-from itertools import batched, groupby
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched, chain, groupby
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -9,7 +9,7 @@ import pyarrow as pa
 
 from pricewarden.policy import NAV_DECIMALS, STALE_KIND
 
-_OUTPUT_ROWS = 10_000
+_BATCH_ROWS = 50_000
 
 CHANGES = pa.schema(
     {
@@ -35,31 +35,61 @@ class Touch(NamedTuple):
     magnitude: float
 
 
+# The prices that one entry changes, starting with the one whose NAV it reads.
+Entry = list[Touch]
+
+
 def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn a sorted stream of touches into the final values of the prices they change.
 
     Only the prices of the current stretch are held in memory, however many entries it has.
     """
-    touches = (
-        Touch(*values) for batch in batches for values in zip(*batch.to_pydict().values())
-    )
-    stretches = groupby(touches, attrgetter("fund_id", "stretch"))
-    changes = (change for _, stretch in stretches for change in _final_values(stretch))
-    for rows in batched(changes, _OUTPUT_ROWS):
-        yield pa.record_batch(list(zip(*rows)), schema=CHANGES)
+    stretches = groupby(_entries(batches), lambda entry: (entry[0].fund_id, entry[0].stretch))
+    changes = chain.from_iterable(_final_values(entries) for _, entries in stretches)
+    return _as_batches(changes, CHANGES)
+
+
+def without_overwritten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop entries that cannot affect the outcome from any consecutive part of a sorted stream."""
+    first = next(batches, None)
+    if first is not None:
+        parts = batched(_entries(chain([first], batches)), _BATCH_ROWS)
+        touches = (touch for part in parts for entry in _effective(part) for touch in entry)
+        yield from _as_batches(touches, first.schema)
+
 
+def _entries(batches: Iterable[pa.RecordBatch]) -> Iterator[Entry]:
+    """Gather touches into entries, leaving out those without a price on their own date."""
+    touches = (Touch(*row) for batch in batches for row in zip(*batch.to_pydict().values()))
+    for _, (start, *following) in groupby(touches, attrgetter("plan_idx")):
+        if start.offset == 0:
+            yield [start, *following] if start.kind == STALE_KIND else [start]
 
-def _final_values(touches: Iterable[Touch]) -> Iterator[tuple]:
+
+def _final_values(entries: Iterable[Entry]) -> Iterator[tuple]:
     navs, labels = {}, {}
-    for plan_idx, entry in groupby(touches, attrgetter("plan_idx")):
-        start, *following = entry
-        if start.offset > 0:
-            continue
-        nav = navs.get(start.nav_id, start.nav_value)
-        if start.kind == STALE_KIND:
-            for touch in (start, *following):
-                navs[touch.nav_id], labels[touch.nav_id] = nav, (0.0, start.kind, plan_idx)
-        else:
-            navs[start.nav_id] = round(nav * (1 + start.magnitude), NAV_DECIMALS)
-            labels[start.nav_id] = (start.magnitude, start.kind, plan_idx)
+    for entry in entries:
+        start = entry[0]
+        nav, daily_return = navs.get(start.nav_id, start.nav_value), 0.0
+        if start.kind != STALE_KIND:
+            nav, daily_return = round(nav * (1 + start.magnitude), NAV_DECIMALS), start.magnitude
+        for touch in entry:
+            navs[touch.nav_id] = nav
+            labels[touch.nav_id] = (daily_return, start.kind, start.plan_idx)
     return ((nav_id, nav, *labels[nav_id]) for nav_id, nav in navs.items())
+
+
+def _effective(entries: Sequence[Entry]) -> list[Entry]:
+    """Going backwards, keep the entries that change a price which is read later or left as it is."""
+    overwritten, kept = set(), []
+    for entry in reversed(entries):
+        changed = {touch.nav_id for touch in entry}
+        if not changed <= overwritten:
+            kept.append(entry)
+            overwritten |= changed
+            overwritten.remove(entry[0].nav_id)
+    return kept[::-1]
+
+
+def _as_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    return (pa.record_batch(list(zip(*part)), schema=schema) for part in batched(rows, _BATCH_ROWS))

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricewarden.operators.groups import task_rows
-from pricewarden.operators.keyed import checked_lookup
+from pricewarden.operators.sizing import checked_lookup, spread, task_rows
 
 
 def cogroup_in_blocks(
@@ -18,15 +17,15 @@ def cogroup_in_blocks(
     id_column: str,
     task: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType | str,
-    sized_by: DataFrame | None = None,
+    waves: int = 1,
 ) -> DataFrame:
     """Run ``task(block, side)`` on bounded blocks of each key's rows, with all its ``side`` rows.
 
-    The caller bounds ``side`` per key. Keys that lack either side give nothing. ``sized_by`` is a
-    cheaper table with no fewer rows for any key; without it, ``rows`` is computed twice.
+    The caller bounds ``side`` per key. Keys that lack either side give nothing. ``rows`` is read
+    twice. Where keys are few and large, several ``waves`` of tasks keep them from piling up in one.
     """
     limit = task_rows(rows.sparkSession)
-    sizes = (rows if sized_by is None else sized_by).groupBy(*key).count()
+    sizes = rows.groupBy(*key).count()
     crowded = checked_lookup(
         sizes.where(F.col("count") > limit).select(*key, F.ceil(F.col("count") / limit).alias("_n"))
     )
@@ -45,4 +44,5 @@ def cogroup_in_blocks(
 
     # Fresh column identities let both sides descend from the same DataFrame.
     side = side.select(*(F.col(name).alias(name) for name in side.columns))
-    return rows.groupBy(*key).cogroup(side.groupBy(*key)).applyInArrow(run, schema)
+    rows, side = (spread(frame, *key, waves=waves).groupBy(*key) for frame in (rows, side))
+    return rows.cogroup(side).applyInArrow(run, schema)

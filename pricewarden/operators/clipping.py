@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from pricewarden.functions.numeric import holds, sample_deviation
 from pricewarden.operators.groups import Groups
-from pricewarden.operators.keyed import checked_lookup, union_all
+from pricewarden.operators.keyed import union_all
+from pricewarden.operators.sizing import checked_lookup
 from pricewarden.operators.statistics import z_score
 from pricewarden.sources.scratch import materialize
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pricewarden import policy
 from pricewarden.functions.numeric import min_max_scaled
 from pricewarden.kernels.arrays import matrix
-from pricewarden.kernels.forest import Forest, grow, score
+from pricewarden.kernels.forest import Forest, fit, score
 from pricewarden.kernels.nearest import DENSITY_GUARD, local_outlier_factors
 from pricewarden.operators.blocks import cogroup_in_blocks
 from pricewarden.operators.groups import Groups
@@ -110,8 +110,13 @@ class IsolationForest(Detector):
     score_column = "raw_score"
 
     def in_task(self) -> GroupScorer:
-        fit = partial(grow, **asdict(self))
-        return lambda points, known, group: score(fit(points[:known], group), points)
+        parameters = asdict(self)
+
+        def score_all(points: np.ndarray, known: int, group: object) -> np.ndarray:
+            forest, scores = fit(points[:known], group, **parameters)
+            return scores if known == len(points) else score(forest, points)
+
+        return score_all
 
     def across_tasks(self, rows: DataFrame, key: str, space: Space) -> DataFrame:
         forests = self._grow(self._pool(rows.where("fitted"), key, space), key, space, [], 1.0)
@@ -171,14 +176,14 @@ class IsolationForest(Detector):
     def _grow(
         self, rows: DataFrame, key: str, space: Space, carried: Sequence[str], quantile: float
     ) -> DataFrame:
-        (id_column, features), fit = space, partial(grow, **asdict(self))
+        (id_column, features), parameters = space, asdict(self)
 
         def task(group: pa.Table) -> pa.Table:
             points = matrix(group.sort_by(id_column), features)
-            forest = fit(points, group[key][0].as_py())
+            forest, scores = fit(points, group[key][0].as_py(), **parameters)
             model = group.select([key, *carried]).slice(0, 1)
             model = model.append_column("forest", [[forest.to_bytes()]])
-            return model.append_column("cutoff", [[np.quantile(score(forest, points), quantile)]])
+            return model.append_column("cutoff", [[np.quantile(scores, quantile)]])
 
         schema = f"{rows.select(key, *carried).schema.toDDL()}, forest binary, cutoff double"
         points = rows.select(key, id_column, *features, *carried)
@@ -202,9 +207,8 @@ class LocalOutlierFactor(Detector):
     def across_tasks(self, rows: DataFrame, key: str, space: Space) -> DataFrame:
         identity = [key, space.id_column, "fitted"]
         lists = materialize(neighbours_across_tasks(rows, key, *space, self.neighbours))
-        edges = lists.select(*identity, F.explode("neighbours").alias("edge")).select(
-            *identity, F.col("edge.id").alias("neighbour"), "edge.distance"
-        )
+        edge = F.inline(F.arrays_zip("neighbour_ids", "distances")).alias("neighbour", "distance")
+        edges = lists.select(*identity, edge)
 
         def of_neighbour(points: DataFrame, value: Column) -> DataFrame:
             neighbour = F.col(space.id_column).alias("neighbour")
@@ -213,7 +217,7 @@ class LocalOutlierFactor(Detector):
 
         reach = F.greatest("distance", "value")
         densities = materialize(
-            of_neighbour(lists, F.array_max("neighbours.distance"))
+            of_neighbour(lists, F.array_max("distances"))
             .groupBy(identity)
             .agg((1 / (F.avg(reach) + DENSITY_GUARD)).alias("density"))
         )

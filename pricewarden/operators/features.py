@@ -30,13 +30,13 @@ def of_known_funds(rows: DataFrame, funds: DataFrame, *fund_columns: str) -> Dat
     The master grows with the data, so there is no broadcast hint: Spark broadcasts it while its
     measured size allows and otherwise shuffles, splitting hot funds adaptively.
     """
-    how = "inner" if fund_columns else "left_semi"
-    return rows.join(funds.select("fund_id", *fund_columns), "fund_id", how)
+    return rows.join(funds.select("fund_id", *fund_columns), "fund_id")
 
 
 def fund_histories(prices: DataFrame, funds: DataFrame, *fund_columns: str) -> Groups:
     """The prices of the funds in the master, grouped by fund."""
-    return Groups.split(of_known_funds(prices, funds, *fund_columns), "fund_id", sized_by=prices)
+    histories = Groups.split(prices, "fund_id").spread()
+    return histories.map(lambda rows: of_known_funds(rows, funds, *fund_columns))
 
 
 def with_features(histories: Groups, changed: str | None = None) -> Groups:

@@ -5,35 +5,27 @@ quoted all day may hold a third of the table. ``Groups`` counts the rows per key
 the two kinds different plans with the same results. Without a hot key, only the simple plan runs.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pricewarden.operators.keyed import BROADCAST_ROWS
 from pricewarden.operators.ordering import (
     SUM,
     Accumulator,
+    LongSeries,
     Order,
-    positions_across_tasks,
-    running_across_tasks,
+    WindowColumns,
     so_far,
 )
+from pricewarden.operators.sizing import BROADCAST_ROWS, spread, task_rows
 from pricewarden.sources.scratch import materialize
 
-TASK_ROWS_SETTING = "spark.pricewarden.maxGroupRows"
-DEFAULT_TASK_ROWS = 100_000
 # Up to this many hot keys are named in a filter, which reaches the scan; more are joined.
 LISTED_KEYS = 1_000
 
 Transform = Callable[[DataFrame], DataFrame]
-WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
-
-
-def task_rows(spark: SparkSession) -> int:
-    """The most rows of one group that a task is given."""
-    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
 @dataclass(frozen=True)
@@ -82,13 +74,13 @@ class Groups:
     def drop(self, *names: str) -> "Groups":
         return self.map(lambda rows: rows.drop(*names))
 
+    def spread(self) -> "Groups":
+        """Shuffle the small groups now; later joins, windows and models by key need no other."""
+        return replace(self, small=spread(self.small, self.key))
+
     def without_copies(self, id_column: str) -> "Groups":
         """Keep one row per id. Small groups do so in the shuffle that their windows need anyway."""
-        identity = [self.key, id_column]
-        return self.map(
-            lambda rows: rows.repartition(self.key).dropDuplicates(identity),
-            lambda rows: rows.dropDuplicates(identity),
-        )
+        return self.spread().map(lambda rows: rows.dropDuplicates([self.key, id_column]))
 
     def hint(self, per_hot_key: DataFrame) -> DataFrame:
         """Broadcast a table of about one row per hot key, if there are few enough of them."""
@@ -111,7 +103,7 @@ class Groups:
         position = F.row_number().over(self._series(order)).cast("long") - 1
         return self.map(
             lambda rows: rows.withColumn(name, position),
-            lambda rows: positions_across_tasks(rows, [self.key], order, name, self.hint),
+            lambda rows: self.across_tasks(order).positions(rows, name),
         )
 
     def with_running(
@@ -121,31 +113,19 @@ class Groups:
         running = accumulator.aggregate(name).over(so_far(self._series(order)))
         return self.with_columns(**{name: value}).map(
             lambda rows: rows.withColumn(name, running),
-            lambda rows: running_across_tasks(
-                rows, [self.key], order, name, accumulator, self.hint
-            ),
+            lambda rows: self.across_tasks(order).running(rows, name, accumulator),
         )
 
     def with_trailing(self, order: Order, lookback: int, columns: WindowColumns) -> "Groups":
-        """Add window columns that look back at most ``lookback`` rows.
-
-        A hot group is cut into chunks, each led in by a copy of the last rows of the one before.
-        """
-
-        def chunked(rows: DataFrame) -> DataFrame:
-            size = max(task_rows(rows.sparkSession), lookback)
-            own_chunk = F.floor(F.col("_position") / size)
-            last_chunk = F.floor((F.col("_position") + lookback) / size)
-            chunk = Window.partitionBy(self.key, "_chunk").orderBy("_position")
-            return (
-                positions_across_tasks(rows, [self.key], order, "_position", self.hint)
-                .withColumn("_chunk", F.explode(F.sequence(own_chunk, last_chunk)))
-                .withColumns(dict(columns(chunk)))
-                .where(F.col("_chunk") == own_chunk)
-                .drop("_position", "_chunk")
-            )
-
-        return self.map(lambda rows: rows.withColumns(dict(columns(self._series(order)))), chunked)
+        """Add window columns that look back at most ``lookback`` rows."""
+        return self.map(
+            lambda rows: rows.withColumns(columns(self._series(order))),
+            lambda rows: self.across_tasks(order).trailing(rows, lookback, columns),
+        )
+
+    def across_tasks(self, order: Order) -> LongSeries:
+        """The hot groups as series in the given order."""
+        return LongSeries(self.key, order, self.hint)
 
     def _series(self, order: Order) -> WindowSpec:
         return Window.partitionBy(self.key).orderBy(*order)

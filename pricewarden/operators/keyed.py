@@ -6,11 +6,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewarden.sources.scratch import materialize
-
-# Lookup tables here have a handful of numeric columns, so this many rows take some 50 MB.
-BROADCAST_ROWS = 500_000
-
 
 def top_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int, rank: str
@@ -32,7 +27,9 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return first_per_key(rows, key, [F.desc(name) for name in order])
 
 
-def attach(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+def attach(
+    rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join figures that were just aggregated by ``key`` back onto rows.
 
     Adaptive execution splits a hot key only if both sides come straight from the join's own
@@ -41,13 +38,13 @@ def attach(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "
     return rows.join(per_key.hint("rebalance"), list(key), how)
 
 
-def checked_lookup(rows: DataFrame) -> DataFrame | None:
-    """Compute a narrow lookup table once: None if empty, and broadcast only if counted as small."""
-    table = materialize(rows)
-    size = table.count()
-    if size == 0:
-        return None
-    return F.broadcast(table) if size <= BROADCAST_ROWS else table
+def regrouped(*columns: str) -> Column:
+    """The columns as one struct ``key``, for grouping right after a join on one of them.
+
+    Grouping by the plain columns would reuse the join's partitioning, and adaptive execution does
+    not split a hot key in a join whose partitioning is reused.
+    """
+    return F.struct(*columns).alias("key")
 
 
 def updated(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:

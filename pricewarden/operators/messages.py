@@ -7,7 +7,7 @@ from pricewarden.functions.numeric import finite, is_finite
 from pricewarden.functions.text import names_that_hold
 from pricewarden.operators.features import of_known_funds
 from pricewarden.operators.groups import Groups
-from pricewarden.operators.keyed import last_per_key
+from pricewarden.operators.keyed import last_per_key, regrouped
 from pricewarden.sources.schemas import FUND_DAY, PRICE_FIGURES
 
 ARRIVAL_ORDER = ["received_at", "feed_id"]
@@ -39,8 +39,9 @@ def rejected_messages(messages: DataFrame, funds: DataFrame) -> DataFrame:
     return (
         messages.join(funds.select("fund_id", F.lit(True).alias("known")), "fund_id", "left")
         .where(F.greatest(*reasons.values()))
-        .groupBy(*messages.columns, "known")
+        .groupBy(regrouped(*messages.columns, "known"))
         .agg(F.count("*").alias("copies"))
+        .select("key.*", "copies")
         .withColumn("reasons", names_that_hold(reasons))
         .drop("known")
     )

@@ -1,10 +1,12 @@
-"""Positions and running totals over more rows than one task should sort.
+"""Positions, running totals and trailing windows over more rows than one task should sort.
 
-The rows are sorted into ranges across the cluster. Each range is summarised in one row per group,
+The rows are sorted into ranges across the cluster. Each range is summarised in one row per series,
 and only those summaries are accumulated in order.
 """
 
+import json
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from operator import add, mul
 from typing import NamedTuple
 
@@ -12,10 +14,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricewarden.functions.numeric import or_zero
+from pricewarden.operators.sizing import task_rows
 from pricewarden.sources.scratch import materialize
 
 Order = Sequence[Column | str]
-JoinHint = Callable[[DataFrame], DataFrame]
+WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
 
 class Accumulator(NamedTuple):
@@ -23,55 +26,12 @@ class Accumulator(NamedTuple):
 
     aggregate: Callable[[Column | str], Column]
     combine: Callable[[Column, Column], Column]
-    neutral: int
+    neutral: int | None
 
 
 SUM = Accumulator(F.sum, add, 0)
 PRODUCT = Accumulator(F.product, mul, 1)
-
-
-def number_rows(rows: DataFrame, order: Order, name: str, first: int = 1) -> DataFrame:
-    """Number all rows consecutively in the given order, from ``first``."""
-    # There is one summary per shuffle partition, which is always few enough to broadcast.
-    numbered = positions_across_tasks(rows, [], order, name, F.broadcast)
-    return numbered.withColumn(name, F.col(name) + first)
-
-
-def positions_across_tasks(
-    rows: DataFrame, group: Sequence[str], order: Order, name: str, hint: JoinHint
-) -> DataFrame:
-    """Add each row's position in its group, from 0. ``hint`` is applied to the summaries."""
-    ranges = _sorted_ranges(rows, [*group, *order])
-    piece = [*group, "_range"]
-    summaries = ranges.groupBy(piece).agg(F.count("*").alias("_size"), F.min("_row").alias("_row"))
-    shift = or_zero(F.sum("_size").over(_earlier_ranges(group))) - F.col("_row")
-    return (
-        ranges.join(hint(summaries.select(*piece, shift.alias("_shift"))), piece)
-        .withColumn(name, F.col("_row") + F.col("_shift"))
-        .drop("_range", "_row", "_shift")
-    )
-
-
-def running_across_tasks(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Order,
-    name: str,
-    accumulator: Accumulator,
-    hint: JoinHint,
-) -> DataFrame:
-    """Replace the column ``name``, which has no nulls, by its running total within the group."""
-    ranges = _sorted_ranges(rows, [*group, *order])
-    piece = [*group, "_range"]
-    summaries = ranges.groupBy(piece).agg(accumulator.aggregate(name).alias("_total"))
-    earlier = accumulator.aggregate("_total").over(_earlier_ranges(group))
-    carried = summaries.select(*piece, F.coalesce(earlier, F.lit(accumulator.neutral)).alias("_in"))
-    within = accumulator.aggregate(name).over(so_far(Window.partitionBy(*piece).orderBy("_row")))
-    return (
-        ranges.join(hint(carried), piece)
-        .withColumn(name, accumulator.combine(F.col("_in"), within))
-        .drop("_range", "_row", "_in")
-    )
+MAXIMUM = Accumulator(F.max, F.greatest, None)
 
 
 def so_far(series: WindowSpec) -> WindowSpec:
@@ -84,11 +44,76 @@ def last_rows(series: WindowSpec, count: int) -> WindowSpec:
     return series.rowsBetween(1 - count, Window.currentRow)
 
 
+def number_rows(rows: DataFrame, order: Order, name: str, first: int = 1) -> DataFrame:
+    """Number all rows consecutively in the given order, from ``first``."""
+    ranges = _sorted_ranges(rows, order)
+    # There is one summary per shuffle partition, so they can go into the plan as a literal.
+    summaries = sorted(ranges.groupBy("_range").agg(F.count("*"), F.min("_row")).collect())
+    shifts = [0] * (summaries[-1]["_range"] + 1 if summaries else 0)
+    for index, size, first_row in summaries:
+        shifts[index] = first - first_row
+        first += size
+    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_range")]
+    return ranges.withColumn(name, F.col("_row") + shift).drop("_range", "_row")
+
+
+@dataclass(frozen=True)
+class LongSeries:
+    """Window operations on each ``key``'s rows in ``order``, without a window over the whole key.
+
+    ``hint`` is applied to the range summaries before they are joined back.
+    """
+
+    key: str
+    order: Order
+    hint: Callable[[DataFrame], DataFrame]
+
+    def positions(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's position in its series, from 0."""
+        ranges, piece = _sorted_ranges(rows, [self.key, *self.order]), [self.key, "_range"]
+        summaries = ranges.groupBy(piece).agg(F.count("*").alias("size"), F.min("_row").alias("row"))
+        shift = or_zero(F.sum("size").over(self._earlier_ranges())) - F.col("row")
+        return (
+            ranges.join(self.hint(summaries.select(*piece, shift.alias("_shift"))), piece)
+            .withColumn(name, F.col("_row") + F.col("_shift"))
+            .drop("_range", "_row", "_shift")
+        )
+
+    def running(self, rows: DataFrame, name: str, accumulator: Accumulator) -> DataFrame:
+        """Replace the column ``name`` by its accumulation from the start of the series."""
+        aggregate, combine, neutral = accumulator
+        ranges, piece = _sorted_ranges(rows, [self.key, *self.order]), [self.key, "_range"]
+        summaries = ranges.groupBy(piece).agg(aggregate(name).alias("total"))
+        earlier = F.coalesce(aggregate("total").over(self._earlier_ranges()), F.lit(neutral))
+        within = aggregate(name).over(so_far(Window.partitionBy(*piece).orderBy("_row")))
+        return (
+            ranges.join(self.hint(summaries.select(*piece, earlier.alias("_earlier"))), piece)
+            .withColumn(name, combine(F.col("_earlier"), within))
+            .drop("_range", "_row", "_earlier")
+        )
+
+    def trailing(self, rows: DataFrame, lookback: int, columns: WindowColumns) -> DataFrame:
+        """Add window columns that look back at most ``lookback`` rows.
+
+        A series is cut into chunks, each led in by a copy of the last rows of the one before.
+        """
+        size = max(task_rows(rows.sparkSession), lookback)
+        own_chunk = F.floor(F.col("_position") / size)
+        last_chunk = F.floor((F.col("_position") + lookback) / size)
+        return (
+            self.positions(rows, "_position")
+            .withColumn("_chunk", F.explode(F.sequence(own_chunk, last_chunk)))
+            .withColumns(columns(Window.partitionBy(self.key, "_chunk").orderBy("_position")))
+            .where(F.col("_chunk") == own_chunk)
+            .drop("_position", "_chunk")
+        )
+
+    def _earlier_ranges(self) -> WindowSpec:
+        in_order = Window.partitionBy(self.key).orderBy("_range")
+        return in_order.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
     # Range bounds are sampled, so the result is fixed before it is read twice.
     marks = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
     return materialize(rows.orderBy(*order).withColumns(marks))
-
-
-def _earlier_ranges(group: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

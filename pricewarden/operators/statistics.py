@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pricewarden.functions.numeric import finite, sample_deviation
 from pricewarden.operators.groups import Groups
 from pricewarden.operators.keyed import attach
-from pricewarden.operators.ordering import positions_across_tasks
 
 # A feature that varies less than this within its group is constant up to rounding noise.
 CONSTANT_DEVIATION = 1e-12
@@ -76,7 +75,7 @@ def hot_tails(groups: Groups, rows: DataFrame, value: str, quantile: float) -> D
     """One row of ``tail_columns`` for each hot group, picked from a sort across the cluster."""
     key = groups.key
     low, high, cutoff = tail_columns(value)
-    ranked = positions_across_tasks(rows.select(key, value), [key], [value], "rank", groups.hint)
+    ranked = groups.across_tasks([value]).positions(rows.select(key, value), "rank")
     spans = ranked.groupBy(key).agg(
         F.min(value).alias(low),
         F.max(value).alias(high),

@@ -58,7 +58,8 @@ def similar_days_in_asset_class(
 ) -> DataFrame:
     """Find precedents: for every price, the most similar days of any fund in its asset class."""
     points = materialize(_points(spark, source, "asset_class").drop("fund_id").rows())
-    return nearest_neighbours(Groups.split(points, "asset_class"), *PRICE_SPACE, k).select(
+    pools = Groups.split(points, "asset_class").spread()
+    return nearest_neighbours(pools, *PRICE_SPACE, k).select(
         "nav_id",
         "asset_class",
         "neighbour_ids",

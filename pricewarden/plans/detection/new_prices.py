@@ -77,4 +77,5 @@ def _stored_and_new_points(spark: SparkSession, source: Source) -> Groups:
         .select(day_number, *FUND_DAY, *FEATURE_INPUTS, F.lit(True).alias("is_new"))
     )
     stored = prices.select("nav_id", *FUND_DAY, *FEATURE_INPUTS, F.lit(False).alias("is_new"))
-    return model_points(with_features(Groups.split(stored.unionByName(new_days), "fund_id")))
+    histories = Groups.split(stored.unionByName(new_days), "fund_id").spread()
+    return model_points(with_features(histories))

@@ -13,6 +13,7 @@ from pricewarden.functions.draws import standard_normal, uniform
 from pricewarden.functions.numeric import is_finite, rounded
 from pricewarden.operators.calendar import numbered_dates
 from pricewarden.operators.ordering import number_rows, so_far
+from pricewarden.operators.sizing import spread
 from pricewarden.sources.schemas import FUND_DAY, FUNDS, INPUTS, PRICES, conform
 from pricewarden.sources.tables import Source, read_table
 
@@ -63,12 +64,9 @@ def generate_prices(
     funds = funds.where(assumed_correlation().isNotNull() & is_finite("initial_nav"))
     calendar = regime_calendar(spark, first_date, last_date, seed)
     # The funds are spread out before they multiply into days, so the days need no shuffle.
-    days = (
-        number_rows(funds, ["fund_id"], "fund_index", first=0)
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "fund_id")
-        .withColumn("price_date", F.explode(days_between(F.lit(first_date), F.lit(last_date))))
-        .join(F.broadcast(calendar), "price_date")
-    )
+    funds = spread(number_rows(funds, ["fund_id"], "fund_index", first=0), "fund_id")
+    every_date = F.explode(days_between(F.lit(first_date), F.lit(last_date)))
+    days = funds.withColumn("price_date", every_date).join(F.broadcast(calendar), "price_date")
 
     drift = assumed_drift() / policy.TRADING_DAYS_PER_YEAR
     volatility = assumed_volatility() / math.sqrt(policy.TRADING_DAYS_PER_YEAR)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pricewarden import policy
-from pricewarden.kernels.replay import CHANGES, Touch, replay
+from pricewarden.kernels.replay import CHANGES, Touch, replay, without_overwritten
+from pricewarden.operators.groups import Groups
 from pricewarden.operators.keyed import attach, updated
 from pricewarden.operators.ordering import so_far
 from pricewarden.plans.drills.planning import unmatched_plan_entries
@@ -31,36 +32,21 @@ def planned_changes(plan: DataFrame, prices: DataFrame) -> DataFrame:
     A stale entry holds its date's NAV over the next pricing dates and zeroes their returns; any
     other moves one NAV by its magnitude. Entries build on each other, rounding as they go, so they
     cannot be combined out of order. They interact only within a stretch of one fund's days that
-    stale entries link, and each such stretch is replayed on its own.
+    stale entries link, and each such stretch is replayed on its own. A hot fund's entries are first
+    thinned out in parallel to those whose effect is not overwritten.
     """
-    longest = max(STALE_DATES_EVEN, STALE_DATES_ODD)
-    ahead = Window.orderBy("price_date").rowsBetween(Window.currentRow, longest - 1)
-    dates = prices.select("price_date").distinct()
-    calendar = dates.withColumn("coming", F.collect_list("price_date").over(ahead))
+    stretch, turn = ["fund_id", "stretch"], ["plan_idx", "offset", "nav_id"]
 
-    length = (
-        F.when(F.col("kind") != policy.STALE_KIND, 1)
-        .when(F.col("plan_idx") % 2 == 0, STALE_DATES_EVEN)
-        .otherwise(STALE_DATES_ODD)
-    )
-    covered = plan.join(F.broadcast(calendar), "price_date").select(
-        "plan_idx",
-        "fund_id",
-        "kind",
-        "magnitude",
-        F.posexplode(F.slice("coming", 1, length)).alias("offset", "price_date"),
-    )
+    def thinned(rows: DataFrame) -> DataFrame:
+        pieces = rows.repartitionByRange(*stretch, "plan_idx").sortWithinPartitions(*stretch, *turn)
+        return pieces.mapInArrow(without_overwritten, rows.schema)
 
-    # After this aggregation a fund has one row per date at most, whatever its share of the plan.
-    days = covered.groupBy(FUND_DAY).agg((F.max("offset") == 0).alias("starts_stretch"))
-    by_date = so_far(Window.partitionBy("fund_id").orderBy("price_date"))
-    stretches = days.select(*FUND_DAY, F.count_if("starts_stretch").over(by_date).alias("stretch"))
-    targets = prices.select(*FUND_DAY, "nav_id", "nav_value").join(stretches, FUND_DAY)
+    touches = Groups.split(_touches(plan, prices), "fund_id", sized_by=plan)
     return (
-        attach(covered, targets, FUND_DAY)
-        .select(*Touch._fields)
-        .repartition("fund_id", "stretch")
-        .sortWithinPartitions("fund_id", "stretch", "plan_idx", "offset", "nav_id")
+        touches.map(lambda rows: rows, thinned)
+        .rows()
+        .repartition(*stretch)
+        .sortWithinPartitions(*stretch, *turn)
         .mapInArrow(replay, from_arrow_schema(CHANGES))
     )
 
@@ -98,6 +84,34 @@ def inject_errors(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _touches(plan: DataFrame, prices: DataFrame) -> DataFrame:
+    """One row for each entry and price that it covers, with the ``stretch`` that they lie in."""
+    longest = max(STALE_DATES_EVEN, STALE_DATES_ODD)
+    ahead = Window.orderBy("price_date").rowsBetween(Window.currentRow, longest - 1)
+    dates = prices.select("price_date").distinct()
+    calendar = dates.withColumn("coming", F.collect_list("price_date").over(ahead))
+
+    length = (
+        F.when(F.col("kind") != policy.STALE_KIND, 1)
+        .when(F.col("plan_idx") % 2 == 0, STALE_DATES_EVEN)
+        .otherwise(STALE_DATES_ODD)
+    )
+    covered = plan.join(F.broadcast(calendar), "price_date").select(
+        "plan_idx",
+        "fund_id",
+        "kind",
+        "magnitude",
+        F.posexplode(F.slice("coming", 1, length)).alias("offset", "price_date"),
+    )
+
+    # After this aggregation a fund has one row per date at most, whatever its share of the plan.
+    days = covered.groupBy(FUND_DAY).agg((F.max("offset") == 0).alias("starts_stretch"))
+    by_date = so_far(Window.partitionBy("fund_id").orderBy("price_date"))
+    stretches = days.select(*FUND_DAY, F.count_if("starts_stretch").over(by_date).alias("stretch"))
+    targets = prices.select(*FUND_DAY, "nav_id", "nav_value").join(stretches, FUND_DAY)
+    return attach(covered, targets, FUND_DAY).select(*Touch._fields)
+
+
 def _fingerprint(plan: DataFrame) -> str:
     entry = F.xxhash64("plan_idx", *FUND_DAY, "kind", "magnitude")
     return f"plan_{plan.select(F.hex(F.bit_xor(entry))).first()[0] or 'empty'}"

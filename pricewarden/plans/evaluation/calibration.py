@@ -12,7 +12,8 @@ from pricewarden.functions.numeric import correlation, finite, holds, is_finite,
 from pricewarden.functions.risk import is_breach, move
 from pricewarden.operators.features import of_known_funds
 from pricewarden.operators.groups import Groups
-from pricewarden.operators.statistics import with_return_z_score
+from pricewarden.operators.keyed import attach
+from pricewarden.operators.statistics import return_baselines, z_score
 from pricewarden.sources.schemas import FUNDS, PRICES
 from pricewarden.sources.tables import Source, read_tables
 
@@ -24,7 +25,8 @@ def z_threshold_sweep(
 ) -> DataFrame:
     """Alert volume, precision and recall of the z-score test at several limits, per asset class."""
     prices, funds = read_tables(spark, source, PRICES, FUNDS)
-    scored = with_return_z_score(prices.where(is_finite("daily_return")), "fund_id")
+    returns = prices.where(is_finite("daily_return"))
+    baselines = of_known_funds(return_baselines(returns, "fund_id"), funds, "asset_class")
 
     def at_limit(limit: float) -> Column:
         alert = F.abs("z_score") > limit
@@ -35,7 +37,8 @@ def z_threshold_sweep(
         )
 
     return (
-        of_known_funds(scored, funds, "asset_class")
+        attach(returns, baselines, ["fund_id"])
+        .withColumn("z_score", z_score(F.col("daily_return")))
         .groupBy("asset_class")
         .agg(
             F.count_if("is_injected_anomaly").alias("errors"),

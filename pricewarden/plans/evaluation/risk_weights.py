@@ -12,7 +12,7 @@ from pricewarden.operators.features import PRICE_SPACE
 from pricewarden.plans.detection.scoring import detector_input
 from pricewarden.sources.schemas import FUNDS, PRICES
 from pricewarden.sources.scratch import materialize
-from pricewarden.sources.tables import Source, read_tables
+from pricewarden.sources.tables import Source, literal_table, read_tables
 
 # The forest's term is left out because it changes with the seed.
 TERMS = ["lof", "z", "breach"]
@@ -37,11 +37,11 @@ def fit_risk_weights(spark: SparkSession, source: Source) -> DataFrame:
     )
     rows, errors = examples.select(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if errors in (0, rows):
-        return spark.createDataFrame([], _SCHEMA)
+        return literal_table(spark, [], _SCHEMA)
 
     # Spark averages the loss over the rows, so the penalty is divided by their number too.
     regression = LogisticRegression(regParam=1 / rows, standardization=False, tol=1e-9, maxIter=500)
     assembler = VectorAssembler(inputCols=TERMS, outputCol="features")
     model = regression.fit(assembler.transform(examples))
     weights = zip(["intercept", *TERMS], [model.intercept, *model.coefficients], strict=True)
-    return spark.createDataFrame([(term, float(weight), rows) for term, weight in weights], _SCHEMA)
+    return literal_table(spark, [(term, float(weight), rows) for term, weight in weights], _SCHEMA)

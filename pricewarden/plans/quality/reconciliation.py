@@ -8,6 +8,7 @@ from pricewarden.functions.numeric import finite, holds
 from pricewarden.functions.risk import is_breach
 from pricewarden.functions.text import ascii_lower, look_up
 from pricewarden.operators.features import PRICE_ORDER, fund_histories
+from pricewarden.operators.keyed import regrouped
 from pricewarden.sources.schemas import FUND_DAY, FUNDS, PRICES
 from pricewarden.sources.tables import Source, read_tables
 
@@ -57,11 +58,12 @@ def threshold_audit(spark: SparkSession, source: Source) -> DataFrame:
     thresholds = funds.select("fund_id", "breach_threshold", required.alias("required_threshold"))
     breaches = (
         prices.join(thresholds, "fund_id")
-        .groupBy("fund_id")
+        .groupBy(regrouped("fund_id"))
         .agg(
             F.count_if(is_breach()).alias("stored_breaches"),
             F.count_if(is_breach("required_threshold")).alias("required_breaches"),
         )
+        .select("key.fund_id", "stored_breaches", "required_breaches")
     )
     is_required = holds(F.col("breach_threshold") == F.col("required_threshold"))
     return (

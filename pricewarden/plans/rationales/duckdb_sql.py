@@ -110,7 +110,7 @@ FROM parsed GROUP BY reply_date
 FIRST_REPLY_RATIONALES = f"""
 WITH {WORKLIST}, {PARSED}
 SELECT anomaly_id, reply_id, coalesce(status, 'failed') AS status, rationale AS llm_rationale,
-    confidence AS llm_confidence
+    CASE WHEN rationale IS NULL THEN worklist.llm_confidence ELSE confidence END AS llm_confidence
 FROM worklist LEFT JOIN (SELECT * FROM parsed WHERE turn = 1) USING (anomaly_id)
 """
 
@@ -122,7 +122,7 @@ WITH {WORKLIST}, {PARSED}, accepted AS (
     SELECT anomaly_id, count(*) AS replies FROM parsed GROUP BY anomaly_id
 )
 SELECT anomaly_id, coalesce(turn, replies, 0) AS attempts, reply_id, rationale AS llm_rationale,
-    confidence AS llm_confidence
+    CASE WHEN rationale IS NULL THEN worklist.llm_confidence ELSE confidence END AS llm_confidence
 FROM worklist LEFT JOIN accepted USING (anomaly_id) LEFT JOIN offered USING (anomaly_id)
 """
 

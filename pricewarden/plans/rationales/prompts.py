@@ -1,14 +1,12 @@
 """The recent prices around a finding, and the text that the model is given about it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from pricewarden.functions.numeric import finite, or_zero
 from pricewarden.functions.text import fixed
+from pricewarden.operators.as_of import SUMMARY, trailing_as_of
 from pricewarden.operators.features import PRICE_ORDER
-from pricewarden.operators.groups import Groups
-from pricewarden.operators.keyed import attach, top_per_key, union_all
-from pricewarden.operators.ordering import last_rows, so_far
 from pricewarden.plans.rationales.worklist import open_findings, with_queue_position
 from pricewarden.policy import CONTEXT_ROWS
 from pricewarden.sources.schemas import FINDINGS, FUND_DAY, PRICES
@@ -35,52 +33,35 @@ JSON only:"""
 
 
 def with_context(findings: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add figures over the fund's last seven prices on or before each finding's date.
+    """Add figures over the fund's last seven prices on or before each finding's date."""
+
+    def figures(recent: WindowSpec) -> Column:
+        return F.struct(
+            F.count("*").over(recent).cast("int").alias("context_rows"),
+            F.avg("own").over(recent).alias("avg_return"),
+            F.avg("benchmark").over(recent).alias("avg_benchmark"),
+            or_zero(F.stddev_samp("own").over(recent)).alias("std_return"),
+        )
 
-    This is an as-of join without a range condition: the dates asked about are sorted in among the
-    prices and take over the trailing figures of the price before them. Those dates are made
-    distinct first, so a fund with very many findings adds one row per date at most.
-    """
     returns = prices.select(
         "nav_id",
         *FUND_DAY,
         finite("daily_return").alias("own"),
         finite("benchmark_return").alias("benchmark"),
-        F.lit(False).alias("asked"),
-    )
-    # Only repeated dates can make a history outgrow the calendar, and only their last rows count.
-    returns = Groups.split(returns, "fund_id").map(
-        lambda rows: rows,
-        lambda rows: top_per_key(rows, FUND_DAY, [F.desc("nav_id")], CONTEXT_ROWS, "n").drop("n"),
-    )
-    asked = findings.select(*FUND_DAY, F.lit(True).alias("asked")).dropna().distinct()
-
-    recent = last_rows(Window.partitionBy("fund_id", "asked").orderBy(*PRICE_ORDER), CONTEXT_ROWS)
-    figures = F.struct(
-        F.count("*").over(recent).cast("int").alias("context_rows"),
-        F.avg("own").over(recent).alias("avg_return"),
-        F.avg("benchmark").over(recent).alias("avg_benchmark"),
-        or_zero(F.stddev_samp("own").over(recent)).alias("std_return"),
-    )
-    timeline = so_far(Window.partitionBy("fund_id").orderBy("price_date", "asked", "nav_id"))
-    contexts = (
-        union_all([returns.rows(), asked])
-        .repartition("fund_id")
-        .withColumn("context", F.when(~F.col("asked"), figures))
-        .withColumn("context", F.last("context", ignorenulls=True).over(timeline))
-        .where("asked")
-        .select(*FUND_DAY, "context")
     )
+    joined = trailing_as_of(findings, returns, "fund_id", PRICE_ORDER, CONTEXT_ROWS, figures)
+    context = F.col(SUMMARY)
     unpacked = {
-        name: F.when(F.col("context").isNull(), 0).otherwise(F.col("context")[name])
-        for name in contexts.schema["context"].dataType.names
+        name: F.when(context.isNull(), 0).otherwise(context[name])
+        for name in joined.schema[SUMMARY].dataType.names
     }
-    return attach(findings, contexts, FUND_DAY, "left").withColumns(unpacked).drop("context")
+    return joined.withColumns(unpacked).drop(SUMMARY)
 
 
 def finding_context(spark: SparkSession, source: Source) -> DataFrame:
     """For every finding, summarise its fund's last seven prices up to its date; 0 without any."""
-    return with_context(*read_tables(spark, source, FINDINGS, PRICES)).select(
+    findings, prices = read_tables(spark, source, FINDINGS, PRICES)
+    return with_context(findings.select("anomaly_id", *FUND_DAY), prices).select(
         "anomaly_id", "context_rows", "avg_return", "avg_benchmark", "std_return"
     )
 

@@ -110,4 +110,4 @@ class TextModel:
 def request_model_replies(spark: SparkSession, source: Source, model: TextModel) -> DataFrame:
     """Send the prompt of every finding on the worklist to the model and store its raw replies."""
     store = Store.of(spark, source)
-    return model.replies(store, write_prompts(store))
+    return model.replies(store, write_prompts(store)).drop("received_at")

@@ -14,7 +14,7 @@ from pricewarden.plans.rationales.worklist import open_findings
 from pricewarden.sources.schemas import FINDINGS, MODEL_REPLIES
 from pricewarden.sources.scratch import materialize
 from pricewarden.sources.store import Store
-from pricewarden.sources.tables import Source, read_table
+from pricewarden.sources.tables import Source, literal_table, read_table
 
 log = logging.getLogger(__name__)
 
@@ -54,17 +54,17 @@ def write_rationales(
     store = Store.of(spark, source)
     if open_findings(spark, store).isEmpty():
         log.info("no finding awaits a rationale")
-        return spark.createDataFrame([], _OUTCOME_SCHEMA)
+        return literal_table(spark, [], _OUTCOME_SCHEMA)
 
     prompts = write_prompts(store)
     first = first_per_key(replies(store, prompts), ["anomaly_id"], REPLY_ORDER)
     parsed = with_parsed_reply(prompts.select("anomaly_id").join(first, "anomaly_id", "left"))
     outcome = materialize(parsed.select("anomaly_id", "reply_id", "status", *stored_texts()))
-    _store_texts(store, outcome)
+    stored = _store_texts(store, outcome)
 
     asked, succeeded = outcome.select(F.count("*"), F.count_if(F.col("status") == OK)).first()
     log.info("rationales: %d succeeded, %d failed", succeeded, asked - succeeded)
-    return outcome
+    return stored
 
 
 def retry_rationales(spark: SparkSession, source: Source) -> DataFrame:
@@ -90,13 +90,16 @@ def retry_rationales(spark: SparkSession, source: Source) -> DataFrame:
     )
     outcome = worklist.join(attempts, "anomaly_id", "left").fillna({"attempts": 0})
     outcome = materialize(outcome.select("anomaly_id", "attempts", "accepted.*"))
-    _store_texts(store, outcome)
+    stored = _store_texts(store, outcome)
 
     waiting = outcome.where(F.col("reply_id").isNull()).select("anomaly_id", "attempts")
     log.info("%d findings still wait", store.replace(WAITING_FINDINGS, waiting).count())
-    return outcome
+    return stored
 
 
-def _store_texts(store: Store, outcome: DataFrame) -> None:
-    texts = outcome.where(F.col("llm_rationale").isNotNull())
-    store.update(FINDINGS, texts.select("anomaly_id", "llm_rationale", "llm_confidence"))
+def _store_texts(store: Store, outcome: DataFrame) -> DataFrame:
+    """Store the outcome's rationales and return it with the texts that the findings now hold."""
+    texts = ["llm_rationale", "llm_confidence"]
+    written = outcome.where(F.col("llm_rationale").isNotNull())
+    store.update(FINDINGS, written.select("anomaly_id", *texts))
+    return outcome.drop(*texts).join(store[FINDINGS].select("anomaly_id", *texts), "anomaly_id")

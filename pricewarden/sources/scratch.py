@@ -11,13 +11,12 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the session's checkpoint folder. Only local mode may do without the setting."""
-    context = spark.sparkContext
+    context, folder = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
         if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="pricewarden-"))
-    return context.getCheckpointDir()
+    return folder or context.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:

@@ -1,8 +1,12 @@
 """Reading input tables, in batch or as a stream, with their declared schemas."""
 
+from collections.abc import Iterable
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from pricewarden.sources.files import FileSystem
 from pricewarden.sources.schemas import INPUTS
@@ -30,6 +34,13 @@ def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFr
     return [read_table(spark, source, name) for name in names]
 
 
+def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few result rows as a DataFrame. Passed as Arrow, they need no job to be read."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
+
+
 def read_stream(
     spark: SparkSession, source: Source, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

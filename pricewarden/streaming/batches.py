@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewarden.operators.keyed import checked_lookup
+from pricewarden.operators.sizing import checked_lookup
 from pricewarden.sources.schemas import STORED
 from pricewarden.sources.scratch import materialize
 from pricewarden.sources.store import Store
@@ -74,7 +74,7 @@ def matching(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFram
 def append_unseen(store: Store, table: str, rows: DataFrame) -> None:
     """Append each row once. A copy has the same ``received_at``, so only those days are checked."""
     key = STORED[table].key
-    rows = rows.distinct()
+    rows = rows.dropDuplicates(key)
     if store.exists(table):
         rows = materialize(rows)
         seen = matching(on_days(store[table], "received_at", rows.select("received_at")), rows, key)

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from pricewarden import Store, build_session
-from pricewarden.operators.groups import TASK_ROWS_SETTING
+from pricewarden.operators.sizing import TASK_ROWS_SETTING
 from tests.awkward_tables import awkward_tables
 from tests.support import settings, write_tables
 

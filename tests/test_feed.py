@@ -4,7 +4,7 @@ import numpy as np
 from numpy.testing import assert_allclose
 
 from pricewarden import jobs
-from pricewarden.operators.groups import TASK_ROWS_SETTING
+from pricewarden.operators.sizing import TASK_ROWS_SETTING
 from tests import brute_force
 from tests.support import by_key, grouped, rows_of, run_sql, settings, write_tables
 

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
-from pricewarden.kernels.forest import LEAF, Forest, grow, score
+from pricewarden.kernels.forest import LEAF, Forest, fit, score
 from pricewarden.kernels.nearest import local_outlier_factors, nearest_others, nearest_within
 from tests import brute_force
 
@@ -58,24 +58,27 @@ def test_local_outlier_factors_follow_the_definition(shape, count):
 @pytest.mark.parametrize("count", [30, 600])
 def test_the_forest_agrees_with_a_textbook_one(shape, count):
     points = cloud(shape, count)
-    scores = score(grow(points, "fund", trees=2000, sample=256, seed=42), points)
+    _, scores = fit(points, "fund", trees=2000, sample=256, seed=42)
     expected = brute_force.isolation_scores(points, points, trees=800)
     assert np.abs(scores - expected).mean() < 0.005
 
 
 @pytest.mark.parametrize("points", [np.ones((1, 4)), np.eye(2), np.ones((300, 4))])
 def test_points_that_nothing_sets_apart_score_one_half(points):
-    assert_array_equal(score(grow(points, 1, 100, 256, 42), points), 0.5)
+    forest, scores = fit(points, 1, 100, 256, 42)
+    assert_array_equal([scores, score(forest, points)], 0.5)
 
 
 @pytest.mark.parametrize("values", [[1.0, np.nextafter(1.0, 2)], [-1e308, 1e308]])
 def test_extreme_ranges_are_still_split(values):
-    forest = grow(np.array(values)[:, None], 1, 100, 256, 42)
+    forest, _ = fit(np.array(values)[:, None], 1, 100, 256, 42)
     assert (forest.feature[:100] != LEAF).all()
     assert ((values[0] <= forest.value[:100]) & (forest.value[:100] < values[1])).all()
 
 
-def test_a_forest_survives_being_saved():
-    points = cloud("heavy_tails", 300)
-    forest = grow(points, -7, 100, 256, 42)
-    assert_array_equal(score(Forest.from_bytes(forest.to_bytes()), points), score(forest, points))
+@pytest.mark.parametrize("shape", SHAPES)
+@pytest.mark.parametrize("count", [3, 90, 300])
+def test_a_saved_forest_gives_the_scores_of_its_fit(shape, count):
+    points = cloud(shape, count)
+    forest, scores = fit(points, -7, 100, 256, 42)
+    assert_array_equal(score(Forest.from_bytes(forest.to_bytes()), points), scores)

@@ -92,12 +92,13 @@ def test_retrying_stores_texts_and_reports_who_still_waits(spark, awkward, store
     assert set(by_key(store[WAITING_FINDINGS], "anomaly_id")) == waiting
 
 
-def test_the_model_gets_every_prompt_in_queue_order_and_at_the_set_pace(spark, awkward):
+def test_the_model_gets_every_prompt_in_queue_order_and_at_the_set_pace(spark, awkward, store):
     def echo(**request):
         return json.dumps(request)
 
     model = TextModel(echo, pause_seconds=0.02, calls_per_save=40)
-    replies = rows_of(jobs.request_model_replies(spark, awkward, model).orderBy("received_at"))
+    jobs.request_model_replies(spark, store, model)
+    replies = rows_of(store[REQUESTED_REPLIES].orderBy("received_at"))
 
     queue = run_sql(awkward, f"FROM ({duckdb_sql.QUEUED_FINDINGS}) ORDER BY queue_position")
     assert [row["anomaly_id"] for row in replies] == [row["anomaly_id"] for row in queue]
