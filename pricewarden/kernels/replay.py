@@ -80,7 +80,7 @@ def _final_values(entries: Iterable[Entry]) -> Iterator[tuple]:
 
 
 def _effective(entries: Sequence[Entry]) -> list[Entry]:
-    """Going backwards, keep the entries that change a price which is read later or left as it is."""
+    """Going backwards, keep the entries that set a price which is later read or left alone."""
     overwritten, kept = set(), []
     for entry in reversed(entries):
         changed = {touch.nav_id for touch in entry}

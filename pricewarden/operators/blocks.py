@@ -21,10 +21,10 @@ def cogroup_in_blocks(
 ) -> DataFrame:
     """Run ``task(block, side)`` on bounded blocks of each key's rows, with all its ``side`` rows.
 
-    The caller bounds ``side`` per key. Keys that lack either side give nothing. ``rows`` is read
-    twice. Where keys are few and large, several ``waves`` of tasks keep them from piling up in one.
+    The caller bounds ``side`` per key. Keys that lack either side give nothing. ``rows`` should be
+    materialized. Where keys are few and large, more ``waves`` of tasks keep them apart.
     """
-    limit = task_rows(rows.sparkSession)
+    limit, size = task_rows(rows.sparkSession), rows.count()
     sizes = rows.groupBy(*key).count()
     crowded = checked_lookup(
         sizes.where(F.col("count") > limit).select(*key, F.ceil(F.col("count") / limit).alias("_n"))
@@ -44,5 +44,5 @@ def cogroup_in_blocks(
 
     # Fresh column identities let both sides descend from the same DataFrame.
     side = side.select(*(F.col(name).alias(name) for name in side.columns))
-    rows, side = (spread(frame, *key, waves=waves).groupBy(*key) for frame in (rows, side))
+    rows, side = (spread(frame, list(key), size, waves).groupBy(*key) for frame in (rows, side))
     return rows.cogroup(side).applyInArrow(run, schema)

@@ -12,7 +12,6 @@ from pricewarden.operators.statistics import scaled, scaling_aggregates
 
 # A fund has one price per date. Should a date come twice, the id keeps the order repeatable.
 PRICE_ORDER = ["price_date", "nav_id"]
-FEATURE_INPUTS = ["nav_value", "daily_return", "benchmark_return"]
 
 # The detectors' four features, and their names once scaled within the fund.
 MODEL_FEATURES = {

@@ -36,22 +36,23 @@ class Groups:
     small: DataFrame
     hot: DataFrame | None = None
     hot_keys: int = 0
+    size: int = 0
 
     @classmethod
     def split(cls, rows: DataFrame, key: str, sized_by: DataFrame | None = None) -> "Groups":
-        """Find the hot keys. ``sized_by`` is a cheaper table with no fewer rows for any key."""
-        sizes = (rows if sized_by is None else sized_by).groupBy(key).count()
-        too_large = F.col("count") > task_rows(rows.sparkSession)
-        hot_keys = sizes.where(too_large & F.col(key).isNotNull()).select(key)
-        listed = [row[key] for row in hot_keys.take(LISTED_KEYS + 1)]
+        """Find the hot keys. ``sized_by`` is a cheaper table whose keys are about as frequent."""
+        keyed = (rows if sized_by is None else sized_by).where(F.col(key).isNotNull())
+        # The rollup's grand total has the null key, so it sorts first.
+        large = keyed.rollup(key).count().where(F.col("count") > task_rows(rows.sparkSession))
+        total, *listed = large.orderBy(key).take(LISTED_KEYS + 2) or [(None, 0)]
         if not listed:
-            return cls(key, rows)
+            return cls(key, rows, size=total[1])
         if len(listed) <= LISTED_KEYS:
-            is_hot = F.col(key).isin(listed)
-            return cls(key, rows.where(~is_hot), rows.where(is_hot), len(listed))
-        hot_keys = materialize(hot_keys)
+            is_hot = F.col(key).isin([row[key] for row in listed])
+            return cls(key, rows.where(~is_hot), rows.where(is_hot), len(listed), total[1])
+        hot_keys = materialize(large.select(key))
         small, hot = (rows.join(hot_keys, key, how) for how in ("left_anti", "left_semi"))
-        return cls(key, small, hot, hot_keys.count())
+        return cls(key, small, hot, hot_keys.count(), total[1])
 
     def rows(self) -> DataFrame:
         """All rows as one DataFrame again."""
@@ -76,7 +77,7 @@ class Groups:
 
     def spread(self) -> "Groups":
         """Shuffle the small groups now; later joins, windows and models by key need no other."""
-        return replace(self, small=spread(self.small, self.key))
+        return replace(self, small=spread(self.small, [self.key], self.size))
 
     def without_copies(self, id_column: str) -> "Groups":
         """Keep one row per id. Small groups do so in the shuffle that their windows need anyway."""

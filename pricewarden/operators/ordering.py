@@ -71,8 +71,10 @@ class LongSeries:
     def positions(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's position in its series, from 0."""
         ranges, piece = _sorted_ranges(rows, [self.key, *self.order]), [self.key, "_range"]
-        summaries = ranges.groupBy(piece).agg(F.count("*").alias("size"), F.min("_row").alias("row"))
-        shift = or_zero(F.sum("size").over(self._earlier_ranges())) - F.col("row")
+        summaries = ranges.groupBy(piece).agg(
+            F.count("*").alias("size"), F.min("_row").alias("first_row")
+        )
+        shift = or_zero(F.sum("size").over(self._earlier_ranges())) - F.col("first_row")
         return (
             ranges.join(self.hint(summaries.select(*piece, shift.alias("_shift"))), piece)
             .withColumn(name, F.col("_row") + F.col("_shift"))

@@ -9,6 +9,8 @@ TASK_ROWS_SETTING = "spark.pricewarden.maxGroupRows"
 DEFAULT_TASK_ROWS = 100_000
 # Lookup tables here have a handful of numeric columns, so this many rows take some 50 MB.
 BROADCAST_ROWS = 500_000
+# Fewer rows than this do not repay starting a task.
+_LEAST_TASK_ROWS = 25_000
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -16,14 +18,16 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
-def spread(rows: DataFrame, *key: str, waves: int = 1) -> DataFrame:
-    """Partition by key for work that is heavy per byte.
+def spread(rows: DataFrame, key: list[str], size: int, waves: int = 1) -> DataFrame:
+    """Partition about ``size`` rows by key, for work that is heavy per byte.
 
-    Naming the number keeps adaptive execution from merging partitions just because they are small.
+    Adaptive execution would merge such partitions for being small and leave cores idle. There is at
+    least one for each core, and at most the session's number or that many ``waves`` of tasks.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(partitions, waves * cores), *key)
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    most = max(int(spark.conf.get("spark.sql.shuffle.partitions")), waves * cores)
+    return rows.repartition(min(most, max(cores, size // _LEAST_TASK_ROWS)), *key)
 
 
 def checked_lookup(rows: DataFrame) -> DataFrame | None:

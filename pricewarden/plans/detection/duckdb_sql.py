@@ -82,7 +82,8 @@ _NEIGHBOURS = f"""{POINTS}, pairs AS (
     FROM points point JOIN points other
         ON point.fund_id = other.fund_id AND point.nav_id <> other.nav_id
 ), neighbours AS (
-    SELECT *, row_number() OVER (PARTITION BY nav_id ORDER BY round(distance, 9), neighbour) AS place
+    SELECT *,
+        row_number() OVER (PARTITION BY nav_id ORDER BY round(distance, 9), neighbour) AS place
     FROM pairs QUALIFY place <= 20
 )"""
 
@@ -107,7 +108,8 @@ WITH {_NEIGHBOURS}, reaches AS (
     SELECT nav_id, fund_id, coalesce(around / density, 1) AS lof
     FROM points LEFT JOIN densities USING (nav_id) LEFT JOIN surroundings USING (nav_id)
 )
-SELECT *, (lof - min(lof) OVER fund) / (max(lof) OVER fund - min(lof) OVER fund + 1e-9) AS lof_score,
+SELECT *,
+    (lof - min(lof) OVER fund) / (max(lof) OVER fund - min(lof) OVER fund + 1e-9) AS lof_score,
     lof - quantile_cont(lof, 0.97) OVER fund > 1e-9 AS lof_flag
 FROM factors WINDOW fund AS (PARTITION BY fund_id)
 """

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from pricewarden.operators.detectors import FOREST, LOF, with_outlier_scores
 from pricewarden.operators.features import (
-    FEATURE_INPUTS,
     MODEL_FEATURES,
     PRICE_SPACE,
     fund_histories,
@@ -16,7 +15,7 @@ from pricewarden.operators.features import (
 from pricewarden.operators.groups import Groups
 from pricewarden.operators.messages import winning_messages
 from pricewarden.operators.statistics import scaled, scaling_aggregates
-from pricewarden.sources.schemas import FUND_DAY, FUNDS, PRICE_FEED, PRICES
+from pricewarden.sources.schemas import FEATURE_INPUTS, FUND_DAY, FUNDS, PRICE_FEED, PRICES
 from pricewarden.sources.scratch import materialize
 from pricewarden.sources.store import Store
 from pricewarden.sources.tables import Source, read_tables

@@ -64,7 +64,9 @@ def generate_prices(
     funds = funds.where(assumed_correlation().isNotNull() & is_finite("initial_nav"))
     calendar = regime_calendar(spark, first_date, last_date, seed)
     # The funds are spread out before they multiply into days, so the days need no shuffle.
-    funds = spread(number_rows(funds, ["fund_id"], "fund_index", first=0), "fund_id")
+    funds = number_rows(funds, ["fund_id"], "fund_index", first=0)
+    dates = (last_date - first_date).days + 1
+    funds = spread(funds, ["fund_id"], funds.count() * dates)
     every_date = F.explode(days_between(F.lit(first_date), F.lit(last_date)))
     days = funds.withColumn("price_date", every_date).join(F.broadcast(calendar), "price_date")
 
@@ -80,9 +82,8 @@ def generate_prices(
         .withColumn("nav", F.col("initial_nav") * F.product(1 + F.col("gain")).over(history))
     )
 
-    ids_per_fund = (last_date - first_date).days + 1
     published = {
-        "nav_id": F.col("fund_index") * ids_per_fund + F.col("day_index") + 1,
+        "nav_id": F.col("fund_index") * dates + F.col("day_index") + 1,
         "total_net_assets": rounded(F.col("nav") * SHARES_OUTSTANDING, policy.ASSET_DECIMALS),
         "shares_outstanding": F.lit(SHARES_OUTSTANDING),
         "nav_value": rounded("nav", policy.NAV_DECIMALS),

@@ -90,10 +90,11 @@ def unmatched_plan_entries(spark: SparkSession, source: Source) -> DataFrame:
         F.min("price_date").alias("first_date"), F.max("price_date").alias("last_date")
     )
     dates = prices.select("price_date", F.lit(True).alias("is_priced")).distinct()
+    in_history = F.col("price_date").between(F.col("first_date"), F.col("last_date"))
     reason = (
         F.when(F.col("first_date").isNull(), "fund_without_prices")
         .when(F.col("is_priced").isNull(), "not_a_pricing_date")
-        .when(~F.col("price_date").between(F.col("first_date"), F.col("last_date")), "outside_history")
+        .when(~in_history, "outside_history")
         .otherwise("missing_day")
     )
     unmatched = plan.join(prices, FUND_DAY, "left_anti")

@@ -4,13 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewarden import policy
-from pricewarden.operators.features import FEATURE_INPUTS
 from pricewarden.operators.keyed import union_all
 from pricewarden.plans.detection.scoring import scored_prices
 from pricewarden.plans.drills.generation import generate_prices
 from pricewarden.plans.drills.injection import planned_changes, with_changes
 from pricewarden.plans.drills.planning import draft_error_plan
-from pricewarden.sources.schemas import ERROR_PLAN, FUND_DAY, FUNDS, PRICES
+from pricewarden.sources.schemas import ERROR_PLAN, FEATURE_INPUTS, FUND_DAY, FUNDS, PRICES
 from pricewarden.sources.scratch import materialize
 from pricewarden.sources.tables import Source, read_table, read_tables
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from pricewarden import policy
-from pricewarden.functions.numeric import finite, or_zero
+from pricewarden.functions.numeric import finite, holds, or_zero
 from pricewarden.functions.risk import move
 from pricewarden.functions.text import look_up
 from pricewarden.operators.features import PRICE_ORDER
@@ -29,16 +29,16 @@ log = logging.getLogger(__name__)
 FIRST_PREDICTED_DATE = date(2025, 5, 1)
 
 # Band edges: for moves, every percent up to 20% and coarser beyond; for gaps, orders of magnitude.
-_MOVE_EDGES = [0.0, 0.003, *(percent / 100 for percent in range(1, 21)), 0.3, 0.5]
+_MOVE_EDGES = [0.003, *(percent / 100 for percent in range(1, 21)), 0.3, 0.5]
 _GAP_EDGES = [1e-6, 1e-4, 1e-2]
 
-_SYMPTOMS = ["move", "signed_move", "asset_gap", "unexplained_gap", "return_gap", "recent_move"]
+_SYMPTOMS = ["move", "signed_move", "asset_gap", "unbacked", "return_gap", "frozen"]
 
 
 def error_kind_classifier(
     spark: SparkSession, source: Source, first_date: date = FIRST_PREDICTED_DATE
 ) -> DataFrame:
-    """Train on the prices before ``first_date``, save the model and label the later ones with it."""
+    """Train on the prices before ``first_date``, save the model and label the rest with it."""
     store = Store.of(spark, source)
     symptoms = materialize(price_symptoms(store[PRICES]))
     later = symptoms.where(F.col("price_date") >= first_date).drop("error_kind")
@@ -70,6 +70,10 @@ def price_symptoms(prices: DataFrame) -> DataFrame:
     rows = Groups.split(prices, "fund_id").with_trailing(PRICE_ORDER, lookback, history).rows()
     measured = rows.withColumns({"move": move(), "asset_gap": asset_gap()})
     move_band = _band(F.col("move"), _MOVE_EDGES)
+    # The net assets missed most of the move.
+    unbacked = F.abs(F.col("asset_gap") - finite("daily_return")) < F.col("move") / 2
+    # Standing still is a symptom only in a fund that usually moves.
+    frozen = holds((F.col("move") == 0) & (F.col("recent_move") > 0))
     return measured.select(
         "nav_id",
         *FUND_DAY,
@@ -77,9 +81,9 @@ def price_symptoms(prices: DataFrame) -> DataFrame:
         move_band.alias("move"),
         (move_band * or_zero(F.signum(finite("daily_return")))).cast("int").alias("signed_move"),
         _band(F.col("asset_gap"), _GAP_EDGES).alias("asset_gap"),
-        _band(F.col("asset_gap") - finite("daily_return"), _GAP_EDGES).alias("unexplained_gap"),
+        F.when(unbacked, 1).when(~unbacked, -1).otherwise(0).alias("unbacked"),
         _band(F.col("return_gap"), _GAP_EDGES).alias("return_gap"),
-        _band(F.col("recent_move"), [0.0]).alias("recent_move"),
+        frozen.cast("int").alias("frozen"),
     )
 
 

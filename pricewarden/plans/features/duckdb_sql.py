@@ -35,7 +35,8 @@ FROM featured WHERE rolling_volatility IS NOT NULL GROUP BY ALL
 WEEKDAY_PANEL = """
 WITH days AS (
     SELECT fund_id,
-        unnest(generate_series(min(price_date), max(price_date), INTERVAL 1 DAY))::DATE AS panel_date
+        unnest(generate_series(min(price_date), max(price_date), INTERVAL 1 DAY))::DATE
+            AS panel_date
     FROM fact_nav_pricing SEMI JOIN dim_fund USING (fund_id) GROUP BY fund_id
 )
 SELECT days.fund_id, panel_date, price_date AS source_date, nav_value,

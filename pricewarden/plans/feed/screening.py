@@ -40,7 +40,7 @@ def feed_tail_flags(spark: SparkSession, source: Source) -> DataFrame:
 def approx_tail_cutoffs(spark: SparkSession, source: Source, accuracy: int = 10_000) -> DataFrame:
     """Estimate each fund's median move and tail cutoff with a mergeable sketch instead of a sort.
 
-    An estimate is one of the fund's moves, off in rank by about one ``accuracy``-th of them at most.
+    An estimate is one of the fund's moves; its rank is off by about their number over ``accuracy``.
     """
     moves = quoted_returns(read_table(spark, source, PRICE_FEED), move().alias("move"))
     estimates = F.percentile_approx("move", [0.5, policy.FLAG_QUANTILE], accuracy)

@@ -33,7 +33,7 @@ def with_parsed_reply(replies: DataFrame) -> DataFrame:
     """Replace ``reply_text`` by its ``status``, ``rationale`` and ``confidence``.
 
     A JSON object is 'ok' and anything that is not JSON is 'malformed'; both give a rationale. Other
-    JSON ('not_object') and a missing text ('failed') give none, so the finding is asked about again.
+    JSON ('not_object') and a missing text ('failed') give none, which leaves the finding open.
     """
     unfenced = F.replace(F.replace("reply_text", F.lit("```json")), F.lit("```"))
     text = F.col("_text")

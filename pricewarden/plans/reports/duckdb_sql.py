@@ -13,7 +13,8 @@ FROM fact_anomalies JOIN dim_fund USING (fund_id)
 BREACHES_BY_FUND_TYPE = f"""
 SELECT fund_type, count(*) AS breaches, count(DISTINCT fund_id) AS funds,
     avg({finite("breach_magnitude")}) AS mean_magnitude,
-    max({finite("breach_magnitude")}) AS max_magnitude, count(*) FILTER ({IS_ESCALATED}) AS escalated
+    max({finite("breach_magnitude")}) AS max_magnitude,
+    count(*) FILTER ({IS_ESCALATED}) AS escalated
 FROM fact_anomalies JOIN dim_fund USING (fund_id) WHERE is_breach GROUP BY fund_type
 """
 
@@ -28,8 +29,8 @@ FROM fact_anomalies GROUP BY month_start
 PRICE_HISTORIES = """
 SELECT fund_id, fund_name, count(nav_value) AS price_rows, min(price_date) AS first_date,
     max(price_date) AS last_date, arg_min(nav_value, price_date) AS first_nav,
-    arg_max(nav_value, price_date) AS last_nav, min(nav_value) AS min_nav, max(nav_value) AS max_nav,
-    last_nav / nullif(first_nav, 0) - 1 AS total_return
+    arg_max(nav_value, price_date) AS last_nav, min(nav_value) AS min_nav,
+    max(nav_value) AS max_nav, last_nav / nullif(first_nav, 0) - 1 AS total_return
 FROM dim_fund LEFT JOIN (SELECT * FROM fact_nav_pricing WHERE isfinite(nav_value)) USING (fund_id)
 GROUP BY fund_id, fund_name
 """

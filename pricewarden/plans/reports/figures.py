@@ -77,11 +77,12 @@ def approx_breach_reach(spark: SparkSession, source: Source) -> DataFrame:
     One sketch per asset class and month is all that is shuffled; the running figure merges them.
     """
     prices, funds = read_tables(spark, source, PRICES, FUNDS)
+    sketch = F.hll_sketch_agg("fund_id", SKETCH_BITS)
     months = (
         of_known_funds(prices, funds, "asset_class", "breach_threshold")
         .where(is_breach())
         .groupBy("asset_class", month_start("price_date").alias("month_start"))
-        .agg(F.count("*").alias("breaches"), F.hll_sketch_agg("fund_id", SKETCH_BITS).alias("funds"))
+        .agg(F.count("*").alias("breaches"), sketch.alias("funds"))
     )
     to_date = so_far(Window.partitionBy("asset_class").orderBy("month_start"))
     return months.select(

@@ -9,8 +9,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where a later step could have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The detectors do much work per byte, so small shuffles should still fill every core.
+    # Windows do much work per byte, so small shuffles should still fill every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A run is many short queries: keep their generated code, and build their plans faster.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

@@ -34,6 +34,7 @@ REQUESTED_REPLIES = "requested_replies"
 PRICE_FEATURES = "price_features"
 LIVE_PRICES = "live_prices"
 LIVE_FEATURES = "live_features"
+LIVE_FEATURE_INPUTS = "live_feature_inputs"
 BREACH_ALERTS = "breach_alerts"
 Z_ALERTS = "z_alerts"
 COUNTED_MESSAGES = "counted_messages"
@@ -44,6 +45,7 @@ REPLY_ARRIVALS = "reply_arrivals"
 WATCHED_FINDINGS = "watched_findings"
 
 FUND_DAY = ["fund_id", "price_date"]
+FEATURE_INPUTS = ["nav_value", "daily_return", "benchmark_return"]
 FEATURE_COLUMNS = ["rolling_volatility", "tracking_error", "drawdown", "return_7d_avg"]
 PRICE_FIGURES = [
     "total_net_assets",
@@ -59,6 +61,7 @@ def _struct(**columns: T.DataType) -> T.StructType:
 
 
 _FUND_DAY = {"fund_id": LONG, "price_date": DATE}
+_ARRIVAL = {"feed_id": LONG, "received_at": TIMESTAMP}
 _FIGURES = dict.fromkeys(PRICE_FIGURES, DOUBLE)
 _FEATURES = dict.fromkeys(FEATURE_COLUMNS, DOUBLE)
 _PRICE_LABELS = {"market_regime": STRING, "is_injected_anomaly": BOOLEAN, "anomaly_type": STRING}
@@ -141,8 +144,9 @@ STORED = {
     DROPPED_FINDINGS: Table(["anomaly_id"], _struct(anomaly_id=LONG, kept_id=LONG)),
     REQUESTED_REPLIES: Table(["reply_id"], INPUTS[MODEL_REPLIES]),
     PRICE_FEATURES: Table(FUND_DAY, _struct(**_FUND_DAY, **_FEATURES)),
-    LIVE_PRICES: Table(
-        FUND_DAY, _struct(**_FUND_DAY, feed_id=LONG, received_at=TIMESTAMP, **_FIGURES)
+    LIVE_PRICES: Table(FUND_DAY, _struct(**_FUND_DAY, **_ARRIVAL, **_FIGURES)),
+    LIVE_FEATURE_INPUTS: Table(
+        FUND_DAY, _struct(**_FUND_DAY, **_ARRIVAL, **dict.fromkeys(FEATURE_INPUTS, DOUBLE))
     ),
     LIVE_FEATURES: Table(FUND_DAY, _struct(**_FUND_DAY, **_FEATURES)),
     BREACH_ALERTS: Table(

@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 
 REPLACE, APPEND, UPSERT, DROP = "replace", "append", "upsert", "drop"
 SUCCESS_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_SUCCESS = "/_SUCCESS"
 
 
 class Write(NamedTuple):
@@ -115,17 +116,21 @@ class Store:
         """Record a label without any rows."""
         self._publish_empty(name, APPEND, label)
 
-    def drop(self, name: str) -> list[str]:
-        """Drop the table and delete the folders that this object wrote for it.
-
-        Folders from earlier runs are never read again, but deleting them is left to their owner.
-        They are returned for that purpose.
-        """
-        self._remove_own(self._writes(name))
-        left = [write.folder for write in self._writes(name) if write.mode != DROP]
+    def drop(self, name: str) -> None:
+        """Drop the table and delete the folders that this object wrote for it."""
         if self.exists(name):
             self._publish_empty(name, DROP)
-        return left
+        self._remove_own_unused(name)
+
+    def unused_folders(self, name: str) -> list[str]:
+        """List the superseded, dropped and half-written folders, which no job will read again.
+
+        Deleting those of earlier runs is left to the store's owner, while no job is writing.
+        """
+        complete, current = self._writes(name, _SUCCESS), self._current(name)
+        labelled = [write for write in self._history(name) if write.label]
+        needed = {*current, *labelled, *(write for write in complete if write.mode == DROP)}
+        return [write.folder for write in self._writes(name) if write not in needed]
 
     def write_files(self, rows: DataFrame, folder: str) -> None:
         """Write one new folder, marking it as complete last of all."""
@@ -141,7 +146,7 @@ class Store:
 
     def _history(self, name: str) -> list[Write]:
         """The complete writes since the table was last dropped."""
-        writes = self._writes(name, "/_SUCCESS")
+        writes = self._writes(name, _SUCCESS)
         dropped = max((write.number for write in writes if write.mode == DROP), default=0)
         return [write for write in writes if write.number > dropped]
 
@@ -176,8 +181,7 @@ class Store:
         current = self._current(name)
         if len(current) >= self.compact_after:
             # Readers may still be on the current folders, so only older ones are deleted.
-            older = [write for write in self._history(name) if write not in current]
-            self._remove_own([write for write in older if not write.label])
+            self._remove_own_unused(name)
             self.replace(name, self[name])
         elif not current and name in INPUTS:
             self.replace(name, self[name])
@@ -197,13 +201,10 @@ class Store:
 
     def _publish_empty(self, name: str, mode: str, label: str = "") -> None:
         folder = self._new_folder(name, mode, label)
-        self._files.touch(f"{folder}/_SUCCESS")
-        if mode != DROP:
-            self._own_folders.add(folder)
-
-    def _remove_own(self, writes: list[Write]) -> None:
-        """Delete newest first, so that a stop in between leaves an earlier state of the table."""
-        for write in reversed(writes):
-            if write.folder in self._own_folders:
-                self._files.remove(write.folder)
-                self._own_folders.remove(write.folder)
+        self._files.touch(folder + _SUCCESS)
+        self._own_folders.add(folder)
+
+    def _remove_own_unused(self, name: str) -> None:
+        for folder in self._own_folders.intersection(self.unused_folders(name)):
+            self._files.remove(folder)
+            self._own_folders.remove(folder)

@@ -1,8 +1,11 @@
 """Running a stream batch by batch, and merging a batch into a table of the store."""
 
+import heapq
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from functools import reduce
+from itertools import batched, chain, pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +16,8 @@ from pricewarden.sources.scratch import materialize
 from pricewarden.sources.store import Store
 from pricewarden.sources.tables import read_stream
 
+_SKIPPED_GAPS = 8
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -52,17 +57,21 @@ CATCH_UP = Pace()
 def on_days(rows: DataFrame, column: str, moments: DataFrame) -> DataFrame:
     """The rows whose ``column`` falls on a day that occurs in the one column of ``moments``.
 
-    The days, which the calendar bounds, become literals so that the scan can skip other files.
+    The days, which the calendar bounds, become a few literal ranges so that the scan can skip the
+    files in between.
     """
     days = moments.select(F.col(moments.columns[0]).cast("date").alias("day")).distinct()
     days = sorted(row.day for row in days.collect())
     if not days:
         return rows.limit(0)
+    gaps = sorted(heapq.nlargest(_SKIPPED_GAPS, pairwise(days), key=lambda gap: gap[1] - gap[0]))
+    edges = [days[0], *chain.from_iterable(gaps), days[-1]]
     moment, kind = F.col(column), rows.schema[column].dataType
-    within = (moment >= F.lit(days[0]).cast(kind)) & (
-        moment < F.lit(days[-1] + timedelta(days=1)).cast(kind)
+    ranges = (
+        (moment >= F.lit(first).cast(kind)) & (moment < F.date_add(F.lit(last), 1).cast(kind))
+        for first, last in batched(edges, 2)
     )
-    return rows.where(within & moment.cast("date").isin(days))
+    return rows.where(reduce(or_, ranges) & moment.cast("date").isin(days))
 
 
 def matching(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -5,13 +5,14 @@ from operator import gt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewarden.operators.features import FEATURE_INPUTS, with_features
+from pricewarden.operators.features import with_features
 from pricewarden.operators.groups import Groups
 from pricewarden.operators.messages import ARRIVAL_ORDER, rejected_messages, winning_messages
 from pricewarden.sources.schemas import (
     FEATURE_COLUMNS,
     FUND_DAY,
     FUNDS,
+    LIVE_FEATURE_INPUTS,
     LIVE_FEATURES,
     LIVE_PRICES,
     PRICE_FEED,
@@ -36,7 +37,7 @@ def stream_load_prices(spark: SparkSession, source: Source, pace: Pace = CATCH_U
 
     def apply(batch: DataFrame) -> None:
         append_unseen(store, REJECTED_MESSAGES, rejected_messages(batch, store[FUNDS]))
-        _merge_prices(store, winning_messages(batch, store[FUNDS]))
+        _merge_prices(store, LIVE_PRICES, winning_messages(batch, store[FUNDS]))
 
     pace.run(store, "load_prices", pace.follow(store, PRICE_FEED), apply)
     store.create(LIVE_PRICES)
@@ -46,16 +47,16 @@ def stream_load_prices(spark: SparkSession, source: Source, pace: Pace = CATCH_U
 
 
 def stream_features(spark: SparkSession, source: Source, pace: Pace = CATCH_UP) -> DataFrame:
-    """Keep ``live_prices`` and their ``live_features`` current, revising what late prices change."""
+    """Keep ``live_features`` current, revising the days that a late or corrected price affects."""
     store = Store.of(spark, source)
 
     def apply(batch: DataFrame) -> None:
         winners = materialize(winning_messages(batch, store[FUNDS]))
-        _merge_prices(store, winners)
+        _merge_prices(store, LIVE_FEATURE_INPUTS, winners)
         # Every day of the batch counts as changed, so a batch applied again still revises them.
         delivered = winners.select(*FUND_DAY, F.lit(True).alias("delivered"))
-        prices = matching(store[LIVE_PRICES], winners, ["fund_id"])
-        prices = prices.select(*FUND_DAY, *FEATURE_INPUTS, F.col("feed_id").alias("nav_id"))
+        prices = matching(store[LIVE_FEATURE_INPUTS], winners, ["fund_id"])
+        prices = prices.withColumnRenamed("feed_id", "nav_id")
         # The table has one row per fund and date, so no fund can be hot.
         histories = Groups("fund_id", prices.join(delivered, FUND_DAY, "left"))
         store.upsert(LIVE_FEATURES, with_features(histories, changed="delivered").rows())
@@ -65,9 +66,9 @@ def stream_features(spark: SparkSession, source: Source, pace: Pace = CATCH_UP)
     return store[LIVE_FEATURES].select(*FUND_DAY, *FEATURE_COLUMNS)
 
 
-def _merge_prices(store: Store, winners: DataFrame) -> None:
-    if store.exists(LIVE_PRICES):
+def _merge_prices(store: Store, table: str, winners: DataFrame) -> None:
+    if store.exists(table):
         winners = materialize(winners)
-        stored = on_days(store[LIVE_PRICES], "price_date", winners.select("price_date"))
+        stored = on_days(store[table], "price_date", winners.select("price_date"))
         winners = improvements(winners, stored, FUND_DAY, ARRIVAL_ORDER, gt)
-    store.upsert(LIVE_PRICES, winners.sortWithinPartitions("price_date"))
+    store.upsert(table, winners.sortWithinPartitions("price_date"))

@@ -41,7 +41,7 @@ _JSON = json.dumps(_ANSWER, ensure_ascii=False)
 REPLY_TEXTS = [
     _JSON,
     json.dumps(_ANSWER, indent=2),
-    f"\r\n\t ```json\n{_JSON}\n```   \u0085",
+    f"\r\n\t ```json\n{_JSON}\n``` \u00a0\u2003\u0085",
     f"``{'```json'}`{_JSON}",
     f"Here it is: {_JSON}",
     f"{_JSON} Anything else?",

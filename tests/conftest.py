@@ -60,8 +60,12 @@ def store(spark, awkward, tmp_path) -> Store:
 @pytest.fixture
 def hot_groups(spark):
     """Make any group of more than 60 rows hot, and really spread it over several partitions."""
-    uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, {TASK_ROWS_SETTING: "60", "spark.sql.shuffle.partitions": "4"} | uncoalesced):
+    tiny_tasks = {
+        TASK_ROWS_SETTING: "60",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, tiny_tasks):
         yield
 
 

@@ -61,14 +61,15 @@ def run_sql(folder: str, statement: str) -> Rows:
         return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
 
 
-def assert_same_rows(actual, expected, rel: float = 1e-9, absolute: float = 1e-9) -> None:
+def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """Compare in any order: doubles within a tolerance, everything else exactly."""
     actual, expected = (sorted(rows_of(rows), key=_order) for rows in (actual, expected))
     assert [_exact_part(row) for row in actual] == [_exact_part(row) for row in expected]
     for got, wanted in zip(actual, expected, strict=True):
         for name, value in wanted.items():
             if _is_double(value):
-                assert math.isclose(got[name], value, rel_tol=rel, abs_tol=absolute), (got, wanted)
+                close = math.isclose(got[name], value, rel_tol=tolerance, abs_tol=tolerance)
+                assert close, (got, wanted)
 
 
 @contextmanager

@@ -1,4 +1,5 @@
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
@@ -39,7 +40,7 @@ def test_isolation_scores_ignore_row_order_and_partitioning(spark, awkward):
     prices = read_table(spark, awkward, PRICES).repartition(5).sortWithinPartitions("nav_value")
     shuffled = {PRICES: prices, FUNDS: read_table(spark, awkward, FUNDS)}
     assert_same_rows(
-        jobs.isolation_scores(spark, shuffled), jobs.isolation_scores(spark, awkward), 0, 0
+        jobs.isolation_scores(spark, shuffled), jobs.isolation_scores(spark, awkward), tolerance=0
     )
 
 
@@ -151,8 +152,8 @@ def new_days(folder, least_stored):
         features = brute_force.model_features(history + later)
         stored, new = features[features.index <= last].to_numpy(), features[features.index > last]
         if len(stored) >= least_stored and len(new):
-            scaled = [brute_force.scaled_like(stored, points) for points in (stored, new.to_numpy())]
-            yield fund_id, scaled[0], new.index, scaled[1]
+            scaled = partial(brute_force.scaled_like, stored)
+            yield fund_id, scaled(stored), new.index, scaled(new.to_numpy())
 
 
 def test_new_days_get_their_lof_among_stored_days_only(spark, awkward, any_groups):

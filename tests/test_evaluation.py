@@ -31,7 +31,8 @@ FROM fact_nav_pricing price LEFT JOIN ({SCORED}) USING (nav_id) GROUP BY error_k
 
 EXAMPLES = f"""
 SELECT 1.0::DOUBLE AS intercept, lof_score AS lof, least(coalesce(abs(z) / 3, 0), 1) AS z,
-    least(coalesce(abs(daily_return) / nullif(5 * {finite("breach_threshold")}, 0), 0), 1) AS breach,
+    least(coalesce(abs(daily_return) / nullif(5 * {finite("breach_threshold")}, 0), 0), 1)
+        AS breach,
     (is_injected_anomaly IS TRUE)::DOUBLE AS is_error
 FROM ({SCORED})
 """
@@ -41,7 +42,7 @@ def test_the_backtest_counts_hits_on_the_drilled_prices(spark, awkward, tmp_path
     prices, plan = table_rows(awkward, PRICES), table_rows(awkward, ERROR_PLAN)
     plan = [entry for entry in plan if entry["plan_idx"] % 5 == 0]
     funds = table_rows(awkward, "dim_fund")
-    given = write_tables(tmp_path / "given", dim_fund=funds, fact_nav_pricing=prices, error_plan=plan)
+    given = write_tables(tmp_path, dim_fund=funds, fact_nav_pricing=prices, error_plan=plan)
     drilled_prices = brute_force.with_plan_applied(prices, plan)
     drilled = write_tables(tmp_path / "drilled", dim_fund=funds, fact_nav_pricing=drilled_prices)
 
@@ -82,16 +83,19 @@ def test_risk_weights_are_the_optimum_that_newton_steps_find(spark, request, tab
         {"term": term, "weight": weight, "training_rows": len(examples)}
         for term, weight in zip(terms, weights.tolist(), strict=True)
     ]
-    assert_same_rows(jobs.fit_risk_weights(spark, folder), expected, rel=1e-3, absolute=1e-3)
+    assert_same_rows(jobs.fit_risk_weights(spark, folder), expected, tolerance=1e-3)
 
 
 def test_no_weights_are_fitted_without_both_labels(spark, awkward, tmp_path):
     prices = [row | {"is_injected_anomaly": None} for row in table_rows(awkward, PRICES)]
-    folder = write_tables(tmp_path, dim_fund=table_rows(awkward, "dim_fund"), fact_nav_pricing=prices)
+    funds = table_rows(awkward, "dim_fund")
+    folder = write_tables(tmp_path, dim_fund=funds, fact_nav_pricing=prices)
     assert jobs.fit_risk_weights(spark, folder).isEmpty()
 
 
-@pytest.mark.parametrize(("tables", "least_recall"), [("sample_tables", 0.4), ("large_tables", 0.7)])
+@pytest.mark.parametrize(
+    ("tables", "least_recall"), [("sample_tables", 0.4), ("large_tables", 0.7)]
+)
 def test_the_classifier_names_held_out_errors(spark, request, tables, least_recall):
     folder = request.getfixturevalue(tables)
     predicted = by_key(jobs.error_kind_classifier(spark, folder), "nav_id")

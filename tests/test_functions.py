@@ -19,7 +19,8 @@ def test_fixed_prints_like_printf(spark, places):
     draw = random.Random(places)
     values = [0.0, -0.0, -1e-9, 0.125, 0.25, 2.675, 999.99995, 1e10 + 0.5]
     values += [sign * 5 / 10**power for sign in (1, -1) for power in range(1, 8)]
-    values += [round(draw.uniform(-1, 1) * 10 ** draw.randint(-4, 9), places + 1) for _ in range(9999)]
+    drawn = (draw.uniform(-1, 1) * 10 ** draw.randint(-4, 9) for _ in range(9999))
+    values += [round(value, places + 1) for value in drawn]
     assert evaluate(spark, values, fixed("x", places)) == [f"{x:.{places}f}" for x in values]
 
 
@@ -28,13 +29,14 @@ def test_fixed_prints_nan_for_anything_not_finite(spark):
 
 
 def test_rounding_scales_in_binary_and_takes_halves_to_even(spark):
-    assert evaluate(spark, [0.125, 0.375, 2.345, 2.675], rounded("x", 2)) == [0.12, 0.38, 2.35, 2.68]
+    halves = [0.125, 0.375, 2.345, 2.675]
+    assert evaluate(spark, halves, rounded("x", 2)) == [0.12, 0.38, 2.35, 2.68]
 
 
 def test_strip_handles_unicode_and_long_inner_gaps(spark):
     gapped = "a" + " " * 500_000 + "b"
-    texts = [" \xa0\n x y　\r\n", "​x", " \t ", f" {gapped} "]
-    assert evaluate(spark, texts, strip("x")) == ["x y", "​x", "", gapped]
+    texts = ["\u2003\xa0\n x y\u3000\r\n", "\u200bx", " \t ", f" {gapped} "]
+    assert evaluate(spark, texts, strip("x")) == ["x y", "\u200bx", "", gapped]
 
 
 def test_equal_values_have_no_deviation_and_no_correlation(spark):

@@ -60,26 +60,28 @@ def test_loading_prices_twice_keeps_both_keys_unique(spark, awkward, store):
 def test_a_merge_changes_only_the_figures_of_corrected_prices(spark, awkward, store):
     actions = by_key(jobs.merge_price_corrections(spark, store), *FUND_DAY)
     assert {row["action"] for row in actions.values()} == {"inserted", "updated", "unchanged"}
-    merged = by_key(by_key(store[PRICES].select(INPUTS[PRICES].names), "nav_id").values(), *FUND_DAY)
+    prices = by_key(store[PRICES].select(INPUTS[PRICES].names), "nav_id")
+    merged = by_key(prices.values(), *FUND_DAY)
 
     expected = by_key(table_rows(awkward, PRICES), *FUND_DAY)
     for day, winner in by_key(run_sql(awkward, f"WITH {WINNERS} FROM winners"), *FUND_DAY).items():
         if actions[day]["action"] != "unchanged":
             rest = expected.get(day, merged[day] | {"is_injected_anomaly": False})
             expected[day] = rest | {name: winner[name] for name in PRICE_FIGURES}
-    assert_same_rows(merged.values(), expected.values(), 0, 0)
+    assert_same_rows(merged.values(), expected.values(), tolerance=0)
 
     second = jobs.merge_price_corrections(spark, store)
     assert {row.action for row in second.collect()} == {"unchanged"}
-    assert_same_rows(store[PRICES].select(INPUTS[PRICES].names), merged.values(), 0, 0)
+    assert_same_rows(store[PRICES].select(INPUTS[PRICES].names), merged.values(), tolerance=0)
 
 
 def test_computing_features_keeps_all_rows_and_other_columns(spark, awkward, store):
     jobs.compute_features(spark, store)
     first = rows_of(store[PRICES])
     jobs.compute_features(spark, store)
-    assert_same_rows(store[PRICES], first, 0, 0)
-    assert_same_rows(store[PRICES].select(INPUTS[PRICES].names), table_rows(awkward, PRICES), 0, 0)
+    assert_same_rows(store[PRICES], first, tolerance=0)
+    other_columns = store[PRICES].select(INPUTS[PRICES].names)
+    assert_same_rows(other_columns, table_rows(awkward, PRICES), tolerance=0)
 
 
 def test_a_refreshed_feature_table_equals_a_full_recomputation(spark, awkward, store, tmp_path):
@@ -91,4 +93,4 @@ def test_a_refreshed_feature_table_equals_a_full_recomputation(spark, awkward, s
     prices |= by_key(run_sql(awkward, f"WITH {WINNERS} FROM winners"), *FUND_DAY)
     merged = write_tables(tmp_path / "merged", fact_nav_pricing=list(prices.values()))
     recomputed = featured_prices(spark.read.parquet(f"{merged}/{PRICES}.parquet"), store[FUNDS])
-    assert_same_rows(table, recomputed.select(table.columns), 0, 0)
+    assert_same_rows(table, recomputed.select(table.columns), tolerance=0)

@@ -31,8 +31,9 @@ def python_status(text):
     def refuse(constant):
         raise ValueError(constant)
 
+    cleaned = text.replace("```json", "").replace("```", "").strip()
     try:
-        value = json.loads(text.replace("```json", "").replace("```", "").strip(), parse_constant=refuse)
+        value = json.loads(cleaned, parse_constant=refuse)
     except ValueError:
         return "malformed"
     return "ok" if isinstance(value, dict) else "not_object"
@@ -40,15 +41,17 @@ def python_status(text):
 
 def test_reply_statuses_agree_with_a_strict_parser_on_mutated_texts(spark, tmp_path):
     # The replies are made up and then corrupted at random, to probe the edges of the grammar.
-    draw, pieces = random.Random(1), [*'{}[],:"\\ \n\t0.-+eE/\'', "", "null", "\\u12", "\x00", "﻿"]
+    draw = random.Random(1)
+    pieces = [*'{}[],:"\\ \n\t0.-+eE/\'', "", "null", "\\u12", "\x00", "\ufeff"]
     texts = []
     for text in draw.choices([text[:300] for text in REPLY_TEXTS if text], k=20_000):
         place = draw.randrange(len(text) + 1)
         texts.append(text[:place] + draw.choice(pieces) + text[place + draw.randrange(3) :])
     replies = [{"reply_id": n, "anomaly_id": n, "reply_text": text} for n, text in enumerate(texts)]
 
-    parsed = by_key(jobs.parse_replies(spark, write_tables(tmp_path, model_replies=replies)), "reply_id")
-    assert [text for n, text in enumerate(texts) if parsed[n]["status"] != python_status(text)] == []
+    parsed = jobs.parse_replies(spark, write_tables(tmp_path, model_replies=replies))
+    statuses = dict(parsed.select("reply_id", "status").collect())
+    assert [text for n, text in enumerate(texts) if statuses[n] != python_status(text)] == []
 
 
 def test_the_budget_cuts_the_queue_into_days(spark, awkward):
@@ -57,13 +60,14 @@ def test_the_budget_cuts_the_queue_into_days(spark, awkward):
     days = rows_of(jobs.worklist_budget(spark, awkward, requests_per_day=6).orderBy("run_day"))
     assert sum(day["requests"] for day in days) == len(risks)
     assert [day["max_risk_score"] for day in days] == risks[::6]
-    assert {(d["requests"], d["est_tokens"], d["est_minutes"]) for d in days[:-1]} == {(6, 1800, 0.2)}
+    full_days = {(day["requests"], day["est_tokens"], day["est_minutes"]) for day in days[:-1]}
+    assert full_days == {(6, 1800, 0.2)}
 
 
 def test_writing_rationales_updates_only_findings_with_a_usable_reply(spark, awkward, store):
     outcome = rows_of(jobs.write_rationales(spark, store))
     assert {row["status"] for row in outcome} == {"ok", "malformed", "not_object", "failed"}
-    assert_same_rows(store[FINDINGS], findings_with(awkward, outcome), 0, 0)
+    assert_same_rows(store[FINDINGS], findings_with(awkward, outcome), tolerance=0)
 
     queued_prompts = f"""
         SELECT anomaly_id, queue_position, prompt
@@ -87,7 +91,7 @@ def test_retrying_stores_texts_and_reports_who_still_waits(spark, awkward, store
     outcome = rows_of(jobs.retry_rationales(spark, store))
     assert max(row["attempts"] for row in outcome) > 1
     jobs.retry_rationales(spark, store)
-    assert_same_rows(store[FINDINGS], findings_with(awkward, outcome), 0, 0)
+    assert_same_rows(store[FINDINGS], findings_with(awkward, outcome), tolerance=0)
     waiting = {row["anomaly_id"] for row in outcome if row["reply_id"] is None}
     assert set(by_key(store[WAITING_FINDINGS], "anomaly_id")) == waiting
 

@@ -15,7 +15,8 @@ FROM fact_nav_pricing JOIN dim_fund USING (fund_id) WHERE {IS_BREACH} ORDER BY m
 @pytest.fixture
 def many_funds(tmp_path):
     """More funds than a sketch can tell apart exactly."""
-    funds = [{"fund_id": n, "asset_class": "Bond", "breach_threshold": 0.005} for n in range(60_000)]
+    bond_fund = {"asset_class": "Bond", "breach_threshold": 0.005}
+    funds = [bond_fund | {"fund_id": n} for n in range(60_000)]
     prices = [
         {"fund_id": n * 7 % 60_000, "price_date": date(2025, 1 + n % 7, 3), "daily_return": 0.01}
         for n in range(90_000)

@@ -81,7 +81,8 @@ def test_features_and_all_detectors_share_one_shuffle_of_the_prices(
 def test_winners_are_thinned_before_the_shuffle_and_remarks_are_not_read(
     spark, sample_tables, plan_of
 ):
-    plan = plan_of(winning_messages(*read_tables(spark, sample_tables, PRICE_FEED, FUNDS)), "formatted")
+    winners = winning_messages(*read_tables(spark, sample_tables, PRICE_FEED, FUNDS))
+    plan = plan_of(winners, "formatted")
     assert re.search(r"row_number\(\), 1, Partial", plan)
     assert "GreaterThanOrEqual(nav_value,0.0)" in plan
     assert "remark" not in plan
@@ -106,7 +107,8 @@ def test_a_hot_join_key_is_split_when_nothing_can_be_broadcast(spark, skewed, pl
 
 
 @pytest.mark.parametrize(
-    "job", [jobs.feed_message_jumps, jobs.feed_tail_flags, jobs.finding_context, jobs.worklist_budget]
+    "job",
+    [jobs.feed_message_jumps, jobs.feed_tail_flags, jobs.finding_context, jobs.worklist_budget],
 )
 def test_ordered_work_needs_neither_one_partition_nor_all_pairs(
     spark, awkward, hot_groups, plan_of, job

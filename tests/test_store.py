@@ -76,7 +76,7 @@ def test_creating_the_store_applies_defaults_and_nothing_else(spark, awkward, st
     flags = ["is_injected_anomaly", "is_statistical_flag", "is_breach", "reviewed"]
     for table in CORE_TABLES:
         assert store[table].schema == STORED[table].schema
-        assert_same_rows(store[table], snapshot[table], 0, 0)
+        assert_same_rows(store[table], snapshot[table], tolerance=0)
         stored = by_key(store[table].select(INPUTS[table].names), *STORED[table].key)
         expected = by_key(table_rows(awkward, table), *STORED[table].key)
         for key, row in expected.items():
@@ -84,7 +84,7 @@ def test_creating_the_store_applies_defaults_and_nothing_else(spark, awkward, st
             defaults = {"base_currency": "EUR", "created_at": stored[key]["created_at"]}
             defaults |= dict.fromkeys(flags, False)
             row |= {name: defaults.get(name) for name, value in row.items() if value is None}
-        assert_same_rows(stored.values(), expected.values(), 0, 0)
+        assert_same_rows(stored.values(), expected.values(), tolerance=0)
 
 
 def test_a_reset_needs_the_word_and_spares_other_objects(spark, awkward, store):
@@ -111,7 +111,8 @@ def test_dropping_hides_but_never_deletes_the_files_of_another_run(spark, store)
     files = data_files(store, FUNDS)
 
     later_run = Store(spark, store.root, store.inputs)
-    left = later_run.drop(FUNDS)
+    later_run.drop(FUNDS)
+    left = later_run.unused_folders(FUNDS)
     assert not later_run.exists(FUNDS)
     assert all(path.exists() and str(path.parent) in left for path in files)
     later_run.create(FUNDS)

@@ -89,4 +89,4 @@ def test_invalid_messages_are_quarantined_once_across_batches(spark, awkward, tm
 def test_streamed_rationales_leave_all_other_findings_alone(spark, awkward, store):
     answered = by_key(jobs.stream_rationales(spark, store).drop("reply_id"), "anomaly_id")
     expected = [row | answered.get(row["anomaly_id"], {}) for row in table_rows(awkward, FINDINGS)]
-    assert_same_rows(store[FINDINGS], expected, 0, 0)
+    assert_same_rows(store[FINDINGS], expected, tolerance=0)
