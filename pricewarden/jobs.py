@@ -93,6 +93,7 @@ from pricewarden.plans.reports.figures import (
 )
 from pricewarden.plans.surveillance.restart import rehearse_restart
 from pricewarden.plans.surveillance.run import surveillance_run
+from pricewarden.plans.surveillance.synthetic import synthetic_run
 from pricewarden.streaming.alerts import (
     stream_breach_alerts,
     stream_hourly_breaches,
@@ -177,6 +178,7 @@ __all__ = [
     "stream_z_alerts",
     "surveillance_run",
     "synthetic_backtest",
+    "synthetic_run",
     "threshold_audit",
     "top_findings_per_fund",
     "trading_calendar",

@@ -1,14 +1,24 @@
 """Conversions between Arrow tables and NumPy matrices."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 
-def matrix(table: pa.Table, columns: Sequence[str]) -> np.ndarray:
-    """The named columns as a matrix with one row per table row."""
-    return np.column_stack([table[name].to_numpy() for name in columns])
+class Space(NamedTuple):
+    """The columns that make rows points: a bigint id, unique in its group, and finite doubles."""
+
+    id_column: str
+    features: Sequence[str]
+
+    def ids(self, table: pa.Table) -> np.ndarray:
+        return table[self.id_column].to_numpy()
+
+    def points(self, table: pa.Table) -> np.ndarray:
+        """A matrix with one row per table row and one column per feature."""
+        return np.column_stack([table[name].to_numpy() for name in self.features])
 
 
 def lists(values: np.ndarray, chosen: np.ndarray | bool = True) -> pa.ListArray:

@@ -47,7 +47,9 @@ def trailing_as_of(
             timeline.where(in_history), count - 1, dated_summary
         )
         merged = union_all([past, timeline.where(~in_history)])
-        latest = timelines.across_tasks(merged_order).running(merged, SUMMARY, MAXIMUM)
+        # The hash lets very many rows that ask about the same time span several ranges.
+        series = timelines.across_tasks([*merged_order, F.xxhash64("_asker")])
+        latest = series.running(merged, SUMMARY, MAXIMUM)
         return latest.withColumn(SUMMARY, F.col(SUMMARY)[SUMMARY])
 
     answered = timelines.spread().map(join_small, join_hot).rows().where(~in_history)

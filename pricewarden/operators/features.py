@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricewarden import policy
 from pricewarden.functions.numeric import finite, or_zero
-from pricewarden.operators.detectors import Space
+from pricewarden.kernels.arrays import Space
 from pricewarden.operators.groups import Groups
 from pricewarden.operators.ordering import last_rows
 from pricewarden.operators.statistics import scaled, scaling_aggregates

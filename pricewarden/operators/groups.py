@@ -30,7 +30,10 @@ Transform = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Groups:
-    """Rows with a non-null ``key``, held apart by whether their group fits a task."""
+    """Rows with a non-null ``key``, held apart by whether their group fits a task.
+
+    ``hot_keys`` counts the hot groups, and ``size`` all rows unless they would fit one task.
+    """
 
     key: str
     small: DataFrame
@@ -42,17 +45,18 @@ class Groups:
     def split(cls, rows: DataFrame, key: str, sized_by: DataFrame | None = None) -> "Groups":
         """Find the hot keys. ``sized_by`` is a cheaper table whose keys are about as frequent."""
         keyed = (rows if sized_by is None else sized_by).where(F.col(key).isNotNull())
-        # The rollup's grand total has the null key, so it sorts first.
         large = keyed.rollup(key).count().where(F.col("count") > task_rows(rows.sparkSession))
-        total, *listed = large.orderBy(key).take(LISTED_KEYS + 2) or [(None, 0)]
+        # The rollup's grand total comes under the null key, which sorts first.
+        listed = dict(large.orderBy(key).take(LISTED_KEYS + 2))
+        size = listed.pop(None, 0)
         if not listed:
-            return cls(key, rows, size=total[1])
+            return cls(key, rows, size=size)
         if len(listed) <= LISTED_KEYS:
-            is_hot = F.col(key).isin([row[key] for row in listed])
-            return cls(key, rows.where(~is_hot), rows.where(is_hot), len(listed), total[1])
+            is_hot = F.col(key).isin(*listed)
+            return cls(key, rows.where(~is_hot), rows.where(is_hot), len(listed), size)
         hot_keys = materialize(large.select(key))
         small, hot = (rows.join(hot_keys, key, how) for how in ("left_anti", "left_semi"))
-        return cls(key, small, hot, hot_keys.count(), total[1])
+        return cls(key, small, hot, hot_keys.count(), size)
 
     def rows(self) -> DataFrame:
         """All rows as one DataFrame again."""
@@ -81,7 +85,10 @@ class Groups:
 
     def without_copies(self, id_column: str) -> "Groups":
         """Keep one row per id. Small groups do so in the shuffle that their windows need anyway."""
-        return self.spread().map(lambda rows: rows.dropDuplicates([self.key, id_column]))
+        return self.spread().map(
+            lambda rows: rows.dropDuplicates([self.key, id_column]),
+            lambda rows: rows.dropDuplicates([id_column]),
+        )
 
     def hint(self, per_hot_key: DataFrame) -> DataFrame:
         """Broadcast a table of about one row per hot key, if there are few enough of them."""

@@ -6,10 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+Columns = Sequence[Column | str]
 
-def top_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int, rank: str
-) -> DataFrame:
+
+def top_per_key(rows: DataFrame, key: Columns, order: Columns, count: int, rank: str) -> DataFrame:
     """Keep each key's first ``count`` rows and number them from 1 in the column ``rank``.
 
     Spark applies such a limit before the shuffle as well, so a hot key sends on only ``count``
@@ -19,7 +19,7 @@ def top_per_key(
     return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def first_per_key(rows: DataFrame, key: Columns, order: Columns) -> DataFrame:
     return top_per_key(rows, key, order, 1, "_rank").drop("_rank")
 
 

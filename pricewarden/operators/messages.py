@@ -8,6 +8,7 @@ from pricewarden.functions.text import names_that_hold
 from pricewarden.operators.features import of_known_funds
 from pricewarden.operators.groups import Groups
 from pricewarden.operators.keyed import last_per_key, regrouped
+from pricewarden.operators.sizing import checked_lookup
 from pricewarden.sources.schemas import FUND_DAY, PRICE_FIGURES
 
 ARRIVAL_ORDER = ["received_at", "feed_id"]
@@ -28,22 +29,32 @@ def winning_messages(messages: DataFrame, funds: DataFrame) -> DataFrame:
 
 
 def rejected_messages(messages: DataFrame, funds: DataFrame) -> DataFrame:
-    """Each invalid message once and whole, with all ``reasons`` and its number of ``copies``."""
+    """Each invalid message once and whole, with all ``reasons`` and its number of ``copies``.
+
+    The messages are joined with the unknown fund ids rather than with the master. Those are usually
+    few enough to broadcast, so the valid messages and their long remarks are not shuffled.
+    """
+    named = messages.select("fund_id").dropna().distinct()
+    unknown = named.join(funds.select("fund_id"), "fund_id", "left_anti")
+    unknown = checked_lookup(unknown.withColumn("is_unknown", F.lit(True)))
+    if unknown is None:
+        marked = messages.withColumn("is_unknown", F.lit(False))
+    else:
+        marked = messages.join(unknown, "fund_id", "left")
     reasons = {
         "no_fund": F.col("fund_id").isNull(),
-        "unknown_fund": F.col("fund_id").isNotNull() & F.col("known").isNull(),
+        "unknown_fund": F.col("is_unknown"),
         "no_date": F.col("price_date").isNull(),
         "no_nav": finite("nav_value").isNull(),
         "negative_nav": finite("nav_value") < 0,
     }
     return (
-        messages.join(funds.select("fund_id", F.lit(True).alias("known")), "fund_id", "left")
-        .where(F.greatest(*reasons.values()))
-        .groupBy(regrouped(*messages.columns, "known"))
+        marked.where(F.greatest(*reasons.values()))
+        .groupBy(regrouped(*marked.columns))
         .agg(F.count("*").alias("copies"))
         .select("key.*", "copies")
         .withColumn("reasons", names_that_hold(reasons))
-        .drop("known")
+        .drop("is_unknown")
     )
 
 

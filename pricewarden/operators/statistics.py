@@ -1,6 +1,7 @@
 """Per-group statistics laid back onto the rows: z-scores, standard scaling and exact tails."""
 
 from collections.abc import Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,9 +57,16 @@ def scaled(features: Mapping[str, str]) -> dict[str, Column]:
     return columns
 
 
-def tail_columns(value: str) -> tuple[str, str, str]:
+class Tail(NamedTuple):
     """The names under which a value's group minimum, maximum and quantile are added."""
-    return f"{value}_low", f"{value}_high", f"{value}_cutoff"
+
+    low: str
+    high: str
+    cutoff: str
+
+
+def tail_columns(value: str) -> Tail:
+    return Tail(*(f"{value}_{part}" for part in Tail._fields))
 
 
 def with_tail(groups: Groups, value: str, quantile: float) -> Groups:

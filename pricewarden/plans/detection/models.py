@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewarden import policy
-from pricewarden.operators.detectors import FOREST, LOF, with_outlier_scores
 from pricewarden.operators.features import (
     PRICE_SPACE,
     fund_histories,
@@ -13,7 +12,10 @@ from pricewarden.operators.features import (
     with_features,
 )
 from pricewarden.operators.groups import Groups
+from pricewarden.operators.isolation_forest import FOREST
+from pricewarden.operators.local_outlier_factor import LOF
 from pricewarden.operators.neighbours import nearest_neighbours
+from pricewarden.operators.outliers import with_outlier_scores
 from pricewarden.sources.schemas import FUNDS, PRICES
 from pricewarden.sources.scratch import materialize
 from pricewarden.sources.tables import Source, read_tables
@@ -44,7 +46,7 @@ def lof_scores(spark: SparkSession, source: Source) -> DataFrame:
 def nearest_fund_days(spark: SparkSession, source: Source, k: int = policy.NEIGHBOURS) -> DataFrame:
     """For every price, the most similar days of the same fund, nearest first."""
     total = F.aggregate("distances", F.lit(0.0), lambda so_far, distance: so_far + distance)
-    return nearest_neighbours(_points(spark, source), *PRICE_SPACE, k).select(
+    return nearest_neighbours(_points(spark, source), PRICE_SPACE, k).select(
         "nav_id",
         "fund_id",
         "neighbour_ids",
@@ -59,7 +61,7 @@ def similar_days_in_asset_class(
     """Find precedents: for every price, the most similar days of any fund in its asset class."""
     points = materialize(_points(spark, source, "asset_class").drop("fund_id").rows())
     pools = Groups.split(points, "asset_class").spread()
-    return nearest_neighbours(pools, *PRICE_SPACE, k).select(
+    return nearest_neighbours(pools, PRICE_SPACE, k).select(
         "nav_id",
         "asset_class",
         "neighbour_ids",

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewarden.operators.detectors import FOREST, LOF, with_outlier_scores
 from pricewarden.operators.features import (
     MODEL_FEATURES,
     PRICE_SPACE,
@@ -13,7 +12,10 @@ from pricewarden.operators.features import (
     with_features,
 )
 from pricewarden.operators.groups import Groups
+from pricewarden.operators.isolation_forest import FOREST
+from pricewarden.operators.local_outlier_factor import LOF
 from pricewarden.operators.messages import winning_messages
+from pricewarden.operators.outliers import with_outlier_scores
 from pricewarden.operators.statistics import scaled, scaling_aggregates
 from pricewarden.sources.schemas import FEATURE_INPUTS, FUND_DAY, FUNDS, PRICE_FEED, PRICES
 from pricewarden.sources.scratch import materialize

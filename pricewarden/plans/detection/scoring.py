@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from pricewarden.functions.numeric import zero_if_equal
 from pricewarden.functions.risk import beyond_z_limit, breach_magnitude, is_breach, risk_score
-from pricewarden.operators.detectors import FOREST, LOF, with_outlier_scores
 from pricewarden.operators.features import (
     PRICE_SPACE,
     fund_histories,
@@ -16,6 +15,9 @@ from pricewarden.operators.features import (
     with_features,
 )
 from pricewarden.operators.groups import Groups
+from pricewarden.operators.isolation_forest import FOREST
+from pricewarden.operators.local_outlier_factor import LOF
+from pricewarden.operators.outliers import with_outlier_scores
 from pricewarden.operators.statistics import z_score
 
 

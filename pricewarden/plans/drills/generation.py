@@ -14,14 +14,27 @@ from pricewarden.functions.numeric import is_finite, rounded
 from pricewarden.operators.calendar import numbered_dates
 from pricewarden.operators.ordering import number_rows, so_far
 from pricewarden.operators.sizing import spread
-from pricewarden.sources.schemas import FUND_DAY, FUNDS, INPUTS, PRICES, conform
-from pricewarden.sources.tables import Source, read_table
+from pricewarden.plans.drills.planning import draft_error_plan
+from pricewarden.sources.schemas import ERROR_PLAN, FUND_DAY, FUNDS, INPUTS, PRICES, conform
+from pricewarden.sources.scratch import materialize
+from pricewarden.sources.tables import Source, literal_table, read_table
 
 FIRST_DATE = date(2023, 1, 2)
 LAST_DATE = date(2025, 12, 31)
 
 # Regimes follow each other in this cycle, each lasting from 40 to 119 weekdays.
-REGIME_CYCLE = "bull neutral bear neutral stress neutral bull neutral bear neutral".split()
+REGIME_CYCLE = [
+    "bull",
+    "neutral",
+    "bear",
+    "neutral",
+    "stress",
+    "neutral",
+    "bull",
+    "neutral",
+    "bear",
+    "neutral",
+]
 REGIME_DAYS = range(40, 120)
 
 # The benchmark's drift and volatility as shares of the fund's.
@@ -92,3 +105,12 @@ def generate_prices(
         "is_injected_anomaly": F.lit(False),
     }
     return conform(paths.withColumns(published), INPUTS[PRICES])
+
+
+def generated_inputs(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
+    """A full set of input tables: the master, generated prices, a drafted plan, the rest empty."""
+    tables = {name: literal_table(spark, [], schema.toDDL()) for name, schema in INPUTS.items()}
+    tables[FUNDS] = read_table(spark, source, FUNDS)
+    tables[PRICES] = materialize(generate_prices(spark, tables))
+    tables[ERROR_PLAN] = materialize(draft_error_plan(spark, tables))
+    return tables

@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from pricewarden import policy
 from pricewarden.operators.keyed import union_all
 from pricewarden.plans.detection.scoring import scored_prices
-from pricewarden.plans.drills.generation import generate_prices
+from pricewarden.plans.drills.generation import generated_inputs
 from pricewarden.plans.drills.injection import planned_changes, with_changes
-from pricewarden.plans.drills.planning import draft_error_plan
 from pricewarden.sources.schemas import ERROR_PLAN, FEATURE_INPUTS, FUND_DAY, FUNDS, PRICES
 from pricewarden.sources.scratch import materialize
-from pricewarden.sources.tables import Source, read_table, read_tables
+from pricewarden.sources.tables import Source, read_tables
 
 
 def error_kind() -> Column:
@@ -49,12 +48,7 @@ def injection_backtest(spark: SparkSession, source: Source) -> DataFrame:
 
 def synthetic_backtest(spark: SparkSession, source: Source) -> DataFrame:
     """Hold the backtest on generated prices, where the planted errors are the only ones."""
-    tables = {
-        FUNDS: read_table(spark, source, FUNDS),
-        PRICES: materialize(generate_prices(spark, source)),
-    }
-    plan = materialize(draft_error_plan(spark, tables))
-    return injection_backtest(spark, tables | {ERROR_PLAN: plan})
+    return injection_backtest(spark, generated_inputs(spark, source))
 
 
 def detector_agreement(spark: SparkSession, source: Source) -> DataFrame:

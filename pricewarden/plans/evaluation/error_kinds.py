@@ -93,12 +93,12 @@ def fit_classifier(symptoms: DataFrame) -> PipelineModel | None:
     Equal rows are counted first. The bands allow only so many combinations, so the tree learns
     from a small weighted table whatever the number or order of the prices.
     """
-    patterns = symptoms.groupBy("error_kind", *_SYMPTOMS).count()
-    patterns = materialize(patterns.repartition(1).sortWithinPartitions(patterns.columns))
+    patterns = materialize(symptoms.groupBy("error_kind", *_SYMPTOMS).count())
     sizes = dict(sorted(patterns.groupBy("error_kind").sum("count").collect()))
     if not sizes:
         return None
-    # Rare kinds weigh more, but only by the square root, or false alarms would abound.
+    # Rare kinds weigh more, but only by the square root, or false alarms would abound. Whole
+    # numbers add up exactly in any order, which keeps the tree repeatable.
     emphasis = {kind: round((max(sizes.values()) / size) ** 0.5) for kind, size in sizes.items()}
     label = look_up("error_kind", {kind: float(index) for index, kind in enumerate(sizes)})
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(sizes))}}

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from pricewarden.functions.numeric import holds, or_zero
 from pricewarden.functions.risk import risk_terms
-from pricewarden.operators.detectors import LOF, with_outlier_scores
 from pricewarden.operators.features import PRICE_SPACE
+from pricewarden.operators.local_outlier_factor import LOF
+from pricewarden.operators.outliers import with_outlier_scores
 from pricewarden.plans.detection.scoring import detector_input
 from pricewarden.sources.schemas import FUNDS, PRICES
 from pricewarden.sources.scratch import materialize

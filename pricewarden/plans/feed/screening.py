@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from pricewarden import policy
 from pricewarden.functions.numeric import finite, min_max_scaled, or_zero
 from pricewarden.functions.risk import beyond_z_limit, move
-from pricewarden.operators.detectors import FOREST, LOF, Space, with_outlier_scores
+from pricewarden.kernels.arrays import Space
 from pricewarden.operators.groups import Groups
+from pricewarden.operators.isolation_forest import FOREST
+from pricewarden.operators.local_outlier_factor import LOF
 from pricewarden.operators.messages import ARRIVAL_ORDER, quoted_returns
+from pricewarden.operators.outliers import with_outlier_scores
 from pricewarden.operators.statistics import scaled, scaling_aggregates, tail_columns, with_tail
 from pricewarden.sources.schemas import PRICE_FEED
 from pricewarden.sources.tables import Source, read_table

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewarden.operators.groups import Groups
-from pricewarden.operators.keyed import first_per_key
+from pricewarden.operators.keyed import first_per_key, regrouped
 from pricewarden.plans.rationales.prompts import write_prompts
 from pricewarden.plans.rationales.replies import OK, REPLY_ORDER, is_usable, with_parsed_reply
 from pricewarden.plans.rationales.worklist import open_findings
@@ -57,7 +57,7 @@ def write_rationales(
         return literal_table(spark, [], _OUTCOME_SCHEMA)
 
     prompts = write_prompts(store)
-    first = first_per_key(replies(store, prompts), ["anomaly_id"], REPLY_ORDER)
+    first = first_per_key(replies(store, prompts), [regrouped("anomaly_id")], REPLY_ORDER)
     parsed = with_parsed_reply(prompts.select("anomaly_id").join(first, "anomaly_id", "left"))
     outcome = materialize(parsed.select("anomaly_id", "reply_id", "status", *stored_texts()))
     stored = _store_texts(store, outcome)

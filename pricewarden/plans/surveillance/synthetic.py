@@ -1,0 +1,25 @@
+"""The whole run on generated prices, for a deployment that has a fund master and nothing else."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pricewarden.plans.drills.generation import generated_inputs
+from pricewarden.plans.rationales.writing import ReplySource, recorded_replies
+from pricewarden.plans.surveillance.run import surveillance_run
+from pricewarden.sources.scratch import fresh_folder
+from pricewarden.sources.store import Store
+from pricewarden.sources.tables import Source
+
+
+def synthetic_run(
+    spark: SparkSession,
+    source: Source,
+    root: str | None = None,
+    replies: ReplySource = recorded_replies,
+) -> DataFrame:
+    """Generate prices and an error plan for the funds in the master, and run every step on them.
+
+    The run gets a store of its own, under ``root`` or in scratch space, so that generated prices
+    never mix with real ones.
+    """
+    store = Store(spark, root or fresh_folder(spark, "store"), generated_inputs(spark, source))
+    return surveillance_run(spark, store, replies=replies)

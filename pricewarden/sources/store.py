@@ -17,7 +17,7 @@ from pricewarden.operators.keyed import last_per_key
 from pricewarden.sources.files import FileSystem
 from pricewarden.sources.schemas import INPUTS, STORED, conform
 from pricewarden.sources.scratch import fresh_folder
-from pricewarden.sources.tables import Source, read_table
+from pricewarden.sources.tables import Folder, Source, read_table
 
 log = logging.getLogger(__name__)
 
@@ -40,9 +40,9 @@ class Store:
     holds its own copy. A table that has grown to ``compact_after`` folders is rewritten as one.
     """
 
-    def __init__(self, spark: SparkSession, root: str, inputs: Source, compact_after: int = 64):
+    def __init__(self, spark: SparkSession, root: Folder, inputs: Source, compact_after: int = 64):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = str(root).rstrip("/")
         self.inputs = inputs
         self.compact_after = compact_after
         self._files = FileSystem(spark, self.root)

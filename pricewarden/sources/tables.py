@@ -1,6 +1,7 @@
 """Reading input tables, in batch or as a stream, with their declared schemas."""
 
 from collections.abc import Iterable
+from pathlib import PurePath
 from typing import Protocol
 
 import pyarrow as pa
@@ -18,13 +19,14 @@ class Tables(Protocol):
     def __getitem__(self, name: str) -> DataFrame: ...
 
 
-# A string is a folder that holds each table as a file or folder ``<name>.parquet``.
-Source = str | Tables
+# A folder holds each table as a file or folder ``<name>.parquet``.
+Folder = str | PurePath
+Source = Folder | Tables
 
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """Read one table of the source."""
-    if isinstance(source, str):
+    if isinstance(source, Folder):
         return spark.read.schema(INPUTS[name]).parquet(f"{source}/{name}.parquet")
     return source[name]
 
@@ -45,13 +47,13 @@ def read_stream(
     spark: SparkSession, source: Source, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow one table as a stream. A mapping must hold a streaming DataFrame under the name."""
-    if not isinstance(source, str):
+    if not isinstance(source, Folder):
         return source[name]
     reader = spark.readStream.schema(INPUTS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = f"{source}/{name}.parquet"
-    if not FileSystem(spark, source).is_folder(path):
+    if not FileSystem(spark, path).is_folder(path):
         # The file source accepts a single file only in the form of a pattern.
         path = f"{source}/{{{name}}}.parquet"
     return reader.parquet(path)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricewarden.functions.dates import days_between
 from pricewarden.functions.risk import awaits_rationale
-from pricewarden.operators.keyed import first_per_key, union_all
+from pricewarden.operators.keyed import first_per_key, regrouped, union_all
 from pricewarden.plans.rationales.replies import REPLY_ORDER, is_usable, with_parsed_reply
 from pricewarden.plans.rationales.worklist import open_findings
 from pricewarden.plans.rationales.writing import stored_texts
@@ -48,7 +48,7 @@ def stream_rationales(spark: SparkSession, source: Source, pace: Pace = CATCH_UP
 
     def apply(batch: DataFrame) -> None:
         parsed = with_parsed_reply(batch.join(store[AWAITED_FINDINGS], "anomaly_id", "left_semi"))
-        best = first_per_key(parsed, ["anomaly_id"], [is_usable().desc(), *REPLY_ORDER])
+        best = first_per_key(parsed, [regrouped("anomaly_id")], [is_usable().desc(), *REPLY_ORDER])
         best = materialize(best.where(is_usable()))
         if store.exists(ACCEPTED_REPLIES):
             accepted = store[ACCEPTED_REPLIES]
@@ -105,6 +105,8 @@ def _with_answered(watched: DataFrame, arrivals: DataFrame) -> DataFrame:
         on_days(arrivals, "received_at", watched.select(F.explode(days)))
         .join(watched, "anomaly_id")
         .where(F.col("received_at").between(F.col("created_at"), F.col("deadline")))
-        .select("anomaly_id", F.lit(True).alias("answered"))
+        .groupBy(regrouped("anomaly_id"))
+        .agg(F.lit(True).alias("answered"))
+        .select("key.anomaly_id", "answered")
     )
-    return watched.join(in_time.distinct(), "anomaly_id", "left").fillna({"answered": False})
+    return watched.join(in_time, "anomaly_id", "left").fillna({"answered": False})

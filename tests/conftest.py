@@ -1,4 +1,5 @@
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -8,19 +9,20 @@ from pricewarden.operators.sizing import TASK_ROWS_SETTING
 from tests.awkward_tables import awkward_tables
 from tests.support import settings, write_tables
 
+TEST_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    "spark.ui.showConsoleProgress": "false",
+    # A zone with daylight saving shows up any expression that depends on the zone.
+    "spark.sql.session.timeZone": "Europe/Berlin",
+}
+
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
-            "spark.ui.showConsoleProgress": "false",
-            # A zone with daylight saving shows up any expression that depends on the zone.
-            "spark.sql.session.timeZone": "Europe/Berlin",
-        },
-    )
+def spark(tmp_path_factory):
+    # Started elsewhere, the Python workers cannot import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("session")):
+        session = build_session("local[*]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

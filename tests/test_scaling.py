@@ -55,7 +55,7 @@ def skewed(spark, tmp_path_factory):
         for n in range(12_000)
     ]
     fund = {"asset_class": "Bond", "benchmark": "Index", "breach_threshold": 0.005}
-    funds = [fund | {"fund_id": n} for n in range(200)]
+    funds = [fund | {"fund_id": n} for n in range(190)]
     folder = tmp_path_factory.mktemp("skewed")
     write_tables(folder, dim_fund=funds, fact_nav_pricing=rows, nav_feed=rows)
     names = [FUNDS, PRICES, PRICE_FEED]
@@ -99,7 +99,10 @@ def test_winners_are_thinned_before_the_shuffle_and_remarks_are_not_read(
         quarantine,
     ],
 )
-def test_a_hot_join_key_is_split_when_nothing_can_be_broadcast(spark, skewed, plan_of, job):
+def test_a_hot_join_key_is_split_when_nothing_can_be_broadcast(
+    spark, skewed, plan_of, monkeypatch, job
+):
+    monkeypatch.setattr(sizing, "BROADCAST_ROWS", 0)
     with settings(spark, NO_BROADCAST | TINY_SKEW_LIMITS):
         result = job(spark, skewed)
         result.collect()

@@ -1,5 +1,8 @@
 """Streams must end in the same state however their input is cut, repeated or interrupted."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -90,3 +93,23 @@ def test_streamed_rationales_leave_all_other_findings_alone(spark, awkward, stor
     answered = by_key(jobs.stream_rationales(spark, store).drop("reply_id"), "anomaly_id")
     expected = [row | answered.get(row["anomaly_id"], {}) for row in table_rows(awkward, FINDINGS)]
     assert_same_rows(store[FINDINGS], expected, tolerance=0)
+
+
+def test_with_an_interval_a_stream_follows_new_files_until_stopped(spark, awkward, tmp_path):
+    inbox, later = tmp_path / "inbox", tmp_path / "later"
+    for file in range(FILES):
+        deliver(awkward, later if file else inbox, [PRICE_FEED], file)
+
+    with ThreadPoolExecutor() as pool:
+        alerts = pool.submit(jobs.stream_breach_alerts, spark, inbox, Pace(interval="1 second"))
+        while not spark.streams.active and not alerts.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            for file in later.glob("*/*.parquet"):
+                (inbox / file.relative_to(later)).hardlink_to(file)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert_same_rows(alerts.result(), run_sql(awkward, duckdb_sql.BREACH_ALERTS))
