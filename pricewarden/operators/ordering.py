@@ -66,7 +66,7 @@ class LongSeries:
 
     key: str
     order: Order
-    hint: Callable[[DataFrame], DataFrame]
+    hint: Callable[[DataFrame], DataFrame] = lambda summaries: summaries
 
     def positions(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's position in its series, from 0."""

@@ -118,5 +118,7 @@ def rescore_findings(spark: SparkSession, source: Source) -> DataFrame:
 def _raise_new(store: Store, candidates: DataFrame) -> DataFrame:
     known = store[FINDINGS].select("nav_id").dropna().distinct()
     unseen = candidates.join(known, "nav_id", "left_anti")
-    numbered = number_rows(unseen, ["nav_id"], "anomaly_id", store.next_id(FINDINGS))
+    # The id of a dropped finding stays taken: replies and audit notes may still name it.
+    issued = [FINDINGS, DROPPED_FINDINGS] if store.exists(DROPPED_FINDINGS) else [FINDINGS]
+    numbered = number_rows(unseen, ["nav_id"], "anomaly_id", max(map(store.next_id, issued)))
     return store.append(FINDINGS, with_defaults(numbered, FINDINGS))

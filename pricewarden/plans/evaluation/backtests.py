@@ -1,9 +1,9 @@
 """What the detectors catch, alone and together."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewarden import policy
+from pricewarden.functions.prices import error_kind
 from pricewarden.operators.keyed import union_all
 from pricewarden.plans.detection.scoring import scored_prices
 from pricewarden.plans.drills.generation import generated_inputs
@@ -13,11 +13,6 @@ from pricewarden.sources.scratch import materialize
 from pricewarden.sources.tables import Source, read_tables
 
 
-def error_kind() -> Column:
-    """The kind of error planted in a price, 'none' if there is none."""
-    return F.coalesce("anomaly_type", F.lit(policy.NO_ERROR_KIND)).alias("error_kind")
-
-
 def injection_backtest(spark: SparkSession, source: Source) -> DataFrame:
     """Plant the planned errors in a copy of the prices and count each detector's hits by kind.
 
@@ -25,7 +20,8 @@ def injection_backtest(spark: SparkSession, source: Source) -> DataFrame:
     """
     plan, prices, funds = read_tables(spark, source, ERROR_PLAN, PRICES, FUNDS)
     drilled = with_changes(prices, planned_changes(plan, prices))
-    drilled = materialize(drilled.select("nav_id", *FUND_DAY, *FEATURE_INPUTS, error_kind()))
+    drilled = drilled.withColumn("error_kind", error_kind())
+    drilled = materialize(drilled.select("nav_id", *FUND_DAY, *FEATURE_INPUTS, "error_kind"))
     scored = scored_prices(drilled, funds, ["error_kind"])
     flags = scored.select("error_kind", "z_flag", "lof_flag", "is_breach", "iso_flag")
 

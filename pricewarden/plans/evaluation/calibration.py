@@ -11,8 +11,8 @@ from pricewarden.functions.assumptions import assumed_drift, assumed_volatility
 from pricewarden.functions.numeric import correlation, finite, holds, is_finite, sample_deviation
 from pricewarden.functions.risk import is_breach, move
 from pricewarden.operators.features import of_known_funds
-from pricewarden.operators.groups import Groups
 from pricewarden.operators.keyed import attach
+from pricewarden.operators.ordering import SUM, LongSeries
 from pricewarden.operators.statistics import return_baselines, z_score
 from pricewarden.sources.schemas import FUNDS, PRICES
 from pricewarden.sources.tables import Source, read_tables
@@ -67,8 +67,9 @@ def score_ranking_quality(spark: SparkSession, source: Source) -> DataFrame:
     levels = rated.groupBy("asset_class", (move() / F.col("breach_threshold")).alias("score")).agg(
         F.count_if(is_error).alias("errors"), F.count_if(~is_error).alias("normals")
     )
-    classes = Groups.split(levels, "asset_class", sized_by=rated)
-    ranked = classes.with_running(["score"], "normals_so_far", F.col("normals")).rows()
+    # There are only a few asset classes, so each is taken to be too large for one task.
+    levels = levels.withColumn("normals_so_far", F.col("normals"))
+    ranked = LongSeries("asset_class", ["score"]).running(levels, "normals_so_far", SUM)
 
     wins = F.sum(F.col("errors") * (F.col("normals_so_far") - F.col("normals") / 2))
     pairs = F.sum("errors").cast("double") * F.sum("normals")

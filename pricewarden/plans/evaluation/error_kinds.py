@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from pricewarden import policy
 from pricewarden.functions.numeric import finite, holds, or_zero
+from pricewarden.functions.prices import asset_gap, error_kind, return_gap
 from pricewarden.functions.risk import move
 from pricewarden.functions.text import look_up
 from pricewarden.operators.features import PRICE_ORDER
 from pricewarden.operators.groups import Groups
-from pricewarden.plans.evaluation.backtests import error_kind
-from pricewarden.plans.quality.reconciliation import asset_gap, return_gap
 from pricewarden.sources.schemas import FUND_DAY, PRICES
 from pricewarden.sources.scratch import materialize
 from pricewarden.sources.store import Store
@@ -63,7 +62,7 @@ def price_symptoms(prices: DataFrame) -> DataFrame:
 
     def history(series: WindowSpec) -> dict[str, Column]:
         return {
-            "return_gap": return_gap(F.lag(finite("nav_value")).over(series)),
+            "return_gap": return_gap(series),
             "recent_move": F.max(move()).over(series.rowsBetween(-lookback, -1)),
         }
 
@@ -77,7 +76,7 @@ def price_symptoms(prices: DataFrame) -> DataFrame:
     return measured.select(
         "nav_id",
         *FUND_DAY,
-        error_kind(),
+        error_kind().alias("error_kind"),
         move_band.alias("move"),
         (move_band * or_zero(F.signum(finite("daily_return")))).cast("int").alias("signed_move"),
         _band(F.col("asset_gap"), _GAP_EDGES).alias("asset_gap"),

@@ -1,10 +1,11 @@
 """Checks of stored figures against each other and against the regulation."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewarden import policy
 from pricewarden.functions.numeric import finite, holds
+from pricewarden.functions.prices import asset_gap, return_gap
 from pricewarden.functions.risk import is_breach
 from pricewarden.functions.text import ascii_lower, look_up
 from pricewarden.operators.features import PRICE_ORDER, fund_histories
@@ -13,17 +14,6 @@ from pricewarden.sources.schemas import FUND_DAY, FUNDS, PRICES
 from pricewarden.sources.tables import Source, read_tables
 
 
-def asset_gap() -> Column:
-    """By what fraction the NAV differs from the row's own net assets per share."""
-    per_share = F.try_divide(finite("total_net_assets"), finite("shares_outstanding"))
-    return F.try_divide(finite("nav_value"), per_share) - 1
-
-
-def return_gap(previous_nav: Column) -> Column:
-    """By how much the move since the previous NAV differs from the reported return."""
-    return F.try_divide(finite("nav_value"), previous_nav) - 1 - finite("daily_return")
-
-
 def price_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """List the prices that materially contradict their net assets or their reported return."""
     histories = fund_histories(*read_tables(spark, source, PRICES, FUNDS), "breach_threshold")
@@ -34,11 +24,7 @@ def price_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
         "daily_return",
         "breach_threshold",
         asset_gap().alias("asset_gap"),
-    ).with_trailing(
-        PRICE_ORDER,
-        1,
-        lambda series: {"return_gap": return_gap(F.lag(finite("nav_value")).over(series))},
-    )
+    ).with_trailing(PRICE_ORDER, 1, lambda series: {"return_gap": return_gap(series)})
     threshold = finite("breach_threshold")
     tested = gaps.select(
         "nav_id",

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricewarden import policy
+from pricewarden.functions.prices import error_kind
 from pricewarden.functions.strict_json import is_json, text_fields
 from pricewarden.functions.text import ascii_lower, look_up, strip, to_ascii
 from pricewarden.sources.schemas import FINDINGS, MODEL_REPLIES, PRICES
@@ -100,11 +100,10 @@ def rationale_cause_matrix(spark: SparkSession, source: Source) -> DataFrame:
     first_word = ascii_lower(F.regexp_extract(cause, "(?i)" + "|".join(CAUSE_WORDS), 0))
     named_kind = F.coalesce(look_up(first_word, CAUSE_WORDS), F.lit("unnamed"))
     named = findings.where(F.col("llm_rationale").isNotNull())
-    true_kind = F.coalesce("anomaly_type", F.lit(policy.NO_ERROR_KIND))
     of_true_kind = F.sum("findings").over(Window.partitionBy("true_kind"))
     return (
         named.select("nav_id", named_kind.alias("named_kind"))
-        .join(prices.select("nav_id", true_kind.alias("true_kind")), "nav_id")
+        .join(prices.select("nav_id", error_kind().alias("true_kind")), "nav_id")
         .groupBy("true_kind", "named_kind")
         .agg(F.count("*").alias("findings"))
         .withColumn("kind_share", F.col("findings") / of_true_kind)

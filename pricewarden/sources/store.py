@@ -1,9 +1,9 @@
 """The folder of Parquet tables that the jobs write to.
 
-Nothing is ever overwritten. Each write goes to a new folder ``<table>/<number>-<mode>-<label>`` and
-counts only once its ``_SUCCESS`` file exists. A change is therefore published whole or not at all,
-a half-written folder is never read, and a job may read the table that it is rewriting. One job at
-a time may write to a table.
+Nothing is ever overwritten. Each write goes to a new folder ``<table>/<number>-<mode>[-<label>]``
+and counts only once its ``_SUCCESS`` file exists. A change is therefore published whole or not at
+all, a half-written folder is never read, and a job may read the table that it is rewriting. One job
+at a time may write to a table.
 """
 
 import logging
@@ -138,9 +138,10 @@ class Store:
 
     def _writes(self, name: str, marker: str = "") -> list[Write]:
         writes = []
-        for path in self._files.glob(f"{self.root}/{name}/[0-9]*-*-*{marker}"):
+        for path in self._files.glob(f"{self.root}/{name}/[0-9]*-*{marker}"):
             folder = path.removesuffix(marker).rsplit("/", 1)[1]
-            number, mode, label = folder.split("-", 2)
+            number, _, rest = folder.partition("-")
+            mode, _, label = rest.partition("-")
             writes.append(Write(int(number), mode, label, f"{self.root}/{name}/{folder}"))
         return sorted(writes)
 
@@ -188,7 +189,7 @@ class Store:
 
     def _new_folder(self, name: str, mode: str, label: str) -> str:
         number = max((write.number for write in self._writes(name)), default=0) + 1
-        return f"{self.root}/{name}/{number:08d}-{mode}-{label}"
+        return f"{self.root}/{name}/{number:08d}-{mode}" + (f"-{label}" if label else "")
 
     def _write(self, name: str, mode: str, rows: DataFrame, label: str = "") -> DataFrame:
         if name in STORED:

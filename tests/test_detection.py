@@ -15,7 +15,15 @@ from pricewarden.plans.features.duckdb_sql import STANDARDIZED_FEATURES
 from pricewarden.sources.schemas import DROPPED_FINDINGS, FINDINGS, FUNDS, INPUTS, PRICES
 from pricewarden.sources.tables import read_table
 from tests import brute_force
-from tests.support import assert_same_rows, by_key, grouped, rows_of, run_sql, table_rows
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    grouped,
+    rows_of,
+    run_sql,
+    table_rows,
+    write_tables,
+)
 
 
 def column(rows, name):
@@ -129,6 +137,18 @@ def test_collapsing_accounts_for_every_finding(spark, awkward, store):
     assert all(kept[row["kept_id"]]["nav_id"] == given[n]["nav_id"] for n, row in dropped.items())
 
 
+def test_the_id_of_a_dropped_finding_is_not_given_out_again(spark, tmp_path):
+    inputs = write_tables(
+        tmp_path,
+        dim_fund=[{"fund_id": 1, "breach_threshold": 0.01}],
+        fact_nav_pricing=[{"nav_id": 8, "fund_id": 1, "daily_return": 0.5}],
+        fact_anomalies=[{"anomaly_id": 1, "nav_id": 7}, {"anomaly_id": 2, "nav_id": 7}],
+    )
+    store = Store(spark, tmp_path / "store", inputs)
+    jobs.collapse_repeated_findings(spark, store)
+    assert jobs.append_new_breaches(spark, store).first().anomaly_id == 3
+
+
 def test_similar_days_are_the_true_nearest_of_the_asset_class(spark, awkward, any_groups):
     found = by_key(jobs.similar_days_in_asset_class(spark, awkward), "nav_id")
     points = f"FROM ({STANDARDIZED_FEATURES}) JOIN dim_fund USING (fund_id) ORDER BY nav_id"
