@@ -43,6 +43,6 @@ def cogroup_in_blocks(
         return task(block.select([c for c in block.column_names if c != "_block"]), side_rows)
 
     # Fresh column identities let both sides descend from the same DataFrame.
-    side = side.select(*(F.col(name).alias(name) for name in side.columns))
+    side = side.toDF(*side.columns)
     rows, side = (spread(frame, list(key), size, waves).groupBy(*key) for frame in (rows, side))
     return rows.cogroup(side).applyInArrow(run, schema)

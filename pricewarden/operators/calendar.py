@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewarden.functions.dates import days_between
-
 # Errors are not planted on this many dates at either end of the history.
 EDGE_DATES = 30
 
@@ -25,10 +23,15 @@ def pricing_dates(prices: DataFrame) -> DataFrame:
 
 
 def with_market_regime(rows: DataFrame, periods: DataFrame) -> DataFrame:
-    """Add the regime of each ``price_date``: that of the last declared period covering it."""
-    day = F.explode(days_between("first_date", "last_date")).alias("price_date")
+    """Add the regime of each ``price_date``: that of the last declared period covering it.
+
+    Only the distinct dates meet the periods, year by year, so ``rows`` is read twice.
+    """
+    dates = rows.select("price_date", F.year("price_date").alias("year")).distinct()
     regimes = (
-        periods.select("period_id", "market_regime", day)
+        periods.withColumn("year", F.explode(F.sequence(F.year("first_date"), F.year("last_date"))))
+        .join(dates, "year")
+        .where(F.col("price_date").between(F.col("first_date"), F.col("last_date")))
         .groupBy("price_date")
         .agg(F.max_by("market_regime", "period_id").alias("market_regime"))
     )

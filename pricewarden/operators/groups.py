@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pricewarden.operators.keyed import detached
 from pricewarden.operators.ordering import (
     SUM,
     Accumulator,
@@ -91,8 +92,9 @@ class Groups:
         )
 
     def hint(self, per_hot_key: DataFrame) -> DataFrame:
-        """Broadcast a table of about one row per hot key, if there are few enough of them."""
-        return F.broadcast(per_hot_key) if self.hot_keys <= BROADCAST_ROWS else per_hot_key
+        """Ready a table of about one row per hot key for a join: broadcast it if they are few."""
+        are_few = self.hot_keys <= BROADCAST_ROWS
+        return F.broadcast(per_hot_key) if are_few else detached(per_hot_key)
 
     def with_totals(self, **aggregates: Column) -> "Groups":
         """Add aggregates over the whole group to each of its rows."""
@@ -101,7 +103,7 @@ class Groups:
         def joined(rows: DataFrame) -> DataFrame:
             rows = materialize(rows)
             totals = rows.groupBy(self.key).agg(*(a.alias(name) for name, a in aggregates.items()))
-            return rows.join(self.hint(totals.hint("rebalance")), self.key)
+            return rows.join(self.hint(totals), self.key)
 
         windowed = {name: aggregate.over(group) for name, aggregate in aggregates.items()}
         return self.map(lambda rows: rows.withColumns(windowed), joined)

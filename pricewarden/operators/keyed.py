@@ -30,12 +30,16 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
 def attach(
     rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join figures that were just aggregated by ``key`` back onto rows.
+    """Join figures that were just aggregated by ``key`` back onto rows, where it may be hot."""
+    return rows.join(detached(per_key), list(key), how)
 
-    Adaptive execution splits a hot key only if both sides come straight from the join's own
-    shuffle. The rebalance keeps the join from reusing the aggregate's partitioning.
+
+def detached(per_key: DataFrame) -> DataFrame:
+    """Keep the next join from reusing an aggregate's partitioning.
+
+    Adaptive execution splits a hot key only if both sides come from the join's own shuffle.
     """
-    return rows.join(per_key.hint("rebalance"), list(key), how)
+    return per_key.hint("rebalance")
 
 
 def regrouped(*columns: str) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricewarden.functions.numeric import or_zero
+from pricewarden.operators.keyed import detached
 from pricewarden.operators.sizing import task_rows
 from pricewarden.sources.scratch import materialize
 
@@ -66,7 +67,7 @@ class LongSeries:
 
     key: str
     order: Order
-    hint: Callable[[DataFrame], DataFrame] = lambda summaries: summaries
+    hint: Callable[[DataFrame], DataFrame] = detached
 
     def positions(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's position in its series, from 0."""

@@ -91,9 +91,9 @@ def hot_tails(groups: Groups, rows: DataFrame, value: str, quantile: float) -> D
     )
     below, above = F.min(value), F.max(value)
     tails = (
-        ranked.join(groups.hint(spans.hint("rebalance")), key)
+        ranked.join(groups.hint(spans), key)
         .where(F.col("rank").between(F.floor("target"), F.ceil("target")))
         .groupBy(key, low, high, "target")
         .agg((below + (above - below) * (F.col("target") % 1)).alias(cutoff))
     )
-    return groups.hint(tails.drop("target").hint("rebalance"))
+    return groups.hint(tails.drop("target"))

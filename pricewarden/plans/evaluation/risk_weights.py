@@ -5,7 +5,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewarden.functions.numeric import holds, or_zero
+from pricewarden.functions.numeric import finite, holds, or_zero
 from pricewarden.functions.risk import risk_terms
 from pricewarden.operators.features import PRICE_SPACE
 from pricewarden.operators.local_outlier_factor import LOF
@@ -33,7 +33,7 @@ def fit_risk_weights(spark: SparkSession, source: Source) -> DataFrame:
     examples = materialize(
         scored.withColumn("lof_score", LOF.scaled_score()).select(
             holds("is_injected_anomaly").cast("double").alias("label"),
-            *(or_zero(terms[name]).alias(name) for name in TERMS),
+            *(or_zero(finite(terms[name])).alias(name) for name in TERMS),
         )
     )
     rows, errors = examples.select(F.count("*"), F.count_if(F.col("label") == 1)).first()

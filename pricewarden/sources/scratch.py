@@ -27,4 +27,5 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Fresh column identities let the result be joined with the frames that it came from.
+    return rows.toDF(*rows.columns).checkpoint()

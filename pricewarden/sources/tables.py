@@ -38,9 +38,9 @@ def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFr
 
 def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A few result rows as a DataFrame. Passed as Arrow, they need no job to be read."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
+    fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
 def read_stream(

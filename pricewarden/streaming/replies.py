@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricewarden.functions.dates import days_between
 from pricewarden.functions.risk import awaits_rationale
-from pricewarden.operators.keyed import first_per_key, regrouped, union_all
+from pricewarden.operators.keyed import first_per_key, regrouped, union_all, updated
 from pricewarden.plans.rationales.replies import REPLY_ORDER, is_usable, with_parsed_reply
 from pricewarden.plans.rationales.worklist import open_findings
 from pricewarden.plans.rationales.writing import stored_texts
@@ -53,8 +53,10 @@ def stream_rationales(spark: SparkSession, source: Source, pace: Pace = CATCH_UP
         if store.exists(ACCEPTED_REPLIES):
             accepted = store[ACCEPTED_REPLIES]
             best = materialize(improvements(best, accepted, ["anomaly_id"], REPLY_ORDER, lt))
+        findings = matching(store[FINDINGS], best, ["anomaly_id"])
+        texts = best.select("anomaly_id", *stored_texts())
         # The findings go first: after a stop in between, the batch still counts as an improvement.
-        store.update(FINDINGS, best.select("anomaly_id", *stored_texts()))
+        store.upsert(FINDINGS, updated(findings, texts, "anomaly_id"))
         store.upsert(ACCEPTED_REPLIES, best)
 
     pace.run(store, "rationales", pace.follow(store, MODEL_REPLIES), apply)

@@ -81,8 +81,8 @@ _RATIONALES = [
 ]
 
 
-def awkward_tables() -> dict[str, list[dict]]:
-    draw = random.Random(5)
+def awkward_tables(seed: int = 5) -> dict[str, list[dict]]:
+    draw = random.Random(seed)
     prices = _prices(draw)
     findings = _findings(draw, prices)
     tables = {
@@ -216,10 +216,15 @@ def _fund_records(draw):
 
 
 def _periods():
-    periods = [("bull", 0, 180), ("bear", 185, 230), ("stress", 175, 182), ("backwards", 200, 190)]
+    periods = [
+        ("bull", WEEKDAYS[0], WEEKDAYS[180]),
+        ("bear", WEEKDAYS[185], date.max),
+        ("stress", WEEKDAYS[175], WEEKDAYS[182]),
+        ("backwards", WEEKDAYS[200], WEEKDAYS[190]),
+    ]
     return [
-        {"period_id": n, "market_regime": name, "first_date": WEEKDAYS[a], "last_date": WEEKDAYS[b]}
-        for n, (name, a, b) in enumerate(periods)
+        {"period_id": n, "market_regime": name, "first_date": first, "last_date": last}
+        for n, (name, first, last) in enumerate(periods)
     ]
 
 

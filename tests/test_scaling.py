@@ -11,6 +11,7 @@ from pricewarden.operators import groups, sizing
 from pricewarden.operators.groups import Groups
 from pricewarden.operators.messages import rejected_messages, winning_messages
 from pricewarden.operators.ordering import number_rows
+from pricewarden.plans.detection.duckdb_sql import KEPT_FINDINGS
 from pricewarden.plans.detection.scoring import scored_prices
 from pricewarden.plans.features.duckdb_sql import TRAILING_FEATURES
 from pricewarden.plans.feed.duckdb_sql import TAIL_MESSAGES
@@ -149,6 +150,16 @@ def test_too_many_hot_keys_to_list_or_broadcast_are_joined(
         assert_same_rows(job(spark, awkward), run_sql(awkward, statement))
 
 
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [(jobs.collapse_repeated_findings, KEPT_FINDINGS), (jobs.feed_tail_flags, TAIL_MESSAGES)],
+    ids=["repeats", "tails"],
+)
+def test_results_do_not_depend_on_adaptive_execution(spark, awkward, hot_groups, job, statement):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert_same_rows(job(spark, awkward), run_sql(awkward, statement))
+
+
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, plan_of, monkeypatch):
     monkeypatch.setattr(sizing, "BROADCAST_ROWS", 10)
     with settings(spark, NO_BROADCAST):
