@@ -1,6 +1,7 @@
 """Slow, obvious versions of the algorithms, to compare the real ones with."""
 
 import math
+from bisect import bisect_left
 
 import numpy as np
 import pandas as pd
@@ -97,7 +98,8 @@ def with_plan_applied(prices: list[dict], plan: list[dict]) -> list[dict]:
         if entry["kind"] != "stale_price":
             gain, length = entry["magnitude"], 1
             nav = round(nav * (1 + gain), 6)
-        for day in [day for day in dates if day >= first][:length]:
+        place = bisect_left(dates, first)
+        for day in dates[place : place + length]:
             table.get((fund, day), {}).update(
                 nav_value=nav,
                 daily_return=gain,
