@@ -19,7 +19,8 @@ def synthetic_run(
     """Generate prices and an error plan for the funds in the master, and run every step on them.
 
     The run gets a store of its own, under ``root`` or in scratch space, so that generated prices
-    never mix with real ones.
+    never mix with real ones. There are no recorded replies, so rationales are written, and their
+    health check passes, only if ``replies`` asks a model.
     """
     store = Store(spark, root or fresh_folder(spark, "store"), generated_inputs(spark, source))
     return surveillance_run(spark, store, replies=replies)
