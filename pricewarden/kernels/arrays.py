@@ -1,11 +1,16 @@
-"""Conversions between Arrow tables and NumPy matrices."""
+"""Conversions between Arrow tables and NumPy matrices, and hashing within them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
+# The multipliers of the SplitMix64 finaliser, and its increment.
+_MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+
 
 class Space(NamedTuple):
     """The columns that make rows points: a bigint id, unique in its group, and finite doubles."""
@@ -26,3 +31,24 @@ def lists(values: np.ndarray, chosen: np.ndarray | bool = True) -> pa.ListArray:
     chosen = np.broadcast_to(chosen, values.shape)
     offsets = np.concatenate([[0], chosen.sum(axis=1).cumsum()]).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, values[chosen])
+
+
+def runs(
+    batches: Iterable[pa.RecordBatch], key: str
+) -> Iterator[tuple[object, Iterator[pa.RecordBatch]]]:
+    """Walk through batches sorted by ``key``, giving each key with the slices that hold it."""
+
+    def slices() -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            keys = batch[key].to_numpy(zero_copy_only=False)
+            edges = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1), len(keys)]
+            yield from (batch[start:stop] for start, stop in pairwise(edges))
+
+    return groupby(slices(), lambda part: part[key][0].as_py())
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit integers, one to one."""
+    values = (values ^ (values >> 30)) * _MIXERS[0]
+    values = (values ^ (values >> 27)) * _MIXERS[1]
+    return values ^ (values >> 31)

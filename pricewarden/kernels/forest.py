@@ -4,9 +4,13 @@ from typing import NamedTuple
 
 import numpy as np
 
+from pricewarden.kernels.arrays import mix
+
 LEAF = -1
 # Point-tree pairs scored at once, chosen to stay in the processor's cache.
 _SCORING_BLOCK = 20_000
+# Lots drawn at once.
+_DRAWING_BLOCK = 1_000_000
 
 
 class Forest(NamedTuple):
@@ -35,10 +39,34 @@ def expected_path(size: np.ndarray) -> np.ndarray:
     return np.where(size > 2, depth, size == 2)
 
 
+def draw(
+    ids: np.ndarray, group: object, trees: int, sample: int, seed: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each tree, the places and lots of the ``sample`` ids with the smallest lots.
+
+    A lot is a hash of seed, group, tree and id, and distinct ids never tie. A draw from the draws
+    of a group's parts therefore equals the draw from the whole group.
+    """
+    random = np.random.default_rng([seed, trees, *str(group).encode()])
+    salts = random.integers(2**64, size=(trees, 1), dtype=np.uint64)
+    hashed, size = mix(ids.astype(np.uint64)), min(sample, len(ids))
+    step = max(1, _DRAWING_BLOCK // len(ids))
+    places = np.empty((trees, size), np.intp)
+    for first in range(0, trees, step):
+        lots = mix(hashed ^ salts[first : first + step]).view(np.int64)
+        places[first : first + step] = np.argpartition(lots, size - 1)[:, :size]
+    return places, mix(hashed[places] ^ salts).view(np.int64)
+
+
 def fit(
-    points: np.ndarray, group: object, trees: int, sample: int, seed: int
+    points: np.ndarray,
+    group: object,
+    trees: int,
+    sample: int,
+    seed: int,
+    ids: np.ndarray | None = None,
 ) -> tuple[Forest, np.ndarray]:
-    """Grow a forest and score the points. The draws depend on seed, group and row order only."""
+    """Grow a forest and score the points. Trees draw by ``ids``, which default to row numbers."""
     random = np.random.default_rng([seed, *str(group).encode()])
     count = len(points)
     if count == 1:
@@ -47,8 +75,8 @@ def fit(
         # Every tree holds every point, so growing them has already walked all the paths.
         forest, paths = _grow(points, np.tile(np.arange(count), (trees, 1)), random)
         return forest, 2.0 ** -paths.mean(axis=1)
-    samples = [random.choice(count, sample, replace=False, shuffle=False) for _ in range(trees)]
-    forest, _ = _grow(points, np.array(samples), random)
+    samples, _ = draw(np.arange(count) if ids is None else ids, group, trees, sample, seed)
+    forest, _ = _grow(points, samples, random)
     return forest, score(forest, points)
 
 

@@ -31,7 +31,7 @@ Transform = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Groups:
-    """Rows with a non-null ``key``, held apart by whether their group fits a task.
+    """Rows held apart by whether their ``key``'s group fits a task; a null key counts as small.
 
     ``hot_keys`` counts the hot groups, and ``size`` all rows unless they would fit one task.
     """
@@ -53,7 +53,7 @@ class Groups:
         if not listed:
             return cls(key, rows, size=size)
         if len(listed) <= LISTED_KEYS:
-            is_hot = F.col(key).isin(*listed)
+            is_hot = F.col(key).isNotNull() & F.col(key).isin(*listed)
             return cls(key, rows.where(~is_hot), rows.where(is_hot), len(listed), size)
         hot_keys = materialize(large.select(key))
         small, hot = (rows.join(hot_keys, key, how) for how in ("left_anti", "left_semi"))

@@ -1,6 +1,6 @@
 """An isolation forest for each group: fitted and scored at once, or saved and applied later."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from pricewarden import policy
 from pricewarden.functions.numeric import SCALE_GUARD
-from pricewarden.kernels.arrays import Space
-from pricewarden.kernels.forest import Forest, fit, score
+from pricewarden.kernels.arrays import Space, runs
+from pricewarden.kernels.forest import Forest, draw, fit, score
 from pricewarden.operators.blocks import cogroup_in_blocks
 from pricewarden.operators.groups import Groups
 from pricewarden.operators.keyed import top_per_key
@@ -22,7 +22,10 @@ from pricewarden.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class IsolationForest(Detector):
-    """Scores a point by how few random cuts isolate it. The result ignores the order of rows."""
+    """Scores a point by how few random cuts isolate it.
+
+    The result depends neither on the order of rows nor on how a group is split among tasks.
+    """
 
     trees: int = policy.FOREST_TREES
     sample: int = policy.FOREST_SAMPLE
@@ -33,15 +36,15 @@ class IsolationForest(Detector):
     def in_task(self) -> GroupScorer:
         parameters = asdict(self)
 
-        def score_group(points: np.ndarray, fitted: int, group: object) -> np.ndarray:
-            forest, scores = fit(points[:fitted], group, **parameters)
+        def score_group(points: np.ndarray, ids: np.ndarray, fitted: int, group: object):
+            forest, scores = fit(points[:fitted], group, ids=ids[:fitted], **parameters)
             return scores if fitted == len(points) else score(forest, points)
 
         return score_group
 
     def across_tasks(self, rows: DataFrame, key: str, space: Space) -> DataFrame:
-        pool = self._pool(rows.where("fitted"), key, space)
-        return self.apply(self._grow(pool, key, space), rows, key, space)
+        drawn = self._drawn(rows.where("fitted"), key, space)
+        return self.apply(self._grow(drawn, key, space), rows, key, space)
 
     def scaled_score(self) -> Column:
         """The scale is anchored at the top: a group's highest score gives exactly 1."""
@@ -57,8 +60,8 @@ class IsolationForest(Detector):
 
         def fit_hot(rows: DataFrame) -> DataFrame:
             rows = materialize(rows)
-            forests = materialize(self._grow(self._pool(rows, key, space), key, space, carried))
-            # The cutoff must come from all the group's rows, not from the pool alone.
+            forests = materialize(self._grow(self._drawn(rows, key, space), key, space, carried))
+            # The cutoff must come from all the group's rows, not from those drawn alone.
             scores = materialize(self.apply(forests, rows.drop(*carried), key, space))
             tails = hot_tails(groups, scores, self.score_column, policy.FLAG_QUANTILE)
             cutoff = F.col(tail_columns(self.score_column).cutoff).alias("cutoff")
@@ -79,11 +82,24 @@ class IsolationForest(Detector):
         models = forests.select(key, "forest")
         return cogroup_in_blocks(rows, models, [key], space.id_column, score_block, schema)
 
-    def _pool(self, rows: DataFrame, key: str, space: Space) -> DataFrame:
-        """A uniform draw of as many rows as all trees use together, for the trees to draw from."""
-        shard = F.pmod(F.xxhash64(F.lit(self.seed), space.id_column), self.trees)
-        lot = F.xxhash64(space.id_column, F.lit(self.seed))
-        return top_per_key(rows, [key, shard], [lot], self.sample, "lot").drop("lot")
+    def _drawn(self, rows: DataFrame, key: str, space: Space) -> DataFrame:
+        """Exactly the rows that the trees draw: each task draws from its part, and the best win."""
+        parameters, schema = asdict(self), f"{rows.schema.toDDL()}, tree bigint, lot bigint"
+
+        def draw_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for group, parts in runs(batches, key):
+                held = []
+                for part in parts:
+                    pool = pa.Table.from_batches([*held, part])
+                    places, lots = draw(space.ids(pool), group, **parameters)
+                    held = pool.take(np.unique(places)).to_batches()
+                trees = np.indices(places.shape)[0].ravel()
+                drawn = pool.take(places.ravel()).append_column("tree", [trees])
+                yield from drawn.append_column("lot", [lots.ravel()]).to_batches()
+
+        in_tasks = rows.sortWithinPartitions(key).mapInArrow(draw_in_task, schema)
+        best = top_per_key(in_tasks, [key, "tree"], ["lot"], self.sample, "rank")
+        return best.select(rows.columns).dropDuplicates([key, space.id_column])
 
     def _grow(
         self, rows: DataFrame, key: str, space: Space, carried: Sequence[str] = ()
@@ -91,8 +107,9 @@ class IsolationForest(Detector):
         parameters, quantile = asdict(self), policy.FLAG_QUANTILE
 
         def grow_group(group: pa.Table) -> pa.Table:
-            points = space.points(group.sort_by(space.id_column))
-            forest, scores = fit(points, group[key][0].as_py(), **parameters)
+            group = group.sort_by(space.id_column)
+            points, ids = space.points(group), space.ids(group)
+            forest, scores = fit(points, group[key][0].as_py(), ids=ids, **parameters)
             model = group.select([key, *carried]).slice(0, 1)
             model = model.append_column("forest", [[forest.to_bytes()]])
             return model.append_column("cutoff", [[np.quantile(scores, quantile)]])

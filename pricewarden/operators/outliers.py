@@ -15,8 +15,8 @@ from pricewarden.operators.groups import Groups
 from pricewarden.operators.statistics import hot_tails, tail_columns
 from pricewarden.sources.scratch import materialize
 
-# Takes a group's points, how many of them (from the first) to fit on, and its key; gives scores.
-GroupScorer = Callable[[np.ndarray, int, object], np.ndarray]
+# Scores a group from its points, their ids, how many of them (from the first) to fit on, and its key.
+GroupScorer = Callable[[np.ndarray, np.ndarray, int, object], np.ndarray]
 
 
 class Detector(ABC):
@@ -88,7 +88,7 @@ def _score_small(
         points, fitted = space.points(group), np.count_nonzero(group["fitted"].to_numpy())
         columns = group.columns
         for scorer in scorers:
-            scores = scorer(points, fitted, group[key][0].as_py())
+            scores = scorer(points, space.ids(group), fitted, group[key][0].as_py())
             tail = np.quantile(scores[:fitted], [0, 1, quantile])
             columns += [scores, *(np.full(len(scores), value) for value in tail)]
         return pa.table(columns, names=group.column_names + added)

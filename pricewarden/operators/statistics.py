@@ -89,11 +89,13 @@ def hot_tails(groups: Groups, rows: DataFrame, value: str, quantile: float) -> D
         F.max(value).alias(high),
         (quantile * F.max("rank")).alias("target"),
     )
-    below, above = F.min(value), F.max(value)
+    below, above, share = F.min(value), F.max(value), F.col("target") % 1
+    # Interpolating from the nearer end, as NumPy does, gives the same last bit as a small group.
+    from_below, from_above = below + (above - below) * share, above - (above - below) * (1 - share)
     tails = (
         ranked.join(groups.hint(spans), key)
         .where(F.col("rank").between(F.floor("target"), F.ceil("target")))
         .groupBy(key, low, high, "target")
-        .agg((below + (above - below) * (F.col("target") % 1)).alias(cutoff))
+        .agg(F.when(share < 0.5, from_below).otherwise(from_above).alias(cutoff))
     )
     return groups.hint(tails.drop("target"))

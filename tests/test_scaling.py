@@ -7,10 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricewarden import jobs
+from pricewarden.kernels.arrays import Space
 from pricewarden.operators import groups, sizing
 from pricewarden.operators.groups import Groups
+from pricewarden.operators.isolation_forest import FOREST
 from pricewarden.operators.messages import rejected_messages, winning_messages
 from pricewarden.operators.ordering import number_rows
+from pricewarden.operators.outliers import with_outlier_scores
 from pricewarden.plans.detection.duckdb_sql import KEPT_FINDINGS
 from pricewarden.plans.detection.scoring import scored_prices
 from pricewarden.plans.features.duckdb_sql import TRAILING_FEATURES
@@ -169,3 +172,21 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, plan_of, monkeypatc
         )
     assert "Broadcast" in small and "Broadcast" not in large
     assert sizing.checked_lookup(spark.range(0)) is None
+
+
+def test_a_large_fund_gets_the_same_forest_however_it_is_split(spark):
+    draws = [(F.xxhash64("id", F.lit(axis)) / 2.0**63).alias(axis) for axis in "xy"]
+    points = spark.range(40_000, numPartitions=3).select("id", F.lit(1).alias("fund"), *draws)
+    space, outcomes = Space("id", ["x", "y"]), []
+    for limit in ("100000", "5000"):
+        with settings(spark, {sizing.TASK_ROWS_SETTING: limit}):
+            funds = Groups.split(points, "fund")
+            scores = with_outlier_scores(funds, space, [FOREST])
+            scores = sorted(scores.select("id", "raw_score", FOREST.is_flagged()).collect())
+            outcomes.append((scores, FOREST.fit(funds, space).select("forest", "cutoff").collect()))
+    assert outcomes[0] == outcomes[1]
+
+
+def test_rows_without_a_key_survive_a_split(spark, hot_groups):
+    rows = spark.range(100).withColumn("key", F.when(F.col("id") >= 10, 1))
+    assert Groups.split(rows, "key").rows().count() == 100
