@@ -1,6 +1,7 @@
 """Arithmetic on doubles that may be null, NaN or infinite."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,6 +51,31 @@ def rounded(value: ColumnOrName, places: int) -> Column:
     return F.rint(column(value) * scale) / scale
 
 
+def nearest_units(value: Column, places: int) -> Column:
+    """The value in whole units of its last place, rounded from the exact binary value.
+
+    Scaling rounds as well, and may land on a half that the true product misses. Dekker's splitting
+    recovers that error, which then decides. Exact for up to 11 places and results below 2^53.
+    """
+    scale = 10.0**places
+    product, spread = value * scale, value * (2.0**27 + 1)
+    high = spread - (spread - value)
+    error = (high * scale - product) + (value - high) * scale
+    is_false_tie = (F.abs(product - F.rint(product)) == 0.5) & (error != 0)
+    return F.when(is_false_tie, product + F.signum(error) / 2).otherwise(F.rint(product))
+
+
+def exactly_rounded(value: Column, places: int) -> Column:
+    """Round as Python's ``round`` does. A value too large to have that place stays as it is."""
+    has_place = F.abs(value) < 2**53 / 10**places
+    return F.when(has_place, nearest_units(value, places) / 10.0**places).otherwise(value)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` once per row, however often ``body`` uses it, even inside array lambdas."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def min_max_scaled(value: ColumnOrName, low: ColumnOrName, high: ColumnOrName) -> Column:
     """Map the range from ``low`` to ``high`` onto 0 to just under 1."""
     return (column(value) - column(low)) / (column(high) - column(low) + SCALE_GUARD)

@@ -5,9 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricewarden.functions.numeric import ColumnOrName, holds
+from pricewarden.functions.numeric import ColumnOrName, holds, let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Everything from the last number up to the next one outside a string, and that number.
+_UP_TO_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([0-9-][0-9.eE+-]*+)'
+# Two of the code points that Unicode reserves for a program's own use.
+_MARK = "\ufdd0\ufdd1"
+_MARKED = f'"?{_MARK}([0-9.eE+-]++){_MARK}"?'
 
 
 def is_json(text: ColumnOrName) -> Column:
@@ -22,5 +27,14 @@ def is_json(text: ColumnOrName) -> Column:
 
 
 def text_fields(text: ColumnOrName, keys: Sequence[str]) -> Column:
-    """A struct of top-level keys. The last duplicate wins; non-strings give their compact JSON."""
-    return F.from_json(text, ", ".join(f"`{key}` string" for key in keys), _STRICT)
+    """A struct of top-level keys. The last duplicate wins; non-strings give their compact JSON.
+
+    Numbers keep their own spelling. The parser would print them anew, so they pass through it as
+    marked strings.
+    """
+
+    def unmarked(fields: Column) -> Column:
+        return F.struct(*(F.regexp_replace(fields[key], _MARKED, "$1").alias(key) for key in keys))
+
+    marked = F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+    return let(F.from_json(marked, ", ".join(f"`{key}` string" for key in keys), _STRICT), unmarked)

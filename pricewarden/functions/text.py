@@ -2,18 +2,20 @@
 
 import string
 from collections.abc import Mapping
-from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricewarden.functions.numeric import ColumnOrName, finite
+from pricewarden.functions.numeric import ColumnOrName, finite, let, nearest_units, or_zero
 
 # The characters with Unicode's White_Space property.
 _WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+# Whole numbers beyond a bigint are held as limbs of this many digits; so many hold any double.
+_LIMB_DIGITS, _LIMBS = 18, 18
+_LIMB = 10**_LIMB_DIGITS
 
 
 def fixed(value: ColumnOrName, places: int) -> Column:
@@ -21,13 +23,37 @@ def fixed(value: ColumnOrName, places: int) -> Column:
 
     ``format_string`` would round the shortest decimal form half up and print 2.675 as 2.68.
     """
-    number = finite(value)
-    half_unit = Decimal(5).scaleb(-places - 1)
-    if Decimal(float(half_unit)) > half_unit:
-        # Java takes this one double for an exact half, although it lies just above.
-        number = F.when(F.abs(number) == float(half_unit), number * 2).otherwise(number)
-    printed = F.call_function("format_number", number, F.lit("0." + "0" * places))
-    return F.coalesce(printed, F.lit("nan"))
+
+    def printed(number: Column) -> Column:
+        size, unit = F.abs(number), 10**places
+        # The text tells the sign of a zero, which comparisons do not.
+        sign = F.when(number.cast("string").startswith("-"), "-").otherwise("")
+
+        def with_fraction(units: Column) -> Column:
+            carried = size.cast("long") + (units == unit).cast("long")
+            whole = F.when(size < _LIMB, carried.cast("string")).otherwise(_all_digits(size))
+            return F.concat(sign, whole, F.format_string(f".%0{places}d", units % unit))
+
+        return let(nearest_units(size % 1, places).cast("long"), with_fraction)
+
+    return F.coalesce(let(finite(value), printed), F.lit("nan"))
+
+
+def _all_digits(size: Column) -> Column:
+    """The exact digits of a double of 10^18 or more: its mantissa, doubled as often as it takes."""
+
+    def doubled(limbs: Column, _: Column) -> Column:
+        def limb(own: Column, place: Column) -> Column:
+            return 2 * own % _LIMB + or_zero((2 * F.get(limbs, place + 1) >= _LIMB).cast("long"))
+
+        return F.transform(limbs, limb)
+
+    doublings = (F.floor(F.log2(size)) - 53).cast("int")
+    mantissa = (size / F.pow(F.lit(2.0), doublings)).cast("long")
+    start = F.array_append(F.array_repeat(F.lit(0).cast("long"), _LIMBS - 1), mantissa)
+    limbs = F.aggregate(F.array_repeat(F.lit(0), doublings), start, doubled)
+    padded = F.transform(limbs, lambda limb: F.lpad(limb.cast("string"), _LIMB_DIGITS, "0"))
+    return F.ltrim(F.array_join(padded, ""), F.lit("0"))
 
 
 def strip(text: ColumnOrName) -> Column:

@@ -1,11 +1,12 @@
 import math
 import random
+import sys
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pricewarden.functions.numeric import correlation, rounded, sample_deviation
+from pricewarden.functions.numeric import correlation, exactly_rounded, rounded, sample_deviation
 from pricewarden.functions.text import fixed, strip
 
 
@@ -21,6 +22,8 @@ def test_fixed_prints_like_printf(spark, places):
     values += [sign * 5 / 10**power for sign in (1, -1) for power in range(1, 8)]
     drawn = (draw.uniform(-1, 1) * 10 ** draw.randint(-4, 9) for _ in range(9999))
     values += [round(value, places + 1) for value in drawn]
+    values += [12345678901234.567, 1e15 + 0.25, 1e18, 2.0**63, 1e23, 5e-324, sys.float_info.max]
+    values += [draw.uniform(-1, 1) * 10.0**power for power in [*range(9, 25)] * 20 + [*range(309)]]
     assert evaluate(spark, values, fixed("x", places)) == [f"{x:.{places}f}" for x in values]
 
 
@@ -33,6 +36,13 @@ def test_rounding_scales_in_binary_and_takes_halves_to_even(spark):
     assert evaluate(spark, halves, rounded("x", 2)) == [0.12, 0.38, 2.35, 2.68]
 
 
+def test_exact_rounding_equals_that_of_python(spark):
+    draw = random.Random(0)
+    values = [round(draw.uniform(-1, 1) * 10 ** draw.randint(-5, 12), 6) * 1.5 for _ in range(20_000)]
+    values += [0.0, 2.0**-7, 1e300, math.inf]
+    assert evaluate(spark, values, exactly_rounded(F.col("x"), 6)) == [round(x, 6) for x in values]
+
+
 def test_strip_handles_unicode_and_long_inner_gaps(spark):
     gapped = "a" + " " * 500_000 + "b"
     texts = ["\u2003\xa0\n x y\u3000\r\n", "\u200bx", " \t ", f" {gapped} "]
