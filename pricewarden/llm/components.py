@@ -34,8 +34,8 @@ def relabel(rows: DataFrame, components: DataFrame, *columns: str) -> DataFrame:
     """Replace the nodes in the given columns by their roots in ``components``, if they have one."""
     for name in columns:
         known = components.select(F.col("node").alias(name), F.col("root").alias("_root"))
-        rows = rows.join(known, name, "left").withColumn(name, F.coalesce("_root", name))
-        rows = rows.drop("_root")
+        joined = rows.join(known, name, "left")
+        rows = joined.withColumn(name, F.coalesce("_root", name)).select(rows.columns)
     return rows
 
 

@@ -136,9 +136,9 @@ VOTED = (
         "secret",
         DIGIT,
         r"[\w-](?<![\w-]{2})(?=[\w-]{19})[A-Za-z_-]*+[0-9][\w-]*+",
-        strict="[A-Za-z][0-9]++[A-Za-z]++[0-9]",
         known=_any_prefix(gazetteers.KEY_PREFIXES),
-        foreign="^[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
+        # A UUID, or words whose letters and digits do not alternate as those of a random key do.
+        foreign="^[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^(?!.*[0-9][A-Za-z]++[0-9])",
         cues_before="apikey bearer key passwd password passwort secret token".split(),
     ),
     Kind(
