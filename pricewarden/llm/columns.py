@@ -9,22 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from pricewarden.functions.numeric import ColumnOrName, column, let
+
 # Arrays are scanned in blocks of this size, as each step of a scan copies its result so far.
 _SCAN_BLOCK = 64
 # So many values of an Arrow batch are Python objects at a time.
 _VALUES_AT_ONCE = 256
 
 
-def or_empty(text: Column | str = "text") -> Column:
+def or_empty(text: ColumnOrName = "text") -> Column:
     """The text, with null read as empty."""
     return F.coalesce(text, F.lit(""))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` once per row, however often ``body`` uses it, even inside array lambdas."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def preceding(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """For each element of an int array, all earlier ones combined by sum or maximum, from 0."""
     zero = F.lit(0)
@@ -46,10 +43,9 @@ def preceding(values: Column, combine: Callable[[Column, Column], Column]) -> Co
     return let(let(values, cut), scan_blocks)
 
 
-def joined(values: Column | str) -> Column:
+def joined(values: ColumnOrName) -> Column:
     """The elements of an array as text, joined by commas."""
-    values = F.col(values) if isinstance(values, str) else values
-    return F.array_join(values.cast("array<string>"), ",")
+    return F.array_join(column(values).cast("array<string>"), ",")
 
 
 def per_document(prepare: Callable[[], Callable[[Any], Any]], returns: str) -> Callable:

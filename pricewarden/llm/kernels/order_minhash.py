@@ -4,7 +4,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from pricewarden.llm.kernels.words import GOLDEN, mix, window_hashes
+from pricewarden.kernels.arrays import GOLDEN, mix
+from pricewarden.llm.kernels.words import window_hashes
 
 # The most hash values that are ranked at once, which bounds memory on very long texts.
 _CELLS = 1 << 20

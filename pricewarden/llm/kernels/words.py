@@ -4,16 +4,7 @@ import sys
 
 import numpy as np
 
-# The multipliers of the SplitMix64 finaliser, and its increment.
-_MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-
-
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble unsigned 64-bit integers, one to one."""
-    values = (values ^ (values >> 30)) * _MIXERS[0]
-    values = (values ^ (values >> 27)) * _MIXERS[1]
-    return values ^ (values >> 31)
+from pricewarden.kernels.arrays import GOLDEN, mix
 
 
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:

@@ -5,7 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricewarden.llm.columns import let, preceding
+from pricewarden.functions.numeric import let
+from pricewarden.llm.columns import preceding
 from pricewarden.llm.personal_data import gazetteers
 from pricewarden.llm.personal_data.kinds import ANY_TEXT, Kind, any_word
 

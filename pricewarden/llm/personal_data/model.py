@@ -13,7 +13,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from pricewarden.llm.columns import let, or_empty
+from pricewarden.functions.numeric import let
+from pricewarden.llm.columns import or_empty
 from pricewarden.llm.personal_data.kinds import VOTED, Kind
 from pricewarden.llm.personal_data.labelers import (
     LABELERS,

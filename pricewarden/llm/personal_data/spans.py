@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewarden.llm.columns import let, or_empty, preceding
+from pricewarden.functions.numeric import let
+from pricewarden.llm.columns import or_empty, preceding
 from pricewarden.llm.personal_data.kinds import CERTAIN, KINDS, Kind
 from pricewarden.llm.personal_data.labelers import for_candidates
 from pricewarden.llm.personal_data.model import SpanModel

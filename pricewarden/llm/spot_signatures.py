@@ -11,7 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewarden.llm.columns import joined, let, or_empty
+from pricewarden.functions.numeric import let
+from pricewarden.llm.columns import joined, or_empty
 from pricewarden.llm.components import relabel
 from pricewarden.llm.hot_keys import salted_join
 from pricewarden.llm.linking import TOLERANCE, link_buckets, rare_token_index, with_both

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewarden.llm.columns import let
+from pricewarden.functions.numeric import column, let
 from pricewarden.llm.kernels.warc import RECORD_END, split_records
 from pricewarden.sources.tables import Folder
 
@@ -32,8 +32,7 @@ def base32_sha1(content: Column | str) -> Column:
 
 def warc_field(record: Column | str, name: str) -> Column:
     """A field of the WARC header of a record or header, by name in any case; null if missing."""
-    record = F.col(record) if isinstance(record, str) else record
-    own_header = F.substring_index(record.cast("string"), RECORD_END.decode(), 1)
+    own_header = F.substring_index(column(record).cast("string"), RECORD_END.decode(), 1)
     value = F.regexp_extract(own_header, rf"(?i)\n{name}:[ \t]*([^\r\n]*)", 1)
     return F.nullif(value, F.lit(""))
 
