@@ -25,6 +25,8 @@ from pricewarden.sources.scratch import materialize
 
 THRESHOLD = 0.8
 SKETCH = OrderMinHash()
+# The 64-bit words of a Bloom filter. Beyond some ten million ids it stops saving work.
+_FILTER_WORDS = 1 << 19
 
 
 def near_duplicate_classes(
@@ -64,11 +66,28 @@ def drop_near_duplicates(
 
     Of several rows with that id, the first by text stays. Rows without id all stay.
     """
-    classes = near_duplicate_classes(docs, threshold, sketch)
-    keepers = classes.where(F.col("doc_id") == F.col("class_id")).select("doc_id")
-    kept = docs.select("doc_id", F.struct("*").alias("row")).join(keepers, "doc_id", "left_semi")
-    once = first_per_key(kept, ["doc_id"], ["row.text"]).select("row.*")
-    return once.union(docs.where(F.col("doc_id").isNull()))
+    contested = materialize(
+        near_duplicate_classes(docs, threshold, sketch)
+        .groupBy("doc_id")
+        .agg(F.max(F.col("doc_id") == F.col("class_id")).alias("stays"), F.count("*").alias("rows"))
+        .where(~F.col("stays") | (F.col("rows") > 1))
+    )
+    doubtful, clear = _sifted(docs.select("doc_id", F.struct("*").alias("row")), contested)
+    staying = doubtful.join(contested.where(~F.col("stays")), "doc_id", "left_anti")
+    return clear.union(first_per_key(staying, ["doc_id"], ["row.text"])).select("row.*")
+
+
+def _sifted(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part the rows whose ``doc_id`` may be ``listed`` from those whose id surely is not.
+
+    The ids are folded into a Bloom filter of fixed size, so most texts need no shuffle.
+    """
+    word = F.pmod(F.xxhash64("doc_id"), F.lit(_FILTER_WORDS))
+    bit = F.expr("shiftleft(1L, hash(doc_id))")
+    bloom = F.broadcast(listed.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    is_set = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
+    matches = F.col("doc_id").isNotNull() & is_set
+    return rows.join(bloom, matches, "left_semi"), rows.join(bloom, matches, "left_anti")
 
 
 def _shared_buckets(originals: DataFrame) -> DataFrame:
