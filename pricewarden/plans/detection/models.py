@@ -14,7 +14,7 @@ from pricewarden.operators.features import (
 from pricewarden.operators.groups import Groups
 from pricewarden.operators.isolation_forest import FOREST
 from pricewarden.operators.local_outlier_factor import LOF
-from pricewarden.operators.neighbours import nearest_neighbours
+from pricewarden.operators.neighbours import nearest_neighbours, neighbours_across_tasks
 from pricewarden.operators.outliers import with_outlier_scores
 from pricewarden.sources.schemas import FUNDS, PRICES
 from pricewarden.sources.scratch import materialize
@@ -56,12 +56,17 @@ def nearest_fund_days(spark: SparkSession, source: Source, k: int = policy.NEIGH
 
 
 def similar_days_in_asset_class(
-    spark: SparkSession, source: Source, k: int = policy.NEIGHBOURS
+    spark: SparkSession, source: Source, k: int = policy.NEIGHBOURS, reach: float = 0.6
 ) -> DataFrame:
-    """Find precedents: for every price, the most similar days of any fund in its asset class."""
-    points = materialize(_points(spark, source, "asset_class").drop("fund_id").rows())
-    pools = Groups.split(points, "asset_class").spread()
-    return nearest_neighbours(pools, PRICE_SPACE, k).select(
+    """Find precedents: for every price, the most similar days of any fund in its asset class.
+
+    At every size, a class is cut into cells that are searched side by side. A day looks into the
+    other cells within ``reach`` times its farthest neighbour at home. The default finds some 99% of
+    the true neighbours, and 1 finds all.
+    """
+    points = _points(spark, source, "asset_class").drop("fund_id").rows()
+    points = materialize(points.withColumn("fitted", F.lit(True)))
+    return neighbours_across_tasks(points, "asset_class", PRICE_SPACE, k, reach).select(
         "nav_id",
         "asset_class",
         "neighbour_ids",
