@@ -4,11 +4,12 @@ import argparse
 import inspect
 import json
 import logging
+import pkgutil
 from collections.abc import Sequence
 from contextlib import suppress
-from datetime import date
 
 from pricewarden import Store, build_session, jobs
+from pricewarden.plans.rationales.text_model import TextModel
 from pricewarden.streaming.batches import Pace
 
 _PACE_OPTIONS = ("files_per_batch", "interval")
@@ -21,8 +22,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if pace := {name: options.pop(name) for name in _PACE_OPTIONS if name in options}:
         options["pace"] = Pace(**pace)
     try:
+        if given.model:
+            model = TextModel(pkgutil.resolve_name(given.model), **dict(given.model_option))
+            takes_replies = "replies" in inspect.signature(job).parameters
+            options |= {"replies": model.replies} if takes_replies else {"model": model}
         inspect.signature(job).bind(None, None, **options)
-    except TypeError as error:
+    except (AttributeError, ImportError, TypeError, ValueError) as error:
         parser.error(f"{given.job}: {error}")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s", filename=given.log_file)
@@ -55,8 +60,10 @@ def _parser() -> argparse.ArgumentParser:
     add("--format", default="parquet", help="file format of the output (default: parquet)")
     add("--log-file", help="append the log to this file instead of printing it")
     add("--master", help="Spark master, unless spark-submit sets it")
+    add("--model", metavar="MODULE:FUNCTION", help="the call to a text model that writes rationales")
     repeatable = {"action": "append", "default": [], "metavar": "NAME=VALUE"}
     add("--option", type=_job_option, help="a parameter of the job", **repeatable)
+    add("--model-option", type=_job_option, help="a term such as pause_seconds", **repeatable)
     add("--conf", type=_assignment, help="a Spark setting", **repeatable)
     return parser
 
@@ -69,10 +76,8 @@ def _assignment(text: str) -> tuple[str, str]:
 
 
 def _job_option(text: str) -> tuple[str, object]:
-    """Dates are given in ISO form, and other values as JSON or else as plain text."""
+    """Ids are plain text. Other values are given as JSON, or else as plain text."""
     name, value = _assignment(text)
-    if name.endswith("_date"):
-        return name, date.fromisoformat(value)
     if not name.endswith("_id"):
         with suppress(json.JSONDecodeError):
             return name, json.loads(value)

@@ -16,10 +16,6 @@ def assumed_volatility() -> Column:
     return _in_regime("volatility")
 
 
-def assumed_correlation() -> Column:
-    return _figure("asset_class", ASSET_ASSUMPTIONS, "correlation")
-
-
 def _in_regime(figure: str) -> Column:
     usual = _figure("asset_class", ASSET_ASSUMPTIONS, figure)
     return usual * _figure("market_regime", REGIME_FACTORS, figure)

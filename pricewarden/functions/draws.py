@@ -1,7 +1,5 @@
 """Random draws computed from keys, so that they survive retries and any partitioning."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,12 +15,6 @@ def uniform(seed: int, purpose: str, *keys: ColumnOrName) -> Column:
     return (bits + 0.5) / 2.0**52
 
 
-def standard_normal(seed: int, purpose: str, *keys: ColumnOrName) -> Column:
-    """A standard normal draw by the Box-Muller transform."""
-    radius = F.sqrt(-2 * F.log(uniform(seed, f"{purpose} radius", *keys)))
-    return radius * F.cos(2 * math.pi * uniform(seed, f"{purpose} angle", *keys))
-
-
 def shuffled_position(position: Column, size: int, seed: int, key: ColumnOrName) -> Column:
     """Where the key's own random permutation of ``0 .. size - 1`` sends a position.
 

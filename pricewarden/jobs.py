@@ -25,7 +25,6 @@ from pricewarden.plans.detection.rules import (
     return_z_scores,
     stale_price_runs,
 )
-from pricewarden.plans.drills.generation import generate_prices
 from pricewarden.plans.drills.injection import inject_errors
 from pricewarden.plans.drills.planning import (
     draft_error_plan,
@@ -33,11 +32,7 @@ from pricewarden.plans.drills.planning import (
     trading_calendar,
     unmatched_plan_entries,
 )
-from pricewarden.plans.evaluation.backtests import (
-    detector_agreement,
-    injection_backtest,
-    synthetic_backtest,
-)
+from pricewarden.plans.evaluation.backtests import detector_agreement, injection_backtest
 from pricewarden.plans.evaluation.calibration import (
     regime_calibration,
     score_ranking_quality,
@@ -61,6 +56,7 @@ from pricewarden.plans.feed.screening import (
     feed_tail_flags,
 )
 from pricewarden.plans.loading.funds import load_funds
+from pricewarden.plans.loading.layout import organize_store
 from pricewarden.plans.loading.lifecycle import create_store, rehearse_reset, reset_store
 from pricewarden.plans.loading.prices import load_prices, merge_price_corrections, quarantine_feed
 from pricewarden.plans.quality.integrity import (
@@ -85,15 +81,16 @@ from pricewarden.plans.reports.dashboard import (
     monthly_trend,
     nav_summary,
 )
+from pricewarden.plans.reports.editions import publish_dashboard, rehearse_editions
 from pricewarden.plans.reports.figures import (
     approx_breach_reach,
     findings_per_fund,
     kpi_summary,
     top_findings_per_fund,
 )
+from pricewarden.plans.surveillance.recurring import explain_new_findings, surveillance_update
 from pricewarden.plans.surveillance.restart import rehearse_restart
 from pricewarden.plans.surveillance.run import surveillance_run
-from pricewarden.plans.surveillance.synthetic import synthetic_run
 from pricewarden.streaming.alerts import (
     stream_breach_alerts,
     stream_hourly_breaches,
@@ -102,90 +99,4 @@ from pricewarden.streaming.alerts import (
 from pricewarden.streaming.prices import stream_features, stream_load_prices
 from pricewarden.streaming.replies import stream_rationales, stream_unanswered_escalations
 
-__all__ = [
-    "anomaly_dashboard",
-    "append_new_breaches",
-    "approx_breach_reach",
-    "approx_tail_cutoffs",
-    "audit_prompts",
-    "breach_check",
-    "breach_episodes",
-    "breach_summary",
-    "clipped_z_outliers",
-    "collapse_repeated_findings",
-    "column_constraint_report",
-    "compute_features",
-    "create_store",
-    "detect_anomalies",
-    "detector_agreement",
-    "draft_error_plan",
-    "error_kind_classifier",
-    "escalation_worklist",
-    "feed_intake_report",
-    "feed_isolation_scores",
-    "feed_lof_scores",
-    "feed_message_jumps",
-    "feed_tail_flags",
-    "finding_context",
-    "findings_per_fund",
-    "fit_fund_forests",
-    "fit_risk_weights",
-    "fund_risk_profile",
-    "generate_prices",
-    "inject_errors",
-    "injection_backtest",
-    "isolation_scores",
-    "key_uniqueness_report",
-    "kpi_summary",
-    "load_funds",
-    "load_prices",
-    "lof_scores",
-    "material_restatements",
-    "merge_price_corrections",
-    "monthly_trend",
-    "nav_summary",
-    "nearest_fund_days",
-    "orphan_rows",
-    "parse_replies",
-    "peer_outliers",
-    "price_reconciliation",
-    "quarantine_feed",
-    "rationale_cause_matrix",
-    "rebuild_nav_path",
-    "refresh_features",
-    "regime_calibration",
-    "rehearse_reset",
-    "rehearse_restart",
-    "reply_status_counts",
-    "request_model_replies",
-    "rescore_findings",
-    "reset_store",
-    "retry_rationales",
-    "return_z_scores",
-    "sample_error_dates",
-    "score_new_prices_forest",
-    "score_new_prices_lof",
-    "score_ranking_quality",
-    "similar_days_in_asset_class",
-    "stale_price_runs",
-    "standardized_features",
-    "stream_breach_alerts",
-    "stream_features",
-    "stream_hourly_breaches",
-    "stream_load_prices",
-    "stream_rationales",
-    "stream_unanswered_escalations",
-    "stream_z_alerts",
-    "surveillance_run",
-    "synthetic_backtest",
-    "synthetic_run",
-    "threshold_audit",
-    "top_findings_per_fund",
-    "trading_calendar",
-    "unmatched_plan_entries",
-    "validation_report",
-    "weekday_panel",
-    "worklist_budget",
-    "write_rationales",
-    "z_threshold_sweep",
-]
+__all__ = sorted(name for name, job in globals().items() if callable(job))

@@ -1,95 +1,35 @@
-"""Applying planned errors one after another, each to the price that the earlier ones left."""
+"""Applying a long chain of planned errors, each to the price that the earlier ones left."""
 
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched, chain, groupby
-from operator import attrgetter
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import pyarrow as pa
 
-from pricewarden.policy import NAV_DECIMALS, STALE_KIND
+from pricewarden.kernels.arrays import runs
+from pricewarden.policy import NAV_DECIMALS
 
-_BATCH_ROWS = 50_000
-
-CHANGES = pa.schema(
-    {
-        "nav_id": pa.int64(),
-        "nav_value": pa.float64(),
-        "daily_return": pa.float64(),
-        "anomaly_type": pa.string(),
-        "plan_idx": pa.int64(),
-    }
-)
-
-
-class Touch(NamedTuple):
-    """A plan entry meeting a price, ``offset`` pricing dates after the entry's own date."""
-
-    fund_id: int
-    stretch: int
-    plan_idx: int
-    offset: int
-    nav_id: int
-    nav_value: float
-    kind: str
-    magnitude: float
-
-
-# The prices that one entry changes, starting with the one whose NAV it reads.
-Entry = list[Touch]
+FINAL_PRICES = pa.schema({"nav_id": pa.int64(), "nav_value": pa.float64(), "plan_idx": pa.int64()})
 
 
 def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn a sorted stream of touches into the final values of the prices they change.
+    """Fold steps that are sorted by fund: first its prices, then its entries by ``plan_idx``.
 
-    Only the prices of the current stretch are held in memory, however many entries it has.
+    Each step rounds, so none can be taken out of turn. Only one fund's prices are held in memory,
+    however many entries it has.
     """
-    stretches = groupby(_entries(batches), lambda entry: (entry[0].fund_id, entry[0].stretch))
-    changes = chain.from_iterable(_final_values(entries) for _, entries in stretches)
-    return _as_batches(changes, CHANGES)
-
-
-def without_overwritten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop entries that cannot affect the outcome from any consecutive part of a sorted stream."""
-    first = next(batches, None)
-    if first is not None:
-        parts = batched(_entries(chain([first], batches)), _BATCH_ROWS)
-        touches = (touch for part in parts for entry in _effective(part) for touch in entry)
-        yield from _as_batches(touches, first.schema)
-
-
-def _entries(batches: Iterable[pa.RecordBatch]) -> Iterator[Entry]:
-    """Gather touches into entries, leaving out those without a price on their own date."""
-    touches = (Touch(*row) for batch in batches for row in zip(*batch.to_pydict().values()))
-    for _, (start, *following) in groupby(touches, attrgetter("plan_idx")):
-        if start.offset == 0:
-            yield [start, *following] if start.kind == STALE_KIND else [start]
-
-
-def _final_values(entries: Iterable[Entry]) -> Iterator[tuple]:
-    navs, labels = {}, {}
-    for entry in entries:
-        start = entry[0]
-        nav, daily_return = navs.get(start.nav_id, start.nav_value), 0.0
-        if start.kind != STALE_KIND:
-            nav, daily_return = round(nav * (1 + start.magnitude), NAV_DECIMALS), start.magnitude
-        for touch in entry:
-            navs[touch.nav_id] = nav
-            labels[touch.nav_id] = (daily_return, start.kind, start.plan_idx)
-    return ((nav_id, nav, *labels[nav_id]) for nav_id, nav in navs.items())
-
-
-def _effective(entries: Sequence[Entry]) -> list[Entry]:
-    """Going backwards, keep the entries that set a price which is later read or left alone."""
-    overwritten, kept = set(), []
-    for entry in reversed(entries):
-        changed = {touch.nav_id for touch in entry}
-        if not changed <= overwritten:
-            kept.append(entry)
-            overwritten |= changed
-            overwritten.remove(entry[0].nav_id)
-    return kept[::-1]
-
-
-def _as_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    return (pa.record_batch(list(zip(*part)), schema=schema) for part in batched(rows, _BATCH_ROWS))
+    for _, parts in runs(batches, "fund_id"):
+        nav_ids, navs, last_entry = {}, {}, {}
+        for part in parts:
+            stored = part["plan_idx"].null_count
+            for day, nav_id, nav in _values(part[:stored], "day", "nav_id", "nav_value"):
+                nav_ids[day], navs[day] = nav_id, nav
+            entries = _values(part[stored:], "plan_idx", "day", "length", "factor")
+            for plan_idx, day, length, factor in entries:
+                nav = round(navs[day] * factor, NAV_DECIMALS) if length == 1 else navs[day]
+                for covered in range(day, day + length):
+                    navs[covered], last_entry[covered] = nav, plan_idx
+        columns = [[values[day] for day in nav_ids] for values in (nav_ids, navs, last_entry)]
+        yield pa.record_batch(columns, schema=FINAL_PRICES)
+
+
+def _values(rows: pa.RecordBatch, *names: str) -> Iterator[tuple]:
+    return zip(*(rows[name].to_numpy(zero_copy_only=False).tolist() for name in names), strict=True)

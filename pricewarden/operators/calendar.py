@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricewarden.operators.sizing import checked_broadcast
+
 # Errors are not planted on this many dates at either end of the history.
 EDGE_DATES = 30
 
@@ -35,4 +37,4 @@ def with_market_regime(rows: DataFrame, periods: DataFrame) -> DataFrame:
         .groupBy("price_date")
         .agg(F.max_by("market_regime", "period_id").alias("market_regime"))
     )
-    return rows.join(F.broadcast(regimes), "price_date", "left")
+    return rows.join(checked_broadcast(regimes), "price_date", "left")

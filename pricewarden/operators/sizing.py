@@ -32,8 +32,16 @@ def spread(rows: DataFrame, key: list[str], size: int, waves: int = 1) -> DataFr
 
 def checked_lookup(rows: DataFrame) -> DataFrame | None:
     """Compute a narrow lookup table once: None if empty, and broadcast only if counted as small."""
+    table, size = _counted(rows)
+    return table if size else None
+
+
+def checked_broadcast(rows: DataFrame) -> DataFrame:
+    """Like ``checked_lookup``, for a table that is joined even when it is empty."""
+    return _counted(rows)[0]
+
+
+def _counted(rows: DataFrame) -> tuple[DataFrame, int]:
     table = materialize(rows)
     size = table.count()
-    if size == 0:
-        return None
-    return F.broadcast(table) if size <= BROADCAST_ROWS else table
+    return F.broadcast(table) if size <= BROADCAST_ROWS else table, size

@@ -12,15 +12,20 @@ from pricewarden.operators.features import of_known_funds
 from pricewarden.operators.keyed import attach
 from pricewarden.operators.ordering import number_rows
 from pricewarden.plans.detection.scoring import scored_prices
-from pricewarden.sources.schemas import DROPPED_FINDINGS, FINDINGS, FUND_DAY, FUNDS, PRICES
+from pricewarden.sources.schemas import (
+    DETECTION_REPORT,
+    DROPPED_FINDINGS,
+    FINDINGS,
+    FUND_DAY,
+    FUNDS,
+    PRICES,
+)
 from pricewarden.sources.scratch import materialize
 from pricewarden.sources.store import Store
 from pricewarden.sources.tables import Source, read_table
 
 log = logging.getLogger(__name__)
 
-DETECTION_REPORT = "detection_report"
-
 _COPIED_FROM_PRICE = ["price_date", "nav_value", "market_regime"]
 
 

@@ -17,13 +17,18 @@ from pricewarden.operators.local_outlier_factor import LOF
 from pricewarden.operators.messages import winning_messages
 from pricewarden.operators.outliers import with_outlier_scores
 from pricewarden.operators.statistics import scaled, scaling_aggregates
-from pricewarden.sources.schemas import FEATURE_INPUTS, FUND_DAY, FUNDS, PRICE_FEED, PRICES
+from pricewarden.sources.schemas import (
+    FEATURE_INPUTS,
+    FUND_DAY,
+    FUND_FORESTS,
+    FUNDS,
+    PRICE_FEED,
+    PRICES,
+)
 from pricewarden.sources.scratch import materialize
 from pricewarden.sources.store import Store
 from pricewarden.sources.tables import Source, read_tables
 
-FUND_FORESTS = "fund_forests"
-
 
 def fit_fund_forests(spark: SparkSession, source: Source) -> DataFrame:
     """Save each fund's isolation forest, feature scaling and cutoff to ``fund_forests``."""

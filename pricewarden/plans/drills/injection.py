@@ -2,29 +2,39 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pricewarden import policy
-from pricewarden.kernels.replay import CHANGES, Touch, replay, without_overwritten
+from pricewarden.functions.numeric import exactly_rounded, let
+from pricewarden.kernels.replay import FINAL_PRICES, replay
+from pricewarden.operators.calendar import pricing_dates
 from pricewarden.operators.groups import Groups
-from pricewarden.operators.keyed import attach, updated
+from pricewarden.operators.keyed import union_all, updated
 from pricewarden.operators.ordering import so_far
+from pricewarden.operators.sizing import checked_broadcast
 from pricewarden.plans.drills.planning import unmatched_plan_entries
-from pricewarden.sources.schemas import ERROR_PLAN, FUND_DAY, PRICES
+from pricewarden.sources.schemas import (
+    APPLIED_ENTRIES,
+    ERROR_PLAN,
+    FUND_DAY,
+    PLANTED_ERRORS,
+    PRICES,
+    UNMATCHED_ENTRIES,
+)
+from pricewarden.sources.scratch import materialize
 from pricewarden.sources.store import Store
-from pricewarden.sources.tables import Source
+from pricewarden.sources.tables import Source, literal_table
 
 log = logging.getLogger(__name__)
 
-PLANTED_ERRORS = "planted_errors"
-UNMATCHED_ENTRIES = "unmatched_plan_entries"
-
 # Pricing dates that a stale price lasts, for entries with an even and an odd index.
 STALE_DATES_EVEN = 5
 STALE_DATES_ODD = 7
 
+_STRETCH = ["fund_id", "stretch"]
+
 
 def planned_changes(plan: DataFrame, prices: DataFrame) -> DataFrame:
     """The final NAV, return, label and ``plan_idx`` of every price that the plan touches.
@@ -32,48 +42,42 @@ def planned_changes(plan: DataFrame, prices: DataFrame) -> DataFrame:
     A stale entry holds its date's NAV over the next pricing dates and zeroes their returns; any
     other moves one NAV by its magnitude. Entries build on each other, rounding as they go, so they
     cannot be combined out of order. They interact only within a stretch of one fund's days that
-    stale entries link, and each such stretch is replayed on its own. A hot fund's entries are first
-    thinned out in parallel to those whose effect is not overwritten.
+    stale entries link. A column expression folds each stretch. Only a hot fund, whose entries might
+    not fit one array, is streamed through a loop instead.
     """
-    stretch, turn = ["fund_id", "stretch"], ["plan_idx", "offset", "nav_id"]
-
-    def thinned(rows: DataFrame) -> DataFrame:
-        pieces = rows.repartitionByRange(*stretch, "plan_idx").sortWithinPartitions(*stretch, *turn)
-        return pieces.mapInArrow(without_overwritten, rows.schema)
-
-    touches = Groups.split(_touches(plan, prices), "fund_id", sized_by=plan)
-    return (
-        touches.map(lambda rows: rows, thinned)
-        .rows()
-        .repartition(*stretch)
-        .sortWithinPartitions(*stretch, *turn)
-        .mapInArrow(replay, from_arrow_schema(CHANGES))
+    steps = Groups.split(_steps(plan, prices), "fund_id", sized_by=plan)
+    daily_return = F.when(F.col("kind") == policy.STALE_KIND, 0.0).otherwise(F.col("magnitude"))
+    labels = plan.select(
+        "plan_idx", daily_return.alias("daily_return"), F.col("kind").alias("anomaly_type")
     )
+    return steps.map(_folded, _streamed).rows().join(labels, "plan_idx")
 
 
 def with_changes(prices: DataFrame, changes: DataFrame) -> DataFrame:
     """All prices, with the planned changes applied and labelled."""
-    labelled = changes.drop("plan_idx").withColumn("is_injected_anomaly", F.lit(True))
-    return updated(prices, labelled, "nav_id")
+    return updated(prices, _labelled(changes), "nav_id")
 
 
 def inject_errors(spark: SparkSession, source: Source) -> DataFrame:
-    """Apply the error plan to the price table, whole or not at all, and return the touched prices.
+    """Apply the plan's new entries to the price table, all or none, and return the touched prices.
 
-    Entries that found no price go to ``unmatched_plan_entries``. The new prices are published
-    together with a fingerprint of the plan, so the same plan never takes effect twice.
+    Entries that found no price go to ``unmatched_plan_entries``. Every entry is noted in
+    ``applied_entries`` under a label, and counts as applied once prices with that label are
+    published. No entry takes effect twice, even after a stop or when the plan is extended.
     """
     store = Store.of(spark, source)
-    plan, prices = store[ERROR_PLAN], store[PRICES]
-    label = _fingerprint(plan)
-    if label in store.labels(PRICES):
-        log.info("the error plan has already been applied")
-        changes = spark.createDataFrame(CHANGES.empty_table())
+    plan = _new_entries(store)
+    entries, fingerprint = plan.select(F.count("*"), F.hex(F.bit_xor("entry_hash"))).first()
+    if not entries and store.exists(APPLIED_ENTRIES):
+        log.info("every entry of the error plan has already been applied")
+        touched, changes = store[PRICES], literal_table(spark, [], "nav_id long, plan_idx long")
     else:
-        store.replace(UNMATCHED_ENTRIES, unmatched_plan_entries(spark, store))
-        changes = store.replace(PLANTED_ERRORS, planned_changes(plan, prices))
-        prices = store.replace(PRICES, with_changes(prices, changes), label)
-    return prices.join(changes.select("nav_id", "plan_idx"), "nav_id").select(
+        label, tables = f"plan_{fingerprint or 0}", {ERROR_PLAN: plan, PRICES: store[PRICES]}
+        store.replace(UNMATCHED_ENTRIES, unmatched_plan_entries(spark, tables))
+        changes = store.replace(PLANTED_ERRORS, planned_changes(plan, tables[PRICES]))
+        store.append(APPLIED_ENTRIES, plan.withColumn("label", F.lit(label)))
+        touched = store.update(PRICES, _labelled(changes), label)
+    return touched.join(changes.select("nav_id", "plan_idx"), "nav_id").select(
         "nav_id",
         *FUND_DAY,
         "nav_value",
@@ -84,34 +88,71 @@ def inject_errors(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _touches(plan: DataFrame, prices: DataFrame) -> DataFrame:
-    """One row for each entry and price that it covers, with the ``stretch`` that they lie in."""
-    longest = max(STALE_DATES_EVEN, STALE_DATES_ODD)
-    ahead = Window.orderBy("price_date").rowsBetween(Window.currentRow, longest - 1)
-    dates = prices.select("price_date").distinct()
-    calendar = dates.withColumn("coming", F.collect_list("price_date").over(ahead))
+def _labelled(changes: DataFrame) -> DataFrame:
+    return changes.drop("plan_idx").withColumn("is_injected_anomaly", F.lit(True))
+
+
+def _new_entries(store: Store) -> DataFrame:
+    identity = F.xxhash64("plan_idx", *FUND_DAY, "kind", "magnitude")
+    plan = store[ERROR_PLAN].withColumn("entry_hash", identity)
+    if not store.exists(APPLIED_ENTRIES):
+        return plan
+    applied = store[APPLIED_ENTRIES].where(F.col("label").isin(*store.labels(PRICES)))
+    return materialize(plan.join(applied, ["plan_idx", "entry_hash"], "left_anti"))
 
+
+def _steps(plan: DataFrame, prices: DataFrame) -> DataFrame:
+    """The touched prices and the entries that have one, each with its ``day`` and ``stretch``."""
+    calendar = pricing_dates(prices).select("price_date", F.col("day_index").alias("day"))
+    priced = prices.join(checked_broadcast(calendar), "price_date")
     length = (
         F.when(F.col("kind") != policy.STALE_KIND, 1)
         .when(F.col("plan_idx") % 2 == 0, STALE_DATES_EVEN)
         .otherwise(STALE_DATES_ODD)
     )
-    covered = plan.join(F.broadcast(calendar), "price_date").select(
-        "plan_idx",
-        "fund_id",
-        "kind",
-        "magnitude",
-        F.posexplode(F.slice("coming", 1, length)).alias("offset", "price_date"),
+    entries = materialize(
+        plan.join(priced.select(*FUND_DAY, "day"), FUND_DAY)
+        .withColumns({"length": length, "factor": 1 + F.col("magnitude")})
+        .select("plan_idx", "fund_id", "day", "length", "factor")
     )
 
     # After this aggregation a fund has one row per date at most, whatever its share of the plan.
-    days = covered.groupBy(FUND_DAY).agg((F.max("offset") == 0).alias("starts_stretch"))
-    by_date = so_far(Window.partitionBy("fund_id").orderBy("price_date"))
-    stretches = days.select(*FUND_DAY, F.count_if("starts_stretch").over(by_date).alias("stretch"))
-    targets = prices.select(*FUND_DAY, "nav_id", "nav_value").join(stretches, FUND_DAY)
-    return attach(covered, targets, FUND_DAY).select(*Touch._fields)
+    fund_day, covered = ["fund_id", "day"], F.sequence("day", F.col("day") + F.col("length") - 1)
+    days = (
+        entries.select("fund_id", F.posexplode(covered).alias("offset", "day"))
+        .groupBy(fund_day)
+        .agg((F.max("offset") == 0).alias("starts_stretch"))
+    )
+    by_day = so_far(Window.partitionBy("fund_id").orderBy("day"))
+    stretches = days.select(*fund_day, F.count_if("starts_stretch").over(by_day).alias("stretch"))
+    targets = materialize(priced.select(*fund_day, "nav_id", "nav_value").join(stretches, fund_day))
+    return union_all([targets, entries.join(targets.select(*fund_day, "stretch"), fund_day)])
+
+
+def _folded(steps: DataFrame) -> DataFrame:
+    def apply(prices: Column, entry: Column) -> Column:
+        def changed(nav: Column) -> Column:
+            def each(price: Column) -> Column:
+                is_covered = price.day.between(entry.day, entry.day + entry.length - 1)
+                new = price.withField("nav_value", nav).withField("plan_idx", entry.plan_idx)
+                return F.when(is_covered, new).otherwise(price)
+
+            return F.transform(prices, each)
+
+        def moved(nav: Column) -> Column:
+            jumped = exactly_rounded(nav * entry.factor, policy.NAV_DECIMALS)
+            return F.when(entry.length == 1, jumped).otherwise(nav)
+
+        start = F.filter(prices, lambda price: price.day == entry.day)[0].nav_value
+        return let(let(start, moved), changed)
+
+    is_price = F.col("plan_idx").isNull()
+    prices = F.collect_list(F.when(is_price, F.struct("day", *FINAL_PRICES.names)))
+    entries = F.collect_list(F.when(~is_price, F.struct("plan_idx", "day", "length", "factor")))
+    final = F.aggregate(F.sort_array(entries), prices, apply).alias("final")
+    return steps.groupBy(_STRETCH).agg(final).select(F.inline("final")).drop("day")
 
 
-def _fingerprint(plan: DataFrame) -> str:
-    entry = F.xxhash64("plan_idx", *FUND_DAY, "kind", "magnitude")
-    return f"plan_{plan.select(F.hex(F.bit_xor(entry))).first()[0] or 'empty'}"
+def _streamed(steps: DataFrame) -> DataFrame:
+    in_turn = steps.repartition(*_STRETCH).sortWithinPartitions("fund_id", "plan_idx")
+    return in_turn.mapInArrow(replay, from_arrow_schema(FINAL_PRICES))

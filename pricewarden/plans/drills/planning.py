@@ -1,5 +1,7 @@
 """Drawing up and checking a plan of errors before it is applied."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +12,13 @@ from pricewarden.operators.calendar import EDGE_DATES, numbered_dates, pricing_d
 from pricewarden.operators.groups import Groups
 from pricewarden.operators.keyed import attach
 from pricewarden.operators.ordering import number_rows
+from pricewarden.operators.sizing import checked_broadcast
 from pricewarden.sources.schemas import ERROR_PLAN, FUND_DAY, FUNDS, PRICES
 from pricewarden.sources.scratch import materialize
 from pricewarden.sources.tables import Source, read_table, read_tables
 
+log = logging.getLogger(__name__)
+
 DRAW_SEED = 99
 
 # What a drafted plan chooses from: kind, least and greatest relative change, description.
@@ -25,6 +30,7 @@ ERROR_CATALOGUE = [
     ("fx_shock", 0.08, 0.15, "exchange rate too high"),
     ("liquidity_event", -0.08, -0.05, "holdings sold at a discount"),
     ("corporate_action", 0.03, 0.07, "distribution still in the price"),
+    ("corporate_action", -0.07, -0.03, "new shares counted before their cash"),
 ]
 
 
@@ -42,13 +48,13 @@ def with_drawn_dates(plan: DataFrame, prices: DataFrame, seed: int) -> DataFrame
     """
     eligible = pricing_dates(prices).where("is_eligible")
     slot = (F.col("day_index") - EDGE_DATES).alias("slot")
-    eligible = materialize(eligible.select(slot, F.col("price_date").alias("drawn_date")))
+    eligible = checked_broadcast(eligible.select(slot, F.col("price_date").alias("drawn_date")))
     slots = eligible.count()
 
     turn = F.col("turn")
     drawn = F.when(turn < slots, shuffled_position(turn, max(slots, 1), seed, "fund_id"))
     entries = Groups.split(plan, "fund_id").with_position(["plan_idx"], "turn").rows()
-    dated = entries.withColumn("slot", drawn).join(F.broadcast(eligible), "slot", "left")
+    dated = entries.withColumn("slot", drawn).join(eligible, "slot", "left")
     return dated.drop("turn", "slot")
 
 
@@ -62,7 +68,11 @@ def sample_error_dates(spark: SparkSession, source: Source, seed: int = DRAW_SEE
 def draft_error_plan(
     spark: SparkSession, source: Source, errors_per_fund: int = 2, seed: int = DRAW_SEED
 ) -> DataFrame:
-    """Draft an ``error_plan`` that gives every fund errors of random kind, size and date."""
+    """Draft an ``error_plan`` that gives every fund errors of random kind, size and date.
+
+    Where a fund's entries outnumber the eligible dates, the surplus is kept without a date and
+    reported in the log. Such entries would hit no price.
+    """
     funds, prices = read_tables(spark, source, FUNDS, PRICES)
     catalogue = F.array(*(F.struct(*map(F.lit, error)) for error in ERROR_CATALOGUE)).cast(
         "array<struct<kind: string, least: double, greatest: double, description: string>>"
@@ -72,7 +82,9 @@ def draft_error_plan(
 
     wave = F.explode(F.sequence(F.lit(1), F.lit(errors_per_fund))).alias("wave")
     entries = number_rows(funds.select("fund_id", wave), ["wave", "fund_id"], "plan_idx", first=0)
-    dated = with_drawn_dates(entries, prices, seed).where(F.col("drawn_date").isNotNull())
+    dated = materialize(with_drawn_dates(entries, prices, seed))
+    if undated := dated.where(F.col("drawn_date").isNull()).count():
+        log.warning("%d entries have no date, as too few are eligible", undated)
     return dated.select(
         "plan_idx",
         "fund_id",
@@ -100,6 +112,6 @@ def unmatched_plan_entries(spark: SparkSession, source: Source) -> DataFrame:
     unmatched = plan.join(prices, FUND_DAY, "left_anti")
     return (
         attach(unmatched, spans, ["fund_id"], "left")
-        .join(F.broadcast(dates), "price_date", "left")
+        .join(dates, "price_date", "left")
         .select("plan_idx", *FUND_DAY, "kind", reason.alias("reason"))
     )

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from pricewarden.functions.prices import error_kind
 from pricewarden.operators.keyed import union_all
 from pricewarden.plans.detection.scoring import scored_prices
-from pricewarden.plans.drills.generation import generated_inputs
 from pricewarden.plans.drills.injection import planned_changes, with_changes
 from pricewarden.sources.schemas import ERROR_PLAN, FEATURE_INPUTS, FUND_DAY, FUNDS, PRICES
 from pricewarden.sources.scratch import materialize
@@ -42,11 +41,6 @@ def injection_backtest(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def synthetic_backtest(spark: SparkSession, source: Source) -> DataFrame:
-    """Hold the backtest on generated prices, where the planted errors are the only ones."""
-    return injection_backtest(spark, generated_inputs(spark, source))
-
-
 def detector_agreement(spark: SparkSession, source: Source) -> DataFrame:
     """Count the scored prices on which each combination of detectors fires."""
     scored = scored_prices(*read_tables(spark, source, PRICES, FUNDS), ["is_injected_anomaly"])

@@ -32,6 +32,8 @@ _MOVE_EDGES = [0.003, *(percent / 100 for percent in range(1, 21)), 0.3, 0.5]
 _GAP_EDGES = [1e-6, 1e-4, 1e-2]
 
 _SYMPTOMS = ["move", "signed_move", "asset_gap", "unbacked", "return_gap", "frozen"]
+# The most classes that the decision tree is asked to tell apart.
+MAX_KINDS = 1000
 
 
 def error_kind_classifier(
@@ -93,7 +95,9 @@ def fit_classifier(symptoms: DataFrame) -> PipelineModel | None:
     from a small weighted table whatever the number or order of the prices.
     """
     patterns = materialize(symptoms.groupBy("error_kind", *_SYMPTOMS).count())
-    sizes = dict(sorted(patterns.groupBy("error_kind").sum("count").collect()))
+    sizes = dict(sorted(patterns.groupBy("error_kind").sum("count").take(MAX_KINDS + 1)))
+    if len(sizes) > MAX_KINDS:
+        raise ValueError(f"the prices are labelled with more than {MAX_KINDS} kinds of error")
     if not sizes:
         return None
     # Rare kinds weigh more, but only by the square root, or false alarms would abound. Whole

@@ -10,14 +10,12 @@ from pricewarden.functions.numeric import finite
 from pricewarden.operators.features import PRICE_ORDER, fund_histories, has_features
 from pricewarden.operators.keyed import side_by_side
 from pricewarden.operators.ordering import last_rows
-from pricewarden.sources.schemas import FINDINGS, FUNDS, PRICES
+from pricewarden.sources.schemas import FINDINGS, FUNDS, PRICES, VALIDATION_REPORT
 from pricewarden.sources.store import Store
 from pricewarden.sources.tables import Source
 
 log = logging.getLogger(__name__)
 
-VALIDATION_REPORT = "validation_report"
-
 
 def validation_report(
     spark: SparkSession,

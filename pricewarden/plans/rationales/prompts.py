@@ -7,14 +7,13 @@ from pricewarden.functions.numeric import finite, or_zero
 from pricewarden.functions.text import fixed
 from pricewarden.operators.as_of import SUMMARY, trailing_as_of
 from pricewarden.operators.features import PRICE_ORDER
+from pricewarden.operators.keyed import attach
 from pricewarden.plans.rationales.worklist import open_findings, with_queue_position
 from pricewarden.policy import CONTEXT_ROWS
-from pricewarden.sources.schemas import FINDINGS, FUND_DAY, PRICES
+from pricewarden.sources.schemas import AUDIT_PROMPTS, FINDINGS, FUND_DAY, PRICES
 from pricewarden.sources.store import Store
 from pricewarden.sources.tables import Source, read_tables
 
-AUDIT_PROMPTS = "audit_prompts"
-
 # The layout of a prompt, as a printf format.
 PROMPT_LAYOUT = """\
 Fund: %s (%s)
@@ -68,13 +67,19 @@ def finding_context(spark: SparkSession, source: Source) -> DataFrame:
 
 def audit_prompts(spark: SparkSession, source: Source) -> DataFrame:
     """Write the prompt of every finding on the worklist, with its queue position, for the model."""
-    return write_prompts(Store.of(spark, source)).select("anomaly_id", "prompt")
+    store = Store.of(spark, source)
+    return write_prompts(store, queued_findings(store)).select("anomaly_id", "prompt")
+
+
+def queued_findings(store: Store) -> DataFrame:
+    """The current worklist in queue order, computed once, with all that a prompt says of a fund."""
+    return with_queue_position(open_findings(store.spark, store, "fund_name", "fund_type"))
 
 
-def write_prompts(store: Store) -> DataFrame:
-    """Replace the table ``audit_prompts`` with the prompts of the current worklist."""
-    queue = with_queue_position(open_findings(store.spark, store, "fund_name", "fund_type"))
-    prompts = with_context(queue, store[PRICES]).select("anomaly_id", "queue_position", _prompt())
+def write_prompts(store: Store, queue: DataFrame) -> DataFrame:
+    """Replace the table ``audit_prompts``. Only the prices of the queue's funds are windowed."""
+    prices = attach(store[PRICES], queue.select("fund_id").distinct(), ["fund_id"], "left_semi")
+    prompts = with_context(queue, prices).select("anomaly_id", "queue_position", _prompt())
     return store.replace(AUDIT_PROMPTS, prompts)
 
 

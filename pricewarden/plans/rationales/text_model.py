@@ -1,6 +1,7 @@
 """Asking a text model of the caller's choice, at a steady pace and without losing paid answers."""
 
 import logging
+import math
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -9,15 +10,17 @@ from functools import partial
 from typing import Protocol
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewarden.operators.keyed import last_per_key
 from pricewarden.operators.ordering import number_rows
-from pricewarden.plans.rationales.prompts import write_prompts
+from pricewarden.plans.rationales.prompts import queued_findings, write_prompts
 from pricewarden.plans.rationales.replies import is_usable, with_parsed_reply
 from pricewarden.plans.rationales.worklist import SECONDS_PER_REQUEST
 from pricewarden.sources.schemas import REQUESTED_REPLIES, STORED
+from pricewarden.sources.scratch import fresh_folder
 from pricewarden.sources.store import Store
 from pricewarden.sources.tables import Source
 
@@ -33,6 +36,8 @@ else, not even markdown. It has four string fields:
 - "confidence": High, Medium or Low.
 Each of the first three is a single sentence of fewer than 35 words."""
 
+_QUESTION = ["anomaly_id", "prompt_hash"]
+
 
 class Completion(Protocol):
     """One call to a text model. It runs on the executors, so it must be picklable."""
@@ -46,9 +51,10 @@ class Completion(Protocol):
 class TextModel:
     """A text model and the terms on which it may be called.
 
-    ``lanes`` tasks call it side by side, each pausing after every call, so lanes and pause together
-    set the request rate. Replies are stored after every ``calls_per_save`` calls of a lane; a stop
-    or a lost executor repeats at most that many.
+    Requests start ``pause_seconds`` apart on average, or more, however many tasks make them. The
+    number of such ``lanes`` follows from that rate and from how long a call may take, up to one per
+    core. Replies are stored after each wave of ``calls_per_save`` calls per lane; a stop or a lost
+    executor repeats at most that many.
     """
 
     complete: Completion
@@ -56,33 +62,41 @@ class TextModel:
     max_tokens: int = 200
     pause_seconds: float = SECONDS_PER_REQUEST
     error_pause_seconds: float = 10.0
-    lanes: int = 1
+    call_seconds: float = 20.0
+    lanes: int | None = None
     calls_per_save: int = 200
 
     def replies(self, store: Store, prompts: DataFrame) -> DataFrame:
         """Ask about the prompts without a usable reply, in queue order; return each one's latest.
 
-        Every call is added to ``requested_replies``, a failed one with a null text.
+        Every call is added to ``requested_replies``, a failed one with a null text. A stored reply
+        counts only for the very prompt that it answered.
         """
         store.create(REQUESTED_REPLIES)
+        prompts = prompts.withColumn("prompt_hash", F.xxhash64("prompt"))
         answered = with_parsed_reply(store[REQUESTED_REPLIES]).where(is_usable())
         first_id = store.next_id(REQUESTED_REPLIES)
-        pending = prompts.join(answered, "anomaly_id", "left_anti")
+        pending = prompts.join(answered, _QUESTION, "left_anti")
         calls = number_rows(pending, ["queue_position"], "reply_id", first_id)
 
-        step = self.lanes * self.calls_per_save
-        for start in range(first_id, first_id + calls.count(), step):
-            due = calls.where(F.col("reply_id").between(start, start + step - 1))
-            lanes = due.repartition(self.lanes).sortWithinPartitions("reply_id")
-            asked = lanes.mapInPandas(self._lane(), STORED[REQUESTED_REPLIES].schema)
+        lanes = self.lanes or self._lanes_needed(store.spark.sparkContext.defaultParallelism)
+        for due in _waves(calls, first_id, lanes * self.calls_per_save):
+            lane = ((F.col("reply_id") - first_id) % lanes).cast("int")
+            in_turn = due.repartitionById(lanes, lane).sortWithinPartitions("reply_id")
+            asked = in_turn.mapInPandas(self._lane(lanes), STORED[REQUESTED_REPLIES].schema)
             store.append(REQUESTED_REPLIES, asked)
 
-        stored = store[REQUESTED_REPLIES].join(prompts, "anomaly_id", "left_semi")
+        stored = store[REQUESTED_REPLIES].join(prompts, _QUESTION, "left_semi")
         latest = last_per_key(stored, ["anomaly_id"], ["reply_id"])
-        return latest.select(STORED[REQUESTED_REPLIES].schema.names)
+        return latest.select("reply_id", "anomaly_id", "reply_text", "received_at")
+
+    def _lanes_needed(self, cores: int) -> int:
+        if self.pause_seconds * cores <= self.call_seconds:
+            return cores
+        return max(1, math.ceil(self.call_seconds / self.pause_seconds))
 
-    def _lane(self) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-        pause, error_pause = self.pause_seconds, self.error_pause_seconds
+    def _lane(self, lanes: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+        gap, error_pause = self.pause_seconds, self.error_pause_seconds
         complete = partial(
             self.complete,
             instructions=INSTRUCTIONS,
@@ -90,19 +104,25 @@ class TextModel:
             max_tokens=self.max_tokens,
         )
 
-        def ask(reply_id: int, anomaly_id: int, prompt: str) -> tuple:
+        def ask(anomaly_id: int, prompt: str) -> str | None:
             try:
-                text, wait = complete(prompt=prompt).encode(errors="replace").decode(), pause
+                return complete(prompt=prompt).encode(errors="replace").decode()
             except Exception as error:
                 log.warning("the call for finding %d failed: %r", anomaly_id, error)
-                text, wait = None, error_pause
-            received_at = datetime.now(UTC).replace(tzinfo=None)
-            time.sleep(wait)
-            return reply_id, anomaly_id, text, received_at
+                return None
 
         def lane(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            # Lanes start one after another, so that their calls interleave.
+            wait = gap * (TaskContext.get().partitionId() + 1)
             for batch in batches:
-                yield pd.DataFrame(map(ask, batch.reply_id, batch.anomaly_id, batch.prompt))
+                replies = []
+                for call in batch.itertuples():
+                    time.sleep(wait)
+                    text = ask(call.anomaly_id, call.prompt)
+                    wait = max(gap * lanes, error_pause if text is None else 0)
+                    now = datetime.now(UTC).replace(tzinfo=None)
+                    replies.append((call.reply_id, call.anomaly_id, text, now, call.prompt_hash))
+                yield pd.DataFrame(replies)
 
         return lane
 
@@ -110,4 +130,16 @@ class TextModel:
 def request_model_replies(spark: SparkSession, source: Source, model: TextModel) -> DataFrame:
     """Send the prompt of every finding on the worklist to the model and store its raw replies."""
     store = Store.of(spark, source)
-    return model.replies(store, write_prompts(store)).drop("received_at")
+    return model.replies(store, write_prompts(store, queued_findings(store))).drop("received_at")
+
+
+def _waves(calls: DataFrame, first_id: int, size: int) -> Iterator[DataFrame]:
+    """The calls in waves of ``size``. Each of several gets a folder, so none is read twice."""
+    spark, waves = calls.sparkSession, math.ceil(calls.count() / size)
+    if waves == 1:
+        yield calls
+    elif waves:
+        folder, wave = fresh_folder(spark, "calls"), F.floor((F.col("reply_id") - first_id) / size)
+        calls.withColumn("wave", wave).write.partitionBy("wave").parquet(folder)
+        for number in range(waves):
+            yield spark.read.schema(calls.schema).parquet(f"{folder}/wave={number}")

@@ -8,18 +8,16 @@ from pyspark.sql import functions as F
 
 from pricewarden.operators.groups import Groups
 from pricewarden.operators.keyed import first_per_key, regrouped
-from pricewarden.plans.rationales.prompts import write_prompts
+from pricewarden.plans.rationales.prompts import queued_findings, write_prompts
 from pricewarden.plans.rationales.replies import OK, REPLY_ORDER, is_usable, with_parsed_reply
 from pricewarden.plans.rationales.worklist import open_findings
-from pricewarden.sources.schemas import FINDINGS, MODEL_REPLIES
+from pricewarden.sources.schemas import FINDINGS, MODEL_REPLIES, WAITING_FINDINGS
 from pricewarden.sources.scratch import materialize
 from pricewarden.sources.store import Store
-from pricewarden.sources.tables import Source, literal_table, read_table
+from pricewarden.sources.tables import Source, literal_table
 
 log = logging.getLogger(__name__)
 
-WAITING_FINDINGS = "waiting_findings"
-
 # Answers the written prompts with rows shaped like ``model_replies``; see ``TextModel.replies``.
 ReplySource = Callable[[Store, DataFrame], DataFrame]
 
@@ -28,14 +26,12 @@ _OUTCOME_SCHEMA = (
 )
 
 
-def recorded_replies(store: Store, prompts: DataFrame) -> DataFrame:
-    """The replies in ``model_replies`` to those prompts whose findings were delivered with it.
-
-    A finding raised since then has not been asked about, even if some reply happens to bear its id.
-    """
-    delivered = read_table(store.spark, store.inputs, FINDINGS)
-    asked = prompts.select("anomaly_id").join(delivered, "anomaly_id", "left_semi")
-    return store[MODEL_REPLIES].join(asked, "anomaly_id", "left_semi")
+def recorded_replies(store: Store, prompts: DataFrame, below_id: int | None = None) -> DataFrame:
+    """The replies in ``model_replies`` to the prompts, if need be only for findings ``below_id``."""
+    replies = store[MODEL_REPLIES]
+    if below_id is not None:
+        replies = replies.where(F.col("anomaly_id") < below_id)
+    return replies.join(prompts.select("anomaly_id"), "anomaly_id", "left_semi")
 
 
 def stored_texts() -> list[Column]:
@@ -52,19 +48,20 @@ def write_rationales(
     whose reply gives none stays on the worklist for the next run.
     """
     store = Store.of(spark, source)
-    if open_findings(spark, store).isEmpty():
+    queue = queued_findings(store)
+    if queue.isEmpty():
         log.info("no finding awaits a rationale")
         return literal_table(spark, [], _OUTCOME_SCHEMA)
 
-    prompts = write_prompts(store)
-    first = first_per_key(replies(store, prompts), [regrouped("anomaly_id")], REPLY_ORDER)
-    parsed = with_parsed_reply(prompts.select("anomaly_id").join(first, "anomaly_id", "left"))
-    outcome = materialize(parsed.select("anomaly_id", "reply_id", "status", *stored_texts()))
-    stored = _store_texts(store, outcome)
+    answers = replies(store, write_prompts(store, queue))
+    first = first_per_key(answers, [regrouped("anomaly_id")], REPLY_ORDER)
+    parsed = with_parsed_reply(queue.select(_waiting()).join(first, "anomaly_id", "left"))
+    outcome = parsed.select("anomaly_id", "reply_id", "status", *stored_texts(), "old_confidence")
+    outcome = _store_texts(store, outcome)
 
     asked, succeeded = outcome.select(F.count("*"), F.count_if(F.col("status") == OK)).first()
     log.info("rationales: %d succeeded, %d failed", succeeded, asked - succeeded)
-    return stored
+    return outcome
 
 
 def retry_rationales(spark: SparkSession, source: Source) -> DataFrame:
@@ -75,7 +72,7 @@ def retry_rationales(spark: SparkSession, source: Source) -> DataFrame:
     written to ``waiting_findings``.
     """
     store = Store.of(spark, source)
-    worklist = open_findings(spark, store).select("anomaly_id")
+    worklist = open_findings(spark, store).select(_waiting())
     replies = Groups.split(recorded_replies(store, worklist), "anomaly_id", store[MODEL_REPLIES])
     turn, first_usable = F.struct(*REPLY_ORDER), F.col("first_usable")
     accepted = F.when(is_usable(), F.struct("reply_id", *stored_texts()))
@@ -89,17 +86,23 @@ def retry_rationales(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count("*").alias("attempts"), F.max(accepted).alias("accepted"))
     )
     outcome = worklist.join(attempts, "anomaly_id", "left").fillna({"attempts": 0})
-    outcome = materialize(outcome.select("anomaly_id", "attempts", "accepted.*"))
-    stored = _store_texts(store, outcome)
+    outcome = outcome.select("anomaly_id", "attempts", "accepted.*", "old_confidence")
+    outcome = _store_texts(store, outcome)
 
     waiting = outcome.where(F.col("reply_id").isNull()).select("anomaly_id", "attempts")
     log.info("%d findings still wait", store.replace(WAITING_FINDINGS, waiting).count())
-    return stored
+    return outcome
+
+
+def _waiting() -> list[Column]:
+    return [F.col("anomaly_id"), F.col("llm_confidence").alias("old_confidence")]
 
 
 def _store_texts(store: Store, outcome: DataFrame) -> DataFrame:
     """Store the outcome's rationales and return it with the texts that the findings now hold."""
-    texts = ["llm_rationale", "llm_confidence"]
-    written = outcome.where(F.col("llm_rationale").isNotNull())
-    store.update(FINDINGS, written.select("anomaly_id", *texts))
-    return outcome.drop(*texts).join(store[FINDINGS].select("anomaly_id", *texts), "anomaly_id")
+    is_answered = F.col("llm_rationale").isNotNull()
+    confidence = F.when(is_answered, F.col("llm_confidence")).otherwise(F.col("old_confidence"))
+    outcome = materialize(outcome.withColumn("llm_confidence", confidence).drop("old_confidence"))
+    written = outcome.where(is_answered).select("anomaly_id", "llm_rationale", "llm_confidence")
+    store.update(FINDINGS, written)
+    return outcome

@@ -1,4 +1,7 @@
-"""The four dashboard pages. Each job returns its page and publishes it as a view of the session."""
+"""The four dashboard pages.
+
+Each page's job returns it and makes it a view of the session; ``editions`` stores all four.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +10,7 @@ from pricewarden.functions.dates import month_start
 from pricewarden.functions.numeric import finite, is_finite
 from pricewarden.functions.risk import is_escalated
 from pricewarden.operators.features import of_known_funds
-from pricewarden.sources.schemas import FINDINGS, FUNDS, PRICES
+from pricewarden.sources.schemas import CORE_TABLES, FINDINGS, FUNDS, PRICES
 from pricewarden.sources.tables import Source, read_table, read_tables
 
 DETAIL_VIEW = "v_anomaly_dashboard"
@@ -114,10 +117,11 @@ def nav_summary(spark: SparkSession, source: Source) -> DataFrame:
     return _published(page, NAV_VIEW)
 
 
-def publish_views(spark: SparkSession, source: Source) -> None:
-    """Point all four views at the tables as they stand now."""
-    for page in (anomaly_dashboard, breach_summary, monthly_trend, nav_summary):
-        page(spark, source)
+def publish_views(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
+    """Point all four views at the tables as they stand now, and return the pages by view."""
+    tables = dict(zip(CORE_TABLES, read_tables(spark, source, *CORE_TABLES), strict=True))
+    pages = (anomaly_dashboard, breach_summary, monthly_trend, nav_summary)
+    return {view: page(spark, tables) for view, page in zip(VIEWS, pages, strict=True)}
 
 
 def _published(page: DataFrame, view: str) -> DataFrame:

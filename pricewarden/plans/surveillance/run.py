@@ -18,7 +18,8 @@ from pricewarden.plans.loading.lifecycle import create_store
 from pricewarden.plans.loading.prices import load_prices
 from pricewarden.plans.quality.validation import validation_report
 from pricewarden.plans.rationales.writing import ReplySource, recorded_replies, write_rationales
-from pricewarden.sources.schemas import FINDINGS, FINISHED_STEPS, FUNDS, PRICES
+from pricewarden.plans.reports.editions import publish_dashboard
+from pricewarden.sources.schemas import FINDINGS, FINDINGS_AT_START, FINISHED_STEPS, FUNDS, PRICES
 from pricewarden.sources.store import Store
 from pricewarden.sources.tables import Source
 
@@ -38,27 +39,40 @@ def surveillance_run(
     source: Source,
     run_id: str = "initial",
     plant_errors: bool = True,
-    replies: ReplySource = recorded_replies,
+    replies: ReplySource | None = None,
     expected: Mapping[str, int] | None = None,
 ) -> DataFrame:
-    """Load, drill, compute features, detect, explain and validate; return counts for each fund.
+    """Load, drill, compute features, detect, explain, validate and publish; count for each fund.
 
     Finished steps are recorded in the store under ``run_id``. The same id resumes a stopped run;
     a new one, such as the day's date, starts the next. ``expected`` holds the counts for
     ``validation_report``, whose failed checks do not fail the run.
+
+    Without ``replies``, the recorded ones are used for the findings that the run started with. Its
+    own findings have not been asked about yet, even if some reply happens to bear their id.
     """
     if not re.fullmatch(r"[\w-]+", run_id):
         raise ValueError(f"a run id has only letters, digits, '_' and '-', unlike {run_id!r}")
     store = Store.of(spark, source)
+
+    def start(spark: SparkSession, store: Store) -> None:
+        create_store(spark, store, skip_dropped=True)
+        _first_new_finding(store, run_id)
+
+    def explain(spark: SparkSession, store: Store) -> None:
+        recorded = partial(recorded_replies, below_id=_first_new_finding(store, run_id))
+        write_rationales(spark, store, replies or recorded)
+
     steps = {
-        "create_store": create_store,
+        "create_store": start,
         "load_funds": load_funds,
         "load_prices": load_prices,
         "inject_errors": inject_errors,
         "compute_features": compute_features,
         "detect_anomalies": partial(detect_anomalies, stored_features=True),
-        "write_rationales": partial(write_rationales, replies=replies),
+        "write_rationales": explain,
         "validation_report": partial(validation_report, stored_features=True, **(expected or {})),
+        "publish_dashboard": publish_dashboard,
     }
     if not plant_errors:
         del steps["inject_errors"]
@@ -99,3 +113,12 @@ def fund_totals(store: Store) -> DataFrame:
     funds = store[FUNDS].select("fund_id")
     totals = funds.join(price_totals, "fund_id", "left").join(finding_totals, "fund_id", "left")
     return totals.fillna(0, [name for name in totals.columns if name != "nav_sum"])
+
+
+def _first_new_finding(store: Store, run_id: str) -> int:
+    """The least id that the run can give a finding, recorded on first use so as to survive a stop."""
+    recorded = dict(label.split(".") for label in store.labels(FINDINGS_AT_START))
+    if run_id not in recorded:
+        recorded[run_id] = store.next_id(FINDINGS)
+        store.mark(FINDINGS_AT_START, f"{run_id}.{recorded[run_id]}")
+    return int(recorded[run_id])

@@ -46,7 +46,6 @@ NO_ERROR_KIND = "none"
 class AssetAssumption(NamedTuple):
     volatility: float
     drift: float
-    correlation: float
 
 
 class RegimeFactors(NamedTuple):
@@ -54,12 +53,12 @@ class RegimeFactors(NamedTuple):
     volatility: float
 
 
-# Yearly volatility, yearly drift and benchmark correlation assumed for each asset class.
+# Yearly volatility and drift assumed for each asset class.
 ASSET_ASSUMPTIONS = {
-    "Equity": AssetAssumption(0.18, 0.07, 0.85),
-    "Bond": AssetAssumption(0.05, 0.03, 0.80),
-    "Mixed": AssetAssumption(0.10, 0.05, 0.75),
-    "MMF": AssetAssumption(0.001, 0.035, 0.50),
+    "Equity": AssetAssumption(0.18, 0.07),
+    "Bond": AssetAssumption(0.05, 0.03),
+    "Mixed": AssetAssumption(0.10, 0.05),
+    "MMF": AssetAssumption(0.001, 0.035),
 }
 
 # What each market regime multiplies the assumed drift and volatility by.

@@ -25,24 +25,38 @@ REGIME_PERIODS = "regime_periods"
 ERROR_PLAN = "error_plan"
 MODEL_REPLIES = "model_replies"
 
-# Kept in the store only.
-FINISHED_STEPS = "finished_steps"
-REJECTED_FUNDS = "rejected_funds"
-REJECTED_MESSAGES = "rejected_messages"
-DROPPED_FINDINGS = "dropped_findings"
-REQUESTED_REPLIES = "requested_replies"
-PRICE_FEATURES = "price_features"
-LIVE_PRICES = "live_prices"
-LIVE_FEATURES = "live_features"
-LIVE_FEATURE_INPUTS = "live_feature_inputs"
-BREACH_ALERTS = "breach_alerts"
-Z_ALERTS = "z_alerts"
-COUNTED_MESSAGES = "counted_messages"
-HOURLY_BREACHES = "hourly_breaches"
-AWAITED_FINDINGS = "awaited_findings"
-ACCEPTED_REPLIES = "accepted_replies"
-REPLY_ARRIVALS = "reply_arrivals"
-WATCHED_FINDINGS = "watched_findings"
+# Derived from the core tables and kept in the store only. A reset drops them with those.
+DERIVED_TABLES = (
+    FINISHED_STEPS := "finished_steps",
+    REJECTED_FUNDS := "rejected_funds",
+    REJECTED_MESSAGES := "rejected_messages",
+    APPLIED_ENTRIES := "applied_entries",
+    PLANTED_ERRORS := "planted_errors",
+    UNMATCHED_ENTRIES := "unmatched_plan_entries",
+    FUND_FORESTS := "fund_forests",
+    DETECTION_REPORT := "detection_report",
+    DROPPED_FINDINGS := "dropped_findings",
+    FINDINGS_AT_START := "findings_at_start",
+    AUDIT_PROMPTS := "audit_prompts",
+    REQUESTED_REPLIES := "requested_replies",
+    WAITING_FINDINGS := "waiting_findings",
+    VALIDATION_REPORT := "validation_report",
+    DASHBOARD := "dashboard",
+    STREAM_PROGRESS := "stream_progress",
+    LIVE_PRICES := "live_prices",
+    LIVE_FEATURES := "live_features",
+    LIVE_FEATURE_INPUTS := "live_feature_inputs",
+    BREACH_ALERTS := "breach_alerts",
+    RETURN_BASELINES := "return_baselines",
+    Z_ALERTS := "z_alerts",
+    COUNTED_MESSAGES := "counted_messages",
+    HOURLY_BREACHES := "hourly_breaches",
+    AWAITED_FINDINGS := "awaited_findings",
+    ACCEPTED_REPLIES := "accepted_replies",
+    REPLY_ARRIVALS := "reply_arrivals",
+    WATCHED_FINDINGS := "watched_findings",
+    UNANSWERED_ESCALATIONS := "unanswered_escalations",
+)
 
 FUND_DAY = ["fund_id", "price_date"]
 FEATURE_INPUTS = ["nav_value", "daily_return", "benchmark_return"]
@@ -83,6 +97,7 @@ _MESSAGE = {
     "remark": STRING,
     "received_at": TIMESTAMP,
 }
+_REPLY = {"reply_id": LONG, "anomaly_id": LONG, "reply_text": STRING, "received_at": TIMESTAMP}
 _REJECTION = {"reasons": T.ArrayType(STRING), "copies": LONG}
 
 FUND_FACTS = list(_FUND_FACTS)
@@ -117,9 +132,7 @@ INPUTS = {
     ERROR_PLAN: _struct(
         plan_idx=LONG, **_FUND_DAY, kind=STRING, magnitude=DOUBLE, description=STRING
     ),
-    MODEL_REPLIES: _struct(
-        reply_id=LONG, anomaly_id=LONG, reply_text=STRING, received_at=TIMESTAMP
-    ),
+    MODEL_REPLIES: _struct(**_REPLY),
 }
 
 
@@ -142,8 +155,10 @@ STORED = {
     REJECTED_FUNDS: Table(["record_id"], _struct(**_FUND_RECORD, **_REJECTION)),
     REJECTED_MESSAGES: Table(["feed_id"], _struct(**_MESSAGE, **_REJECTION)),
     DROPPED_FINDINGS: Table(["anomaly_id"], _struct(anomaly_id=LONG, kept_id=LONG)),
-    REQUESTED_REPLIES: Table(["reply_id"], INPUTS[MODEL_REPLIES]),
-    PRICE_FEATURES: Table(FUND_DAY, _struct(**_FUND_DAY, **_FEATURES)),
+    APPLIED_ENTRIES: Table(
+        ["plan_idx", "label"], _struct(plan_idx=LONG, entry_hash=LONG, label=STRING)
+    ),
+    REQUESTED_REPLIES: Table(["reply_id"], _struct(**_REPLY, prompt_hash=LONG)),
     LIVE_PRICES: Table(FUND_DAY, _struct(**_FUND_DAY, **_ARRIVAL, **_FIGURES)),
     LIVE_FEATURE_INPUTS: Table(
         FUND_DAY, _struct(**_FUND_DAY, **_ARRIVAL, **dict.fromkeys(FEATURE_INPUTS, DOUBLE))
@@ -176,7 +191,7 @@ STORED = {
             max_abs_return=DOUBLE,
         ),
     ),
-    AWAITED_FINDINGS: Table(["anomaly_id"], _struct(anomaly_id=LONG)),
+    AWAITED_FINDINGS: Table(["anomaly_id"], _struct(anomaly_id=LONG, price_date=DATE)),
     ACCEPTED_REPLIES: Table(
         ["anomaly_id"], _struct(anomaly_id=LONG, reply_id=LONG, received_at=TIMESTAMP)
     ),
@@ -196,6 +211,33 @@ STORED = {
 }
 
 
+# The length of a month's and a day's name, as they begin a date in ISO form.
+MONTH, DAY = len("2025-01"), len("2025-01-31")
+
+
+class Layout(NamedTuple):
+    """One folder per month or day of ``moment``, which never changes for a key; files in ``order``."""
+
+    moment: str
+    period: int
+    order: list[str]
+
+
+_BY_ARRIVAL = Layout("received_at", DAY, ["received_at"])
+_BY_PRICE_DATE = Layout("price_date", DAY, ["fund_id"])
+
+LAYOUTS = {
+    PRICES: Layout("price_date", MONTH, FUND_DAY),
+    FINDINGS: Layout("price_date", MONTH, ["is_breach IS NOT TRUE", "-risk_score"]),
+    HOURLY_BREACHES: Layout("hour_start", MONTH, ["hour_start"]),
+    WATCHED_FINDINGS: Layout("created_at", MONTH, ["answered", "anomaly_id"]),
+    **dict.fromkeys([LIVE_PRICES, LIVE_FEATURE_INPUTS, LIVE_FEATURES], _BY_PRICE_DATE),
+    **dict.fromkeys(
+        [REJECTED_MESSAGES, BREACH_ALERTS, Z_ALERTS, COUNTED_MESSAGES, REPLY_ARRIVALS], _BY_ARRIVAL
+    ),
+}
+
+
 class Constraint(NamedTuple):
     """What the target table demands of a delivered column."""
 

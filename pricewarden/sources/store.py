@@ -4,26 +4,37 @@ Nothing is ever overwritten. Each write goes to a new folder ``<table>/<number>-
 and counts only once its ``_SUCCESS`` file exists. A change is therefore published whole or not at
 all, a half-written folder is never read, and a job may read the table that it is rewriting. One job
 at a time may write to a table.
+
+Changes are written as they come. Compaction merges them into one subfolder per month or day, as
+``LAYOUTS`` declares, and rewrites only the periods that they touch.
 """
 
 import logging
+from datetime import date
 from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewarden.operators.keyed import last_per_key
 from pricewarden.sources.files import FileSystem
-from pricewarden.sources.schemas import INPUTS, STORED, conform
+from pricewarden.sources.schemas import INPUTS, LAYOUTS, STORED, STREAM_PROGRESS, conform
 from pricewarden.sources.scratch import fresh_folder
 from pricewarden.sources.tables import Folder, Source, read_table
 
 log = logging.getLogger(__name__)
 
 REPLACE, APPEND, UPSERT, DROP = "replace", "append", "upsert", "drop"
+# Writes with a subfolder per period: of the whole table, and of the periods that changed.
+ORGANIZE, COMPACT = "organize", "compact"
 SUCCESS_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _SUCCESS = "/_SUCCESS"
+_PERIOD = "period"
+
+# The first and last moment of a stretch of time, as dates or in ISO form.
+Span = tuple[date | str, date | str]
 
 
 class Write(NamedTuple):
@@ -37,7 +48,7 @@ class Store:
     """Tables under ``root``, on top of read-only ``inputs``.
 
     An input table is read from ``inputs`` until a job first changes it; from then on the store
-    holds its own copy. A table that has grown to ``compact_after`` folders is rewritten as one.
+    holds its own copy. A table is compacted once ``compact_after`` writes have piled up.
     """
 
     def __init__(self, spark: SparkSession, root: Folder, inputs: Source, compact_after: int = 64):
@@ -60,14 +71,38 @@ class Store:
 
     def __getitem__(self, name: str) -> DataFrame:
         """Read the table as it stands now; later writes do not change the returned DataFrame."""
-        writes = self._current(name)
-        if writes:
-            return self._combine(name, writes)
+        if self.exists(name):
+            return self._combine(name, list(self.periods(name).values()))
         if name not in INPUTS:
             raise KeyError(f"no table {name} in {self.root}")
         given = read_table(self.spark, self.inputs, name)
         return conform(given, STORED[name].schema) if name in STORED else given
 
+    def between(self, name: str, *spans: Span) -> DataFrame:
+        """Read the rows whose moment lies in any of the spans, opening no other period's files."""
+        moment, width, _ = LAYOUTS[name]
+        kind, spans = STORED[name].schema[moment].dataType, [tuple(map(str, s)) for s in spans]
+        tests = (F.col(moment).between(*(F.lit(end).cast(kind) for end in span)) for span in spans)
+        is_wanted = reduce(or_, tests, F.lit(False))
+        if not self.exists(name):
+            return self[name].where(is_wanted)
+        folders = [
+            folder
+            for period, folder in self.periods(name).items()
+            if any(first[:width] <= period <= last[:width] for first, last in spans)
+        ]
+        return self._combine(name, folders, is_wanted)
+
+    def periods(self, name: str) -> dict[str, str]:
+        """Return the folder of each period that has been laid out; later changes lie beside them."""
+        laid_out = (write for write in self._current(name) if write.mode in (ORGANIZE, COMPACT))
+        return dict(item for write in laid_out for item in self._periods_of(write).items())
+
+    def progress_folder(self, job: str) -> str:
+        """Where a stream keeps its progress. After a reset this is a new folder."""
+        self.create(STREAM_PROGRESS)
+        return f"{self._current(STREAM_PROGRESS)[0].folder}/{job}"
+
     def exists(self, name: str) -> bool:
         """Tell whether the store itself holds the table."""
         return bool(self._current(name))
@@ -88,6 +123,9 @@ class Store:
 
     def replace(self, name: str, rows: DataFrame, label: str = "") -> DataFrame:
         """Make the rows the whole table. Like all writes, return the rows as read back."""
+        if self.periods(name):
+            self._write_periods(name, ORGANIZE, rows, label)
+            return self[name]
         return self._write(name, REPLACE, rows, label)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
@@ -101,16 +139,33 @@ class Store:
             rows = rows.join(self[name], STORED[name].key, "left_anti")
         return self.append(name, rows)
 
-    def upsert(self, name: str, rows: DataFrame) -> DataFrame:
+    def upsert(self, name: str, rows: DataFrame, label: str = "") -> DataFrame:
         """Put the rows in place of those with the same key, writing nothing but the change."""
         self._prepare_change(name)
-        return self._write(name, UPSERT if self.exists(name) else APPEND, rows)
+        return self._write(name, UPSERT if self.exists(name) else APPEND, rows, label)
 
-    def update(self, name: str, changes: DataFrame) -> DataFrame:
+    def update(self, name: str, changes: DataFrame, label: str = "") -> DataFrame:
         """Set the columns of ``changes`` on the stored rows that it names by key."""
         key = STORED[name].key
         other_columns = self[name].drop(*(set(changes.columns) - set(key)))
-        return self.upsert(name, other_columns.join(changes, key))
+        return self.upsert(name, other_columns.join(changes, key), label)
+
+    def compact(self, name: str) -> None:
+        """Merge the writes that have piled up into their periods; other periods keep their files.
+
+        A table without a layout is rewritten as one folder.
+        """
+        loose, periods = self._loose(name), self.periods(name)
+        if name not in LAYOUTS:
+            self.replace(name, self[name])
+        elif not periods:
+            self._write_periods(name, ORGANIZE, self[name])
+        elif loose:
+            # The filter bounds what is collected by the periods that exist.
+            touched = self._scan(name, [write.folder for write in loose]).select(_period(name))
+            touched = touched.distinct().where(F.col(_PERIOD).isin(*periods)).collect()
+            folders = [periods[row[_PERIOD]] for row in touched]
+            self._write_periods(name, COMPACT, self._combine(name, folders))
 
     def mark(self, name: str, label: str) -> None:
         """Record a label without any rows."""
@@ -127,14 +182,24 @@ class Store:
 
         Deleting those of earlier runs is left to the store's owner, while no job is writing.
         """
-        complete, current = self._writes(name, _SUCCESS), self._current(name)
-        labelled = [write for write in self._history(name) if write.label]
-        needed = {*current, *labelled, *(write for write in complete if write.mode == DROP)}
-        return [write.folder for write in self._writes(name) if write not in needed]
+        live = set(self.periods(name).values())
+        drops = (write for write in self._writes(name, _SUCCESS) if write.mode == DROP)
+        labelled = (write for write in self._history(name) if write.label)
+        current, loose = self._current(name), self._loose(name)
+        # The first write hides all before it, and the last compaction all changes before that.
+        needed = {*current[:1], *current[-len(loose) - 1 :], *labelled, *drops}
+        unused = []
+        for write in self._writes(name):
+            periods = set(self._periods_of(write).values())
+            is_needed = write in needed or periods & live
+            unused += sorted(periods - live) if is_needed else [write.folder]
+        return unused
 
     def write_files(self, rows: DataFrame, folder: str) -> None:
         """Write one new folder, marking it as complete last of all."""
-        rows.write.option(SUCCESS_OPTION, "true").parquet(folder, mode="errorifexists")
+        mode = folder.rsplit("/", 1)[1].split("-")[1]
+        writer = rows.write.partitionBy(_PERIOD) if mode in (ORGANIZE, COMPACT) else rows.write
+        writer.option(SUCCESS_OPTION, "true").parquet(folder, mode="errorifexists")
 
     def _writes(self, name: str, marker: str = "") -> list[Write]:
         writes = []
@@ -154,24 +219,44 @@ class Store:
     def _current(self, name: str) -> list[Write]:
         """The writes that make up the table: the last replacement and all changes after it."""
         writes = self._history(name)
-        replaced = max((write.number for write in writes if write.mode == REPLACE), default=0)
+        whole = (write.number for write in writes if write.mode in (REPLACE, ORGANIZE))
+        replaced = max(whole, default=0)
         return [write for write in writes if write.number >= replaced]
 
-    def _scan(self, name: str, writes: list[Write]) -> DataFrame:
+    def _loose(self, name: str) -> list[Write]:
+        """The current writes that have not been merged into periods."""
+        writes = self._current(name)
+        merged = max((w.number for w in writes if w.mode in (ORGANIZE, COMPACT)), default=0)
+        return [write for write in writes if write.number > merged]
+
+    def _periods_of(self, write: Write) -> dict[str, str]:
+        if write.mode not in (ORGANIZE, COMPACT):
+            return {}
+        names = (path.rsplit("=", 1)[1] for path in self._files.glob(f"{write.folder}/{_PERIOD}=*"))
+        return {period: f"{write.folder}/{_PERIOD}={period}" for period in names}
+
+    def _scan(self, name: str, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(STORED[name].schema) if name in STORED else self.spark.read
-        return reader.parquet(*(write.folder for write in writes))
+        return reader.parquet(*folders)
+
+    def _combine(self, name: str, periods: list[str], is_wanted: Column | None = None) -> DataFrame:
+        """The given period folders and all loose writes, with later rows in place of earlier."""
 
-    def _combine(self, name: str, writes: list[Write]) -> DataFrame:
-        rows = self._scan(name, [write for write in writes if write.mode != UPSERT])
+        def scan(folders: list[str]) -> DataFrame:
+            rows = self._scan(name, folders)
+            return rows if is_wanted is None else rows.where(is_wanted)
+
+        writes = self._loose(name)
+        rows = scan(periods + [write.folder for write in writes if write.mode != UPSERT])
         upserts = [write for write in writes if write.mode == UPSERT]
         if not upserts:
             return rows
         key = STORED[name].key
-        changed = self._scan(name, upserts)
+        changed = scan([write.folder for write in upserts])
         unchanged = rows.join(changed, key, "left_anti")
         if len(upserts) > 1:
             numbered = (
-                self._scan(name, [write]).withColumn("write_number", F.lit(write.number))
+                scan([write.folder]).withColumn("write_number", F.lit(write.number))
                 for write in upserts
             )
             changed = last_per_key(reduce(DataFrame.union, numbered), key, ["write_number"])
@@ -179,12 +264,11 @@ class Store:
 
     def _prepare_change(self, name: str) -> None:
         """Copy an input table in before its first change, and compact a fragmented one."""
-        current = self._current(name)
-        if len(current) >= self.compact_after:
+        if len(self._loose(name)) >= self.compact_after:
             # Readers may still be on the current folders, so only older ones are deleted.
             self._remove_own_unused(name)
-            self.replace(name, self[name])
-        elif not current and name in INPUTS:
+            self.compact(name)
+        elif name in INPUTS and not self.exists(name):
             self.replace(name, self[name])
 
     def _new_folder(self, name: str, mode: str, label: str) -> str:
@@ -200,12 +284,27 @@ class Store:
         log.debug("wrote %s", folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
+    def _write_periods(self, name: str, mode: str, rows: DataFrame, label: str = "") -> None:
+        """Rebalancing gives a small period one file and splits a large one among many tasks."""
+        rows = conform(rows, STORED[name].schema).select("*", _period(name))
+        order = map(F.expr, LAYOUTS[name].order)
+        folder = self._new_folder(name, mode, label)
+        balanced = rows.hint("rebalance", _PERIOD)
+        self.write_files(balanced.sortWithinPartitions(_PERIOD, *order), folder)
+        self._own_folders.add(folder)
+
     def _publish_empty(self, name: str, mode: str, label: str = "") -> None:
         folder = self._new_folder(name, mode, label)
         self._files.touch(folder + _SUCCESS)
         self._own_folders.add(folder)
 
     def _remove_own_unused(self, name: str) -> None:
-        for folder in self._own_folders.intersection(self.unused_folders(name)):
-            self._files.remove(folder)
-            self._own_folders.remove(folder)
+        for folder in self.unused_folders(name):
+            if folder.partition(f"/{_PERIOD}=")[0] in self._own_folders:
+                self._files.remove(folder)
+                self._own_folders.discard(folder)
+
+
+def _period(name: str) -> Column:
+    moment, width, _ = LAYOUTS[name]
+    return F.coalesce(F.col(moment).cast("string").substr(1, width), F.lit("none")).alias(_PERIOD)

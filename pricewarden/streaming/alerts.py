@@ -16,13 +16,13 @@ from pricewarden.sources.schemas import (
     HOURLY_BREACHES,
     PRICE_FEED,
     PRICES,
+    RETURN_BASELINES,
     Z_ALERTS,
 )
+from pricewarden.sources.scratch import materialize
 from pricewarden.sources.store import Store
 from pricewarden.sources.tables import Source
-from pricewarden.streaming.batches import CATCH_UP, Pace, append_unseen, on_days
-
-RETURN_BASELINES = "return_baselines"
+from pricewarden.streaming.batches import CATCH_UP, Pace, append_unseen, around, matching
 
 _MESSAGE = ["feed_id", *FUND_DAY, "received_at"]
 
@@ -74,10 +74,14 @@ def stream_hourly_breaches(spark: SparkSession, source: Source, pace: Pace = CAT
             is_breach().alias("is_breach"),
         )
         append_unseen(store, COUNTED_MESSAGES, tested)
-        # The batch's days are counted afresh rather than added to, so none can be counted twice.
+        # The batch's hours are counted afresh rather than added to, so nothing is counted twice.
+        hour = hour_start("received_at").alias("hour_start")
+        touched = materialize(batch.select(hour).distinct())
+        hour_end = F.col("hour_start") + F.make_dt_interval(hours=F.lit(1))
+        counted = around(store, COUNTED_MESSAGES, touched, "hour_start", hour_end)
         hours = (
-            on_days(store[COUNTED_MESSAGES], "received_at", batch.select("received_at"))
-            .groupBy("asset_class", hour_start("received_at").alias("hour_start"))
+            matching(counted.select("*", hour), touched, ["hour_start"])
+            .groupBy("asset_class", "hour_start")
             .agg(
                 F.count("*").alias("messages"),
                 F.count_if("is_breach").alias("breaches"),

@@ -3,20 +3,21 @@
 import heapq
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import batched, chain, pairwise
-from operator import or_
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricewarden.functions.numeric import column
 from pricewarden.operators.sizing import checked_lookup
 from pricewarden.sources.schemas import STORED
 from pricewarden.sources.scratch import materialize
 from pricewarden.sources.store import Store
 from pricewarden.sources.tables import read_stream
 
-_SKIPPED_GAPS = 8
+# A batch is located by up to this many days, in stretches that leave out so many gaps.
+_LISTED_DAYS = 4000
+_SKIPPED_GAPS = 32
 
 
 @dataclass(frozen=True)
@@ -41,7 +42,7 @@ class Pace:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         query = (
             stream.writeStream.foreachBatch(lambda batch, _: apply(batch))
-            .option("checkpointLocation", f"{store.root}/stream_progress/{job}")
+            .option("checkpointLocation", store.progress_folder(job))
             .trigger(**trigger)
             .start()
         )
@@ -54,24 +55,25 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def on_days(rows: DataFrame, column: str, moments: DataFrame) -> DataFrame:
-    """The rows whose ``column`` falls on a day that occurs in the one column of ``moments``.
+def around(
+    store: Store, table: str, rows: DataFrame, first: Column | str, last: Column | str | None = None
+) -> DataFrame:
+    """The stored rows at the times of ``rows``, each from ``first`` to ``last``, and some between.
 
-    The days, which the calendar bounds, become a few literal ranges so that the scan can skip the
-    files in between.
+    The times are summarised by day and joined into a few stretches, so that the scan skips the
+    periods and files in the longest gaps. Rows on too many days to list read the whole table.
     """
-    days = moments.select(F.col(moments.columns[0]).cast("date").alias("day")).distinct()
-    days = sorted(row.day for row in days.collect())
-    if not days:
-        return rows.limit(0)
-    gaps = sorted(heapq.nlargest(_SKIPPED_GAPS, pairwise(days), key=lambda gap: gap[1] - gap[0]))
-    edges = [days[0], *chain.from_iterable(gaps), days[-1]]
-    moment, kind = F.col(column), rows.schema[column].dataType
-    ranges = (
-        (moment >= F.lit(first).cast(kind)) & (moment < F.date_add(F.lit(last), 1).cast(kind))
-        for first, last in batched(edges, 2)
+    ends = F.min(first).cast("string"), F.max(first if last is None else last).cast("string")
+    by_day = rows.groupBy(F.unix_date(column(first).cast("date")).alias("day")).agg(*ends).dropna()
+    days = sorted(by_day.limit(_LISTED_DAYS + 1).collect())
+    if len(days) > _LISTED_DAYS:
+        return store[table]
+    gaps = heapq.nlargest(
+        _SKIPPED_GAPS, range(1, len(days)), key=lambda at: days[at].day - days[at - 1].day
     )
-    return rows.where(reduce(or_, ranges) & moment.cast("date").isin(days))
+    stretches = (days[start:stop] for start, stop in pairwise([0, *sorted(gaps), len(days)]))
+    spans = ((run[0][1], max(end for _, _, end in run)) for run in stretches if run)
+    return store.between(table, *spans)
 
 
 def matching(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -81,12 +83,12 @@ def matching(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFram
 
 
 def append_unseen(store: Store, table: str, rows: DataFrame) -> None:
-    """Append each row once. A copy has the same ``received_at``, so only those days are checked."""
+    """Append each row once. A copy has the same ``received_at``, so only those times are read."""
     key = STORED[table].key
     rows = rows.dropDuplicates(key)
     if store.exists(table):
         rows = materialize(rows)
-        seen = matching(on_days(store[table], "received_at", rows.select("received_at")), rows, key)
+        seen = matching(around(store, table, rows, "received_at"), rows, key)
         rows = rows.join(seen, key, "left_anti")
     store.append(table, rows.sortWithinPartitions("received_at"))
 

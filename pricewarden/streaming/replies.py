@@ -5,7 +5,6 @@ from operator import lt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewarden.functions.dates import days_between
 from pricewarden.functions.risk import awaits_rationale
 from pricewarden.operators.keyed import first_per_key, regrouped, union_all, updated
 from pricewarden.plans.rationales.replies import REPLY_ORDER, is_usable, with_parsed_reply
@@ -17,6 +16,7 @@ from pricewarden.sources.schemas import (
     FINDINGS,
     MODEL_REPLIES,
     REPLY_ARRIVALS,
+    UNANSWERED_ESCALATIONS,
     WATCHED_FINDINGS,
 )
 from pricewarden.sources.scratch import materialize
@@ -26,13 +26,11 @@ from pricewarden.streaming.batches import (
     CATCH_UP,
     Pace,
     append_unseen,
+    around,
     improvements,
     matching,
-    on_days,
 )
 
-UNANSWERED_ESCALATIONS = "unanswered_escalations"
-
 _WATCH = ["anomaly_id", "risk_score", "created_at", "deadline"]
 _ARRIVAL = ["anomaly_id", *REPLY_ORDER]
 
@@ -47,13 +45,13 @@ def stream_rationales(spark: SparkSession, source: Source, pace: Pace = CATCH_UP
         store.replace(AWAITED_FINDINGS, open_findings(spark, store))
 
     def apply(batch: DataFrame) -> None:
-        parsed = with_parsed_reply(batch.join(store[AWAITED_FINDINGS], "anomaly_id", "left_semi"))
+        parsed = with_parsed_reply(batch.join(store[AWAITED_FINDINGS], "anomaly_id"))
         best = first_per_key(parsed, [regrouped("anomaly_id")], [is_usable().desc(), *REPLY_ORDER])
         best = materialize(best.where(is_usable()))
         if store.exists(ACCEPTED_REPLIES):
             accepted = store[ACCEPTED_REPLIES]
             best = materialize(improvements(best, accepted, ["anomaly_id"], REPLY_ORDER, lt))
-        findings = matching(store[FINDINGS], best, ["anomaly_id"])
+        findings = matching(around(store, FINDINGS, best, "price_date"), best, ["anomaly_id"])
         texts = best.select("anomaly_id", *stored_texts())
         # The findings go first: after a stop in between, the batch still counts as an improvement.
         store.upsert(FINDINGS, updated(findings, texts, "anomaly_id"))
@@ -70,8 +68,9 @@ def stream_unanswered_escalations(
 ) -> DataFrame:
     """Match the streams of findings and replies; list escalations not answered in time.
 
-    ``watched_findings`` is current after every batch. A reply counts whenever it is read, so the
-    list goes to ``unanswered_escalations`` only once both streams have been worked off.
+    The list goes to ``unanswered_escalations`` when both streams have been worked off, and after
+    every batch of a job that keeps running. A reply counts whenever it is read, so a finding may
+    leave the list again.
     """
     store = Store.of(spark, source)
     escalations = (
@@ -90,21 +89,26 @@ def stream_unanswered_escalations(
             waiting = store[WATCHED_FINDINGS].where(~F.col("answered")).select(_WATCH)
             undecided = undecided.unionByName(matching(waiting, arrivals, ["anomaly_id"]))
         undecided = materialize(undecided.distinct())
-        store.upsert(WATCHED_FINDINGS, _with_answered(undecided, store[REPLY_ARRIVALS]))
+        store.upsert(WATCHED_FINDINGS, _with_answered(undecided, store))
+        if pace.interval:
+            _list_unanswered(store)
 
     both = union_all([escalations.select(_WATCH), replies.select(_ARRIVAL)])
     pace.run(store, UNANSWERED_ESCALATIONS, both, apply)
     store.create(WATCHED_FINDINGS)
+    return _list_unanswered(store)
+
+
+def _list_unanswered(store: Store) -> DataFrame:
     unanswered = store[WATCHED_FINDINGS].where(~F.col("answered"))
     return store.replace(
         UNANSWERED_ESCALATIONS, unanswered.select("anomaly_id", "risk_score", "deadline")
     )
 
 
-def _with_answered(watched: DataFrame, arrivals: DataFrame) -> DataFrame:
-    days = days_between(F.col("created_at").cast("date"), F.col("deadline").cast("date"))
+def _with_answered(watched: DataFrame, store: Store) -> DataFrame:
     in_time = (
-        on_days(arrivals, "received_at", watched.select(F.explode(days)))
+        around(store, REPLY_ARRIVALS, watched, "created_at", "deadline")
         .join(watched, "anomaly_id")
         .where(F.col("received_at").between(F.col("created_at"), F.col("deadline")))
         .groupBy(regrouped("anomaly_id"))

@@ -1,12 +1,13 @@
 import inspect
 import json
-from datetime import date
+import sys
+from types import SimpleNamespace
 
 import pytest
 
 from pricewarden import Store, jobs
 from pricewarden.cli import main
-from pricewarden.sources.schemas import BREACH_ALERTS
+from pricewarden.sources.schemas import BREACH_ALERTS, FINDINGS
 
 
 @pytest.fixture(autouse=True)
@@ -23,12 +24,21 @@ def test_the_help_describes_every_job(capsys):
 
 
 def test_options_reach_the_job_and_the_result_is_written(awkward, tmp_path):
-    options = ["--option", "first_date=2024-03-01", "--option", "last_date=2024-03-04"]
     output = ["--output", str(tmp_path / "out"), "--format", "json"]
-    main(["generate_prices", "--inputs", awkward, "--option", "seed=3", *options, *output])
+    main(["worklist_budget", "--inputs", awkward, "--option", "requests_per_day=3", *output])
     lines = [line for f in tmp_path.glob("out/*.json") for line in f.read_text().splitlines()]
-    days = {date.fromisoformat(json.loads(line)["price_date"]) for line in lines}
-    assert days == {date(2024, 3, 1), date(2024, 3, 4)}
+    assert max(json.loads(line)["requests"] for line in lines) == 3
+
+
+def test_the_named_model_writes_the_rationales(spark, awkward, tmp_path, monkeypatch):
+    # A model made up for the test, which answers with the temperature it is given.
+    client = SimpleNamespace(ask=lambda temperature, **_: json.dumps({"observation": temperature}))
+    monkeypatch.setitem(sys.modules, "made_up_client", client)
+    model = ["--model", "made_up_client:ask", "--model-option", "pause_seconds=0"]
+    main(["write_rationales", "--inputs", awkward, "--store", str(tmp_path), *model])
+    store = Store(spark, tmp_path, awkward)
+    assert jobs.escalation_worklist(spark, store).isEmpty()
+    assert not store[FINDINGS].where("llm_rationale LIKE 'OBSERVATION: 0.1 %'").isEmpty()
 
 
 def test_a_stream_keeps_its_tables_in_the_named_store(spark, awkward, tmp_path, capsys):

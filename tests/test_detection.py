@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 
 from pricewarden import Store, jobs
 from pricewarden.plans.detection.duckdb_sql import BREACH_TESTS, LOCAL_OUTLIER_FACTORS
-from pricewarden.plans.detection.findings import DETECTION_REPORT
-from pricewarden.plans.detection.new_prices import FUND_FORESTS
 from pricewarden.plans.duckdb_sql import WINNERS
 from pricewarden.plans.features.duckdb_sql import STANDARDIZED_FEATURES
-from pricewarden.sources.schemas import DROPPED_FINDINGS, FINDINGS, FUNDS, INPUTS, PRICES
+from pricewarden.sources.schemas import (
+    DETECTION_REPORT,
+    DROPPED_FINDINGS,
+    FINDINGS,
+    FUND_FORESTS,
+    FUNDS,
+    INPUTS,
+    PRICES,
+)
 from pricewarden.sources.tables import read_table
 from tests import brute_force
 from tests.support import (
@@ -150,7 +156,7 @@ def test_the_id_of_a_dropped_finding_is_not_given_out_again(spark, tmp_path):
 
 
 def test_similar_days_are_the_true_nearest_of_the_asset_class(spark, awkward, any_groups):
-    found = by_key(jobs.similar_days_in_asset_class(spark, awkward), "nav_id")
+    found = by_key(jobs.similar_days_in_asset_class(spark, awkward, reach=1.0), "nav_id")
     points = f"FROM ({STANDARDIZED_FEATURES}) JOIN dim_fund USING (fund_id) ORDER BY nav_id"
     for asset_class, pool in grouped(run_sql(awkward, points), "asset_class").items():
         ids = column(pool, "nav_id")
@@ -163,6 +169,20 @@ def test_similar_days_are_the_true_nearest_of_the_asset_class(spark, awkward, an
     assert not found
 
 
+def test_the_default_search_finds_most_true_neighbours_even_in_tiny_cells(
+    spark, small_tables, hot_groups
+):
+    found = by_key(jobs.similar_days_in_asset_class(spark, small_tables), "nav_id")
+    points = f"FROM ({STANDARDIZED_FEATURES}) JOIN dim_fund USING (fund_id) ORDER BY nav_id"
+    for pool in grouped(run_sql(small_tables, points), "asset_class").values():
+        ids, matrix = column(pool, "nav_id"), brute_force.as_matrix(pool)
+        listed = np.searchsorted(ids, [found[nav_id]["neighbour_ids"] for nav_id in ids])
+        distances = np.linalg.norm(matrix[listed] - matrix[:, None], axis=2)
+        true_distances = brute_force.neighbours(matrix, 20)[1]
+        assert distances.shape == true_distances.shape
+        assert (distances <= true_distances[:, -1:] + 1e-9).mean() > 0.95
+
+
 def new_days(folder, least_stored):
     """Per fund: its id, its stored points, and the dates and points of its new days."""
     winners = grouped(run_sql(folder, f"WITH {WINNERS} FROM winners"), "fund_id")

@@ -57,16 +57,6 @@ def test_the_backtest_counts_hits_on_the_drilled_prices(spark, awkward, tmp_path
     assert_same_rows(hits.values(), run_sql(drilled, HITS))
 
 
-def test_the_synthetic_backtest_catches_every_jump(spark, small_tables):
-    hits = by_key(jobs.synthetic_backtest(spark, small_tables), "error_kind")
-    assert sum(row["prices"] for row in hits.values()) == 10 * 783
-    assert sum(row["scored"] for row in hits.values()) == 10 * (783 - 19)
-    assert sum(row["forest_hits"] for row in hits.values()) == 10 * 23
-    assert sum(row["lof_hits"] for row in hits.values()) == 10 * 23
-    jumps = [row for kind, row in hits.items() if kind not in ("none", "stale_price")]
-    assert jumps and all(row["all_hits"] == row["prices"] for row in jumps)
-
-
 @pytest.mark.parametrize("tables", ["awkward", "sample_tables"])
 def test_risk_weights_are_the_optimum_that_newton_steps_find(spark, request, tables):
     folder = request.getfixturevalue(tables)

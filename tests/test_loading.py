@@ -6,15 +6,16 @@ from pricewarden.plans.duckdb_sql import WINNERS
 from pricewarden.plans.features.trailing import featured_prices
 from pricewarden.plans.loading import duckdb_sql
 from pricewarden.sources.schemas import (
+    FEATURE_COLUMNS,
     FUND_DAY,
     FUNDS,
     INPUTS,
-    PRICE_FEATURES,
     PRICE_FIGURES,
     PRICES,
     REJECTED_FUNDS,
     REJECTED_MESSAGES,
 )
+from tests.one_fund import message, one_fund
 from tests.support import assert_same_rows, by_key, rows_of, run_sql, table_rows, write_tables
 
 
@@ -86,7 +87,7 @@ def test_computing_features_keeps_all_rows_and_other_columns(spark, awkward, sto
 
 def test_a_refreshed_feature_table_equals_a_full_recomputation(spark, awkward, store, tmp_path):
     refreshed = jobs.refresh_features(spark, store).count()
-    table = store[PRICE_FEATURES]
+    table = store[PRICES].select(*FUND_DAY, *FEATURE_COLUMNS)
     assert 0 < refreshed < table.count()
 
     prices = by_key(table_rows(awkward, PRICES), *FUND_DAY)
@@ -94,3 +95,15 @@ def test_a_refreshed_feature_table_equals_a_full_recomputation(spark, awkward, s
     merged = write_tables(tmp_path / "merged", fact_nav_pricing=list(prices.values()))
     recomputed = featured_prices(spark.read.parquet(f"{merged}/{PRICES}.parquet"), store[FUNDS])
     assert_same_rows(table, recomputed.select(table.columns), tolerance=0)
+
+
+def test_two_feeds_in_turn_give_the_features_of_both_at_once(spark, tmp_path):
+    def refreshed(root: str, *feed: dict):
+        inputs = write_tables(tmp_path / f"{root}{feed[0]['feed_id']}", nav_feed=feed, **one_fund())
+        store = Store(spark, tmp_path / root, inputs)
+        jobs.refresh_features(spark, store)
+        return store[PRICES].drop("created_at")
+
+    jump, calm = message(1, 200, 0.2), message(2, 201, 0.001)
+    refreshed("in_turn", jump)
+    assert_same_rows(refreshed("in_turn", calm), refreshed("at_once", jump, calm), tolerance=0)

@@ -2,16 +2,24 @@ import json
 import random
 from itertools import pairwise
 from pathlib import Path
+from unittest.mock import ANY
 
+import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from pricewarden import Store, jobs
 from pricewarden.plans.rationales import duckdb_sql
-from pricewarden.plans.rationales.prompts import AUDIT_PROMPTS
 from pricewarden.plans.rationales.text_model import TextModel
-from pricewarden.plans.rationales.writing import WAITING_FINDINGS
-from pricewarden.sources.schemas import FINDINGS, FUNDS, REQUESTED_REPLIES
+from pricewarden.sources.schemas import (
+    AUDIT_PROMPTS,
+    FINDINGS,
+    FUNDS,
+    REQUESTED_REPLIES,
+    WAITING_FINDINGS,
+)
 from tests.awkward_tables import REPLY_TEXTS
+from tests.one_fund import one_fund, reply
 from tests.support import assert_same_rows, by_key, rows_of, run_sql, table_rows, write_tables
 
 NO_PAUSES = {"pause_seconds": 0, "error_pause_seconds": 0}
@@ -27,19 +35,28 @@ def findings_with(folder, outcome):
     return findings.values()
 
 
-def python_status(text):
+def python_reading(text):
+    """The status of a reply, and its rationale if all its fields are plain values."""
+
     def refuse(constant):
         raise ValueError(constant)
 
     cleaned = text.replace("```json", "").replace("```", "").strip()
     try:
-        value = json.loads(cleaned, parse_constant=refuse)
+        value = json.loads(cleaned, parse_constant=refuse, parse_float=str, parse_int=str)
     except ValueError:
-        return "malformed"
-    return "ok" if isinstance(value, dict) else "not_object"
-
-
-def test_reply_statuses_agree_with_a_strict_parser_on_mutated_texts(spark, tmp_path):
+        return "malformed", cleaned[:1000].encode("ascii", "replace").decode()
+    if not isinstance(value, dict):
+        return "not_object", None
+    fields = [value.get(key, "") for key in ("observation", "likely_cause", "recommended_action")]
+    fields = [json.dumps(field) if isinstance(field, bool) else field for field in fields]
+    if any(isinstance(field, list | dict) for field in fields):
+        return "ok", ANY
+    rationale = "OBSERVATION: {} CAUSE: {} ACTION: {}".format(*fields)
+    return "ok", rationale.encode(errors="replace").decode()
+
+
+def test_replies_agree_with_a_strict_parser_on_mutated_texts(spark, tmp_path):
     # The replies are made up and then corrupted at random, to probe the edges of the grammar.
     draw = random.Random(1)
     pieces = [*'{}[],:"\\ \n\t0.-+eE/\'', "", "null", "\\u12", "\x00", "\ufeff"]
@@ -50,8 +67,30 @@ def test_reply_statuses_agree_with_a_strict_parser_on_mutated_texts(spark, tmp_p
     replies = [{"reply_id": n, "anomaly_id": n, "reply_text": text} for n, text in enumerate(texts)]
 
     parsed = jobs.parse_replies(spark, write_tables(tmp_path, model_replies=replies))
-    statuses = dict(parsed.select("reply_id", "status").collect())
-    assert [text for n, text in enumerate(texts) if statuses[n] != python_status(text)] == []
+    read = {row.reply_id: (row.status, row.rationale) for row in parsed.collect()}
+    assert [(text, read[n]) for n, text in enumerate(texts) if read[n] != python_reading(text)] == []
+
+
+def test_numbers_in_a_reply_keep_their_spelling(spark, tmp_path):
+    # The reply is made up for the test.
+    text = r"""{"observation": 12345678.9, "likely_cause": [1e999, {"a1": -0.50}, "2 \" 3"],
+        "recommended_action": "call 1e3", "confidence": 0.0001}"""
+    parsed = jobs.parse_replies(spark, write_tables(tmp_path, model_replies=[reply(1, text)]))
+    assert parsed.select("rationale", "confidence").first() == (
+        r'OBSERVATION: 12345678.9 CAUSE: [1e999,{"a1":-0.50},"2 \" 3"] ACTION: call 1e3',
+        "0.0001",
+    )
+
+
+@pytest.mark.parametrize("job", [jobs.write_rationales, jobs.retry_rationales])
+def test_findings_raised_by_the_store_receive_their_replies(spark, tmp_path, job):
+    # The replies are made up for the test.
+    replies = [reply(n, '{"observation": "A jump."}') for n in range(1, 40)]
+    inputs = write_tables(tmp_path, model_replies=replies, **one_fund())
+    store = Store(spark, tmp_path / "store", inputs)
+    jobs.detect_anomalies(spark, store)
+    assert [row.llm_confidence for row in job(spark, store).collect()] == ["High", "High"]
+    assert jobs.escalation_worklist(spark, store).isEmpty()
 
 
 def test_the_budget_cuts_the_queue_into_days(spark, awkward):
@@ -100,7 +139,7 @@ def test_the_model_gets_every_prompt_in_queue_order_and_at_the_set_pace(spark, a
     def echo(**request):
         return json.dumps(request)
 
-    model = TextModel(echo, pause_seconds=0.02, calls_per_save=40)
+    model = TextModel(echo, pause_seconds=0.02, lanes=1, calls_per_save=40)
     jobs.request_model_replies(spark, store, model)
     replies = rows_of(store[REQUESTED_REPLIES].orderBy("received_at"))
 
@@ -136,3 +175,18 @@ def test_failed_calls_are_kept_and_only_they_are_asked_again(spark, store):
     assert set(by_key(second, "anomaly_id")) == failed
     assert len(by_key(store[REQUESTED_REPLIES], "reply_id")) == len(first) + len(failed)
     assert jobs.escalation_worklist(spark, store).isEmpty()
+
+
+def test_lanes_follow_from_the_rate_and_a_changed_prompt_is_asked_again(spark, store):
+    # A model made up for the test, which answers with the task that calls it.
+    model = TextModel(
+        lambda **_: f"task {TaskContext.get().partitionId()}", pause_seconds=0.01, call_seconds=0.025
+    )
+    first = rows_of(jobs.request_model_replies(spark, store, model))
+    assert {row["reply_text"] for row in first} == {"task 0", "task 1", "task 2"}
+    times = [row.received_at for row in store[REQUESTED_REPLIES].collect()]
+    assert (max(times) - min(times)).total_seconds() >= 0.01 * (len(first) - 3)
+
+    store.replace(FUNDS, store[FUNDS].withColumn("fund_name", F.lit("Renamed")))
+    jobs.request_model_replies(spark, store, model)
+    assert store[REQUESTED_REPLIES].count() == 2 * len(first)

@@ -3,7 +3,9 @@ from datetime import date
 import pytest
 
 from pricewarden import jobs
+from pricewarden.plans.detection.duckdb_sql import APPENDED_BREACHES
 from pricewarden.plans.duckdb_sql import IS_BREACH
+from pricewarden.plans.reports import duckdb_sql
 from tests.support import assert_same_rows, by_key, grouped, run_sql, write_tables
 
 BREACHES = f"""
@@ -46,3 +48,19 @@ def test_a_dashboard_job_replaces_its_view(spark, empty_tables, awkward, job):
     job(spark, empty_tables)
     page = job(spark, awkward)
     assert_same_rows(spark.sql(f"SELECT * FROM v_{job.__name__}"), page)
+
+
+def test_the_second_edition_shows_the_appended_breaches(spark, awkward):
+    editions = by_key(jobs.rehearse_editions(spark, awkward), "edition", "page")
+    appended = len(run_sql(awkward, APPENDED_BREACHES))
+    totals = {
+        "v_anomaly_dashboard": (duckdb_sql.FINDING_DETAILS, "is_breach", appended),
+        "v_breach_summary": (duckdb_sql.BREACHES_BY_FUND_TYPE, "breaches", appended),
+        "v_monthly_trend": (duckdb_sql.FINDINGS_BY_MONTH, "findings", appended),
+        "v_nav_summary": (duckdb_sql.PRICE_HISTORIES, "price_rows", 0),
+    }
+    for page, (statement, column, growth) in totals.items():
+        rows = run_sql(awkward, statement)
+        total = sum(row[column] or 0 for row in rows)
+        assert editions[1, page]["row_count"] == len(rows)
+        assert [editions[n, page]["control_total"] for n in (1, 2)] == [total, total + growth]

@@ -1,13 +1,28 @@
+import math
+from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pricewarden import Store, jobs
-from pricewarden.plans.reports.dashboard import VIEWS, publish_views
-from pricewarden.sources.schemas import CORE_TABLES, DROPPED_FINDINGS, FUNDS, INPUTS, PRICES, STORED
-from tests.support import assert_same_rows, by_key, rows_of, table_rows
+from pricewarden.plans.loading.duckdb_sql import APPENDED_PRICES
+from pricewarden.plans.rationales.text_model import TextModel
+from pricewarden.plans.reports.dashboard import VIEWS
+from pricewarden.sources.schemas import (
+    CORE_TABLES,
+    DASHBOARD,
+    DROPPED_FINDINGS,
+    FINDINGS,
+    FUNDS,
+    INPUTS,
+    PRICES,
+    STORED,
+)
+from tests.one_fund import day, message, one_fund
+from tests.support import assert_same_rows, by_key, rows_of, run_sql, table_rows, write_tables
 
 # A table with one key and one value.
 TABLE = DROPPED_FINDINGS
@@ -89,16 +104,16 @@ def test_creating_the_store_applies_defaults_and_nothing_else(spark, awkward, st
 
 def test_a_reset_needs_the_word_and_spares_other_objects(spark, awkward, store):
     jobs.create_store(spark, store)
-    publish_views(spark, store)
-    store.replace(TABLE, pairs(spark, {1: 10}))
+    jobs.publish_dashboard(spark, store)
+    store.replace("own_notes", pairs(spark, {1: 10}))
     with pytest.raises(ValueError, match="RESET"):
         jobs.reset_store(spark, store, "reset")
     assert all(map(store.exists, CORE_TABLES)) and all(map(spark.catalog.tableExists, VIEWS))
 
     jobs.reset_store(spark, store, "RESET")
     assert not any(data_files(store, table) for table in CORE_TABLES)
-    assert not any(map(spark.catalog.tableExists, VIEWS))
-    assert content(store) == {1: 10}
+    assert not any(map(spark.catalog.tableExists, VIEWS)) and not store.exists(DASHBOARD)
+    assert store["own_notes"].collect() == [(1, 10)]
 
     again = jobs.reset_store(spark, store, "RESET").collect()
     assert {(row.rows_dropped, row.exists_after) for row in again} == {(0, False), (None, False)}
@@ -117,3 +132,64 @@ def test_dropping_hides_but_never_deletes_the_files_of_another_run(spark, store)
     assert all(path.exists() and str(path.parent) in left for path in files)
     later_run.create(FUNDS)
     assert later_run[FUNDS].isEmpty()
+
+
+def test_after_a_reset_nothing_derived_from_the_old_data_is_used(spark, tmp_path):
+    # A model made up for the test, which repeats the line that names the fund.
+    model = TextModel(lambda prompt, **_: prompt.splitlines()[0], pause_seconds=0, lanes=1)
+    finding = {"anomaly_id": 1, "fund_id": 1, "price_date": day(5), "risk_score": 99.0}
+
+    def used(name: str, feed_id: int) -> tuple:
+        tables = one_fund(name) | {"nav_feed": [message(feed_id, 200, 0.5)]}
+        tables["fact_anomalies"] = [finding | {"is_breach": True}]
+        store = Store(spark, tmp_path / "store", write_tables(tmp_path / "inputs", **tables))
+        jobs.fit_fund_forests(spark, store)
+        text = jobs.write_rationales(spark, store, model.replies).first().llm_rationale
+        return text, [row.feed_id for row in jobs.stream_breach_alerts(spark, store).collect()]
+
+    assert used("OLD", 1) == ("Fund: OLD (Bond)", [1])
+    later_run = Store(spark, tmp_path / "store", {})
+    jobs.reset_store(spark, later_run, "RESET")
+    assert not any(later_run.exists(table.name) for table in Path(later_run.root).iterdir())
+    assert used("NEW", 2) == ("Fund: NEW (Bond)", [2])
+
+
+def test_an_organized_store_has_sorted_months_and_rewrites_only_those_loaded(spark, awkward, store):
+    report = by_key(jobs.organize_store(spark, store), "table_name", "month_start")
+
+    def by_month(table: str, rows: list[dict]) -> Counter:
+        return Counter((table, row["price_date"].replace(day=1)) for row in rows)
+
+    added = by_month(PRICES, run_sql(awkward, APPENDED_PRICES))
+    given = [by_month(table, table_rows(awkward, table)) for table in (PRICES, FINDINGS)]
+    assert {month: row["row_count"] for month, row in report.items()} == sum(given, added)
+    for month, row in report.items():
+        assert (row["added_rows"], row["files_changed"]) == (added[month], added[month] > 0)
+    assert_same_rows(store[FINDINGS], table_rows(awkward, FINDINGS), tolerance=0)
+
+    for file in Path(store.root).glob("*/*/period=*/*.parquet"):
+        rows = pq.ParquetFile(file).read().to_pylist()
+        order = [(row["fund_id"], row["price_date"]) for row in rows]
+        if FINDINGS in file.parts:
+            scored = (r for r in rows if r["risk_score"] and not math.isnan(r["risk_score"]))
+            order = [(not row["is_breach"], -row["risk_score"]) for row in scored]
+        assert order == sorted(order)
+
+
+def test_changes_leave_other_months_alone_and_a_range_reads_only_its_own(spark, tmp_path):
+    store = Store(spark, tmp_path / "store", write_tables(tmp_path, **one_fund()), compact_after=3)
+    store.compact(PRICES)
+    before = store.periods(PRICES)
+    for n in range(10):
+        store.update(PRICES, spark.sql(f"SELECT {40 + n % 2} AS nav_id, {n} AS nav_value"))
+    changed = {month for month, folder in store.periods(PRICES).items() if folder != before[month]}
+    assert changed == {"2024-02"}
+    assert len(list(tmp_path.glob(f"store/{PRICES}/*/period=2024-02"))) <= 2
+
+    days = store.between(PRICES, (day(40), day(41)))
+    assert sorted(row.nav_value for row in days.collect()) == [8, 9]
+    assert {f.split("period=")[1][:7] for f in days.inputFiles() if "period=" in f} == {"2024-02"}
+    assert store.between(PRICES).isEmpty() and store[PRICES].count() == 200
+
+    jobs.compute_features(spark, store)
+    assert len(store.between(PRICES, (day(0), day(0))).inputFiles()) == 1

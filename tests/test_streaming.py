@@ -10,15 +10,20 @@ from pyspark.sql import DataFrame
 from pricewarden import Store, jobs
 from pricewarden.plans.loading.duckdb_sql import REJECTED_MESSAGES as REJECTED_SQL
 from pricewarden.sources.schemas import (
+    COUNTED_MESSAGES,
     FINDINGS,
+    FUNDS,
+    HOURLY_BREACHES,
     INPUTS,
     MODEL_REPLIES,
     PRICE_FEED,
     REJECTED_MESSAGES,
+    UNANSWERED_ESCALATIONS,
 )
 from pricewarden.streaming import duckdb_sql
 from pricewarden.streaming.batches import Pace
-from tests.support import assert_same_rows, by_key, run_sql, table_rows, write_rows
+from tests.one_fund import message, one_fund
+from tests.support import assert_same_rows, by_key, run_sql, table_rows, write_rows, write_tables
 
 ONE_BY_ONE = Pace(files_per_batch=1)
 FILES = 3
@@ -113,3 +118,50 @@ def test_with_an_interval_a_stream_follows_new_files_until_stopped(spark, awkwar
         finally:
             query.stop()
         assert_same_rows(alerts.result(), run_sql(awkward, duckdb_sql.BREACH_ALERTS))
+
+
+def test_a_long_stream_rewrites_only_the_days_and_hours_that_it_touches(spark, tmp_path):
+    def run(name: str, *messages: dict):
+        write_rows(tmp_path / f"{PRICE_FEED}.parquet" / name, PRICE_FEED, list(messages))
+        return jobs.stream_hourly_breaches(spark, store)
+
+    write_rows(tmp_path / f"{FUNDS}.parquet", FUNDS, one_fund()[FUNDS])
+    store = Store(spark, tmp_path / "store", tmp_path, compact_after=2)
+    run("start", *(message(n, n % 3, 0.0, hour=n) for n in range(12)))
+    layouts = []
+    for n in range(5):
+        hours = run(f"later{n}", message(100 + n, 2, 0.5, hour=5))
+        layouts.append(store.periods(COUNTED_MESSAGES))
+    assert [day for day, folder in layouts[-1].items() if folder != layouts[1][day]] == ["2024-01-03"]
+    last_write = max(tmp_path.glob(f"store/{HOURLY_BREACHES}/*"))
+    assert spark.read.parquet(str(last_write)).select("messages", "breaches").collect() == [(6, 5)]
+    assert sorted(row.messages for row in hours.collect()) == [1] * 11 + [6]
+
+
+def test_features_look_back_as_far_as_a_sparse_history_needs(spark, tmp_path):
+    daily = [message(n, n, 0.01 * (n % 7)) for n in range(300)]
+    weekly = [row | {"fund_id": 2, "feed_id": 1000 + row["feed_id"]} for row in daily[::7]]
+    funds = [{"fund_id": 1}, {"fund_id": 2}]
+    inbox, messages = tmp_path / "inbox", sorted(daily + weekly, key=lambda row: row["price_date"])
+    write_rows(inbox / f"{FUNDS}.parquet", FUNDS, funds)
+    store = Store(spark, tmp_path / "store", inbox)
+    for name, part in (("early", messages[:-10]), ("late", messages[-10:])):
+        write_rows(inbox / f"{PRICE_FEED}.parquet" / name, PRICE_FEED, part)
+        features = jobs.stream_features(spark, store)
+    whole = write_tables(tmp_path / "whole", dim_fund=funds, nav_feed=messages)
+    assert_same_rows(features, run_sql(whole, duckdb_sql.CURRENT_FEATURES))
+
+
+def test_a_running_watch_lists_unanswered_escalations_before_it_is_stopped(spark, awkward, store):
+    with ThreadPoolExecutor() as pool:
+        pace = Pace(interval="1 second")
+        watch = pool.submit(jobs.stream_unanswered_escalations, spark, store, pace)
+        while not spark.streams.active and not watch.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            expected = run_sql(awkward, duckdb_sql.UNANSWERED_ESCALATIONS)
+            assert_same_rows(store[UNANSWERED_ESCALATIONS], expected)
+        finally:
+            query.stop()
