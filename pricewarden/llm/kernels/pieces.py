@@ -1,20 +1,18 @@
 """Byte-pair encoding with a SentencePiece vocabulary, on Arrow arrays of texts."""
 
-import heapq
 import itertools
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 
+from pricewarden.llm.kernels.agenda import NO_SYMBOL, Agenda
+
 SPACE = "▁"
-# The most segments whose ids a worker remembers: about 100 MB.
-_MEMO_SIZE = 690_000
-_LONGEST_REMEMBERED = 48
-# An agenda entry is one integer: the pair's rank, its start and its width, from high bits to low.
-_START_BITS, _WIDTH_BITS = 32, 10
+# Segments of up to this many characters are merged in step with all others of their length.
+_LONGEST_IN_STEP = 24
 # Bytes that are no part of a character come out of "surrogateescape" as these code points.
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
@@ -29,13 +27,11 @@ def slices(values: pa.Array, sizes: pa.Array, limit: int) -> Iterator[pa.Array]:
 class PieceCodec:
     """Encodes and decodes with a merge-type model that falls back to bytes.
 
-    The library reads the model and normalises text; merging and decoding are done here. ``memo``
-    keeps the ids of segments already seen, and may outlive the codec.
+    The library reads the model and normalises text; merging and decoding are done here.
     """
 
-    def __init__(self, model: bytes, memo: dict[bytes, bytes]):
+    def __init__(self, model: bytes):
         self.library = library = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self._memo = memo
         self._byte_ids = library.piece_to_id([f"<0x{value:02X}>" for value in range(256)])
         if not all(library.is_byte(self._byte_ids)):
             raise ValueError("the model must have byte fallback")
@@ -44,11 +40,7 @@ class PieceCodec:
         self._controls = set(itertools.compress(ids, library.is_control(ids)))
         special = {*self._byte_ids, *self._controls, library.unk_id()}
         self._ids = {self._pieces[n]: n for n in ids if n not in special}
-        rank = {score: place for place, score in enumerate(sorted(set(scores), reverse=True))}
-        self._entries = {
-            piece: rank[scores[n]] << (_START_BITS + _WIDTH_BITS) | len(piece)
-            for piece, n in self._ids.items()
-        }
+        self._agenda = Agenda(self._ids, scores)
         # 0xFF is no byte of any text, so it keeps the pieces apart.
         spelled = np.frombuffer(b"\xff".join(map(str.encode, self._ids)), np.uint8)
         self._joinable = np.zeros((256, 256), bool)
@@ -56,41 +48,6 @@ class PieceCodec:
         self._joinable[:, 0x80:0xC0] = True
         self._surfaces = self._spell_out()
 
-    def merge(self, segment: str) -> list[int]:
-        """Merge neighbouring symbols, best score first and leftmost on ties, and return the ids.
-
-        A symbol is known by its start: ``ends`` holds where it stops, or 0 once it is merged away,
-        and ``lefts`` the start of the one before. Outdated entries are skipped when they come up.
-        """
-        size, entry_of = len(segment), self._entries.get
-        ends, lefts = [*range(1, size + 1), 0], list(range(-1, size))
-        agenda = [
-            entry | start << _WIDTH_BITS
-            for start in range(size - 1)
-            if (entry := entry_of(segment[start : start + 2]))
-        ]
-        heapq.heapify(agenda)
-        start_mask, width_mask = (1 << _START_BITS) - 1, (1 << _WIDTH_BITS) - 1
-        while agenda:
-            entry = heapq.heappop(agenda)
-            start = entry >> _WIDTH_BITS & start_mask
-            middle, end = ends[start], start + (entry & width_mask)
-            if not middle or ends[middle] != end:
-                continue
-            ends[start], ends[middle], lefts[end] = end, 0, start
-            if start and (entry := entry_of(segment[lefts[start] : end])):
-                heapq.heappush(agenda, entry | lefts[start] << _WIDTH_BITS)
-            if end < size and (entry := entry_of(segment[start : ends[end]])):
-                heapq.heappush(agenda, entry | start << _WIDTH_BITS)
-        ids, start = [], 0
-        while start < size:
-            symbol, start = segment[start : ends[start]], ends[start]
-            if symbol in self._ids:
-                ids.append(self._ids[symbol])
-            else:
-                ids.extend(self._byte_ids[value] for value in symbol.encode())
-        return ids
-
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of each text.
 
@@ -103,9 +60,7 @@ class PieceCodec:
         cuts[text_offsets] = True
         offsets = np.flatnonzero(cuts)
         segments = _binary(offsets, data).dictionary_encode()
-        known = self._memo.get
-        merged = [known(part) or self._learn(part) for part in segments.dictionary.to_pylist()]
-        id_offsets, ids = _buffers(pa.array(merged, pa.binary()).take(segments.indices))
+        id_offsets, ids = _buffers(self._ids_of(segments.dictionary).take(segments.indices))
         firsts = id_offsets[np.searchsorted(offsets, text_offsets)] // 4
         return pa.ListArray.from_arrays(firsts, ids.view(np.int32))
 
@@ -121,11 +76,35 @@ class PieceCodec:
         offsets, data = _buffers(self._surfaces.take(flat))
         return [_text(raw) for raw in _binary(offsets[edges], data).to_pylist()]
 
-    def _learn(self, segment: bytes) -> bytes:
-        ids = array("i", self.merge(segment.decode())).tobytes()
-        if len(self._memo) < _MEMO_SIZE and len(segment) <= _LONGEST_REMEMBERED:
-            self._memo[segment] = ids
-        return ids
+    def _ids_of(self, segments: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of each segment, as the bytes of 32-bit integers."""
+        points = np.frombuffer(_buffers(segments)[1].tobytes().decode().encode("utf-32-le"), "<u4")
+        alphabet = pa.array(points).dictionary_encode()
+        known = [self._ids.get(chr(point), NO_SYMBOL) for point in alphabet.dictionary.to_pylist()]
+        characters = np.array(known, np.int32)[alphabet.indices]
+        lengths = pc.utf8_length(segments.view(pa.string())).to_numpy()
+        starts = lengths.cumsum() - lengths
+        in_step = lengths <= _LONGEST_IN_STEP
+        in_step[np.searchsorted(starts, np.flatnonzero(characters == NO_SYMBOL), "right") - 1] = False
+
+        groups = [np.flatnonzero(~in_step)]
+        found = [pa.array(map(self._ids_of_one, segments.take(groups[0]).to_pylist()), pa.binary())]
+        for length in np.unique(lengths[in_step]):
+            groups.append(np.flatnonzero(in_step & (lengths == length)))
+            rows = self._agenda.merge_together(characters[starts[groups[-1], None] + range(length)])
+            left = rows != NO_SYMBOL
+            offsets = np.append(0, 4 * left.sum(axis=1).cumsum())
+            found.append(_binary(offsets, rows[left].astype(np.int32)))
+        return pa.concat_arrays(found).take(np.argsort(np.concatenate(groups)))
+
+    def _ids_of_one(self, segment: bytes) -> bytes:
+        ids = []
+        for symbol in self._agenda.merge(segment.decode()):
+            if symbol in self._ids:
+                ids.append(self._ids[symbol])
+            else:
+                ids.extend(self._byte_ids[value] for value in symbol.encode())
+        return np.array(ids, np.int32).tobytes()
 
     def _spell_out(self) -> pa.Array:
         """The bytes of every id, and then again as they read at the start of a text."""

@@ -1,6 +1,6 @@
 """Encoding and decoding with a merge-type SentencePiece model, without a shuffle.
 
-Neighbouring symbols are merged from an agenda ordered by score (``kernels.pieces``). With
+Neighbouring symbols are merged from an agenda ordered by score (``kernels.agenda``). With
 ``verify``, every text of every Arrow batch also goes through the sentencepiece library, and any
 difference fails the job. That guards against models with rules of their own, such as unigram
 models or user-defined symbols.
@@ -20,7 +20,7 @@ from pricewarden.llm.kernels.pieces import PieceCodec, slices
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # Batches are worked off in slices of about this many bytes or ids.
-_SLICE_SIZE = 1 << 20
+_SLICE_SIZE = 4 << 20
 
 
 def read_model(path: str | Path | None = None) -> bytes:
@@ -30,12 +30,10 @@ def read_model(path: str | Path | None = None) -> bytes:
 
 def with_token_ids(docs: DataFrame, model: bytes, verify: bool = True) -> DataFrame:
     """Add ``ids``, the whole text's ids without begin or end marks; none for null or empty text."""
-    # A broadcast value stays in its Python worker, so each worker fills its memo only once.
-    shared = docs.sparkSession.sparkContext.broadcast((model, {}))
+    codec = PieceCodec(model)
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = PieceCodec(*shared.value)
         for batch in batches:
             for part in slices(batch, pc.binary_length(batch), _SLICE_SIZE):
                 texts = part.to_pylist()
@@ -49,10 +47,10 @@ def with_token_ids(docs: DataFrame, model: bytes, verify: bool = True) -> DataFr
 
 def with_decoded_text(rows: DataFrame, model: bytes, verify: bool = True) -> DataFrame:
     """Add ``decoded``, the text of ``ids``; empty for null or no ids. An unknown id is an error."""
+    codec = PieceCodec(model)
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = PieceCodec(model, {})
         for batch in batches:
             for part in slices(batch, pc.list_value_length(batch), _SLICE_SIZE):
                 texts = codec.decode(part)
