@@ -17,12 +17,13 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pricewarden.llm.columns import let, or_empty
+from pricewarden.functions.numeric import let
+from pricewarden.llm.columns import or_empty
 from pricewarden.llm.kernels.matrices import Layout, segment_ids
 from pricewarden.llm.sentence_pieces import with_token_ids
 from pricewarden.llm.tables import write_table
@@ -35,7 +36,7 @@ MAX_POOL_MEMORY = 32 << 20
 
 _SEGMENT = "doc_id bigint, piece int, row int, offset int, length int"
 _MATRIX = (
-    "pool bigint, matrix int, input_ids binary, position_ids binary, cu_seqlens binary, "
+    "pool int, matrix int, input_ids binary, position_ids binary, cu_seqlens binary, "
     f"segments array<struct<{_SEGMENT}>>"
 )
 
@@ -72,15 +73,18 @@ def pack_token_ids(
             row = {"pool": key[0].as_py(), "matrix": number, **matrix}
             yield pa.RecordBatch.from_pylist([row], schema)
 
-    def cut(ids):
+    def cut(ids: Column) -> Column:
         starts = F.sequence(F.lit(1), F.size(ids), F.lit(layout.length))
         pieces = F.transform(starts, lambda start: F.slice(ids, start, layout.length))
         return F.when(F.size(ids) > layout.length, pieces).when(F.size(ids) > 0, F.array(ids))
 
     pieces = F.posexplode(let(F.col("ids").cast("array<int>"), cut)).alias("piece", "ids")
+    # Pools are few for their size, so they are dealt out in turn; hashing would pile some up.
+    partitions = int(encoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         encoded.select(F.col("doc_id").cast("long").alias("doc_id"), pieces)
-        .withColumn("pool", F.pmod(F.xxhash64("doc_id", "piece", F.size("ids")), F.lit(pools)))
+        .withColumn("pool", F.pmod(F.hash("doc_id", "piece", F.size("ids")), F.lit(pools)))
+        .repartitionById(min(pools, partitions), "pool")
         .groupBy("pool")
         .applyInArrow(pack, _MATRIX)
     )
@@ -122,4 +126,4 @@ def unpack_segments(matrices: DataFrame) -> DataFrame:
                 )
 
     stored = matrices.select("pool", "matrix", "input_ids", "segments")
-    return stored.mapInArrow(unpack, f"{_SEGMENT}, pool bigint, matrix int, ids array<int>")
+    return stored.mapInArrow(unpack, f"{_SEGMENT}, pool int, matrix int, ids array<int>")
