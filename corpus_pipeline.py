@@ -9,11 +9,12 @@ what becomes of null ids and repeated rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewarden.llm.columns import or_empty
 from pricewarden.llm.decontamination import drop_contaminated
 from pricewarden.llm.near_duplicates import drop_near_duplicates
 from pricewarden.llm.personal_data import fit_span_model, redact
 from pricewarden.llm.queries import fit_outside_held_out
-from pricewarden.llm.sentence_pieces import read_model, with_token_ids
+from pricewarden.llm.sentence_pieces import read_model, with_decoded_text, with_token_ids
 from pricewarden.llm.tables import corpus_table, write_table
 from pricewarden.llm.toxicity import drop_toxic
 from pricewarden.sources.scratch import fresh_folder
@@ -44,9 +45,14 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return ``(doc_id, n_tokens, ids)`` for every document."""
-    encoded = with_token_ids(docs, read_model())
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    """Return each document's ``n_tokens`` and ``ids``, and whether they decode to its very text."""
+    model = read_model()
+    return with_decoded_text(with_token_ids(docs, model), model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        "ids",
+        (F.col("decoded") == or_empty()).alias("lossless"),
+    )
 
 
 STAGES = [
