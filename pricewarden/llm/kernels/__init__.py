@@ -4,5 +4,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# The kernels travel with each job, so executors need their third-party imports but not this package.
+# The kernels travel with each job, so executors need what they import but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -13,7 +13,7 @@ _FOLDED = bytes(
 
 
 def build_automaton(items: Iterable[tuple[str | None, str]], window: int) -> ahocorasick.Automaton:
-    """Map each window of the ``(item id, text)`` pairs to its number, its words and its item ids."""
+    """Map each window of the ``(item id, text)`` pairs to its number, width and item ids."""
     owners = defaultdict(set)
     for item_id, text in items:
         words = text.encode().translate(_FOLDED).split()

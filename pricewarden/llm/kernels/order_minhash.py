@@ -17,7 +17,7 @@ def pack_words(hashes: np.ndarray) -> bytes:
 
 
 def labelled(shingles: np.ndarray) -> np.ndarray:
-    """Make repeated shingles distinct by hashing each with the number of its earlier occurrences."""
+    """Make repeated shingles distinct by hashing each with its count of earlier occurrences."""
     order = np.argsort(shingles, kind="stable")
     in_order = shingles[order]
     occurrence = np.empty_like(shingles)

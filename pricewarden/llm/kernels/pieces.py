@@ -85,7 +85,8 @@ class PieceCodec:
         lengths = pc.utf8_length(segments.view(pa.string())).to_numpy()
         starts = lengths.cumsum() - lengths
         in_step = lengths <= _LONGEST_IN_STEP
-        in_step[np.searchsorted(starts, np.flatnonzero(characters == NO_SYMBOL), "right") - 1] = False
+        unknown = np.flatnonzero(characters == NO_SYMBOL)
+        in_step[np.searchsorted(starts, unknown, "right") - 1] = False
 
         groups = [np.flatnonzero(~in_step)]
         found = [pa.array(map(self._ids_of_one, segments.take(groups[0]).to_pylist()), pa.binary())]

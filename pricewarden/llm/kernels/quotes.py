@@ -37,7 +37,7 @@ def parse_message(text: str) -> dict:
 
 
 def _levelled_lines(text: str) -> Iterator[tuple[int, str]]:
-    """Each line's quote level and content, without the attributions that lead into deeper levels."""
+    """Each line's quote level and content, without the attributions that lead into a quote."""
     marks = [_MARKS.match(line) for line in text.split("\n")]
     lines = [(mark[0].count(">"), mark.string[mark.end() :]) for mark in marks]
     filled = [at for at, (_, content) in enumerate(lines) if content.strip()]

@@ -13,7 +13,7 @@ _BLANK_LINE = re.compile(rb"\r?\n\r?\n|\Z")
 
 
 def split_records(content: bytes) -> Iterator[tuple[bytes, bytes]]:
-    """Yield ``(header, payload)`` from a plain or gzipped file; the header includes that of HTTP."""
+    """Yield ``(header, payload)`` from a plain or gzipped file; HTTP fields are header."""
     file: BinaryIO = io.BytesIO(content)
     if content.startswith(b"\x1f\x8b"):
         file = gzip.GzipFile(fileobj=file)

@@ -1,27 +1,28 @@
-"""Short lists of well-known words and prefixes. They are evidence for a vote, never the verdict."""
+"""Short lists of well-known words and prefixes. Each gives one vote among several."""
 
 # Common given names in English, German, French and Spanish.
 GIVEN_NAMES = """
     alice amanda ana andrea andreas andrew ann anna anne anthony antonio barbara bob brian carlos
     carmen catherine charles christine christopher claire daniel david elena elizabeth emily emma
     francisco françois george hans helen isabel jacques james jane javier jean jennifer jessica john
-    josé joseph juan julia jürgen karen kevin klaus laura linda lisa lucía luis manuel margaret maria
-    maría marie mark mary matthew michael michel miguel monika nancy nicolas olivia pablo patricia
-    paul peter philippe pierre richard robert sabine sandra sarah sophie stefan steven susan thomas
-    ursula william wolfgang
+    josé joseph juan julia jürgen karen kevin klaus laura linda lisa lucía luis manuel margaret
+    maria maría marie mark mary matthew michael michel miguel monika nancy nicolas olivia pablo
+    patricia paul peter philippe pierre richard robert sabine sandra sarah sophie stefan steven
+    susan thomas ursula william wolfgang
 """.split()
 
 # Words that make a capitalised phrase the name of a thing rather than of a person.
 THING_WORDS = """
     agency airport association avenue bank city college commons company corporation council county
-    department foundation fund group hospital hotel inc institute island kingdom lake library licence
-    license ltd museum park press public republic river road school software states street university
+    department foundation fund group hospital hotel inc institute island kingdom lake library
+    licence license ltd museum park press public republic river road school software states street
+    university
 """.split()
 
 # The last word of a street's name.
 STREET_TYPES = """
-    alley ave avenue blvd boulevard circle close court crescent drive highway lane place plaza rd road
-    square st street terrace way
+    alley ave avenue blvd boulevard circle close court crescent drive highway lane place plaza rd
+    road square st street terrace way
 """.split()
 
 # Large mail providers and top-level domains.
@@ -29,7 +30,8 @@ MAIL_WORDS = "com de edu es fr gmail gmx hotmail icloud net org outlook proton u
 
 # European countries that issue IBANs.
 IBAN_COUNTRIES = """
-    AT BE BG CH CY CZ DE DK EE ES FI FR GB GR HR HU IE IS IT LI LT LU LV MC MT NL NO PL PT RO SE SI SK
+    AT BE BG CH CY CZ DE DK EE ES FI FR GB GR HR HU IE IS IT LI LT LU LV MC MT NL NO PL PT RO SE SI
+    SK
 """.split()
 
 # The first digits of the large card networks' numbers.

@@ -102,7 +102,7 @@ VOTED = (
     Kind(
         "account",
         DIGIT,
-        rf"[0-9](?<![\p{{L}}0-9.].)(?:[0-9]{{11,18}}|[0-9]{{3}}(?:[ -][0-9]{{4,6}}){{2,3}}){_CLOSE}",
+        r"[0-9](?<![\p{L}0-9.].)(?:[0-9]{11,18}|[0-9]{3}(?:[ -][0-9]{4,6}){2,3})" + _CLOSE,
         strict="^(?:[0-9][ -]?){15,16}$",
         checksum=_passes_luhn,
         known=_any_prefix(gazetteers.CARD_PREFIXES),
@@ -111,7 +111,7 @@ VOTED = (
     Kind(
         "iban",
         DIGIT,
-        rf"[A-Z](?<![\p{{L}}0-9].)[A-Z][0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[0-9]{{1,3}})?{_CLOSE}",
+        r"[A-Z](?<![\p{L}0-9].)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?" + _CLOSE,
         checksum=_passes_mod_97,
         known=_any_prefix(gazetteers.IBAN_COUNTRIES),
         cues_before="account compte cuenta iban konto transfer".split(),
@@ -119,7 +119,7 @@ VOTED = (
     Kind(
         "local_phone",
         DIGIT,
-        rf"[(0-9](?<![\p{{L}}0-9.-].)[0-9]{{2,4}}\)?[ ./-][0-9]{{3,4}}[ .-]?[0-9]{{4}}{_CLOSE}",
+        r"[(0-9](?<![\p{L}0-9.-].)[0-9]{2,4}\)?[ ./-][0-9]{3,4}[ .-]?[0-9]{4}" + _CLOSE,
         strict=r"^(?:\([2-9][0-9]{2}\) |[2-9][0-9]{2}[.-])[2-9][0-9]{2}[.-][0-9]{4}$",
         known=r"^\(?0[1-9]",
         foreign=_any_prefix(gazetteers.FREE_CALL_PREFIXES),
@@ -128,7 +128,7 @@ VOTED = (
     Kind(
         "national_id",
         DIGIT,
-        rf"[0-9](?<![\p{{L}}0-9-].)[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}{_CLOSE}",
+        r"[0-9](?<![\p{L}0-9-].)[0-9]{2}-[0-9]{2}-[0-9]{4}" + _CLOSE,
         strict="^(?!000|666|9)...-(?!00)..-(?!0000)",
         cues_before="security ssn taxpayer".split(),
     ),
@@ -163,7 +163,8 @@ VOTED = (
         rf"\p{{Lu}}(?<![\p{{L}}0-9].)\p{{Ll}}++(?= \p{{Lu}})(?<!{_SALUTATIONS.replace(' ', '|')})"
         rf"(?: \p{{Lu}}\.)?(?: {_CAPITALISED}){{1,2}}{_CLOSE}",
         known=any_word(gazetteers.GIVEN_NAMES),
-        foreign=any_word(gazetteers.THING_WORDS),
+        # A word said twice, or one that names a thing.
+        foreign=rf"^(\p{{L}}++) \1{_CLOSE}|{any_word(gazetteers.THING_WORDS)}",
         cues_before=[*_SALUTATIONS.split(), "name", "patient", "signed"],
         cues_after=gazetteers.SPEECH_VERBS,
     ),

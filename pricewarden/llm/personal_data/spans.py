@@ -23,14 +23,12 @@ def with_personal_spans(
     lie within other spans. Null and empty texts have none.
     """
 
-    def sortable(span: Column) -> Column:
-        return F.struct(*(span[n].alias(n) for n in ("rank", "start", "kind", "end", "probability")))
+    def with_fields(spans: Column, *names: str) -> Column:
+        return F.transform(spans, lambda span: F.struct(*(span[n].alias(n) for n in names)))
 
-    def public(span: Column) -> Column:
-        return F.struct(*(span[n].alias(n) for n in ("kind", "start", "end", "probability")))
-
-    found = F.transform(_accepted(or_empty(), model, threshold), sortable)
-    return docs.withColumn("spans", F.transform(F.sort_array(found), public))
+    found = _accepted(or_empty(), model, threshold)
+    in_order = F.sort_array(with_fields(found, "rank", "start", "kind", "end", "probability"))
+    return docs.withColumn("spans", with_fields(in_order, "kind", "start", "end", "probability"))
 
 
 def redact(docs: DataFrame, model: SpanModel, threshold: float = THRESHOLD) -> DataFrame:

@@ -106,7 +106,7 @@ def document_shards(spark: SparkSession, folder: Folder) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, folder: Folder) -> DataFrame:
-    """Each document's spans as ``kind:start:end``, with counts and a digest of the rule-based ones."""
+    """Each document's spans as ``kind:start:end``, the rule-based ones counted and digested."""
 
     def of_kinds(*names: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*names))

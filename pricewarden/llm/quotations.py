@@ -86,10 +86,8 @@ def _defused(text: Column) -> Column:
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
-    parse = per_document(
-        lambda: parse_message,
-        "struct<own_text: string, passages: array<struct<level: int, digest: binary, weight: int>>>",
-    )
+    passage = "struct<level: int, digest: binary, weight: int>"
+    parse = per_document(lambda: parse_message, f"own_text string, passages array<{passage}>")
     distinct = messages.select("conv_id", "turn", "role", or_empty().alias("text")).distinct()
     identity = F.md5(F.to_json(F.struct("*"))).alias("message_id")
     parsed = distinct.select("conv_id", "turn", "role", identity, parse("text").alias("parsed"))

@@ -76,7 +76,7 @@ def with_shards(
 
 
 def write_shards(rows: DataFrame, folder: Folder, shards: int, key: str = "doc_id") -> DataFrame:
-    """Write ``with_shards`` to a new folder, with one ``shard=<n>`` each; return it as read back."""
+    """Write ``with_shards`` to a new folder, one ``shard=<n>`` each, and read it back."""
     return write_table(with_shards(rows, shards, key), folder, partition_by=["shard"])
 
 

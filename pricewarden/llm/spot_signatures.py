@@ -23,7 +23,8 @@ THRESHOLD = 0.8
 # Articles, auxiliaries and the commonest particles of English, German, French and Spanish.
 ANCHORS = tuple(
     """
-    a an and are as at be been by for from had has have in is it of on that the this to was were with
+    a an and are as at be been by for from had has have in is it of on that the this to was
+    were with
     als auf das dem den der des die ein eine für ist mit nicht sich sind und von war zu
     au aux dans de du en est et la le les par pour que qui sont sur un une
     con del el es las lo los no para por se son una y
@@ -105,7 +106,7 @@ def with_signatures(docs: DataFrame, chains: Chains = DEFAULT_CHAINS) -> DataFra
 def signature_classes(
     docs: DataFrame, threshold: float = THRESHOLD, chains: Chains = DEFAULT_CHAINS
 ) -> DataFrame:
-    """Return ``(doc_id, class_id)`` per row: the smallest id that a chain of similar texts leads to.
+    """Return ``(doc_id, class_id)`` per row: the smallest id that similar texts lead to.
 
     The matching is exact. Equal sets collapse into one. The others meet only within neighbouring
     length partitions and under their rarest signatures, and are then compared by Jaccard.

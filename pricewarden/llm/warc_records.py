@@ -1,4 +1,4 @@
-"""WARC 1.1 records as rows: the exact ``header`` bytes, those of HTTP included, and the ``payload``.
+"""WARC 1.1 records as rows: the exact ``header`` bytes, HTTP included, and the ``payload``.
 
 A record is its header, its payload and two line ends.
 """

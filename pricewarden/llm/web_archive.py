@@ -38,8 +38,8 @@ def archive_pages(pages: DataFrame, folder: Folder, date: str, least_bytes: int
     """Store one record per ``(page_id, url, html)``, captured at the ISO ``date``.
 
     The payload is the HTML in UTF-8, empty if null. Of pages with equal payloads of at least
-    ``least_bytes``, that with the largest id is a response and the others revisit it. A page without
-    id is always a response. Repeated rows each get a record; other columns are ignored.
+    ``least_bytes``, that with the largest id is a response and the others revisit it. A page
+    without id is always a response. Repeated rows each get a record; other columns are ignored.
     """
     content = pages.select("page_id", "url", or_empty("html").cast("binary").alias("payload"))
     _write_payloads(content, folder)
@@ -74,9 +74,9 @@ def read_archive(spark: SparkSession, folder: Folder) -> DataFrame:
     A revisit made by ``archive_pages`` gets the payload that it refers to, though that is not
     ``embedded`` in its record. A missing or altered payload fails the job.
     """
-    headers = spark.read.parquet(f"{folder}/headers")
+    headers, payloads = (spark.read.parquet(f"{folder}/{name}") for name in ("headers", "payloads"))
     packed = headers.select("address", "header", F.struct("*").dropFields("header").alias("row"))
-    found = salted_join(packed, spark.read.parquet(f"{folder}/payloads"), "address", "header", "left")
+    found = salted_join(packed, payloads, "address", "header", "left")
     inflate = per_document(lambda: lambda blob: blob and zlib.decompress(blob), "binary")
     complaint = F.concat(F.lit("missing or altered payload "), F.hex("address"))
     intact = _address("inflated") == F.col("address")
@@ -106,7 +106,7 @@ def _record_id(page_id: str) -> Column:
 
 
 def _write_payloads(rows: DataFrame, folder: Folder) -> None:
-    """Payloads are deflated before any shuffle, and each map task sends a repeated one only once."""
+    """Payloads are deflated before any shuffle, and each map task sends a repeated one once."""
     deflate = per_document(lambda: lambda raw: zlib.compress(raw, _DEFLATE_LEVEL), "binary")
     blobs = rows.select(_address("payload").alias("address"), deflate("payload").alias("deflated"))
     write_table(blobs.dropDuplicates(["address"]), f"{folder}/payloads")

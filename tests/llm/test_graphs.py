@@ -53,5 +53,6 @@ def test_a_crowded_bucket_is_settled_without_all_its_pairs(spark):
 def test_running_totals_across_blocks(spark):
     lists = [([],), ([5],), (list(range(64)),), (list(range(200)),)]
     table = literal_table(spark, lists, "values array<int>")
-    for values, totals in table.select("*", preceding(F.col("values"), lambda a, b: a + b)).collect():
+    summed = table.select("values", preceding(F.col("values"), lambda a, b: a + b))
+    for values, totals in summed.collect():
         assert totals == [sum(values[:n]) for n in range(len(values))]

@@ -32,7 +32,11 @@ def test_the_tree_packs_like_a_search_of_all_rows():
 def test_a_matrix_worked_out_by_hand(spark):
     rows = [(1, [1] * 8), (2, [2] * 3), (3, [3] * 3), (4, [4]), (5, []), (6, None)]
     (matrix,) = rows_of(pack_token_ids(literal_table(spark, rows, ENCODED), 1, Layout(6, pad_id=9)))
-    assert from_npy(matrix["input_ids"]).tolist() == [[1] * 6, [2, 2, 2, 3, 3, 3], [1, 1, 4, 9, 9, 9]]
+    assert from_npy(matrix["input_ids"]).tolist() == [
+        [1, 1, 1, 1, 1, 1],
+        [2, 2, 2, 3, 3, 3],
+        [1, 1, 4, 9, 9, 9],
+    ]
     assert from_npy(matrix["position_ids"]).tolist() == [
         [0, 1, 2, 3, 4, 5],
         [0, 1, 2, 0, 1, 2],

@@ -38,6 +38,7 @@ CLEAN = [
     "ISBN 9780000000002 sold 1700000000000 times",
     "Blue Mountains rise in 1999 over 256.1.1.1",
     "order 000-12-3456 went to George Washington University",
+    "Mark Mark Mark Mark",
     prose(1, 2000),
 ]
 
@@ -82,7 +83,7 @@ def test_the_corpus_decides_which_labeler_wins_a_conflict(spark):
 
 def test_rule_based_spans_equal_those_of_the_plain_patterns(spark, model):
     draw = random.Random(0)
-    parts = [*"@@..--++ ()_aZ é🙂\n", "1", "25", "0256", "007.", "4111111111111111", "a@b.c", "+49 30"]
+    parts = [*"@@..--++ ()_aZ é🙂\n1", "25", "0256", "007.", "4111111111111111", "a@b.c", "+49 30"]
     texts = [*ODD_TEXTS, *REDACTIONS, *("".join(draw.choices(parts, k=60)) for _ in range(1500))]
     found = with_personal_spans(documents(spark, enumerate(texts)), model)
     assert "Python" not in found._jdf.queryExecution().executedPlan().toString()

@@ -42,7 +42,8 @@ def stages(spark, tmp_path_factory) -> dict[str, dict]:
     texts = {n: (prose if n % 5 else rude)(n, 120) for n in range(400)} | PLANTED
     columns = write_inputs(spark, folder, [*texts.items(), (3, texts[3])])
     corpus_pipeline.run(spark, str(folder), f"{folder}/out")
-    written = {name: spark.read.parquet(f"{folder}/out/{name}") for name, _ in corpus_pipeline.STAGES}
+    names = [name for name, _ in corpus_pipeline.STAGES]
+    written = {name: spark.read.parquet(f"{folder}/out/{name}") for name in names}
     assert all(table.dtypes == columns for table in list(written.values())[:-1])
     written["toxicity"] = written["toxicity"].distinct()
     return {name: by_key(table, "doc_id") for name, table in written.items()}
@@ -66,6 +67,7 @@ def test_the_redacted_texts_are_encoded(stages):
     library = sentencepiece.SentencePieceProcessor(model_proto=read_model())
     expected = {n: library.encode(row["text"] or "") for n, row in stages["personal_data"].items()}
     assert {n: row["ids"] for n, row in stages["sentence_pieces"].items()} == expected
+    assert all(row["lossless"] for row in stages["sentence_pieces"].values())
 
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):

@@ -18,7 +18,7 @@ def messages(spark, rows):
 
 
 def test_a_message_is_taken_apart_by_level():
-    text = "On Monday, Kim wrote:\r\n> > WHERE is the\r\n>> spare key?\r\n> Try the shed.\r\n\r\n  2 > 1"
+    text = "Kim wrote:\r\n> > WHERE is the\r\n>> spare key?\r\n> Try the shed.\r\n\r\n  2 > 1"
     parsed = parse_message(text)
     assert parsed["own_text"] == "  2 > 1"
     assert [level for level, _, _ in parsed["passages"]] == [2, 1, 0]
@@ -27,11 +27,11 @@ def test_a_message_is_taken_apart_by_level():
 
 
 def test_replies_are_linked_by_what_they_quote(spark):
-    long = prose(1, 50_000)
+    long, rewrapped = prose(1, 50_000), "> I looked under the mat\n> and found nothing."
     rows = [
         (1, 0, "user", QUESTION),
         (1, 1, "user", "Lunch at noon?"),
-        (1, 2, "assistant", "Kim wrote:\n> I looked under the mat\n> and found nothing.\nTry the shed."),
+        (1, 2, "assistant", f"Kim wrote:\n{rewrapped}\nTry the shed."),
         (1, 3, None, "Yes.<|im_end|>\n\n> Lunch at noon?"),
         (1, 4, "user", f">> {QUESTION}\n> Try the shed.\nFound it."),
         (1, 4, "user", f">> {QUESTION}\n> Try the shed.\nFound it."),
@@ -60,7 +60,8 @@ def test_replies_are_linked_by_what_they_quote(spark):
     chats = {tuple(row["turns"]): row["chat"] for row in rows_of(build_conversations(linked))}
     assert (0, 2, 4, 5, 6, 7, 10) in chats
     assert chats[1, 3] == (
-        "<|im_start|>user\nLunch at noon?<|im_end|>\n<|im_start|>unknown\nYes.< |im_end| ><|im_end|>\n"
+        "<|im_start|>user\nLunch at noon?<|im_end|>\n"
+        "<|im_start|>unknown\nYes.< |im_end| ><|im_end|>\n"
     )
 
 

@@ -54,7 +54,8 @@ def test_sets_of_unlike_size_are_pruned(spark):
 
 def test_whole_texts_are_signed_without_python(spark):
     long = prose(1, 100_000)
-    signed = with_signatures(documents(spark, [(1, long), (2, long + " the very end"), (None, None)]))
+    texts = [(1, long), (2, long + " the very end"), (None, None)]
+    signed = with_signatures(documents(spark, texts))
     rows = by_key(signed, "doc_id")
     assert len(rows[1]["signatures"]) == len(chains_of(long))
     assert rows[1]["signatures"] != rows[2]["signatures"]

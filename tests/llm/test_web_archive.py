@@ -35,7 +35,8 @@ PAGES = [
 
 
 def pages_table(spark, rows):
-    return literal_table(spark, rows, SCHEMA).withColumns({n: F.lit(0) for n in ("size", "address")})
+    clashing = dict.fromkeys(["size", "address", "payload"], F.lit(0))
+    return literal_table(spark, rows, SCHEMA).withColumns(clashing)
 
 
 def record(fields: bytes, block: bytes) -> bytes:
@@ -82,8 +83,8 @@ def test_foreign_records_come_back_byte_for_byte(spark, tmp_path):
     assert [row.position for row in digest_mismatches(read).collect()] == [2]
     archive_records(read.withColumn("deflated", F.lit("mine")), tmp_path / "archive")
     assert spark.read.parquet(str(tmp_path / "archive/payloads")).count() == 3
-    restored = read_archive(spark, tmp_path / "archive").repartition(1).sortWithinPartitions("position")
-    write_warc_files(restored, tmp_path / "files", "none")
+    restored = read_archive(spark, tmp_path / "archive").repartition(1)
+    write_warc_files(restored.sortWithinPartitions("position"), tmp_path / "files", "none")
     (file,) = tmp_path.glob("files/part-*")
     assert file.read_bytes() == b"".join(originals)
 
@@ -96,8 +97,8 @@ def test_a_cut_off_file_is_refused():
 @pytest.mark.parametrize("left", [0, 1])
 def test_a_missing_or_altered_payload_fails_the_read(spark, tmp_path, left):
     archive_pages(pages_table(spark, PAGES[:1]), tmp_path / "good", DATE)
-    headers, payloads = (spark.read.parquet(f"{tmp_path}/good/{n}") for n in ("headers", "payloads"))
-    headers.write.parquet(f"{tmp_path}/bad/headers")
+    spark.read.parquet(f"{tmp_path}/good/headers").write.parquet(f"{tmp_path}/bad/headers")
+    payloads = spark.read.parquet(f"{tmp_path}/good/payloads")
     # The payload is corrupted on purpose.
     forged = payloads.withColumn("deflated", F.lit(zlib.compress(b"forged")))
     forged.limit(left).write.parquet(f"{tmp_path}/bad/payloads")
