@@ -60,7 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--format", default="parquet", help="file format of the output (default: parquet)")
     add("--log-file", help="append the log to this file instead of printing it")
     add("--master", help="Spark master, unless spark-submit sets it")
-    add("--model", metavar="MODULE:FUNCTION", help="the call to a text model that writes rationales")
+    add("--model", metavar="MODULE:FUNCTION", help="the text model that writes rationales")
     repeatable = {"action": "append", "default": [], "metavar": "NAME=VALUE"}
     add("--option", type=_job_option, help="a parameter of the job", **repeatable)
     add("--model-option", type=_job_option, help="a term such as pause_seconds", **repeatable)

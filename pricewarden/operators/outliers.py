@@ -15,7 +15,7 @@ from pricewarden.operators.groups import Groups
 from pricewarden.operators.statistics import hot_tails, tail_columns
 from pricewarden.sources.scratch import materialize
 
-# Scores a group from its points, their ids, how many of them (from the first) to fit on, and its key.
+# Scores a group from its points, their ids, how many (from the first) to fit on, and its key.
 GroupScorer = Callable[[np.ndarray, np.ndarray, int, object], np.ndarray]
 
 

@@ -27,7 +27,7 @@ _OUTCOME_SCHEMA = (
 
 
 def recorded_replies(store: Store, prompts: DataFrame, below_id: int | None = None) -> DataFrame:
-    """The replies in ``model_replies`` to the prompts, if need be only for findings ``below_id``."""
+    """The ``model_replies`` to the prompts; optionally just for findings ``below_id``."""
     replies = store[MODEL_REPLIES]
     if below_id is not None:
         replies = replies.where(F.col("anomaly_id") < below_id)

@@ -15,11 +15,11 @@ from pricewarden.sources.tables import Source
 
 
 def surveillance_update(spark: SparkSession, source: Source) -> DataFrame:
-    """Bring a store up to date with the delivery in ``nav_feed``; return the findings that it raises.
+    """Bring a store up to date with the delivery in ``nav_feed``; return the findings raised.
 
     Corrections and new days are written together with the features that they affect, and nothing
     else is. Detection then appends a finding for each flagged price without one. An existing store
-    needs no input but the delivery. Repeating it changes nothing, so a stopped run is just repeated.
+    needs no input but the delivery. Repeating it changes nothing, so a stopped run can be rerun.
     """
     store = Store.of(spark, source)
     changes = merge_actions(store).where(F.col("action") != "unchanged")

@@ -116,7 +116,7 @@ def fund_totals(store: Store) -> DataFrame:
 
 
 def _first_new_finding(store: Store, run_id: str) -> int:
-    """The least id that the run can give a finding, recorded on first use so as to survive a stop."""
+    """The least id that the run can give a finding, recorded on first use to survive a stop."""
     recorded = dict(label.split(".") for label in store.labels(FINDINGS_AT_START))
     if run_id not in recorded:
         recorded[run_id] = store.next_id(FINDINGS)

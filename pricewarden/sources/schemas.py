@@ -216,7 +216,7 @@ MONTH, DAY = len("2025-01"), len("2025-01-31")
 
 
 class Layout(NamedTuple):
-    """One folder per month or day of ``moment``, which never changes for a key; files in ``order``."""
+    """A folder per month or day of ``moment``, which is fixed for a key; files in ``order``."""
 
     moment: str
     period: int

@@ -94,7 +94,7 @@ class Store:
         return self._combine(name, folders, is_wanted)
 
     def periods(self, name: str) -> dict[str, str]:
-        """Return the folder of each period that has been laid out; later changes lie beside them."""
+        """Return the folder of each period laid out so far; later changes lie beside them."""
         laid_out = (write for write in self._current(name) if write.mode in (ORGANIZE, COMPACT))
         return dict(item for write in laid_out for item in self._periods_of(write).items())
 

@@ -38,7 +38,8 @@ def test_rounding_scales_in_binary_and_takes_halves_to_even(spark):
 
 def test_exact_rounding_equals_that_of_python(spark):
     draw = random.Random(0)
-    values = [round(draw.uniform(-1, 1) * 10 ** draw.randint(-5, 12), 6) * 1.5 for _ in range(20_000)]
+    drawn = (draw.uniform(-1, 1) * 10 ** draw.randint(-5, 12) for _ in range(20_000))
+    values = [round(value, 6) * 1.5 for value in drawn]
     values += [0.0, 2.0**-7, 1e300, math.inf]
     assert evaluate(spark, values, exactly_rounded(F.col("x"), 6)) == [round(x, 6) for x in values]
 

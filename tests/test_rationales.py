@@ -68,7 +68,7 @@ def test_replies_agree_with_a_strict_parser_on_mutated_texts(spark, tmp_path):
 
     parsed = jobs.parse_replies(spark, write_tables(tmp_path, model_replies=replies))
     read = {row.reply_id: (row.status, row.rationale) for row in parsed.collect()}
-    assert [(text, read[n]) for n, text in enumerate(texts) if read[n] != python_reading(text)] == []
+    assert [text for n, text in enumerate(texts) if read[n] != python_reading(text)] == []
 
 
 def test_numbers_in_a_reply_keep_their_spelling(spark, tmp_path):
@@ -179,9 +179,10 @@ def test_failed_calls_are_kept_and_only_they_are_asked_again(spark, store):
 
 def test_lanes_follow_from_the_rate_and_a_changed_prompt_is_asked_again(spark, store):
     # A model made up for the test, which answers with the task that calls it.
-    model = TextModel(
-        lambda **_: f"task {TaskContext.get().partitionId()}", pause_seconds=0.01, call_seconds=0.025
-    )
+    def own_task(**_):
+        return f"task {TaskContext.get().partitionId()}"
+
+    model = TextModel(own_task, pause_seconds=0.01, call_seconds=0.025)
     first = rows_of(jobs.request_model_replies(spark, store, model))
     assert {row["reply_text"] for row in first} == {"task 0", "task 1", "task 2"}
     times = [row.received_at for row in store[REQUESTED_REPLIES].collect()]

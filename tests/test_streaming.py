@@ -132,7 +132,8 @@ def test_a_long_stream_rewrites_only_the_days_and_hours_that_it_touches(spark, t
     for n in range(5):
         hours = run(f"later{n}", message(100 + n, 2, 0.5, hour=5))
         layouts.append(store.periods(COUNTED_MESSAGES))
-    assert [day for day, folder in layouts[-1].items() if folder != layouts[1][day]] == ["2024-01-03"]
+    rewritten = [day for day, folder in layouts[-1].items() if folder != layouts[1][day]]
+    assert rewritten == ["2024-01-03"]
     last_write = max(tmp_path.glob(f"store/{HOURLY_BREACHES}/*"))
     assert spark.read.parquet(str(last_write)).select("messages", "breaches").collect() == [(6, 5)]
     assert sorted(row.messages for row in hours.collect()) == [1] * 11 + [6]
