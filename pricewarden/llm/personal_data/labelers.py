@@ -1,14 +1,15 @@
 """Candidate spans with their offsets, and the labelers' votes on them, all within the row."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricewarden.functions.numeric import let
+from pricewarden.functions.numeric import let, or_zero
 from pricewarden.llm.columns import preceding
 from pricewarden.llm.personal_data import gazetteers
-from pricewarden.llm.personal_data.kinds import ANY_TEXT, Kind, any_word
+from pricewarden.llm.personal_data.kinds import ANY_TEXT, VOTED, Kind, any_word
 
 LABELERS = ("strict_pattern", "checksum", "gazetteer", "context_before", "context_after")
 
@@ -20,44 +21,52 @@ _LEAD_OUTS = (r"""^["',.;]""", r"^ [\p{L}0-9]")
 TRAIT_LEVELS = (_LENGTH_LEVELS, len(_LEAD_INS) + 1, len(_LEAD_OUTS) + 1)
 
 
-def for_candidates(
-    text: Column, kinds: Sequence[Kind], describe: Callable[[Kind, Column], Column]
-) -> Column:
-    """An array with ``describe(kind, candidate)`` for every candidate of the kinds."""
+def candidates(text: Column, kinds: Sequence[Kind]) -> Column:
+    """An array of the kinds' candidates: ``kind``, ``value``, the text around it, and offsets."""
 
-    def described(kind: Kind) -> Column:
-        return F.transform(_candidates(text, kind.pattern), lambda found: describe(kind, found))
+    def matches(kind: Kind) -> Column:
+        values = F.regexp_extract_all(text, F.lit(kind.pattern), 0).alias("values")
+        gaps = F.split(text, kind.pattern).alias("gaps")
+        found = F.struct(F.lit(kind.name).alias("kind"), values, gaps)
+        return F.when(text.rlike(kind.pattern), found)
 
     groups = []
     for trigger in dict.fromkeys(kind.trigger for kind in kinds):
-        found = F.array(*(described(kind) for kind in kinds if kind.trigger == trigger))
-        found = F.flatten(F.array_compact(found))
+        found = F.array(*(matches(kind) for kind in kinds if kind.trigger == trigger))
         groups.append(found if trigger == ANY_TEXT else F.when(text.rlike(trigger), found))
-    return F.flatten(F.array_compact(F.array(*groups)))
+    matched = F.array_compact(F.flatten(F.array_compact(F.array(*groups))))
+    return F.flatten(F.transform(matched, _located))
 
 
-def votes(kind: Kind, candidate: Column) -> Column:
+def by_kind(candidate: Column, values: Mapping[str, Column]) -> Column:
+    """The value listed for the candidate's kind, else null. No other is computed."""
+    return F.coalesce(*(F.when(candidate.kind == name, value) for name, value in values.items()))
+
+
+def votes(candidate: Column) -> Column:
     """One vote per labeler: 1 for personal data, -1 against, 0 to abstain."""
 
-    def verdict(passed: Column | None) -> Column:
-        return F.lit(0) if passed is None else F.when(passed, 1).otherwise(-1)
+    def tested(field: str, test: Callable[[Any], Column]) -> Column:
+        """The test with the setting of the candidate's kind; null if that has none."""
+        settings = {kind.name: getattr(kind, field) for kind in VOTED}
+        return by_kind(candidate, {name: test(given) for name, given in settings.items() if given})
 
-    def finds(place: Column, pattern: str | None) -> Column:
-        return place.rlike(pattern) if pattern else F.lit(False)
+    def for_or_against(passed: Column) -> Column:
+        return or_zero(2 * passed.cast("int") - 1)
 
-    def context(place: Column, cues: Sequence[str], counter_cues: Sequence[str]) -> Column:
-        cued = finds(place, any_word(cues) if cues else None)
-        return cued.cast("int") - finds(place, any_word(counter_cues)).cast("int")
+    def context(place: Column, field: str, counter_cues: Sequence[str]) -> Column:
+        cued = tested(field, lambda cues: place.rlike(any_word(cues)))
+        return or_zero(cued.cast("int")) - place.rlike(any_word(counter_cues)).cast("int")
 
     value = candidate.value
-    listed = F.when(finds(value, kind.foreign), -1).when(finds(value, kind.known), 1).otherwise(0)
+    listed = F.when(tested("foreign", value.rlike), -1).when(tested("known", value.rlike), 1)
     next_word = F.regexp_extract(candidate.after, r"^,? ?(\p{L}*)", 1)
     return F.array(
-        verdict(value.rlike(kind.strict) if kind.strict else None),
-        verdict(kind.checksum(value) if kind.checksum else None),
-        listed,
-        context(candidate.before, kind.cues_before, gazetteers.THING_CUES),
-        context(next_word, kind.cues_after, gazetteers.UNITS),
+        for_or_against(tested("strict", value.rlike)),
+        for_or_against(tested("checksum", lambda passes: passes(value))),
+        or_zero(listed),
+        context(candidate.before, "cues_before", gazetteers.THING_CUES),
+        context(next_word, "cues_after", gazetteers.UNITS),
     )
 
 
@@ -73,35 +82,26 @@ def traits(candidate: Column) -> Column:
     )
 
 
-def _candidates(text: Column, pattern: str) -> Column:
-    """All matches, or null if there are none. Offsets are summed from the matches and the gaps."""
+def _located(found: Column) -> Column:
+    """One kind's matches as candidates. Offsets are summed from the matches and the gaps."""
 
-    def ends(gaps: Column, values: Column, measure: Callable[[Column], Column]) -> Column:
+    def ends(measure: Callable[[Column], Column]) -> Column:
         """One more than there are matches: 0, then where each match ends."""
-        steps = F.zip_with(gaps, values, lambda gap, value: measure(F.concat_ws("", gap, value)))
+        steps = F.zip_with(found.gaps, found.values, lambda a, b: measure(F.concat_ws("", a, b)))
         return preceding(steps, lambda total, step: total + step)
 
-    def located(values: Column, gaps: Column) -> Column:
-        def candidate(offsets: Column, value: Column, n: Column) -> Column:
-            end, byte_end = offsets.points[n + 1], offsets.bytes[n + 1]
-            return F.struct(
-                value.alias("value"),
-                F.right(gaps[n], F.lit(_CONTEXT_CHARACTERS)).alias("before"),
-                F.left(gaps[n + 1], F.lit(_CONTEXT_CHARACTERS)).alias("after"),
-                (end - F.length(value)).alias("start"),
-                end.alias("end"),
-                (byte_end - F.octet_length(value)).alias("byte_start"),
-                byte_end.alias("byte_end"),
-            )
-
-        both = F.struct(
-            ends(gaps, values, F.length).alias("points"),
-            ends(gaps, values, F.octet_length).alias("bytes"),
+    def candidate(offsets: Column, value: Column, n: Column) -> Column:
+        end, byte_end = offsets.points[n + 1], offsets.bytes[n + 1]
+        return F.struct(
+            found.kind.alias("kind"),
+            value.alias("value"),
+            F.right(found.gaps[n], F.lit(_CONTEXT_CHARACTERS)).alias("before"),
+            F.left(found.gaps[n + 1], F.lit(_CONTEXT_CHARACTERS)).alias("after"),
+            (end - F.length(value)).alias("start"),
+            end.alias("end"),
+            (byte_end - F.octet_length(value)).alias("byte_start"),
+            byte_end.alias("byte_end"),
         )
-        return let(both, lambda at: F.transform(values, lambda value, n: candidate(at, value, n)))
-
-    def if_any(values: Column) -> Column:
-        found = let(F.split(text, pattern), lambda gaps: located(values, gaps))
-        return F.when(F.size(values) > 0, found)
 
-    return let(F.regexp_extract_all(text, F.lit(pattern), 0), if_any)
+    both = F.struct(ends(F.length).alias("points"), ends(F.octet_length).alias("bytes"))
+    return let(both, lambda at: F.transform(found.values, lambda value, n: candidate(at, value, n)))

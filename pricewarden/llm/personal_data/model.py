@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from pricewarden.functions.numeric import let
 from pricewarden.llm.columns import or_empty
-from pricewarden.llm.personal_data.kinds import VOTED, Kind
+from pricewarden.llm.personal_data.kinds import VOTED
 from pricewarden.llm.personal_data.labelers import (
     LABELERS,
     TRAIT_LEVELS,
-    for_candidates,
+    by_kind,
+    candidates,
     traits,
     votes,
 )
@@ -40,22 +41,22 @@ class KindModel(NamedTuple):
     vote_weights: list[float]
     trait_weights: list[float]
 
-    def probability(self, kind: Kind, candidate: Column) -> Column:
-        """How likely the candidate is personal data; 0 if no labeler speaks for it."""
 
-        def weighed(cast: Column) -> Column:
-            by_vote = F.zip_with(cast, F.lit(self.vote_weights), lambda vote, w: vote * w)
-            weights = F.lit(self.trait_weights)
-            by_trait = F.zip_with(
-                traits(candidate), F.lit(_TRAIT_STARTS), lambda level, at: weights[at + level]
-            )
-            margin = F.aggregate(F.concat(by_vote, by_trait), F.lit(0.0), lambda a, b: a + b)
-            return F.when(F.array_max(cast) > 0, 1 / (1 + F.exp(-margin))).otherwise(0.0)
+SpanModel = Mapping[str, KindModel]
 
-        return let(votes(kind, candidate), weighed)
 
+def probability(candidate: Column, model: SpanModel) -> Column:
+    """How likely the candidate is personal data; 0 if no labeler speaks for it."""
 
-SpanModel = Mapping[str, KindModel]
+    def weighed(cast: Column, weights: Column) -> Column:
+        by_vote = F.transform(cast, lambda vote, labeler: vote * weights[labeler])
+        starts = F.lit([len(LABELERS) + start for start in _TRAIT_STARTS])
+        by_trait = F.zip_with(traits(candidate), starts, lambda level, at: weights[at + level])
+        margin = F.aggregate(F.concat(by_vote, by_trait), F.lit(0.0), lambda a, b: a + b)
+        return F.when(F.array_max(cast) > 0, 1 / (1 + F.exp(-margin))).otherwise(0.0)
+
+    listed = {name: F.lit(kind.vote_weights + kind.trait_weights) for name, kind in model.items()}
+    return let(votes(candidate), lambda cast: weighed(cast, by_kind(candidate, listed)))
 
 
 def fit_span_model(docs: DataFrame) -> SpanModel:
@@ -64,16 +65,10 @@ def fit_span_model(docs: DataFrame) -> SpanModel:
     Null text is empty, and repeated rows count each time. A kind without candidates, as in an empty
     table, gets a plain majority vote.
     """
-
-    def evidence(kind: Kind, candidate: Column) -> Column:
-        return F.struct(
-            F.lit(kind.name).alias("kind"),
-            votes(kind, candidate).alias("votes"),
-            traits(candidate).alias("traits"),
-        )
-
-    candidates = docs.select(F.inline(for_candidates(or_empty(), VOTED, evidence)))
-    counts = sorted(candidates.groupBy("kind", "votes", "traits").count().collect())
+    found = F.col("found")
+    evidence = found.kind.alias("kind"), votes(found).alias("votes"), traits(found).alias("traits")
+    each = docs.select(F.explode(candidates(or_empty(), VOTED)).alias("found"))
+    counts = sorted(each.groupBy(*evidence).count().collect())
     return {k.name: _fit_kind([row for row in counts if row["kind"] == k.name]) for k in VOTED}
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from pricewarden.functions.numeric import let
 from pricewarden.llm.columns import or_empty, preceding
 from pricewarden.llm.personal_data.kinds import CERTAIN, KINDS, Kind
-from pricewarden.llm.personal_data.labelers import for_candidates
-from pricewarden.llm.personal_data.model import SpanModel
+from pricewarden.llm.personal_data.labelers import by_kind, candidates
+from pricewarden.llm.personal_data.model import SpanModel, probability
 
 THRESHOLD = 0.5
 
@@ -57,22 +57,18 @@ def redact(docs: DataFrame, model: SpanModel, threshold: float = THRESHOLD) -> D
 def _accepted(text: Column, model: SpanModel, threshold: float) -> Column:
     """The spans in text order, each with the byte up to which earlier ones have ``covered`` it."""
 
-    def scored(kind: Kind, candidate: Column) -> Column:
-        if kind.rule:
-            probability = kind.rule(candidate.value).cast("double")
-        else:
-            probability = model[kind.name].probability(kind, candidate)
+    def scored(candidate: Column) -> Column:
+        ruled = by_kind(candidate, {kind.name: kind.rule(candidate.value) for kind in CERTAIN})
         return F.struct(
             candidate.start.alias("start"),
             (-candidate.end).alias("longest_first"),
-            F.lit(KINDS.index(kind)).alias("rank"),
-            F.lit(kind.name).alias("kind"),
-            probability.alias("probability"),
-            *(candidate[name].alias(name) for name in ("end", "byte_start", "byte_end")),
+            F.array_position(F.lit([kind.name for kind in KINDS]), candidate.kind).alias("rank"),
+            F.coalesce(ruled.cast("double"), probability(candidate, model)).alias("probability"),
+            *(candidate[name].alias(name) for name in ("kind", "end", "byte_start", "byte_end")),
         )
 
     def is_certain(span: Column) -> Column:
-        return span.rank < len(CERTAIN)
+        return span.rank <= len(CERTAIN)
 
     def passes(span: Column) -> Column:
         return span.probability > F.when(is_certain(span), 0.0).otherwise(threshold)
@@ -82,4 +78,5 @@ def _accepted(text: Column, model: SpanModel, threshold: float) -> Column:
         marked = F.zip_with(spans, covered, lambda span, to: span.withField("covered", to))
         return F.filter(marked, lambda span: is_certain(span) | (span.byte_end > span.covered))
 
-    return let(F.sort_array(F.filter(for_candidates(text, KINDS, scored), passes)), uncovered)
+    passed = F.filter(F.transform(candidates(text, KINDS), scored), passes)
+    return let(F.sort_array(passed), uncovered)
