@@ -51,7 +51,7 @@ def rounded(value: ColumnOrName, places: int) -> Column:
     return F.rint(column(value) * scale) / scale
 
 
-def nearest_units(value: Column, places: int) -> Column:
+def nearest_units(value: Column, places: Column | int) -> Column:
     """The value in whole units of its last place, rounded from the exact binary value.
 
     Scaling rounds as well, and may land on a half that the true product misses. Dekker's splitting

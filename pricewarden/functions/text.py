@@ -18,21 +18,22 @@ _LIMB_DIGITS, _LIMBS = 18, 18
 _LIMB = 10**_LIMB_DIGITS
 
 
-def fixed(value: ColumnOrName, places: int) -> Column:
+def fixed(value: ColumnOrName, places: Column | int) -> Column:
     """Print a double like C's ``%.nf``: from its binary value, halves to even; else 'nan'.
 
     ``format_string`` would round the shortest decimal form half up and print 2.675 as 2.68.
     """
 
     def printed(number: Column) -> Column:
-        size, unit = F.abs(number), 10**places
+        size, unit = F.abs(number), F.lit(10**places).cast("long")
         # The text tells the sign of a zero, which comparisons do not.
         sign = F.when(number.cast("string").startswith("-"), "-").otherwise("")
 
         def with_fraction(units: Column) -> Column:
             carried = size.cast("long") + (units == unit).cast("long")
             whole = F.when(size < _LIMB, carried.cast("string")).otherwise(_all_digits(size))
-            return F.concat(sign, whole, F.format_string(f".%0{places}d", units % unit))
+            fraction = F.lpad((units % unit).cast("string"), places, "0")
+            return F.concat(sign, whole, F.lit("."), fraction)
 
         return let(nearest_units(size % 1, places).cast("long"), with_fraction)
 

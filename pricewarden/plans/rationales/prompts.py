@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from pricewarden.functions.numeric import finite, or_zero
+from pricewarden.functions.numeric import finite, let, or_zero
 from pricewarden.functions.text import fixed
 from pricewarden.operators.as_of import SUMMARY, trailing_as_of
 from pricewarden.operators.features import PRICE_ORDER
@@ -29,6 +29,17 @@ Breach by: %s%%
 7d Benchmark: %s%%
 
 JSON only:"""
+# The figures of the layout in their order, each with its factor and decimal places.
+_FIGURES = {
+    "nav_value": (1, 4),
+    "daily_return": (100, 4),
+    "z_score": (1, 2),
+    "risk_score": (1, 1),
+    "breach_threshold": (100, 2),
+    "breach_magnitude": (100, 4),
+    "avg_return": (100, 4),
+    "avg_benchmark": (100, 4),
+}
 
 
 def with_context(findings: DataFrame, prices: DataFrame) -> DataFrame:
@@ -84,21 +95,15 @@ def write_prompts(store: Store, queue: DataFrame) -> DataFrame:
 
 
 def _prompt() -> Column:
-    def percent(name: str, places: int) -> Column:
-        return fixed(F.col(name) * 100, places)
-
-    return F.format_string(
-        PROMPT_LAYOUT,
-        "fund_name",
-        "fund_type",
-        F.col("price_date").cast("string"),
-        fixed("nav_value", 4),
-        percent("daily_return", 4),
-        fixed("z_score", 2),
-        fixed("risk_score", 1),
-        F.coalesce("market_regime", F.lit("None")),
-        percent("breach_threshold", 2),
-        percent("breach_magnitude", 4),
-        percent("avg_return", 4),
-        percent("avg_benchmark", 4),
-    ).alias("prompt")
+    def filled(printed: Column) -> Column:
+        figures = [printed[place] for place in range(len(_FIGURES))]
+        head = "fund_name", "fund_type", F.col("price_date").cast("string")
+        regime = F.coalesce("market_regime", F.lit("None"))
+        return F.format_string(PROMPT_LAYOUT, *head, *figures[:4], regime, *figures[4:])
+
+    numbers = (
+        F.struct((F.col(name) * factor).alias("value"), F.lit(places).alias("places"))
+        for name, (factor, places) in _FIGURES.items()
+    )
+    printed = F.transform(F.array(*numbers), lambda number: fixed(number.value, number.places))
+    return let(printed, filled).alias("prompt")
