@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from pricewarden.plans.detection.findings import detect_anomalies
 from pricewarden.plans.features.trailing import compute_features, merge_with_features
+from pricewarden.plans.loading.lifecycle import create_store
 from pricewarden.plans.loading.prices import merge_actions, merged_prices
 from pricewarden.plans.quality.validation import validation_report
 from pricewarden.plans.rationales.text_model import TextModel
 from pricewarden.plans.rationales.writing import write_rationales
-from pricewarden.sources.schemas import FINDINGS, FUND_DAY, FUNDS
+from pricewarden.sources.schemas import CORE_TABLES, FINDINGS, FUND_DAY, FUNDS
 from pricewarden.sources.store import Store
 from pricewarden.sources.tables import Source
 
@@ -22,6 +23,8 @@ def surveillance_update(spark: SparkSession, source: Source) -> DataFrame:
     needs no input but the delivery. Repeating it changes nothing, so a stopped run can be rerun.
     """
     store = Store.of(spark, source)
+    if not all(map(store.exists, CORE_TABLES)):
+        create_store(spark, store, skip_dropped=True)
     changes = merge_actions(store).where(F.col("action") != "unchanged")
     merge_with_features(store, merged_prices(store, changes))
     first_new = store.next_id(FINDINGS)

@@ -42,7 +42,6 @@ DERIVED_TABLES = (
     WAITING_FINDINGS := "waiting_findings",
     VALIDATION_REPORT := "validation_report",
     DASHBOARD := "dashboard",
-    STREAM_PROGRESS := "stream_progress",
     LIVE_PRICES := "live_prices",
     LIVE_FEATURES := "live_features",
     LIVE_FEATURE_INPUTS := "live_feature_inputs",

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pricewarden.operators.keyed import last_per_key
 from pricewarden.sources.files import FileSystem
-from pricewarden.sources.schemas import INPUTS, LAYOUTS, STORED, STREAM_PROGRESS, conform
+from pricewarden.sources.schemas import INPUTS, LAYOUTS, STORED, conform
 from pricewarden.sources.scratch import fresh_folder
 from pricewarden.sources.tables import Folder, Source, read_table
 
@@ -28,7 +28,8 @@ log = logging.getLogger(__name__)
 
 REPLACE, APPEND, UPSERT, DROP = "replace", "append", "upsert", "drop"
 # Writes with a subfolder per period: of the whole table, and of the periods that changed.
-ORGANIZE, COMPACT = "organize", "compact"
+ORGANIZE, COMPACT = BY_PERIOD = "organize", "compact"
+STREAM_PROGRESS = "stream_progress"
 SUCCESS_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _SUCCESS = "/_SUCCESS"
 _PERIOD = "period"
@@ -71,8 +72,8 @@ class Store:
 
     def __getitem__(self, name: str) -> DataFrame:
         """Read the table as it stands now; later writes do not change the returned DataFrame."""
-        if self.exists(name):
-            return self._combine(name, list(self.periods(name).values()))
+        if writes := self._current(name):
+            return self._combine(name, list(self._periods_of(*writes).values()), _loose(writes))
         if name not in INPUTS:
             raise KeyError(f"no table {name} in {self.root}")
         given = read_table(self.spark, self.inputs, name)
@@ -84,24 +85,27 @@ class Store:
         kind, spans = STORED[name].schema[moment].dataType, [tuple(map(str, s)) for s in spans]
         tests = (F.col(moment).between(*(F.lit(end).cast(kind) for end in span)) for span in spans)
         is_wanted = reduce(or_, tests, F.lit(False))
-        if not self.exists(name):
+        if not (writes := self._current(name)):
             return self[name].where(is_wanted)
         folders = [
             folder
-            for period, folder in self.periods(name).items()
+            for period, folder in self._periods_of(*writes).items()
             if any(first[:width] <= period <= last[:width] for first, last in spans)
         ]
-        return self._combine(name, folders, is_wanted)
+        return self._combine(name, folders, _loose(writes), is_wanted)
 
     def periods(self, name: str) -> dict[str, str]:
         """Return the folder of each period laid out so far; later changes lie beside them."""
-        laid_out = (write for write in self._current(name) if write.mode in (ORGANIZE, COMPACT))
-        return dict(item for write in laid_out for item in self._periods_of(write).items())
+        return self._periods_of(*self._current(name))
 
     def progress_folder(self, job: str) -> str:
-        """Where a stream keeps its progress. After a reset this is a new folder."""
-        self.create(STREAM_PROGRESS)
-        return f"{self._current(STREAM_PROGRESS)[0].folder}/{job}"
+        """Where a stream keeps its progress; a new folder after each ``forget_progress``."""
+        fresh_starts = len(self._writes(STREAM_PROGRESS, _SUCCESS))
+        return f"{self.root}/{STREAM_PROGRESS}/{job}" + (f".{fresh_starts}" if fresh_starts else "")
+
+    def forget_progress(self) -> None:
+        """Make every stream read its input from the beginning again."""
+        self._publish_empty(STREAM_PROGRESS, DROP)
 
     def exists(self, name: str) -> bool:
         """Tell whether the store itself holds the table."""
@@ -123,7 +127,7 @@ class Store:
 
     def replace(self, name: str, rows: DataFrame, label: str = "") -> DataFrame:
         """Make the rows the whole table. Like all writes, return the rows as read back."""
-        if self.periods(name):
+        if name in LAYOUTS and self.periods(name):
             self._write_periods(name, ORGANIZE, rows, label)
             return self[name]
         return self._write(name, REPLACE, rows, label)
@@ -155,7 +159,7 @@ class Store:
 
         A table without a layout is rewritten as one folder.
         """
-        loose, periods = self._loose(name), self.periods(name)
+        loose, periods = _loose(self._current(name)), self.periods(name)
         if name not in LAYOUTS:
             self.replace(name, self[name])
         elif not periods:
@@ -165,7 +169,7 @@ class Store:
             touched = self._scan(name, [write.folder for write in loose]).select(_period(name))
             touched = touched.distinct().where(F.col(_PERIOD).isin(*periods)).collect()
             folders = [periods[row[_PERIOD]] for row in touched]
-            self._write_periods(name, COMPACT, self._combine(name, folders))
+            self._write_periods(name, COMPACT, self._combine(name, folders, loose))
 
     def mark(self, name: str, label: str) -> None:
         """Record a label without any rows."""
@@ -185,9 +189,9 @@ class Store:
         live = set(self.periods(name).values())
         drops = (write for write in self._writes(name, _SUCCESS) if write.mode == DROP)
         labelled = (write for write in self._history(name) if write.label)
-        current, loose = self._current(name), self._loose(name)
+        current = self._current(name)
         # The first write hides all before it, and the last compaction all changes before that.
-        needed = {*current[:1], *current[-len(loose) - 1 :], *labelled, *drops}
+        needed = {*current[:1], *current[-len(_loose(current)) - 1 :], *labelled, *drops}
         unused = []
         for write in self._writes(name):
             periods = set(self._periods_of(write).values())
@@ -198,7 +202,7 @@ class Store:
     def write_files(self, rows: DataFrame, folder: str) -> None:
         """Write one new folder, marking it as complete last of all."""
         mode = folder.rsplit("/", 1)[1].split("-")[1]
-        writer = rows.write.partitionBy(_PERIOD) if mode in (ORGANIZE, COMPACT) else rows.write
+        writer = rows.write.partitionBy(_PERIOD) if mode in BY_PERIOD else rows.write
         writer.option(SUCCESS_OPTION, "true").parquet(folder, mode="errorifexists")
 
     def _writes(self, name: str, marker: str = "") -> list[Write]:
@@ -223,30 +227,28 @@ class Store:
         replaced = max(whole, default=0)
         return [write for write in writes if write.number >= replaced]
 
-    def _loose(self, name: str) -> list[Write]:
-        """The current writes that have not been merged into periods."""
-        writes = self._current(name)
-        merged = max((w.number for w in writes if w.mode in (ORGANIZE, COMPACT)), default=0)
-        return [write for write in writes if write.number > merged]
-
-    def _periods_of(self, write: Write) -> dict[str, str]:
-        if write.mode not in (ORGANIZE, COMPACT):
-            return {}
-        names = (path.rsplit("=", 1)[1] for path in self._files.glob(f"{write.folder}/{_PERIOD}=*"))
-        return {period: f"{write.folder}/{_PERIOD}={period}" for period in names}
+    def _periods_of(self, *writes: Write) -> dict[str, str]:
+        """Each period's folder in the last of the writes that has one."""
+        return {
+            path.rsplit("=", 1)[1]: f"{write.folder}/{path.rsplit('/', 1)[1]}"
+            for write in writes
+            if write.mode in BY_PERIOD
+            for path in self._files.glob(f"{write.folder}/{_PERIOD}=*")
+        }
 
     def _scan(self, name: str, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(STORED[name].schema) if name in STORED else self.spark.read
         return reader.parquet(*folders)
 
-    def _combine(self, name: str, periods: list[str], is_wanted: Column | None = None) -> DataFrame:
-        """The given period folders and all loose writes, with later rows in place of earlier."""
+    def _combine(
+        self, name: str, periods: list[str], writes: list[Write], is_wanted: Column | None = None
+    ) -> DataFrame:
+        """Period folders and the writes after them, with later rows in place of earlier."""
 
         def scan(folders: list[str]) -> DataFrame:
             rows = self._scan(name, folders)
             return rows if is_wanted is None else rows.where(is_wanted)
 
-        writes = self._loose(name)
         rows = scan(periods + [write.folder for write in writes if write.mode != UPSERT])
         upserts = [write for write in writes if write.mode == UPSERT]
         if not upserts:
@@ -264,11 +266,12 @@ class Store:
 
     def _prepare_change(self, name: str) -> None:
         """Copy an input table in before its first change, and compact a fragmented one."""
-        if len(self._loose(name)) >= self.compact_after:
+        current = self._current(name)
+        if len(_loose(current)) >= self.compact_after:
             # Readers may still be on the current folders, so only older ones are deleted.
             self._remove_own_unused(name)
             self.compact(name)
-        elif name in INPUTS and not self.exists(name):
+        elif not current and name in INPUTS:
             self.replace(name, self[name])
 
     def _new_folder(self, name: str, mode: str, label: str) -> str:
@@ -305,6 +308,12 @@ class Store:
                 self._own_folders.discard(folder)
 
 
+def _loose(writes: list[Write]) -> list[Write]:
+    """The writes that have not been merged into periods."""
+    merged = max((write.number for write in writes if write.mode in BY_PERIOD), default=0)
+    return [write for write in writes if write.number > merged]
+
+
 def _period(name: str) -> Column:
     moment, width, _ = LAYOUTS[name]
     return F.coalesce(F.col(moment).cast("string").substr(1, width), F.lit("none")).alias(_PERIOD)

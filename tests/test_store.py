@@ -193,3 +193,9 @@ def test_changes_leave_other_months_alone_and_a_range_reads_only_its_own(spark,
 
     jobs.compute_features(spark, store)
     assert len(store.between(PRICES, (day(0), day(0))).inputFiles()) == 1
+
+
+def test_empty_tables_can_be_organized_and_published(spark, empty_tables, tmp_path):
+    store = Store(spark, tmp_path, empty_tables)
+    assert jobs.organize_store(spark, store).collect() == []
+    assert {row[1:] for row in jobs.publish_dashboard(spark, store).collect()} == {(0, 0)}
