@@ -7,27 +7,33 @@ adaptive execution splits the rows of a hot root. Each step is checkpointed.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricewarden.functions.numeric import holds, or_zero
+from pricewarden.operators.keyed import union_all
 from pricewarden.sources.scratch import materialize
 
 
 def roots(parents: DataFrame) -> DataFrame:
     """Follow a forest ``(node, parent)`` to its roots, doubling the stride at each step.
 
-    Return ``(node, root, depth)`` for every node that has a parent.
+    Return ``(node, root, depth)`` for every node that has a parent. A node that has reached its
+    root takes no further step, so a few deep trees do not make all others pay for their depth.
     """
-    start = {"root": F.col("parent"), "depth": F.lit(1).cast("long"), "moved": F.lit(True)}
-    paths = materialize(parents.withColumns(start).select("node", *start))
-    while paths.where("moved").count():
-        above = paths.select(F.col("node").alias("root"), F.struct("root", "depth").alias("above"))
+    start = {"root": F.col("parent"), "depth": F.lit(1).cast("long"), "open": F.lit(True)}
+    paths, arrived = materialize(parents.withColumns(start).select("node", *start)), []
+    while (climbing := paths.where("open")).count():
+        above = union_all([paths, *arrived]).select(
+            F.col("node").alias("root"), F.struct("root", "depth", "open").alias("above")
+        )
+        arrived.append(paths.where(~F.col("open")))
         paths = materialize(
-            paths.join(above, "root", "left").select(
+            climbing.join(above, "root", "left").select(
                 "node",
                 F.coalesce("above.root", "root").alias("root"),
-                (F.col("depth") + F.coalesce("above.depth", F.lit(0))).alias("depth"),
-                F.col("above").isNotNull().alias("moved"),
+                (F.col("depth") + or_zero("above.depth")).alias("depth"),
+                holds("above.open").alias("open"),
             )
         )
-    return paths.drop("moved")
+    return union_all([paths, *arrived]).drop("open")
 
 
 def relabel(rows: DataFrame, components: DataFrame, *columns: str) -> DataFrame:
