@@ -38,7 +38,9 @@ def link_messages(messages: DataFrame) -> DataFrame:
     parents = materialize(_parents(_quoted_messages(parsed)))
     ancestry = roots(parents.select(F.col("message_id").alias("node"), "parent"))
     return (
-        parsed.join(parents, "message_id", "left")
+        parsed.drop("passages")
+        .dropDuplicates(["message_id"])
+        .join(parents, "message_id", "left")
         .join(ancestry.withColumnRenamed("node", "message_id"), "message_id", "left")
         .select(
             "conv_id",
@@ -88,9 +90,9 @@ def _defused(text: Column) -> Column:
 def _parsed(messages: DataFrame) -> DataFrame:
     passage = "struct<level: int, digest: binary, weight: int>"
     parse = per_document(lambda: parse_message, f"own_text string, passages array<{passage}>")
-    distinct = messages.select("conv_id", "turn", "role", or_empty().alias("text")).distinct()
+    given = messages.select("conv_id", "turn", "role", or_empty().alias("text"))
     identity = F.md5(F.to_json(F.struct("*"))).alias("message_id")
-    parsed = distinct.select("conv_id", "turn", "role", identity, parse("text").alias("parsed"))
+    parsed = given.select("conv_id", "turn", "role", identity, parse("text").alias("parsed"))
     return scratch_table(parsed.select("*", "parsed.*").drop("parsed"), "messages")
 
 
