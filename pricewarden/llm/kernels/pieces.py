@@ -2,6 +2,7 @@
 
 import itertools
 from collections.abc import Iterator
+from operator import ne
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +18,10 @@ _LONGEST_IN_STEP = 24
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
 
-def slices(values: pa.Array, sizes: pa.Array, limit: int) -> Iterator[pa.Array]:
-    """Cut an array into runs whose ``sizes`` add up to about ``limit``."""
-    runs = np.cumsum(sizes.to_numpy(), dtype=np.int64) // limit
+def slices(values: pa.Array, limit: int) -> Iterator[pa.Array]:
+    """Cut an array of texts or lists into runs of about ``limit`` bytes or elements."""
+    measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
+    runs = np.cumsum(measure(values).to_numpy(), dtype=np.int64) // limit
     edges = [0, *(np.flatnonzero(np.diff(runs)) + 1), len(values)]
     return (values[start:stop] for start, stop in itertools.pairwise(edges))
 
@@ -27,11 +29,13 @@ def slices(values: pa.Array, sizes: pa.Array, limit: int) -> Iterator[pa.Array]:
 class PieceCodec:
     """Encodes and decodes with a merge-type model that falls back to bytes.
 
-    The library reads the model and normalises text; merging and decoding are done here.
+    The library reads the model and normalises text; merging and decoding are done here. With
+    ``verify``, every result is compared with the library's.
     """
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, verify: bool = False):
         self.library = library = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self._verify = verify
         self._byte_ids = library.piece_to_id([f"<0x{value:02X}>" for value in range(256)])
         if not all(library.is_byte(self._byte_ids)):
             raise ValueError("the model must have byte fallback")
@@ -62,7 +66,10 @@ class PieceCodec:
         segments = _binary(offsets, data).dictionary_encode()
         id_offsets, ids = _buffers(self._ids_of(segments.dictionary).take(segments.indices))
         firsts = id_offsets[np.searchsorted(offsets, text_offsets)] // 4
-        return pa.ListArray.from_arrays(firsts, ids.view(np.int32))
+        encoded = pa.ListArray.from_arrays(firsts, ids.view(np.int32))
+        if self._verify and any(map(ne, _lists(encoded), map(self.library.encode, texts))):
+            raise ValueError("the ids differ from those of the sentencepiece library")
+        return encoded
 
     def decode(self, ids: pa.ListArray) -> list[str]:
         """The text of each list of ids. Control ids are silent, and stray bytes become U+FFFD."""
@@ -74,7 +81,11 @@ class PieceCodec:
         first = np.searchsorted(spoken, edges)
         flat[spoken[first[:-1][np.diff(first) > 0]]] += len(self._pieces)
         offsets, data = _buffers(self._surfaces.take(flat))
-        return [_text(raw) for raw in _binary(offsets[edges], data).to_pylist()]
+        texts = [_text(raw) for raw in _binary(offsets[edges], data).to_pylist()]
+        expected = (self.library.decode(own) if own else "" for own in _lists(ids))
+        if self._verify and any(map(ne, texts, expected)):
+            raise ValueError("the text differs from that of the sentencepiece library")
+        return texts
 
     def _ids_of(self, segments: pa.BinaryArray) -> pa.BinaryArray:
         """The ids of each segment, as the bytes of 32-bit integers."""
@@ -120,6 +131,10 @@ class PieceCodec:
         return pa.array(inner + opening, pa.binary())
 
 
+def _lists(ids: pa.ListArray) -> Iterator[list[int]]:
+    return (own.values.to_numpy().tolist() for own in ids)
+
+
 def _text(raw: bytes) -> str:
     try:
         return raw.decode()

@@ -15,7 +15,7 @@ from pricewarden.llm.near_duplicates import near_duplicate_classes
 from pricewarden.llm.packing import unpack_segments, write_packed
 from pricewarden.llm.personal_data import fit_span_model, with_personal_spans
 from pricewarden.llm.personal_data.kinds import CERTAIN
-from pricewarden.llm.sentence_pieces import read_model, with_decoded_text, with_token_ids
+from pricewarden.llm.sentence_pieces import read_model, with_round_trip
 from pricewarden.llm.sharding import shard_of, write_shards
 from pricewarden.llm.spot_signatures import signature_classes
 from pricewarden.llm.tables import corpus_table
@@ -41,9 +41,7 @@ def near_duplicates(spark: SparkSession, folder: Folder) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, folder: Folder) -> DataFrame:
     """Encode and decode each document; return its number of ids and digests of both results."""
-    model = read_model()
-    encoded = with_token_ids(corpus_table(spark, folder, "documents"), model)
-    return with_decoded_text(encoded, model).select(
+    return with_round_trip(corpus_table(spark, folder, "documents"), read_model()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(joined("ids"), 256).alias("ids_sha256"),

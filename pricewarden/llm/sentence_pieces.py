@@ -7,11 +7,10 @@ models or user-defined symbols.
 """
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +19,7 @@ from pricewarden.llm.kernels.pieces import PieceCodec, slices
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # Batches are worked off in slices of about this many bytes or ids.
-_SLICE_SIZE = 4 << 20
+_SLICE_SIZE = 2 << 20
 
 
 def read_model(path: str | Path | None = None) -> bytes:
@@ -30,34 +29,35 @@ def read_model(path: str | Path | None = None) -> bytes:
 
 def with_token_ids(docs: DataFrame, model: bytes, verify: bool = True) -> DataFrame:
     """Add ``ids``, the whole text's ids without begin or end marks; none for null or empty text."""
-    codec = PieceCodec(model)
-
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for part in slices(batch, pc.binary_length(batch), _SLICE_SIZE):
-                texts = part.to_pylist()
-                ids = codec.encode(texts)
-                if verify and ids != pa.array(codec.library.encode(texts, num_threads=1), ids.type):
-                    raise ValueError("the ids differ from those of the sentencepiece library")
-                yield ids
-
+    codec = PieceCodec(model, verify)
+    encode = _in_slices(lambda texts: codec.encode(texts.to_pylist()), "array<int>")
     return docs.withColumn("ids", encode(or_empty()))
 
 
 def with_decoded_text(rows: DataFrame, model: bytes, verify: bool = True) -> DataFrame:
     """Add ``decoded``, the text of ``ids``; empty for null or no ids. An unknown id is an error."""
-    codec = PieceCodec(model)
+    codec = PieceCodec(model, verify)
+    decode = _in_slices(lambda ids: pa.array(codec.decode(ids), pa.string()), "string")
+    return rows.withColumn("decoded", decode(F.coalesce("ids", F.array().cast("array<int>"))))
+
 
-    @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def with_round_trip(docs: DataFrame, model: bytes, verify: bool = True) -> DataFrame:
+    """Add both ``ids`` and ``decoded``, with one Python worker per task instead of two."""
+    codec = PieceCodec(model, verify)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = codec.encode(texts.to_pylist())
+        decoded = pa.array(codec.decode(ids), pa.string())
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    both = _in_slices(there_and_back, "ids array<int>, decoded string")(or_empty())
+    return docs.withColumns({"ids": both["ids"], "decoded": both["decoded"]})
+
+
+def _in_slices(convert: Callable[[pa.Array], pa.Array], returns: str) -> Callable:
+    @F.arrow_udf(returns)
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in slices(batch, pc.list_value_length(batch), _SLICE_SIZE):
-                texts = codec.decode(part)
-                if verify:
-                    lists = (ids.values.to_numpy().tolist() for ids in part)
-                    if texts != [codec.library.decode(ids) if ids else "" for ids in lists]:
-                        raise ValueError("the text differs from that of the sentencepiece library")
-                yield pa.array(texts, pa.string())
+            yield from map(convert, slices(batch, _SLICE_SIZE))
 
-    return rows.withColumn("decoded", decode(F.coalesce("ids", F.array().cast("array<int>"))))
+    return apply

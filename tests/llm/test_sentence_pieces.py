@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pricewarden.llm.kernels.agenda import Agenda
 from pricewarden.llm.kernels.pieces import PieceCodec
 from pricewarden.llm.queries import piece_round_trip
 from pricewarden.llm.sentence_pieces import read_model, with_decoded_text, with_token_ids
@@ -51,6 +52,13 @@ def test_null_ids_decode_as_empty_and_unknown_ones_fail(spark, codec):
         codec.decode(pa.array([[32_000]], pa.list_(pa.int32())))
 
 
+def test_a_difference_from_the_library_is_an_error(monkeypatch):
+    checking = PieceCodec(read_model(), verify=True)
+    monkeypatch.setattr(Agenda, "merge_together", lambda _, characters: characters)
+    with pytest.raises(ValueError, match="differ"):
+        checking.encode(["left unmerged"])
+
+
 def test_no_rows_give_no_rows(spark):
     assert with_token_ids(documents(spark, []), read_model()).collect() == []
 
