@@ -14,7 +14,7 @@ from pricewarden.llm.decontamination import drop_contaminated
 from pricewarden.llm.near_duplicates import drop_near_duplicates
 from pricewarden.llm.personal_data import fit_span_model, redact
 from pricewarden.llm.queries import fit_outside_held_out
-from pricewarden.llm.sentence_pieces import read_model, with_decoded_text, with_token_ids
+from pricewarden.llm.sentence_pieces import read_model, with_round_trip
 from pricewarden.llm.tables import corpus_table, write_table
 from pricewarden.llm.toxicity import drop_toxic
 from pricewarden.sources.scratch import fresh_folder
@@ -46,8 +46,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each document's ``n_tokens`` and ``ids``, and whether they decode to its very text."""
-    model = read_model()
-    return with_decoded_text(with_token_ids(docs, model), model).select(
+    return with_round_trip(docs, read_model()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         "ids",
