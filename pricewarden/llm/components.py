@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewarden.functions.numeric import holds, or_zero
+from pricewarden.llm.tables import checkpointed
 from pricewarden.operators.keyed import union_all
-from pricewarden.sources.scratch import materialize
 
 
 def roots(parents: DataFrame) -> DataFrame:
@@ -19,13 +19,13 @@ def roots(parents: DataFrame) -> DataFrame:
     root takes no further step, so a few deep trees do not make all others pay for their depth.
     """
     start = {"root": F.col("parent"), "depth": F.lit(1).cast("long"), "open": F.lit(True)}
-    paths, arrived = materialize(parents.withColumns(start).select("node", *start)), []
+    paths, arrived = checkpointed(parents.withColumns(start).select("node", *start)), []
     while (climbing := paths.where("open")).count():
         above = union_all([paths, *arrived]).select(
             F.col("node").alias("root"), F.struct("root", "depth", "open").alias("above")
         )
         arrived.append(paths.where(~F.col("open")))
-        paths = materialize(
+        paths = checkpointed(
             climbing.join(above, "root", "left").select(
                 "node",
                 F.coalesce("above.root", "root").alias("root"),
@@ -47,7 +47,7 @@ def relabel(rows: DataFrame, components: DataFrame, *columns: str) -> DataFrame:
 
 def merged(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Combine components with ``later`` ones, which join only roots and lone nodes of theirs."""
-    return materialize(relabel(earlier, later, "root").unionByName(later))
+    return checkpointed(relabel(earlier, later, "root").unionByName(later))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -61,5 +61,5 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     trees = roots(ordered.groupBy("node").agg(F.min("parent").alias("parent"))).drop("depth")
     contracted = relabel(links.select("a", "b"), trees, "a", "b")
-    between = materialize(contracted.where(F.col("a") != F.col("b")))
+    between = checkpointed(contracted.where(F.col("a") != F.col("b")))
     return merged(trees, connected_components(between)) if between.count() else trees

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pricewarden.llm.components import connected_components, merged, relabel
 from pricewarden.llm.hot_keys import ROWS_PER_SALT, salted_join
-from pricewarden.sources.scratch import materialize
+from pricewarden.llm.tables import checkpointed
 
 # Keeps those of the pairs (a, b) that are similar, with all their columns.
 Verifier = Callable[[DataFrame], DataFrame]
@@ -30,7 +30,7 @@ def rare_token_index(tokens: DataFrame, threshold: float) -> DataFrame:
     little else. Return ``(bucket, id, size, room)``; ``room`` counts the set's tokens from that one
     on, which bounds the overlap with any set that it first meets there.
     """
-    shared = materialize(tokens.groupBy("token").count().where(F.col("count") > 1))
+    shared = checkpointed(tokens.groupBy("token").count().where(F.col("count") > 1))
     commonest_first = Window.partitionBy("id").orderBy(F.desc("count"), "token")
     return (
         salted_join(tokens, shared, "token", "id", counts=shared)
@@ -64,20 +64,20 @@ def link_buckets(
     members = _unsettled(relabel(index.withColumn("root", F.col("id")), known, "root"))
     last_turn = members.agg(F.coalesce(F.max("turn"), F.lit(-1))).first()[0]
     for turn in range(last_turn + 1):
-        pairs = materialize(_pairs_of_turn(members, turn, threshold))
-        links = materialize(verify(pairs).select("roots.*"))
+        pairs = checkpointed(_pairs_of_turn(members, turn, threshold))
+        links = checkpointed(verify(pairs).select("roots.*"))
         if links.count():
             found = connected_components(links)
             known = merged(known, found)
             if turn < last_turn:
-                members = materialize(relabel(members, found, "root", "anchor"))
+                members = checkpointed(relabel(members, found, "root", "anchor"))
     return known
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
     """The members of buckets with several components, each with its turn."""
-    members = materialize(members)
-    buckets = materialize(
+    members = checkpointed(members)
+    buckets = checkpointed(
         members.groupBy("bucket", "root")
         .count()
         .groupBy("bucket")
@@ -92,7 +92,7 @@ def _unsettled(members: DataFrame) -> DataFrame:
     draw = F.shiftrightunsigned(F.xxhash64("id"), 11) / 2.0**53
     turn = F.floor(F.log(float(_GROWTH), F.greatest(draw * F.col("strays"), F.lit(1.0))))
     placed = salted_join(members, buckets, "bucket", "id", counts=buckets)
-    return materialize(placed.withColumn("turn", turn))
+    return checkpointed(placed.withColumn("turn", turn))
 
 
 def _pairs_of_turn(members: DataFrame, turn: int, threshold: float) -> DataFrame:

@@ -19,9 +19,8 @@ from pricewarden.llm.kernels.alignment import banded_distance
 from pricewarden.llm.kernels.order_minhash import OrderMinHash, labelled, pack_words
 from pricewarden.llm.kernels.words import WordHasher, word_hashes
 from pricewarden.llm.linking import TOLERANCE, link_buckets, rare_token_index, with_both
-from pricewarden.llm.tables import scratch_table
+from pricewarden.llm.tables import checkpointed, scratch_table
 from pricewarden.operators.keyed import first_per_key
-from pricewarden.sources.scratch import materialize
 
 THRESHOLD = 0.8
 SKETCH = OrderMinHash()
@@ -66,7 +65,7 @@ def drop_near_duplicates(
 
     Of several rows with that id, the first by text stays. Rows without id all stay.
     """
-    contested = materialize(
+    contested = checkpointed(
         near_duplicate_classes(docs, threshold, sketch)
         .groupBy("doc_id")
         .agg(F.max(F.col("doc_id") == F.col("class_id")).alias("stays"), F.count("*").alias("rows"))
@@ -93,12 +92,12 @@ def _sifted(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _shared_buckets(originals: DataFrame) -> DataFrame:
     """``(bucket, id, leader)`` for the buckets with several texts; the leader is the first."""
     entries = originals.select("id", F.explode("keys").alias("bucket"))
-    buckets = materialize(
+    buckets = checkpointed(
         entries.groupBy("bucket")
         .agg(F.min("id").alias("leader"), F.count("*").alias("count"))
         .where(F.col("count") > 1)
     )
-    return materialize(salted_join(entries, buckets.drop("count"), "bucket", "id", counts=buckets))
+    return checkpointed(salted_join(entries, buckets.drop("count"), "bucket", "id", counts=buckets))
 
 
 def _link(texts: DataFrame, shared: DataFrame, threshold: float, sketch: OrderMinHash) -> DataFrame:
@@ -109,7 +108,7 @@ def _link(texts: DataFrame, shared: DataFrame, threshold: float, sketch: OrderMi
 
     followers = shared.where(F.col("id") != F.col("leader"))
     pairs = followers.select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-    components = connected_components(materialize(verify(materialize(pairs))))
+    components = connected_components(checkpointed(verify(checkpointed(pairs))))
 
     unsettled = words.join(_in_mixed_buckets(followers, components), "id", "left_semi")
     tokens = unsettled.select("id", _tokens("words", sketch).alias("tokens")).select(
@@ -120,14 +119,14 @@ def _link(texts: DataFrame, shared: DataFrame, threshold: float, sketch: OrderMi
 
 def _in_mixed_buckets(followers: DataFrame, components: DataFrame) -> DataFrame:
     """The ids in those buckets whose followers are not all connected."""
-    mixed = materialize(
+    mixed = checkpointed(
         relabel(followers.withColumn("root", F.col("id")), components, "root")
         .groupBy("bucket")
         .agg((F.min("root") != F.max("root")).alias("mixed"), F.count("*").alias("count"))
         .where("mixed")
     )
     inside = salted_join(followers, mixed.select("bucket"), "bucket", "id", "left_semi", mixed)
-    return materialize(inside.select("id").distinct())
+    return checkpointed(inside.select("id").distinct())
 
 
 def _aligned_pairs(

@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricewarden.sources.scratch import fresh_folder
+from pricewarden.operators.sizing import task_rows
+from pricewarden.sources.scratch import fresh_folder, materialize
 from pricewarden.sources.tables import Folder
 
 # Small row groups, sized after every few rows, keep memory low when single values take megabytes.
@@ -29,3 +30,13 @@ def write_table(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = (
 def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
     """Keep wide rows in the shared working space: smaller than a checkpoint, and read by column."""
     return write_table(rows, fresh_folder(rows.sparkSession, purpose))
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Checkpoint narrow rows, to be read by no more tasks than their number warrants.
+
+    A session's partitions are sized for the texts, while the late steps of a loop hold a few ids.
+    """
+    spark, table = rows.sparkSession, materialize(rows)
+    tasks = max(spark.sparkContext.defaultParallelism, table.count() // task_rows(spark), 2)
+    return table.coalesce(tasks)
