@@ -61,7 +61,7 @@ def similar_days_in_asset_class(
     """Find precedents: for every price, the most similar days of any fund in its asset class.
 
     At every size, a class is cut into cells that are searched side by side. A day looks into the
-    other cells within ``reach`` times its farthest neighbour at home. The default finds some 99% of
+    other cells within ``reach`` times its farthest neighbour at home. The default finds over 95% of
     the true neighbours, and 1 finds all.
     """
     points = _points(spark, source, "asset_class").drop("fund_id").rows()
