@@ -1,7 +1,7 @@
 """Finding benchmark questions and answers in training documents.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. A window
-is 13 consecutive words of a benchmark text, or all of a shorter one. All windows go into one
+is 13 consecutive words of a benchmark text, or all of a shorter one. All texts go into one
 Aho-Corasick automaton, which reads each document once; documents are never shuffled.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewarden.llm.columns import or_empty, per_document
-from pricewarden.llm.kernels.automaton import build_automaton, scan
+from pricewarden.llm.kernels.automaton import WindowFinder, build_finder
 from pricewarden.llm.tables import scratch_table
 
 _SPANS = "array<struct<start: int, end: int, first_word: int, end_word: int>>"
@@ -24,14 +24,14 @@ class Rule(NamedTuple):
     """A document is contaminated if at least one word in ``one_in`` lies in a benchmark window.
 
     ``fields`` names the benchmark's text columns, such as a question and an answer. An automaton
-    takes some 500 bytes of memory per byte of benchmark, so one holds at most ``max_bytes`` (or
+    takes some 25 bytes of memory per byte of benchmark, so one holds at most ``max_bytes`` (or
     one longer text). A larger benchmark is matched in several passes, with the same result.
     """
 
     window: int = 13
     one_in: int = 20
     fields: Sequence[str] = ("text",)
-    max_bytes: int = 512 << 10
+    max_bytes: int = 12 << 20
 
 
 DEFAULT_RULE = Rule()
@@ -78,15 +78,16 @@ def _findings(rule: Rule) -> dict[str, Column]:
 def _scanned(docs: DataFrame, benchmark: DataFrame, rule: Rule) -> DataFrame:
     """Each document as a struct ``row``, with its ``hits``."""
 
-    def extend(automaton, given: dict) -> dict:
+    def extend(finder: WindowFinder, given: dict) -> dict:
         earlier = given["hits"] or {"spans": [], "item_ids": []}
         ranges = [(span["first_word"], span["end_word"]) for span in earlier["spans"]]
-        hits = scan(automaton, given["text"], ranges)
+        hits = finder.scan(given["text"], ranges)
         return hits | {"item_ids": sorted({*hits["item_ids"], *earlier["item_ids"]})}
 
     def matched(rows: DataFrame, items: list[tuple]) -> DataFrame:
-        shared = docs.sparkSession.sparkContext.broadcast(build_automaton(items, rule.window))
-        hits = per_document(lambda: partial(extend, shared.value), _HITS)
+        # As a plain tuple it can be unpickled by executors that do not have this package.
+        shared = docs.sparkSession.sparkContext.broadcast(tuple(build_finder(items, rule.window)))
+        hits = per_document(lambda: partial(extend, WindowFinder(*shared.value)), _HITS)
         return rows.withColumn("hits", hits(F.struct(or_empty("row.text").alias("text"), "hits")))
 
     blocks = _blocks(benchmark, rule)

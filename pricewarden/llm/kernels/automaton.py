@@ -1,7 +1,17 @@
-"""Finding windows of benchmark words in a text with one Aho-Corasick automaton."""
+"""Finding windows of benchmark words in a text with one Aho-Corasick automaton.
 
-from collections import defaultdict
-from collections.abc import Iterable
+Two things keep the automaton small. It spells each word as one to four bytes, by the word's rank in
+the benchmark. And it holds each text once, cut into pieces of just over half a window, instead of
+once per window: wherever a window starts, it covers a whole piece. The windows around a piece that
+is found are then looked up by their digests.
+"""
+
+import hashlib
+import sys
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from itertools import repeat
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -10,44 +20,106 @@ import numpy as np
 _FOLDED = bytes(
     value if value > 127 or chr(value).isalnum() else ord(" ") for value in range(256)
 ).lower()
+_UNKNOWN_WORD = "\0"
+_DIGEST = np.dtype("S16")
+
+# The first word of a stretch, and the word after its last.
+Range = tuple[int, int]
+
+
+class WindowFinder(NamedTuple):
+    """The automaton of pieces, the sorted ``digests`` of all windows, and the text of each."""
+
+    window: int
+    letters: dict[bytes, str]
+    automaton: ahocorasick.Automaton
+    digests: np.ndarray
+    owners: np.ndarray
+    item_ids: list[str | None]
 
+    def scan(self, text: str, earlier: Sequence[Range] = ()) -> dict:
+        """Scan a text once and merge what is hit with ``earlier`` ranges of its words."""
+        raw = text.encode()
+        folded = raw.translate(_FOLDED)
+        words = folded.split()
+        candidates = self._candidates(words)
+        found, item_ids = self._confirmed(words, candidates) if candidates else ([], set())
+        ranges = sorted([*earlier, *found])
+        return {
+            "n_words": len(words),
+            "spans": _in_original(raw, folded, np.array(ranges)) if ranges else [],
+            "item_ids": sorted(item_ids - {None}),
+        }
 
-def build_automaton(items: Iterable[tuple[str | None, str]], window: int) -> ahocorasick.Automaton:
-    """Map each window of the ``(item id, text)`` pairs to its number, width and item ids."""
-    owners = defaultdict(set)
-    for item_id, text in items:
-        words = text.encode().translate(_FOLDED).split()
-        for start in range(max(len(words) - window, 0) + bool(words)):
-            owners[_spaced(words[start : start + window])].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for number, (pattern, item_ids) in enumerate(owners.items()):
-        automaton.add_word(pattern, (number, pattern.count(" ") - 1, tuple(item_ids - {None})))
+    def _candidates(self, words: list[bytes]) -> list[Range]:
+        """Each occurrence of a piece or short text, and each window that covers a piece."""
+        spelled = _spelled(words, self.letters)
+        line = spelled.decode("latin-1")
+        matches = list(self.automaton.iter(line)) if len(self.automaton) else []
+        if not matches:
+            return []
+        words_so_far = np.cumsum(np.frombuffer(spelled, np.uint8) >> 6 != 2)
+        candidates = set()
+        for last, width in matches:
+            end = int(words_so_far[last])
+            candidates.add((end - width, end))
+            if width == _piece_width(self.window):
+                latest = min(end - width, len(words) - self.window)
+                starts = range(max(end - self.window, 0), latest + 1)
+                candidates.update((start, start + self.window) for start in starts)
+        return list(candidates)
+
+    def _confirmed(self, words: list[bytes], candidates: list[Range]) -> tuple[list[Range], set]:
+        """The candidates that are windows of the benchmark, and the ids of their items."""
+        digests = np.array([_digest(words[first:end]) for first, end in candidates], _DIGEST)
+        lows, highs = (self.digests.searchsorted(digests, side) for side in ("left", "right"))
+        hit = np.flatnonzero(lows < highs)
+        runs = set(zip(lows[hit], highs[hit], strict=True))
+        item_ids = {self.item_ids[owner] for low, high in runs for owner in self.owners[low:high]}
+        return [candidates[at] for at in hit], item_ids
+
+
+def build_finder(items: Sequence[tuple[str | None, str]], window: int) -> WindowFinder:
+    """Index the windows of the ``(item id, text)`` pairs."""
+    ranked = Counter(word for _, text in items for word in _words(text)).most_common()
+    letters = {word: chr(1 + rank % sys.maxunicode) for rank, (word, _) in enumerate(ranked)}
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+    packed, windows_per_text = bytearray(), []
+    for _, text in items:
+        words = _words(text)
+        for piece in _pieces(words, window):
+            automaton.add_word(_spelled(piece, letters).decode("latin-1"), len(piece))
+        starts = range(max(len(words) - window, 0) + bool(words))
+        packed += b"".join(_digest(words[start : start + window]) for start in starts)
+        windows_per_text.append(len(starts))
     automaton.make_automaton()
-    return automaton
-
-
-def scan(automaton: ahocorasick.Automaton, text: str, earlier: list[tuple[int, int]]) -> dict:
-    """Scan a text once and merge what is hit with ``earlier`` ranges of its words."""
-    raw = text.encode()
-    folded = raw.translate(_FOLDED)
-    words = folded.split()
-    line, ranges, windows = _spaced(words), list(earlier), {}
-    counted_to = words_before = 0
-    for last, (number, width, item_ids) in automaton.iter(line) if len(automaton) else ():
-        words_before += line.count(" ", counted_to, last)
-        counted_to = last
-        ranges.append((words_before - width, words_before))
-        windows[number] = item_ids
-    return {
-        "n_words": len(words),
-        "spans": _in_original(raw, folded, np.array(sorted(ranges))) if ranges else [],
-        "item_ids": sorted(set().union(*windows.values())),
-    }
-
-
-def _spaced(words: list[bytes]) -> str:
-    """One character per byte, with a space around each word so that only whole words match."""
-    return f" {b' '.join(words).decode('latin-1')} "
+    digests = np.frombuffer(packed, _DIGEST)
+    owners = np.repeat(np.arange(len(items), dtype=np.int32), windows_per_text)
+    order, item_ids = np.argsort(digests), [item_id for item_id, _ in items]
+    return WindowFinder(window, letters, automaton, digests[order], owners[order], item_ids)
+
+
+def _piece_width(window: int) -> int:
+    return (window + 1) // 2
+
+
+def _pieces(words: list[bytes], window: int) -> Iterator[list[bytes]]:
+    """Consecutive full pieces of a text; one that is shorter than a window stays whole."""
+    width = _piece_width(window) if len(words) >= window else max(len(words), 1)
+    return (words[end - width : end] for end in range(width, len(words) + 1, width))
+
+
+def _spelled(words: list[bytes], letters: dict[bytes, str]) -> bytes:
+    """One letter per word, in UTF-8, so that a match starts and ends with a whole word."""
+    return "".join(map(letters.get, words, repeat(_UNKNOWN_WORD))).encode(errors="surrogatepass")
+
+
+def _words(text: str) -> list[bytes]:
+    return text.encode().translate(_FOLDED).split()
+
+
+def _digest(words: list[bytes]) -> bytes:
+    return hashlib.blake2b(b" ".join(words), digest_size=_DIGEST.itemsize).digest()
 
 
 def _in_original(raw: bytes, folded: bytes, ranges: np.ndarray) -> list[tuple[int, ...]]:

@@ -1,10 +1,14 @@
 import hashlib
+import pickle
 import re
 import string
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from pricewarden.llm.decontamination import Rule, drop_contaminated, with_benchmark_hits
+from pricewarden.llm.kernels.automaton import build_finder
 from pricewarden.llm.queries import benchmark_contamination
 from pricewarden.sources.tables import literal_table
 from tests.llm.corpus import ODD_TEXTS, documents, keeps_other_columns, prose
@@ -59,6 +63,34 @@ def test_hits_equal_those_of_a_plain_search(spark, max_bytes):
         assert all(words_of(passage[0]) and words_of(passage[-1]) for passage in quoted)
 
 
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.text("abé", max_size=14), max_size=4), st.text("abéx"), st.integers(1, 6))
+def test_the_pieces_lose_no_window_of_any_width(items, text, window):
+    hit, ids = set(), set()
+    for number, item in enumerate(items):
+        width = min(window, len(item))
+        for start in range(len(text) - width + 1):
+            if item and text[start : start + width] in item:
+                hit.update(range(start, start + width))
+                ids.add(str(number))
+    finder = build_finder([(str(n), " ".join(item)) for n, item in enumerate(items)], window)
+    found = finder.scan(" ".join(text))
+    assert {n for *_, first, end in found["spans"] for n in range(first, end)} == hit
+    assert found["item_ids"] == sorted(ids)
+
+
+def test_a_benchmark_of_many_different_words_makes_a_small_automaton():
+    words = [f"word{n}" for n in range(100_000)]
+    items = [(str(n), " ".join(words[n : n + 50])) for n in range(0, len(words), 50)]
+    shipped = pickle.dumps(build_finder(items, 13))
+    assert len(shipped) < 25 * sum(len(text) for _, text in items)
+    finder = pickle.loads(shipped)
+    for start in range(0, len(words) - 13, 97):
+        owners = [str(start - start % 50)] if start % 50 + 13 <= 50 else []
+        assert finder.scan(" ".join(words[start : start + 13]))["item_ids"] == owners
+        assert finder.scan(" ".join(words[start : start + 12]))["spans"] == []
+
+
 def test_a_twentieth_is_enough_to_be_dropped(spark):
     schema = "item_id string, question string, answer string"
     benchmark = literal_table(spark, [("q1", "Which river?", "The Loire")], schema)
