@@ -192,7 +192,8 @@ STORED = {
     ),
     AWAITED_FINDINGS: Table(["anomaly_id"], _struct(anomaly_id=LONG, price_date=DATE)),
     ACCEPTED_REPLIES: Table(
-        ["anomaly_id"], _struct(anomaly_id=LONG, reply_id=LONG, received_at=TIMESTAMP)
+        ["anomaly_id"],
+        _struct(anomaly_id=LONG, price_date=DATE, reply_id=LONG, received_at=TIMESTAMP),
     ),
     REPLY_ARRIVALS: Table(
         ["reply_id"], _struct(reply_id=LONG, anomaly_id=LONG, received_at=TIMESTAMP)
@@ -230,6 +231,8 @@ LAYOUTS = {
     FINDINGS: Layout("price_date", MONTH, ["is_breach IS NOT TRUE", "-risk_score"]),
     HOURLY_BREACHES: Layout("hour_start", MONTH, ["hour_start"]),
     WATCHED_FINDINGS: Layout("created_at", MONTH, ["answered", "anomaly_id"]),
+    ACCEPTED_REPLIES: Layout("price_date", MONTH, ["anomaly_id"]),
+    REQUESTED_REPLIES: _BY_ARRIVAL,
     **dict.fromkeys([LIVE_PRICES, LIVE_FEATURE_INPUTS, LIVE_FEATURES], _BY_PRICE_DATE),
     **dict.fromkeys(
         [REJECTED_MESSAGES, BREACH_ALERTS, Z_ALERTS, COUNTED_MESSAGES, REPLY_ARRIVALS], _BY_ARRIVAL

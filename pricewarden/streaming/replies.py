@@ -49,7 +49,7 @@ def stream_rationales(spark: SparkSession, source: Source, pace: Pace = CATCH_UP
         best = first_per_key(parsed, [regrouped("anomaly_id")], [is_usable().desc(), *REPLY_ORDER])
         best = materialize(best.where(is_usable()))
         if store.exists(ACCEPTED_REPLIES):
-            accepted = store[ACCEPTED_REPLIES]
+            accepted = around(store, ACCEPTED_REPLIES, best, "price_date")
             best = materialize(improvements(best, accepted, ["anomaly_id"], REPLY_ORDER, lt))
         findings = matching(around(store, FINDINGS, best, "price_date"), best, ["anomaly_id"])
         texts = best.select("anomaly_id", *stored_texts())

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pricewarden import Store, jobs
 from pricewarden.plans.loading.duckdb_sql import REJECTED_MESSAGES as REJECTED_SQL
 from pricewarden.sources.schemas import (
+    ACCEPTED_REPLIES,
     COUNTED_MESSAGES,
     FINDINGS,
     FUNDS,
@@ -22,7 +23,7 @@ from pricewarden.sources.schemas import (
 )
 from pricewarden.streaming import duckdb_sql
 from pricewarden.streaming.batches import Pace
-from tests.one_fund import message, one_fund
+from tests.one_fund import day, message, one_fund, reply
 from tests.support import assert_same_rows, by_key, run_sql, table_rows, write_rows, write_tables
 
 ONE_BY_ONE = Pace(files_per_batch=1)
@@ -139,6 +140,29 @@ def test_a_long_stream_rewrites_only_the_days_and_hours_that_it_touches(spark, t
     assert sorted(row.messages for row in hours.collect()) == [1] * 11 + [6]
 
 
+def test_a_late_reply_rewrites_only_the_month_of_its_finding(spark, tmp_path):
+    def run(name: str, *replies: dict) -> dict[int, str]:
+        write_rows(tmp_path / f"{MODEL_REPLIES}.parquet" / name, MODEL_REPLIES, list(replies))
+        answered = jobs.stream_rationales(spark, store).collect()
+        store.compact(ACCEPTED_REPLIES)
+        return {row.anomaly_id: row.llm_rationale for row in answered}
+
+    escalated = {"fund_id": 1, "risk_score": 99.0, "is_breach": True}
+    findings = [escalated | {"anomaly_id": n, "price_date": day(20 * n)} for n in (1, 2)]
+    write_rows(tmp_path / f"{FINDINGS}.parquet", FINDINGS, findings)
+    write_rows(tmp_path / f"{FUNDS}.parquet", FUNDS, one_fund()[FUNDS])
+    store = Store(spark, tmp_path / "store", tmp_path)
+    # The replies are made up for the test.
+    run("start", reply(1, "first"), reply(2, "second"))
+    before = store.periods(ACCEPTED_REPLIES)
+    assert run("late", reply(2, "earlier") | {"reply_id": 0}) == {1: "first", 2: "earlier"}
+    after = store.periods(ACCEPTED_REPLIES)
+    assert {month: after[month] == before[month] for month in after} == {
+        "2024-01": True,
+        "2024-02": False,
+    }
+
+
 def test_features_look_back_as_far_as_a_sparse_history_needs(spark, tmp_path):
     daily = [message(n, n, 0.01 * (n % 7)) for n in range(300)]
     weekly = [row | {"fund_id": 2, "feed_id": 1000 + row["feed_id"]} for row in daily[::7]]
