@@ -12,6 +12,7 @@ from pricewarden.operators.features import of_known_funds
 from pricewarden.operators.keyed import attach
 from pricewarden.operators.ordering import number_rows
 from pricewarden.plans.detection.scoring import scored_prices
+from pricewarden.session import together
 from pricewarden.sources.schemas import (
     DETECTION_REPORT,
     DROPPED_FINDINGS,
@@ -43,11 +44,7 @@ def detect_anomalies(
     scored = scored_prices(store[PRICES], store[FUNDS], _COPIED_FROM_PRICE, stored_features)
     flagged = scored.where(F.col("is_statistical_flag") | F.col("is_breach"))
     flagged = materialize(with_defaults(flagged, FINDINGS))
-    _raise_new(store, flagged)
-
-    counts = flagged.rollup("fund_id").agg(F.count("*").alias("flagged"))
-    total = store.replace(DETECTION_REPORT, counts).where(F.col("fund_id").isNull()).first()
-    log.info("%d prices flagged", total.flagged if total else 0)
+    together(spark, lambda: _raise_new(store, flagged), lambda: _report(store, flagged))
     return flagged.select(
         "nav_id",
         *FUND_DAY,
@@ -120,6 +117,12 @@ def rescore_findings(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _report(store: Store, flagged: DataFrame) -> None:
+    counts = flagged.rollup("fund_id").agg(F.count("*").alias("flagged"))
+    total = store.replace(DETECTION_REPORT, counts).where(F.col("fund_id").isNull()).first()
+    log.info("%d prices flagged", total.flagged if total else 0)
+
+
 def _raise_new(store: Store, candidates: DataFrame) -> DataFrame:
     known = store[FINDINGS].select("nav_id").dropna().distinct()
     unseen = candidates.join(known, "nav_id", "left_anti")

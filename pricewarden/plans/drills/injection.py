@@ -15,6 +15,7 @@ from pricewarden.operators.keyed import union_all, updated
 from pricewarden.operators.ordering import so_far
 from pricewarden.operators.sizing import checked_broadcast
 from pricewarden.plans.drills.planning import unmatched_plan_entries
+from pricewarden.session import together
 from pricewarden.sources.schemas import (
     APPLIED_ENTRIES,
     ERROR_PLAN,
@@ -73,9 +74,12 @@ def inject_errors(spark: SparkSession, source: Source) -> DataFrame:
         touched, changes = store[PRICES], literal_table(spark, [], "nav_id long, plan_idx long")
     else:
         label, tables = f"plan_{fingerprint or 0}", {ERROR_PLAN: plan, PRICES: store[PRICES]}
-        store.replace(UNMATCHED_ENTRIES, unmatched_plan_entries(spark, tables))
-        changes = store.replace(PLANTED_ERRORS, planned_changes(plan, tables[PRICES]))
-        store.append(APPLIED_ENTRIES, plan.withColumn("label", F.lit(label)))
+        changes, *_ = together(
+            spark,
+            lambda: store.replace(PLANTED_ERRORS, planned_changes(plan, tables[PRICES])),
+            lambda: store.replace(UNMATCHED_ENTRIES, unmatched_plan_entries(spark, tables)),
+            lambda: store.append(APPLIED_ENTRIES, plan.withColumn("label", F.lit(label))),
+        )
         touched = store.update(PRICES, _labelled(changes), label)
     return touched.join(changes.select("nav_id", "plan_idx"), "nav_id").select(
         "nav_id",

@@ -8,6 +8,7 @@ from pricewarden.functions.text import names_that_hold
 from pricewarden.operators.defaults import with_defaults
 from pricewarden.operators.keyed import last_per_key
 from pricewarden.operators.ordering import number_rows
+from pricewarden.session import together
 from pricewarden.sources.schemas import FUND_FACTS, FUND_FEED, FUNDS, REJECTED_FUNDS
 from pricewarden.sources.store import Store
 from pricewarden.sources.tables import Source
@@ -24,9 +25,16 @@ def load_funds(spark: SparkSession, source: Source) -> DataFrame:
     is_valid = F.size("reasons") == 0
 
     rejected = records.where(~is_valid).groupBy(records.columns).agg(F.count("*").alias("copies"))
-    store.append_new(REJECTED_FUNDS, rejected)
+    _, appended = together(
+        spark,
+        lambda: store.append_new(REJECTED_FUNDS, rejected),
+        lambda: _append_funds(store, records.where(is_valid)),
+    )
+    return appended
 
-    latest = last_per_key(records.where(is_valid), ["fund_name"], ["received_at", "record_id"])
+
+def _append_funds(store: Store, records: DataFrame) -> DataFrame:
+    latest = last_per_key(records, ["fund_name"], ["received_at", "record_id"])
     unseen = latest.select("record_id", *FUND_FACTS).join(store[FUNDS], "fund_name", "left_anti")
     numbered = number_rows(unseen, ["record_id"], "fund_id", store.next_id(FUNDS))
     appended = store.append(FUNDS, with_defaults(numbered, FUNDS))

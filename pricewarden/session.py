@@ -1,7 +1,9 @@
-"""The Spark settings that the jobs are tuned for."""
+"""The Spark settings that the jobs are tuned for, and running actions at the same time."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -26,3 +28,14 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run independent actions at once, so that each fills the cores that the others leave idle.
+
+    They keep the caller's job group and pool. All are waited for before the first error is raised,
+    so nothing is still writing when a job is retried. No two may write to the same table.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

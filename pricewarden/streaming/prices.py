@@ -10,6 +10,7 @@ from pricewarden.operators.features import with_features
 from pricewarden.operators.groups import Groups
 from pricewarden.operators.messages import ARRIVAL_ORDER, rejected_messages, winning_messages
 from pricewarden.policy import PEAK_ROWS
+from pricewarden.session import together
 from pricewarden.sources.schemas import (
     FEATURE_COLUMNS,
     FUND_DAY,
@@ -41,8 +42,11 @@ def stream_load_prices(spark: SparkSession, source: Source, pace: Pace = CATCH_U
     store = Store.of(spark, source)
 
     def apply(batch: DataFrame) -> None:
-        append_unseen(store, REJECTED_MESSAGES, rejected_messages(batch, store[FUNDS]))
-        _merge_prices(store, LIVE_PRICES, winning_messages(batch, store[FUNDS]))
+        together(
+            spark,
+            lambda: append_unseen(store, REJECTED_MESSAGES, rejected_messages(batch, store[FUNDS])),
+            lambda: _merge_prices(store, LIVE_PRICES, winning_messages(batch, store[FUNDS])),
+        )
 
     pace.run(store, "load_prices", pace.follow(store, PRICE_FEED), apply)
     store.create(LIVE_PRICES)
