@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import re
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator
 
 # Quote marks at the start of a line; each ">" is one level.
@@ -18,24 +19,30 @@ def parse_message(text: str) -> dict:
     """Return ``own_text``, and ``passages`` as distinct (level, digest, weight); level 0 is own.
 
     A passage is a sentence, reduced to its case-folded words. Its digest therefore survives the
-    re-wrapping, indenting and trimming that quoting does. Its weight is its length.
+    re-wrapping, indenting and trimming that quoting does. Its weight is its length. ``wholes``
+    describes all words of each level in the same way.
     """
-    lines = list(_levelled_lines(text))
-    own_parts, passages = [], {}
-    for level, run in itertools.groupby(lines, key=lambda line: line[0]):
+    own_parts, sentences = [], defaultdict(list)
+    for level, run in itertools.groupby(_levelled_lines(text), key=lambda line: line[0]):
         block = [content for _, content in run]
         if not level:
             own_parts.append("\n".join(block).strip("\r\n"))
         folded = unicodedata.normalize("NFKC", "\n".join(map(str.strip, block))).casefold()
         for sentence in _PASSAGE_END.split(folded):
             if words := " ".join(_WORD.findall(sentence)).encode():
-                passages[level, hashlib.blake2b(words, digest_size=12).digest()] = len(words)
+                sentences[level].append(words)
+    levels = sentences.items()
     return {
         "own_text": "\n\n".join(part for part in own_parts if part.strip()),
-        "passages": [(level, digest, weight) for (level, digest), weight in passages.items()],
+        "wholes": [_passage(level, b" ".join(said)) for level, said in levels],
+        "passages": [_passage(level, one) for level, said in levels for one in dict.fromkeys(said)],
     }
 
 
+def _passage(level: int, words: bytes) -> tuple[int, bytes, int]:
+    return level, hashlib.blake2b(words, digest_size=12).digest(), len(words)
+
+
 def _levelled_lines(text: str) -> Iterator[tuple[int, str]]:
     """Each line's quote level and content, without the attributions that lead into a quote."""
     marks = [_MARKS.match(line) for line in text.split("\n")]

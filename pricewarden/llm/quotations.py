@@ -12,8 +12,9 @@ from pricewarden.llm.columns import or_empty, per_document
 from pricewarden.llm.components import roots
 from pricewarden.llm.hot_keys import salted_join
 from pricewarden.llm.kernels.quotes import parse_message
-from pricewarden.llm.tables import scratch_table
+from pricewarden.llm.tables import checkpointed, scratch_table
 from pricewarden.operators.ordering import LongSeries
+from pricewarden.operators.sizing import checked_lookup
 from pricewarden.sources.scratch import materialize
 
 PART_TURNS = 256
@@ -26,10 +27,11 @@ def link_messages(messages: DataFrame) -> DataFrame:
     """Return each message without its quotes, with its place in a tree of replies.
 
     The columns are ``conv_id, turn, role, text, message_id, parent_id, parent_turn, root_id,
-    depth``. A quoted passage belongs to the first message of the same ``conv_id`` that has it as
-    its own text, if that has a smaller turn. At each quote level, the message with the most quoted
-    text wins, the later one on ties. The parent is the winner of the shallowest level. A message
-    that quotes nothing known may still get a parent from the nested quotes of a reply to it.
+    depth``. A quote belongs to the first message of the same ``conv_id`` whose whole own text it
+    is, if that has a smaller turn. Otherwise each of its sentences is traced in the same way, and
+    the message with the most quoted text wins, the later one on ties. The parent is the winner of
+    the shallowest quote level. A message that quotes nothing known may still get a parent from the
+    nested quotes of a reply to it.
 
     Null text is empty, and null ``conv_id`` is a place of its own. A message without turn stands
     alone. Repeated rows count once. Other columns are ignored, and no rows give no rows.
@@ -88,8 +90,8 @@ def _defused(text: Column) -> Column:
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
-    passage = "struct<level: int, digest: binary, weight: int>"
-    parse = per_document(lambda: parse_message, f"own_text string, passages array<{passage}>")
+    kind = "array<struct<level: int, digest: binary, weight: int>>"
+    parse = per_document(lambda: parse_message, f"own_text string, wholes {kind}, passages {kind}")
     given = messages.select("conv_id", "turn", "role", or_empty().alias("text"))
     identity = F.md5(F.to_json(F.struct("*"))).alias("message_id")
     parsed = given.select("conv_id", "turn", "role", identity, parse("text").alias("parsed"))
@@ -97,21 +99,30 @@ def _parsed(messages: DataFrame) -> DataFrame:
 
 
 def _quoted_messages(parsed: DataFrame) -> DataFrame:
-    """For each message and quote level, the ``origin``: the turn and id of the message quoted."""
-    passage = F.unhex(F.md5(F.concat_ws(":", F.hex("digest"), F.col("conv_id").cast("string"))))
-    passages = (
-        parsed.where(F.col("turn").isNotNull())
-        .select("conv_id", "turn", "message_id", F.inline("passages"))
-        .select(passage.alias("passage"), "turn", "message_id", "level", "weight")
-    )
-    origins = (
-        passages.where(F.col("level") == 0)
-        .groupBy("passage")
-        .agg(F.min(F.struct("turn", "message_id")).alias("origin"))
-    )
+    """For each message and quote level, the ``origin``: the turn and id of the message quoted.
+
+    Mail programs quote in full, which takes one row to match. Sentences are shuffled only for the
+    places in which a quote was trimmed or has no known original.
+    """
+    dated = parsed.where(F.col("turn").isNotNull()).withColumn("place", F.xxhash64("conv_id"))
+    wholes = _passages(dated, "wholes")
+    quotes = checkpointed(_traced(wholes, wholes).drop("weight").distinct())
+    in_full = quotes.where(F.col("origin").isNotNull()).drop("place")
+    trimmed = quotes.where(F.col("origin").isNull())
+    places = checked_lookup(trimmed.select("place").distinct())
+    if places is None:
+        return in_full
+    return in_full.unionByName(_by_sentences(trimmed, dated.join(places, "place", "left_semi")))
+
+
+def _by_sentences(trimmed: DataFrame, messages: DataFrame) -> DataFrame:
+    """The origin of most of each trimmed quote's text."""
+    levels = trimmed.groupBy("message_id").agg(F.collect_set("level").alias("levels"))
+    quoting = messages.dropDuplicates(["message_id"]).join(levels, "message_id")
+    wanted = F.filter("passages", lambda passage: F.array_contains("levels", passage.level))
     return (
-        salted_join(passages.where(F.col("level") > 0), origins, "passage", "message_id")
-        .where(F.col("origin.turn") < F.col("turn"))
+        _traced(_passages(quoting, wanted), _passages(messages, "passages"))
+        .where(F.col("origin").isNotNull())
         .groupBy("message_id", "level", "origin")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("message_id", "level")
@@ -119,6 +130,25 @@ def _quoted_messages(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _passages(messages: DataFrame, listed: Column | str) -> DataFrame:
+    """One row per listed passage, under a key that matches within its ``conv_id`` alone."""
+    passage = F.unhex(F.md5(F.concat_ws(":", F.hex("digest"), F.col("conv_id").cast("string"))))
+    rows = messages.select("conv_id", "place", "turn", "message_id", F.inline(listed))
+    return rows.withColumn("passage", passage).drop("conv_id", "digest")
+
+
+def _traced(quoted: DataFrame, written: DataFrame) -> DataFrame:
+    """Give each quoted passage the ``origin`` that wrote it first; null unless that was earlier."""
+    firsts = (
+        written.where(F.col("level") == 0)
+        .groupBy("passage")
+        .agg(F.min(F.struct("turn", "message_id")).alias("first"))
+    )
+    met = salted_join(quoted.where(F.col("level") > 0), firsts, "passage", "message_id", "left")
+    origin = F.when(F.col("first.turn") < F.col("turn"), F.col("first"))
+    return met.select("place", "message_id", "level", "weight", origin.alias("origin"))
+
+
 def _parents(quoted: DataFrame) -> DataFrame:
     """Choose each message's parent; its own quotes come before what its replies say about it."""
     inwards = Window.partitionBy("message_id").orderBy("level")

@@ -65,6 +65,22 @@ def test_replies_are_linked_by_what_they_quote(spark):
     )
 
 
+def test_a_full_quote_finds_a_message_that_only_repeats_earlier_sentences(spark):
+    rows = [
+        (1, 0, "user", "The build fails. It worked last week."),
+        (1, 1, "user", "Any news? Thanks."),
+        (1, 2, "user", "The build fails. Any news?"),
+        *[(1, 3, "assistant", "> The build fails.\nWhich one?\n> Any\n> news?\nNot yet.")] * 600,
+    ]
+    found = rows_of(link_messages(messages(spark, rows)))
+    assert sorted((row["turn"], row["parent_turn"]) for row in found) == [
+        (0, None),
+        (1, None),
+        (2, None),
+        (3, 2),
+    ]
+
+
 def test_a_huge_conversation_goes_on_in_parts(spark):
     replies = [(1, n, "user", f"> {QUESTION}\nReply {n}") for n in range(1, 1000)]
     linked = link_messages(messages(spark, [(1, 0, "user", QUESTION), *replies]))
