@@ -13,7 +13,7 @@ from pricewarden.llm.components import roots
 from pricewarden.llm.hot_keys import salted_join
 from pricewarden.llm.kernels.quotes import parse_message
 from pricewarden.llm.tables import checkpointed, scratch_table
-from pricewarden.operators.ordering import LongSeries
+from pricewarden.operators.groups import Groups
 from pricewarden.operators.sizing import checked_lookup
 from pricewarden.sources.scratch import materialize
 
@@ -63,14 +63,15 @@ def build_conversations(linked: DataFrame, part_turns: int = PART_TURNS) -> Data
 
     Return ``conv_id, root_id, part``, the arrays ``turns`` and ``parent_turns``, the greatest
     ``depth`` and the ``chat`` in ChatML. A conversation goes on in further parts after every
-    ``part_turns`` messages, so none is held whole by one task. A null role reads "unknown".
+    ``part_turns`` messages, and a hot one is ordered across tasks. A null role reads "unknown".
     """
-    in_order = LongSeries("root_id", ["turn", "message_id"]).positions(linked, "position")
+    in_order = Groups.split(linked, "root_id").with_position(["turn", "message_id"], "position")
     role = F.regexp_replace(F.coalesce("role", F.lit("unknown")), r"\s+", " ")
     said = F.format_string(_TURN, _defused(role), _defused(F.col("text"))).alias("said")
     gathered = F.sort_array(F.collect_list(F.struct("position", "turn", "parent_turn", said)))
     return (
-        in_order.withColumn("part", F.floor(F.col("position") / part_turns))
+        in_order.rows()
+        .withColumn("part", F.floor(F.col("position") / part_turns))
         .groupBy("conv_id", "root_id", "part")
         .agg(gathered.alias("messages"), F.max("depth").alias("depth"))
         .select(

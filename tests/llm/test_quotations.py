@@ -81,7 +81,7 @@ def test_a_full_quote_finds_a_message_that_only_repeats_earlier_sentences(spark)
     ]
 
 
-def test_a_huge_conversation_goes_on_in_parts(spark):
+def test_a_huge_conversation_goes_on_in_parts(spark, any_groups):
     replies = [(1, n, "user", f"> {QUESTION}\nReply {n}") for n in range(1, 1000)]
     linked = link_messages(messages(spark, [(1, 0, "user", QUESTION), *replies]))
     parts = by_key(build_conversations(linked, part_turns=300), "part")
