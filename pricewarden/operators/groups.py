@@ -43,10 +43,16 @@ class Groups:
     size: int = 0
 
     @classmethod
-    def split(cls, rows: DataFrame, key: str, sized_by: DataFrame | None = None) -> "Groups":
-        """Find the hot keys. ``sized_by`` is a cheaper table whose keys are about as frequent."""
+    def split(
+        cls, rows: DataFrame, key: str, sized_by: DataFrame | None = None, limit: int | None = None
+    ) -> "Groups":
+        """Find the keys with more rows than ``limit``, which by default is what a task is given.
+
+        ``sized_by`` is a cheaper table whose keys are about as frequent.
+        """
+        limit = limit or task_rows(rows.sparkSession)
         keyed = (rows if sized_by is None else sized_by).where(F.col(key).isNotNull())
-        large = keyed.rollup(key).count().where(F.col("count") > task_rows(rows.sparkSession))
+        large = keyed.rollup(key).count().where(F.col("count") > limit)
         # The rollup's grand total comes under the null key, which sorts first.
         listed = dict(large.orderBy(key).take(LISTED_KEYS + 2))
         size = listed.pop(None, 0)

@@ -55,8 +55,9 @@ def grouped(result: DataFrame | Iterable[dict], key: str) -> dict[object, Rows]:
 
 def run_sql(folder: str, statement: str) -> Rows:
     with duckdb.connect() as connection:
-        for name in INPUTS:
-            connection.read_parquet(f"{folder}/{name}.parquet").create(name)
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in statement:
+                connection.read_parquet(str(path)).create(path.stem)
         result = connection.sql(statement)
         return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
 
