@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from pricewarden.llm.columns import joined, or_empty
 from pricewarden.llm.decontamination import with_benchmark_hits
+from pricewarden.llm.filter_audit import audit_filters, standard_filters, store_failing_ids
 from pricewarden.llm.near_duplicates import near_duplicate_classes
 from pricewarden.llm.packing import unpack_segments, write_packed
 from pricewarden.llm.personal_data import fit_span_model, with_personal_spans
 from pricewarden.llm.personal_data.kinds import CERTAIN
+from pricewarden.llm.quality import fit_quality, with_quality
 from pricewarden.llm.sentence_pieces import read_model, with_round_trip
 from pricewarden.llm.sharding import shard_of, write_shards
 from pricewarden.llm.spot_signatures import signature_classes
@@ -89,6 +91,22 @@ def toxicity_scores(spark: SparkSession, folder: Folder) -> DataFrame:
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 
+def quality_scores(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Score every document's quality, and mark those that were held out of training."""
+    docs = corpus_table(spark, folder, "documents")
+    model = fit_quality(docs, corpus_table(spark, folder, "labels").where(~held_out()))
+    scored = with_quality(docs, model)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted", "weakness")
+
+
+def filter_interactions(spark: SparkSession, folder: Folder) -> DataFrame:
+    """What the five standard filters remove from each source, in each order and at each step."""
+    docs, labels = (corpus_table(spark, folder, name) for name in ("documents", "labels"))
+    ids = store_failing_ids(docs, standard_filters(), fresh_folder(spark, "filter-audit"))
+    valued = {"good_lost": labels.where("quality = 1"), "toxic_lost": labels.where("toxic = 1")}
+    return audit_filters(ids, valued)
+
+
 def document_shards(spark: SparkSession, folder: Folder) -> DataFrame:
     """Write the documents to shards; list where each lies, and would lie with one more shard."""
     docs = corpus_table(spark, folder, "documents")

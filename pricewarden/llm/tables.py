@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricewarden.operators.sizing import task_rows
 from pricewarden.sources.scratch import fresh_folder, materialize
@@ -40,3 +41,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     spark, table = rows.sparkSession, materialize(rows)
     tasks = max(spark.sparkContext.defaultParallelism, table.count() // task_rows(spark), 2)
     return table.coalesce(tasks)
+
+
+def draw_ids(ids: DataFrame, size: int) -> DataFrame:
+    """The ``size`` rows with the least hash of ``doc_id``. A generous cut keeps the sort small."""
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
+    cut = (2 * size + 100) / max(ids.count(), 1)
+    return ids.where(draw < cut).orderBy(draw, "doc_id").limit(size)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pricewarden.llm.columns import or_empty, per_document
 from pricewarden.llm.kernels.subwords import HASH_BITS, Subwords, SubwordVectors
 from pricewarden.llm.positive_unlabelled import Examples, fit_linear
-from pricewarden.llm.tables import scratch_table
+from pricewarden.llm.tables import draw_ids, scratch_table
 from pricewarden.operators.keyed import first_per_key
 from pricewarden.sources.scratch import materialize
 
@@ -103,9 +103,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 def _training_sample(docs: DataFrame, confirmed: DataFrame, size: int) -> DataFrame:
     """``(doc_id, text, positive, unlabelled)``; a document may be drawn for both sets."""
     ids = docs.select("doc_id").dropna().distinct()
-    positives = _draw(ids.join(confirmed.select("doc_id"), "doc_id", "left_semi"), size)
+    positives = draw_ids(ids.join(confirmed.select("doc_id"), "doc_id", "left_semi"), size)
     drawn = positives.withColumn("positive", F.lit(True)).join(
-        _draw(ids, size).withColumn("unlabelled", F.lit(True)), "doc_id", "full"
+        draw_ids(ids, size).withColumn("unlabelled", F.lit(True)), "doc_id", "full"
     )
     # At most twice ``size`` ids, so the texts are picked without a shuffle.
     wanted = F.broadcast(materialize(drawn.fillna(False)))
@@ -113,13 +113,6 @@ def _training_sample(docs: DataFrame, confirmed: DataFrame, size: int) -> DataFr
     return scratch_table(first_per_key(texts, ["doc_id"], ["text"]), "toxicity-sample")
 
 
-def _draw(ids: DataFrame, size: int) -> DataFrame:
-    """The ``size`` ids with the smallest hashes. A generous cut keeps the sort small."""
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
-    cut = (2 * size + 100) / max(ids.count(), 1)
-    return ids.where(draw < cut).orderBy(draw, "doc_id").limit(size)
-
-
 def _telling_features(
     sample: DataFrame, positives: int, unlabelled: int, prior: float, limit: int
 ) -> list[int]:
