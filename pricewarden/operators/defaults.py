@@ -17,7 +17,11 @@ def column_defaults(table: str) -> dict[str, Column]:
     }
 
 
+def default_values(table: str) -> dict[str, Column]:
+    """Each column that has a default, with that in place of null."""
+    return {name: F.coalesce(name, value) for name, value in column_defaults(table).items()}
+
+
 def with_defaults(rows: DataFrame, table: str) -> DataFrame:
     """Shape rows for the table, filling columns that are absent or null with their default."""
-    filled = {name: F.coalesce(name, value) for name, value in column_defaults(table).items()}
-    return conform(rows, STORED[table].schema).withColumns(filled)
+    return conform(rows, STORED[table].schema).withColumns(default_values(table))

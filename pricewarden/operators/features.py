@@ -77,10 +77,14 @@ def has_features() -> Column:
     return F.col("rolling_volatility").isNotNull()
 
 
+def model_values() -> dict[str, Column]:
+    """The detectors' features before scaling, with 0 for one that is undefined."""
+    return {name: or_zero(finite(name)) for name in MODEL_FEATURES}
+
+
 def model_points(featured: Groups) -> Groups:
-    """The rows that detectors score: those past the warm-up, with 0 for an undefined feature."""
-    filled = {name: or_zero(finite(name)) for name in MODEL_FEATURES}
-    return featured.where(has_features()).with_columns(**filled)
+    """The rows that detectors score: those past the warm-up, with their ``model_values``."""
+    return featured.where(has_features()).with_columns(**model_values())
 
 
 def standardized(points: Groups, among: Column | None = None, **totals: Column) -> Groups:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewarden.sources.buckets import BUCKETS
 from pricewarden.sources.scratch import materialize
 
 TASK_ROWS_SETTING = "spark.pricewarden.maxGroupRows"
@@ -22,8 +23,11 @@ def spread(rows: DataFrame, key: list[str], size: int, waves: int = 1) -> DataFr
     """Partition about ``size`` rows by key, for work that is heavy per byte.
 
     Adaptive execution would merge such partitions for being small and leave cores idle. There is at
-    least one for each core, and at most the session's number or that many ``waves`` of tasks.
+    least one for each core, and at most the session's number or that many ``waves`` of tasks. Rows
+    that were read in buckets of the key keep those, so that Spark leaves the shuffle out.
     """
+    if len(key) == 1 and (buckets := rows.schema[key[0]].metadata.get(BUCKETS)):
+        return rows.repartition(buckets, *key)
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     most = max(int(spark.conf.get("spark.sql.shuffle.partitions")), waves * cores)

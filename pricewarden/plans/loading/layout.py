@@ -1,4 +1,4 @@
-"""Laying prices and findings out by month, and keeping them so after a load."""
+"""Laying prices and findings out by month or by fund, and keeping them so after a load."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +41,21 @@ def organize_store(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def cluster_prices(spark: SparkSession, source: Source, buckets: int | None = None) -> DataFrame:
+    """Keep each fund's prices together, in date order, in one of so many ``buckets``.
+
+    Features and detection then read the prices without a shuffle, as many tasks wide as there are
+    buckets; the default is the session's number of shuffle partitions. All later writes keep the
+    buckets, within the months if the store is organized. Returns each bucket's funds and prices.
+    """
+    store = Store.of(spark, source)
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    store.cluster(PRICES, buckets)
+    bucket = F.pmod(F.hash("fund_id"), F.lit(buckets)).alias("bucket")
+    sizes = store[PRICES].groupBy("fund_id").count()
+    return sizes.groupBy(bucket).agg(F.count("*").alias("funds"), F.sum("count").alias("prices"))
+
+
 def _months(rows: DataFrame, table: str):
     return rows.groupBy(
         F.lit(table).alias("table_name"), month_start("price_date").alias("month_start")

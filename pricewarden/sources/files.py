@@ -15,6 +15,10 @@ class FileSystem:
         matches = self._files.globStatus(self._path(pattern)) or []
         return [match.getPath().toString() for match in matches]
 
+    def qualified(self, path: str) -> str:
+        """The one full spelling of a path."""
+        return self._files.makeQualified(self._path(path)).toString()
+
     def is_folder(self, path: str) -> bool:
         return self._files.isDirectory(self._path(path))
 

@@ -8,6 +8,8 @@ from pyspark.sql import types as T
 BOOLEAN = T.BooleanType()
 DATE = T.DateType()
 DOUBLE = T.DoubleType()
+DOUBLES = T.ArrayType(DOUBLE)
+INT = T.IntegerType()
 LONG = T.LongType()
 STRING = T.StringType()
 TIMESTAMP = T.TimestampNTZType()
@@ -28,23 +30,31 @@ MODEL_REPLIES = "model_replies"
 # Derived from the core tables and kept in the store only. A reset drops them with those.
 DERIVED_TABLES = (
     FINISHED_STEPS := "finished_steps",
+    COVERED_WRITES := "covered_writes",
+    PRICE_MONTHS := "price_months",
     REJECTED_FUNDS := "rejected_funds",
     REJECTED_MESSAGES := "rejected_messages",
     APPLIED_ENTRIES := "applied_entries",
     PLANTED_ERRORS := "planted_errors",
     UNMATCHED_ENTRIES := "unmatched_plan_entries",
     FUND_FORESTS := "fund_forests",
+    FUND_BASELINES := "fund_baselines",
+    BASELINE_MONTHS := "baseline_months",
+    FUND_NEIGHBOURS := "fund_neighbours",
     DETECTION_REPORT := "detection_report",
     DROPPED_FINDINGS := "dropped_findings",
     FINDINGS_AT_START := "findings_at_start",
     AUDIT_PROMPTS := "audit_prompts",
     REQUESTED_REPLIES := "requested_replies",
+    MODEL_REQUESTS := "model_requests",
+    QUOTA_RUNS := "quota_runs",
     WAITING_FINDINGS := "waiting_findings",
     VALIDATION_REPORT := "validation_report",
     DASHBOARD := "dashboard",
     LIVE_PRICES := "live_prices",
     LIVE_FEATURES := "live_features",
     LIVE_FEATURE_INPUTS := "live_feature_inputs",
+    LIVE_FEATURE_MONTHS := "live_feature_months",
     BREACH_ALERTS := "breach_alerts",
     RETURN_BASELINES := "return_baselines",
     Z_ALERTS := "z_alerts",
@@ -57,7 +67,11 @@ DERIVED_TABLES = (
     UNANSWERED_ESCALATIONS := "unanswered_escalations",
 )
 
+# For each table of prices, the table that counts them by fund and month.
+MONTH_SIZES = {PRICES: PRICE_MONTHS, LIVE_FEATURE_INPUTS: LIVE_FEATURE_MONTHS}
+
 FUND_DAY = ["fund_id", "price_date"]
+FUND_MONTH = ["fund_id", "month"]
 FEATURE_INPUTS = ["nav_value", "daily_return", "benchmark_return"]
 FEATURE_COLUMNS = ["rolling_volatility", "tracking_error", "drawdown", "return_7d_avg"]
 PRICE_FIGURES = [
@@ -74,6 +88,7 @@ def _struct(**columns: T.DataType) -> T.StructType:
 
 
 _FUND_DAY = {"fund_id": LONG, "price_date": DATE}
+_FUND_MONTH = {"fund_id": LONG, "month": DATE}
 _ARRIVAL = {"feed_id": LONG, "received_at": TIMESTAMP}
 _FIGURES = dict.fromkeys(PRICE_FIGURES, DOUBLE)
 _FEATURES = dict.fromkeys(FEATURE_COLUMNS, DOUBLE)
@@ -158,6 +173,50 @@ STORED = {
         ["plan_idx", "label"], _struct(plan_idx=LONG, entry_hash=LONG, label=STRING)
     ),
     REQUESTED_REPLIES: Table(["reply_id"], _struct(**_REPLY, prompt_hash=LONG)),
+    MODEL_REQUESTS: Table(
+        ["run", "anomaly_id"],
+        _struct(run=INT, quota_day=DATE, anomaly_id=LONG, attempt=LONG, tokens=LONG),
+    ),
+    QUOTA_RUNS: Table(
+        ["run"],
+        _struct(
+            run=INT,
+            quota_day=DATE,
+            **dict.fromkeys(["requests", "day_requests", "day_tokens", "waiting"], LONG),
+            limit_reached=STRING,
+        ),
+    ),
+    **dict.fromkeys(MONTH_SIZES.values(), Table(FUND_MONTH, _struct(**_FUND_MONTH, prices=LONG))),
+    BASELINE_MONTHS: Table(
+        [*FUND_MONTH, "feature"],
+        _struct(
+            **_FUND_MONTH,
+            feature=STRING,
+            points=LONG,
+            **dict.fromkeys(["mean", "squares", "least", "greatest"], DOUBLE),
+            largest=DOUBLES,
+        ),
+    ),
+    FUND_BASELINES: Table(
+        ["fund_id", "feature"],
+        _struct(
+            fund_id=LONG,
+            feature=STRING,
+            points=LONG,
+            **dict.fromkeys(["mean_value", "sample_std", "population_std", "tail_cutoff"], DOUBLE),
+        ),
+    ),
+    FUND_NEIGHBOURS: Table(
+        FUND_DAY,
+        _struct(
+            **_FUND_DAY,
+            **dict.fromkeys(["centres", "spreads", "features"], DOUBLES),
+            neighbour_dates=T.ArrayType(DATE),
+            distances=DOUBLES,
+            density=DOUBLE,
+            lof=DOUBLE,
+        ),
+    ),
     LIVE_PRICES: Table(FUND_DAY, _struct(**_FUND_DAY, **_ARRIVAL, **_FIGURES)),
     LIVE_FEATURE_INPUTS: Table(
         FUND_DAY, _struct(**_FUND_DAY, **_ARRIVAL, **dict.fromkeys(FEATURE_INPUTS, DOUBLE))
@@ -229,6 +288,9 @@ _BY_PRICE_DATE = Layout("price_date", DAY, ["fund_id"])
 LAYOUTS = {
     PRICES: Layout("price_date", MONTH, FUND_DAY),
     FINDINGS: Layout("price_date", MONTH, ["is_breach IS NOT TRUE", "-risk_score"]),
+    BASELINE_MONTHS: Layout("month", MONTH, ["fund_id"]),
+    FUND_NEIGHBOURS: Layout("price_date", MONTH, FUND_DAY),
+    MODEL_REQUESTS: Layout("quota_day", MONTH, ["quota_day"]),
     HOURLY_BREACHES: Layout("hour_start", MONTH, ["hour_start"]),
     WATCHED_FINDINGS: Layout("created_at", MONTH, ["answered", "anomaly_id"]),
     ACCEPTED_REPLIES: Layout("price_date", MONTH, ["anomaly_id"]),
@@ -239,6 +301,9 @@ LAYOUTS = {
     ),
 }
 
+# The tables that can lie in buckets: of the first of these columns, which are fixed for a key.
+BUCKET_ORDERS = {PRICES: FUND_DAY}
+
 
 class Constraint(NamedTuple):
     """What the target table demands of a delivered column."""

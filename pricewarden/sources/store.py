@@ -6,44 +6,71 @@ all, a half-written folder is never read, and a job may read the table that it i
 at a time may write to a table.
 
 Changes are written as they come. Compaction merges them into one subfolder per month or day, as
-``LAYOUTS`` declares, and rewrites only the periods that they touch.
+``LAYOUTS`` declares, and rewrites only the periods that they touch. The mode of a folder whose
+files lie in buckets is followed by their number, as in ``00000007-append.64``.
 """
 
 import logging
+from collections import defaultdict
+from collections.abc import Callable
 from datetime import date
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from pricewarden.operators.defaults import default_values
 from pricewarden.operators.keyed import last_per_key
+from pricewarden.sources.buckets import read_buckets, write_buckets
+from pricewarden.sources.constraints import RULES, ConstraintViolation, Offer
 from pricewarden.sources.files import FileSystem
-from pricewarden.sources.schemas import INPUTS, LAYOUTS, STORED, conform
+from pricewarden.sources.schemas import BUCKET_ORDERS, INPUTS, INT, LAYOUTS, STORED, conform
 from pricewarden.sources.scratch import fresh_folder
 from pricewarden.sources.tables import Folder, Source, read_table
 
 log = logging.getLogger(__name__)
 
 REPLACE, APPEND, UPSERT, DROP = "replace", "append", "upsert", "drop"
-# Writes with a subfolder per period: of the whole table, and of the periods that changed.
-ORGANIZE, COMPACT = BY_PERIOD = "organize", "compact"
+# Writes with a subfolder per period: of new contents, of all rows, and of the periods that changed.
+ORGANIZE, REARRANGE, COMPACT = BY_PERIOD = "organize", "rearrange", "compact"
+REWRITE = "rewrite"
+# The writes that hold a whole table, and those that move rows without changing any.
+_WHOLE = REPLACE, ORGANIZE, REARRANGE, REWRITE
+_SAME_ROWS = REARRANGE, COMPACT, REWRITE
 STREAM_PROGRESS = "stream_progress"
+_STRICTNESS = "strictness"
 SUCCESS_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _SUCCESS = "/_SUCCESS"
 _PERIOD = "period"
+_NUMBER = "write_number"
 
 # The first and last moment of a stretch of time, as dates or in ISO form.
 Span = tuple[date | str, date | str]
 
+# What is called after each write to the store at a location, by any object of this process.
+_WATCHERS: dict[str, list[Callable[[str], None]]] = defaultdict(list)
+
 
 class Write(NamedTuple):
     number: int
     mode: str
+    buckets: int
     label: str
+    table: str
     folder: str
 
+    @classmethod
+    def of(cls, folder: str) -> "Write":
+        """The write that a folder's name describes."""
+        _, table, name = folder.rsplit("/", 2)
+        number, _, rest = name.partition("-")
+        kind, _, label = rest.partition("-")
+        mode, _, buckets = kind.partition(".")
+        return cls(int(number), mode, int(buckets or 0), label, table, folder)
+
 
 class Store:
     """Tables under ``root``, on top of read-only ``inputs``.
@@ -59,6 +86,7 @@ class Store:
         self.compact_after = compact_after
         self._files = FileSystem(spark, self.root)
         self._own_folders: set[str] = set()
+        self._location = self._files.qualified(self.root)
 
     @classmethod
     def scratch(cls, spark: SparkSession, inputs: Source) -> "Store":
@@ -73,7 +101,7 @@ class Store:
     def __getitem__(self, name: str) -> DataFrame:
         """Read the table as it stands now; later writes do not change the returned DataFrame."""
         if writes := self._current(name):
-            return self._combine(name, list(self._periods_of(*writes).values()), _loose(writes))
+            return self._read(name, list(self._periods_of(*writes).values()), writes)
         if name not in INPUTS:
             raise KeyError(f"no table {name} in {self.root}")
         given = read_table(self.spark, self.inputs, name)
@@ -92,7 +120,50 @@ class Store:
             for period, folder in self._periods_of(*writes).items()
             if any(first[:width] <= period <= last[:width] for first, last in spans)
         ]
-        return self._combine(name, folders, _loose(writes), is_wanted)
+        return self._read(name, folders, writes, is_wanted)
+
+    def version(self, name: str) -> int:
+        """A number that grows with each write to the table; 0 while the store does not hold it."""
+        return max((write.number for write in self._history(name)), default=0)
+
+    def changes(self, name: str, since: int) -> DataFrame | None:
+        """The rows added or updated after a version, as they are now, read from those writes alone.
+
+        None means that any row may have changed: the table was replaced or dropped, or a folder
+        that would tell has been cleared away. Compaction changes no row.
+        """
+        numbers = [write.number for write in self._writes(name) if write.number > since]
+        if not since or numbers != list(range(since + 1, since + 1 + len(numbers))):
+            return None
+        later = [write for write in self._writes(name, _SUCCESS) if write.number > since]
+        later = [write for write in later if write.mode not in _SAME_ROWS]
+        is_known = all(write.mode in (APPEND, UPSERT) for write in later)
+        return self._combine(name, [], later) if is_known else None
+
+    def watch(self, watcher: Callable[[str], None]) -> Callable[[], None]:
+        """Have a table's name reported whenever this process writes it; returns how to end that."""
+        _WATCHERS[self._location].append(watcher)
+        return lambda: _WATCHERS[self._location].remove(watcher)
+
+    @property
+    def is_strict(self) -> bool:
+        return self.exists(_STRICTNESS)
+
+    def set_strict(self, strict: bool = True) -> None:
+        """Choose whether all later writes to funds, prices and findings must keep the ``RULES``.
+
+        The choice is stored, so it binds every job and outlives a reset. A strict write gets column
+        defaults; if it breaks a rule, it raises ``ConstraintViolation`` and publishes nothing.
+        """
+        if strict != self.is_strict:
+            self._publish_empty(_STRICTNESS, REPLACE if strict else DROP)
+
+    def offer(self, name: str, rows: DataFrame, mode: str = APPEND) -> Offer:
+        """Set rows against the stored tables, to check a write or to sort out its valid rows."""
+        present = {*RULES[name].references.values(), *filter(self.exists, RULES)}
+        tables = {each: self[each] if each in present else self._scan(each, []) for each in RULES}
+        untouched = tables[name].join(rows, STORED[name].key, "left_anti")
+        return Offer(tables, name, rows, {APPEND: tables[name], UPSERT: untouched}.get(mode))
 
     def periods(self, name: str) -> dict[str, str]:
         """Return the folder of each period laid out so far; later changes lie beside them."""
@@ -118,7 +189,13 @@ class Store:
     def next_id(self, name: str) -> int:
         """Return the first key above all stored ones."""
         (key,) = STORED[name].key
-        return (self[name].agg(F.max(key)).first()[0] or 0) + 1
+        if writes := self._current(name):
+            # An update keeps its key, so replaced rows need not be sorted out.
+            loose = [write.folder for write in _loose(writes)]
+            rows = self._scan(name, [*self._periods_of(*writes).values(), *loose])
+        else:
+            rows = self[name]
+        return (rows.agg(F.max(key)).first()[0] or 0) + 1
 
     def create(self, name: str) -> None:
         """Create a declared table without rows, unless it exists."""
@@ -127,10 +204,8 @@ class Store:
 
     def replace(self, name: str, rows: DataFrame, label: str = "") -> DataFrame:
         """Make the rows the whole table. Like all writes, return the rows as read back."""
-        if name in LAYOUTS and self.periods(name):
-            self._write_periods(name, ORGANIZE, rows, label)
-            return self[name]
-        return self._write(name, REPLACE, rows, label)
+        mode = ORGANIZE if name in LAYOUTS and self.periods(name) else REPLACE
+        return self._write(name, mode, rows, label)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows whose keys are known to be new."""
@@ -161,15 +236,23 @@ class Store:
         """
         loose, periods = _loose(self._current(name)), self.periods(name)
         if name not in LAYOUTS:
-            self.replace(name, self[name])
+            self._write(name, REWRITE, self[name])
         elif not periods:
-            self._write_periods(name, ORGANIZE, self[name])
+            self._write(name, REARRANGE, self[name])
         elif loose:
             # The filter bounds what is collected by the periods that exist.
             touched = self._scan(name, [write.folder for write in loose]).select(_period(name))
             touched = touched.distinct().where(F.col(_PERIOD).isin(*periods)).collect()
             folders = [periods[row[_PERIOD]] for row in touched]
-            self._write_periods(name, COMPACT, self._combine(name, folders, loose))
+            self._write(name, COMPACT, self._combine(name, folders, loose))
+
+    def cluster(self, name: str, buckets: int) -> None:
+        """Keep the table in that many buckets of funds from now on, or in none if it is 0.
+
+        Later writes keep the buckets, so work per fund needs no shuffle of the table.
+        """
+        if buckets != _buckets(self._current(name)):
+            self._write(name, REARRANGE if self.periods(name) else REWRITE, self[name], "", buckets)
 
     def mark(self, name: str, label: str) -> None:
         """Record a label without any rows."""
@@ -200,19 +283,34 @@ class Store:
         return unused
 
     def write_files(self, rows: DataFrame, folder: str) -> None:
-        """Write one new folder, marking it as complete last of all."""
-        mode = folder.rsplit("/", 1)[1].split("-")[1]
-        writer = rows.write.partitionBy(_PERIOD) if mode in BY_PERIOD else rows.write
-        writer.option(SUCCESS_OPTION, "true").parquet(folder, mode="errorifexists")
+        """Write one new folder, marking it as complete last of all.
+
+        A strict store checks the files as they were written, and only then makes that mark.
+        """
+        write = Write.of(folder)
+        is_checked = write.table in RULES and write.mode not in _SAME_ROWS and self.is_strict
+        if is_checked:
+            rows = rows.withColumns(default_values(write.table))
+        writer = _arranged(rows, write).write.option(SUCCESS_OPTION, not is_checked)
+        if write.mode in BY_PERIOD:
+            writer = writer.partitionBy(_PERIOD)
+        if write.buckets:
+            order = BUCKET_ORDERS[write.table]
+            write_buckets(self.spark, writer, self._files.qualified(folder), order, write.buckets)
+        else:
+            writer.parquet(folder, mode="errorifexists")
+        if is_checked:
+            try:
+                self.offer(write.table, self._scan(write.table, [folder]), write.mode).check()
+            except ConstraintViolation:
+                self._files.remove(folder)
+                raise
+            self._files.touch(folder + _SUCCESS)
 
     def _writes(self, name: str, marker: str = "") -> list[Write]:
-        writes = []
-        for path in self._files.glob(f"{self.root}/{name}/[0-9]*-*{marker}"):
-            folder = path.removesuffix(marker).rsplit("/", 1)[1]
-            number, _, rest = folder.partition("-")
-            mode, _, label = rest.partition("-")
-            writes.append(Write(int(number), mode, label, f"{self.root}/{name}/{folder}"))
-        return sorted(writes)
+        paths = self._files.glob(f"{self.root}/{name}/[0-9]*-*{marker}")
+        folders = (path.removesuffix(marker).rsplit("/", 1)[1] for path in paths)
+        return sorted(Write.of(f"{self.root}/{name}/{folder}") for folder in folders)
 
     def _history(self, name: str) -> list[Write]:
         """The complete writes since the table was last dropped."""
@@ -223,7 +321,7 @@ class Store:
     def _current(self, name: str) -> list[Write]:
         """The writes that make up the table: the last replacement and all changes after it."""
         writes = self._history(name)
-        whole = (write.number for write in writes if write.mode in (REPLACE, ORGANIZE))
+        whole = (write.number for write in writes if write.mode in _WHOLE)
         replaced = max(whole, default=0)
         return [write for write in writes if write.number >= replaced]
 
@@ -240,6 +338,25 @@ class Store:
         reader = self.spark.read.schema(STORED[name].schema) if name in STORED else self.spark.read
         return reader.parquet(*folders)
 
+    def _read(
+        self, name: str, periods: list[str], writes: list[Write], is_wanted: Column | None = None
+    ) -> DataFrame:
+        """Some of a table's periods with its later writes. Updates settle within their bucket."""
+        loose, buckets = _loose(writes), _buckets(writes)
+        folders = periods + [write.folder for write in loose]
+        if not buckets or not folders:
+            return self._combine(name, periods, loose, is_wanted)
+        schema = StructType([*STORED[name].schema, StructField(_NUMBER, INT)])
+        order = BUCKET_ORDERS[name]
+        below = [folder.removeprefix(f"{self.root}/") for folder in folders]
+        rows = read_buckets(self.spark, self._location, below, schema, order, buckets)
+        if is_wanted is not None:
+            rows = rows.where(is_wanted)
+        if any(write.mode == UPSERT for write in loose):
+            last = F.max(_NUMBER).over(Window.partitionBy(*order, *STORED[name].key))
+            rows = rows.withColumn(_NUMBER, F.col(_NUMBER) == last).where(_NUMBER)
+        return rows.drop(_NUMBER)
+
     def _combine(
         self, name: str, periods: list[str], writes: list[Write], is_wanted: Column | None = None
     ) -> DataFrame:
@@ -258,11 +375,11 @@ class Store:
         unchanged = rows.join(changed, key, "left_anti")
         if len(upserts) > 1:
             numbered = (
-                scan([write.folder]).withColumn("write_number", F.lit(write.number))
+                scan([write.folder]).withColumn(_NUMBER, F.lit(write.number))
                 for write in upserts
             )
-            changed = last_per_key(reduce(DataFrame.union, numbered), key, ["write_number"])
-        return changed.drop("write_number").unionByName(unchanged)
+            changed = last_per_key(reduce(DataFrame.union, numbered), key, [_NUMBER])
+        return changed.drop(_NUMBER).unionByName(unchanged)
 
     def _prepare_change(self, name: str) -> None:
         """Copy an input table in before its first change, and compact a fragmented one."""
@@ -274,32 +391,34 @@ class Store:
         elif not current and name in INPUTS:
             self.replace(name, self[name])
 
-    def _new_folder(self, name: str, mode: str, label: str) -> str:
+    def _new_folder(self, name: str, mode: str, label: str, buckets: int | None = None) -> str:
         number = max((write.number for write in self._writes(name)), default=0) + 1
-        return f"{self.root}/{name}/{number:08d}-{mode}" + (f"-{label}" if label else "")
+        if buckets is None and name in BUCKET_ORDERS:
+            buckets = _buckets(self._current(name))
+        kind = f"{mode}.{buckets}" if buckets else mode
+        return f"{self.root}/{name}/{number:08d}-{kind}" + (f"-{label}" if label else "")
 
-    def _write(self, name: str, mode: str, rows: DataFrame, label: str = "") -> DataFrame:
+    def _write(
+        self, name: str, mode: str, rows: DataFrame, label: str = "", buckets: int | None = None
+    ) -> DataFrame:
         if name in STORED:
             rows = conform(rows, STORED[name].schema)
-        folder = self._new_folder(name, mode, label)
+        folder = self._new_folder(name, mode, label, buckets)
         self.write_files(rows, folder)
-        self._own_folders.add(folder)
-        log.debug("wrote %s", folder)
-        return self.spark.read.schema(rows.schema).parquet(folder)
-
-    def _write_periods(self, name: str, mode: str, rows: DataFrame, label: str = "") -> None:
-        """Rebalancing gives a small period one file and splits a large one among many tasks."""
-        rows = conform(rows, STORED[name].schema).select("*", _period(name))
-        order = map(F.expr, LAYOUTS[name].order)
-        folder = self._new_folder(name, mode, label)
-        balanced = rows.hint("rebalance", _PERIOD)
-        self.write_files(balanced.sortWithinPartitions(_PERIOD, *order), folder)
-        self._own_folders.add(folder)
+        self._published(name, folder)
+        folders = self._periods_of(Write.of(folder)).values() if mode in BY_PERIOD else [folder]
+        return self.spark.read.schema(rows.schema).parquet(*folders)
 
     def _publish_empty(self, name: str, mode: str, label: str = "") -> None:
         folder = self._new_folder(name, mode, label)
         self._files.touch(folder + _SUCCESS)
+        self._published(name, folder)
+
+    def _published(self, name: str, folder: str) -> None:
         self._own_folders.add(folder)
+        log.debug("wrote %s", folder)
+        for watcher in list(_WATCHERS.get(self._location, ())):
+            watcher(name)
 
     def _remove_own_unused(self, name: str) -> None:
         for folder in self.unused_folders(name):
@@ -314,6 +433,24 @@ def _loose(writes: list[Write]) -> list[Write]:
     return [write for write in writes if write.number > merged]
 
 
+def _buckets(writes: list[Write]) -> int:
+    """The number of buckets in which a table's current writes all lie, or 0."""
+    return writes[0].buckets if writes else 0
+
+
 def _period(name: str) -> Column:
     moment, width, _ = LAYOUTS[name]
     return F.coalesce(F.col(moment).cast("string").substr(1, width), F.lit("none")).alias(_PERIOD)
+
+
+def _arranged(rows: DataFrame, write: Write) -> DataFrame:
+    """Deal rows out for writing: a task for each bucket, or as many as each period's size needs."""
+    if write.mode in BY_PERIOD:
+        rows = rows.select("*", _period(write.table))
+    if write.buckets:
+        numbered = rows.withColumn(_NUMBER, F.lit(write.number))
+        return numbered.repartition(write.buckets, BUCKET_ORDERS[write.table][0])
+    if write.mode in BY_PERIOD:
+        order = map(F.expr, LAYOUTS[write.table].order)
+        return rows.hint("rebalance", _PERIOD).sortWithinPartitions(_PERIOD, *order)
+    return rows

@@ -1,24 +1,17 @@
 """Running a stream batch by batch, and merging a batch into a table of the store."""
 
-import heapq
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewarden.functions.numeric import column
-from pricewarden.operators.sizing import checked_lookup
+from pricewarden.sources.lookups import around, matching
 from pricewarden.sources.schemas import STORED
 from pricewarden.sources.scratch import materialize
 from pricewarden.sources.store import Store
 from pricewarden.sources.tables import read_stream
 
-# A batch is located by up to this many days, in stretches that leave out so many gaps.
-_LISTED_DAYS = 4000
-_SKIPPED_GAPS = 32
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -55,33 +48,6 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def around(
-    store: Store, table: str, rows: DataFrame, first: Column | str, last: Column | str | None = None
-) -> DataFrame:
-    """The stored rows at the times of ``rows``, each from ``first`` to ``last``, and some between.
-
-    The times are summarised by day and joined into a few stretches, so that the scan skips the
-    periods and files in the longest gaps. Rows on too many days to list read the whole table.
-    """
-    ends = F.min(first).cast("string"), F.max(first if last is None else last).cast("string")
-    by_day = rows.groupBy(F.unix_date(column(first).cast("date")).alias("day")).agg(*ends).dropna()
-    days = sorted(by_day.limit(_LISTED_DAYS + 1).collect())
-    if len(days) > _LISTED_DAYS:
-        return store[table]
-    gaps = heapq.nlargest(
-        _SKIPPED_GAPS, range(1, len(days)), key=lambda at: days[at].day - days[at - 1].day
-    )
-    stretches = (days[start:stop] for start, stop in pairwise([0, *sorted(gaps), len(days)]))
-    spans = ((run[0][1], max(end for _, _, end in run)) for run in stretches if run)
-    return store.between(table, *spans)
-
-
-def matching(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows with a key of the batch. A batch of few keys spares the table a shuffle."""
-    keys = checked_lookup(rows.select(*key).distinct())
-    return stored.limit(0) if keys is None else stored.join(keys, list(key), "left_semi")
-
-
 def append_unseen(store: Store, table: str, rows: DataFrame) -> None:
     """Append each row once. A copy has the same ``received_at``, so only those times are read."""
     key = STORED[table].key

@@ -1,6 +1,5 @@
 """Current prices and their features, kept up to date from the message stream."""
 
-from datetime import date, timedelta
 from operator import gt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +10,7 @@ from pricewarden.operators.groups import Groups
 from pricewarden.operators.messages import ARRIVAL_ORDER, rejected_messages, winning_messages
 from pricewarden.policy import PEAK_ROWS
 from pricewarden.session import together
+from pricewarden.sources.lookups import around, surroundings
 from pricewarden.sources.schemas import (
     FEATURE_COLUMNS,
     FUND_DAY,
@@ -24,17 +24,7 @@ from pricewarden.sources.schemas import (
 from pricewarden.sources.scratch import materialize
 from pricewarden.sources.store import Store
 from pricewarden.sources.tables import Source
-from pricewarden.streaming.batches import (
-    CATCH_UP,
-    Pace,
-    append_unseen,
-    around,
-    improvements,
-    matching,
-)
-
-# So much history fills the longest window of a fund that is priced every weekday.
-_USUAL_LOOKBACK = timedelta(days=2 * PEAK_ROWS)
+from pricewarden.streaming.batches import CATCH_UP, Pace, append_unseen, improvements
 
 
 def stream_load_prices(spark: SparkSession, source: Source, pace: Pace = CATCH_UP) -> DataFrame:
@@ -64,7 +54,8 @@ def stream_features(spark: SparkSession, source: Source, pace: Pace = CATCH_UP)
         _merge_prices(store, LIVE_FEATURE_INPUTS, winners)
         # Every day of the batch counts as changed, so a batch applied again still revises them.
         delivered = winners.select(*FUND_DAY, F.lit(True).alias("delivered"))
-        prices = _needed_history(store, winners).withColumnRenamed("feed_id", "nav_id")
+        prices = surroundings(store, LIVE_FEATURE_INPUTS, winners, PEAK_ROWS - 1)
+        prices = prices.withColumnRenamed("feed_id", "nav_id")
         # The table has one row per fund and date, so no fund can be hot.
         histories = Groups("fund_id", prices.join(delivered, FUND_DAY, "left"))
         store.upsert(LIVE_FEATURES, with_features(histories, changed="delivered").rows())
@@ -74,23 +65,6 @@ def stream_features(spark: SparkSession, source: Source, pace: Pace = CATCH_UP)
     return store[LIVE_FEATURES].select(*FUND_DAY, *FEATURE_COLUMNS)
 
 
-def _needed_history(store: Store, winners: DataFrame) -> DataFrame:
-    """The recent prices of the winners' funds, and all earlier ones where those fill no window."""
-    earliest = winners.agg(F.min("price_date")).first()[0] or date.max
-    start = max(earliest, date.min + 2 * _USUAL_LOOKBACK) - _USUAL_LOOKBACK
-    recent = store.between(LIVE_FEATURE_INPUTS, (start, date.max))
-    recent = materialize(matching(recent, winners, ["fund_id"]))
-    firsts = winners.groupBy("fund_id").agg(F.min("price_date").alias("first_delivered"))
-    short = (
-        recent.join(firsts, "fund_id")
-        .groupBy("fund_id")
-        .agg(F.count_if(F.col("price_date") < F.col("first_delivered")).alias("before"))
-        .where(F.col("before") < PEAK_ROWS - 1)
-    )
-    earlier = store.between(LIVE_FEATURE_INPUTS, (date.min, start - timedelta(days=1)))
-    return recent.unionByName(matching(earlier, short, ["fund_id"]))
-
-
 def _merge_prices(store: Store, table: str, winners: DataFrame) -> None:
     if store.exists(table):
         winners = materialize(winners)

@@ -10,6 +10,7 @@ from pricewarden.operators.keyed import first_per_key, regrouped, union_all, upd
 from pricewarden.plans.rationales.replies import REPLY_ORDER, is_usable, with_parsed_reply
 from pricewarden.plans.rationales.worklist import open_findings
 from pricewarden.plans.rationales.writing import stored_texts
+from pricewarden.sources.lookups import around, matching
 from pricewarden.sources.schemas import (
     ACCEPTED_REPLIES,
     AWAITED_FINDINGS,
@@ -22,14 +23,7 @@ from pricewarden.sources.schemas import (
 from pricewarden.sources.scratch import materialize
 from pricewarden.sources.store import Store
 from pricewarden.sources.tables import Source
-from pricewarden.streaming.batches import (
-    CATCH_UP,
-    Pace,
-    append_unseen,
-    around,
-    improvements,
-    matching,
-)
+from pricewarden.streaming.batches import CATCH_UP, Pace, append_unseen, improvements
 
 _WATCH = ["anomaly_id", "risk_score", "created_at", "deadline"]
 _ARRIVAL = ["anomaly_id", *REPLY_ORDER]

@@ -18,6 +18,19 @@ def one_fund(name: str = "Calm") -> dict[str, list[dict]]:
     return {"dim_fund": [fund | {"asset_class": "Bond"}], "fact_nav_pricing": prices}
 
 
+def several_funds(count: int, days: int = 200) -> dict[str, list[dict]]:
+    """Funds like that one, from 1; the price of fund f on day n has the id 1000 f + n."""
+    (fund,) = one_fund()["dim_fund"]
+    numbers = range(1, count + 1)
+    prices = [
+        _price(n, JUMPS.get(n, 0.001 * math.sin(f * n * n)))
+        | {"nav_id": 1000 * f + n, "fund_id": f}
+        for f in numbers
+        for n in range(days)
+    ]
+    return {"dim_fund": [fund | {"fund_id": f} for f in numbers], "fact_nav_pricing": prices}
+
+
 def message(feed_id: int, on: int, daily_return: float, hour: int = 0) -> dict:
     received_at = datetime(2024, 1, 1) + timedelta(on, hours=hour)
     return {"feed_id": feed_id, "received_at": received_at} | _price(on, daily_return)
