@@ -1,6 +1,7 @@
 """Raising findings and keeping the findings table in order."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from pricewarden.operators.keyed import attach
 from pricewarden.operators.ordering import number_rows
 from pricewarden.plans.detection.scoring import scored_prices
 from pricewarden.session import together
+from pricewarden.sources.followers import Follower
+from pricewarden.sources.lookups import matching
 from pricewarden.sources.schemas import (
     DETECTION_REPORT,
     DROPPED_FINDINGS,
@@ -41,10 +44,9 @@ def detect_anomalies(
     store = Store.of(spark, source)
     if store is not source:
         store.create(FINDINGS)
-    scored = scored_prices(store[PRICES], store[FUNDS], _COPIED_FROM_PRICE, stored_features)
-    flagged = scored.where(F.col("is_statistical_flag") | F.col("is_breach"))
-    flagged = materialize(with_defaults(flagged, FINDINGS))
-    together(spark, lambda: _raise_new(store, flagged), lambda: _report(store, flagged))
+    follower = _follower(store)
+    flagged = _detect(store, stored_features)
+    follower.caught_up()
     return flagged.select(
         "nav_id",
         *FUND_DAY,
@@ -59,6 +61,25 @@ def detect_anomalies(
     )
 
 
+def detect_in_changed_funds(store: Store) -> None:
+    """Do the work of ``detect_anomalies`` on stored features, for just the funds that need it.
+
+    Those are the funds whose prices or master record were written since they were last scored.
+    """
+    follower = _follower(store)
+    if follower.is_current:
+        return
+    funds, prices = follower.changes(FUNDS), follower.changes(PRICES)
+    if funds is None or prices is None:
+        _detect(store, stored_features=True)
+    else:
+        changed = materialize(funds.select("fund_id").union(prices.select("fund_id")).distinct())
+        if count := changed.count():
+            log.info("refitting %d funds", count)
+            _detect(store, stored_features=True, among=changed)
+    follower.caught_up()
+
+
 def append_new_breaches(spark: SparkSession, source: Source) -> DataFrame:
     """Raise an unscored finding for each breach whose price has none, and return those raised."""
     store = Store.of(spark, source)
@@ -117,8 +138,27 @@ def rescore_findings(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _report(store: Store, flagged: DataFrame) -> None:
-    counts = flagged.rollup("fund_id").agg(F.count("*").alias("flagged"))
+def _follower(store: Store) -> Follower:
+    return Follower(store, "detection", [FUNDS, PRICES])
+
+
+def _detect(store: Store, stored_features: bool, among: DataFrame | None = None) -> DataFrame:
+    prices = store[PRICES] if among is None else matching(store[PRICES], among, ["fund_id"])
+    scored = scored_prices(prices, store[FUNDS], _COPIED_FROM_PRICE, stored_features)
+    flagged = scored.where(F.col("is_statistical_flag") | F.col("is_breach"))
+    flagged = materialize(with_defaults(flagged, FINDINGS))
+    writes = partial(_raise_new, store, flagged), partial(_report, store, flagged, among)
+    together(store.spark, *writes)
+    return flagged
+
+
+def _report(store: Store, flagged: DataFrame, among: DataFrame | None) -> None:
+    """Funds that were not scored again keep their counts."""
+    tallies = flagged.select("fund_id", F.lit(1).cast("long").alias("flagged"))
+    if among is not None:
+        earlier = store[DETECTION_REPORT].dropna(subset="fund_id")
+        tallies = tallies.union(earlier.join(among, "fund_id", "left_anti"))
+    counts = tallies.rollup("fund_id").agg(F.sum("flagged").alias("flagged"))
     total = store.replace(DETECTION_REPORT, counts).where(F.col("fund_id").isNull()).first()
     log.info("%d prices flagged", total.flagged if total else 0)
 

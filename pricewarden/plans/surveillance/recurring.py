@@ -1,15 +1,14 @@
 """Shorter runs for every day: taking in one delivery, and going from prices to audit texts."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricewarden.plans.detection.findings import detect_anomalies
-from pricewarden.plans.features.trailing import compute_features, merge_with_features
+from pricewarden.plans.features.trailing import compute_features, merge_delivery
 from pricewarden.plans.loading.lifecycle import create_store
-from pricewarden.plans.loading.prices import merge_actions, merged_prices
 from pricewarden.plans.quality.validation import validation_report
 from pricewarden.plans.rationales.text_model import TextModel
 from pricewarden.plans.rationales.writing import write_rationales
+from pricewarden.plans.surveillance.catching_up import catch_up_store
 from pricewarden.sources.schemas import CORE_TABLES, FINDINGS, FUND_DAY, FUNDS
 from pricewarden.sources.store import Store
 from pricewarden.sources.tables import Source
@@ -19,17 +18,15 @@ def surveillance_update(spark: SparkSession, source: Source) -> DataFrame:
     """Bring a store up to date with the delivery in ``nav_feed``; return the findings raised.
 
     Corrections and new days are written together with the features that they affect, and nothing
-    else is. Detection then appends a finding for each flagged price without one. An existing store
-    needs no input but the delivery. Repeating it changes nothing, so a stopped run can be rerun.
+    else is. The changed funds are then scored again, and each flagged price without a finding gets
+    one. An existing store needs no input but the delivery, whichever jobs have written to it since.
+    Repeating a delivery changes nothing, so a stopped run can be rerun.
     """
     store = Store.of(spark, source)
     if not all(map(store.exists, CORE_TABLES)):
         create_store(spark, store, skip_dropped=True)
-    changes = merge_actions(store).where(F.col("action") != "unchanged")
-    merge_with_features(store, merged_prices(store, changes))
-    first_new = store.next_id(FINDINGS)
-    detect_anomalies(spark, store, stored_features=True)
-    return store[FINDINGS].where(F.col("anomaly_id") >= first_new)
+    merge_delivery(store)
+    return catch_up_store(spark, store)
 
 
 def explain_new_findings(spark: SparkSession, source: Source, model: TextModel) -> DataFrame:
