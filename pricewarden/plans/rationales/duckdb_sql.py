@@ -126,6 +126,37 @@ SELECT anomaly_id, coalesce(turn, replies, 0) AS attempts, reply_id, rationale A
 FROM worklist LEFT JOIN accepted USING (anomaly_id) LEFT JOIN offered USING (anomaly_id)
 """
 
+
+def _after_run(run: int, requests: int) -> str:
+    """The backlog once a run has asked about that many of the findings that still wait."""
+    return f"""run_{run} AS (
+        SELECT backlog.anomaly_id, queue_position, attempts + asked::INT AS attempts,
+            if(asked, {run}, last_run) AS last_run,
+            coalesce(backlog.reply_id, parsed.reply_id) AS reply_id
+        FROM (
+            SELECT *, reply_id IS NULL AND {_PLACE_IN_LINE} <= {requests} AS asked
+            FROM run_{run - 1}
+        ) backlog
+        LEFT JOIN parsed ON parsed.anomaly_id = backlog.anomaly_id AND rationale IS NOT NULL
+            AND turn = if(asked, attempts + 1, 0)
+    )"""
+
+
+_PLACE_IN_LINE = "count(*) FILTER (reply_id IS NULL) OVER (ORDER BY queue_position)"
+
+BACKLOG_AFTER_FOUR_RUNS = f"""
+WITH {WORKLIST}, {PARSED}, run_0 AS (
+    SELECT anomaly_id, queue_position, 0::BIGINT AS attempts, NULL::INT AS last_run,
+        NULL::BIGINT AS reply_id
+    FROM worklist
+), {_after_run(1, 100)}, {_after_run(2, 66)}, {_after_run(3, 1000)}, {_after_run(4, 1000)}
+SELECT anomaly_id, attempts, last_run, reply_id, rationale AS llm_rationale,
+    if(reply_id IS NULL, llm_confidence, confidence) AS llm_confidence,
+    CASE WHEN reply_id IS NULL THEN {_PLACE_IN_LINE} END AS waiting_position
+FROM run_4 JOIN worklist USING (anomaly_id, queue_position)
+    LEFT JOIN parsed USING (anomaly_id, reply_id)
+"""
+
 CAUSE_MATRIX = """
 WITH words (word, kind) AS (
     VALUES ('fat-finger', 'fat_finger'), ('stale', 'stale_price'), ('fx', 'fx_shock'),

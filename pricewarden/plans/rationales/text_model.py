@@ -20,7 +20,7 @@ from pricewarden.plans.rationales.prompts import queued_findings, write_prompts
 from pricewarden.plans.rationales.replies import is_usable, with_parsed_reply
 from pricewarden.plans.rationales.worklist import SECONDS_PER_REQUEST
 from pricewarden.sources.schemas import REQUESTED_REPLIES, STORED
-from pricewarden.sources.scratch import fresh_folder
+from pricewarden.sources.scratch import fresh_folder, materialize
 from pricewarden.sources.store import Store
 from pricewarden.sources.tables import Source
 
@@ -54,7 +54,8 @@ class TextModel:
     Requests start ``pause_seconds`` apart on average, or more, however many tasks make them. The
     number of such ``lanes`` follows from that rate and from how long a call may take, up to one per
     core. Replies are stored after each wave of ``calls_per_save`` calls per lane; a stop or a lost
-    executor repeats at most that many.
+    executor repeats at most that many. Without ``repeat_calls``, a task that Spark starts again
+    makes no call and reports its requests as failed, so none is ever sent twice.
     """
 
     complete: Completion
@@ -65,6 +66,7 @@ class TextModel:
     call_seconds: float = 20.0
     lanes: int | None = None
     calls_per_save: int = 200
+    repeat_calls: bool = True
 
     def replies(self, store: Store, prompts: DataFrame) -> DataFrame:
         """Ask about the prompts without a usable reply, in queue order; return each one's latest.
@@ -83,6 +85,9 @@ class TextModel:
         for due in _waves(calls, first_id, lanes * self.calls_per_save):
             lane = ((F.col("reply_id") - first_id) % lanes).cast("int")
             in_turn = due.repartitionById(lanes, lane).sortWithinPartitions("reply_id")
+            if not self.repeat_calls:
+                # Without a shuffle to lose, the stage is never started anew as a first attempt.
+                in_turn = materialize(in_turn)
             asked = in_turn.mapInPandas(self._lane(lanes), STORED[REQUESTED_REPLIES].schema)
             store.append(REQUESTED_REPLIES, asked)
 
@@ -96,7 +101,7 @@ class TextModel:
         return max(1, math.ceil(self.call_seconds / self.pause_seconds))
 
     def _lane(self, lanes: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-        gap, error_pause = self.pause_seconds, self.error_pause_seconds
+        gap, error_pause, repeats = self.pause_seconds, self.error_pause_seconds, self.repeat_calls
         complete = partial(
             self.complete,
             instructions=INSTRUCTIONS,
@@ -114,11 +119,12 @@ class TextModel:
         def lane(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             # Lanes start one after another, so that their calls interleave.
             wait = gap * (TaskContext.get().partitionId() + 1)
+            may_call = repeats or TaskContext.get().attemptNumber() == 0
             for batch in batches:
                 replies = []
                 for call in batch.itertuples():
-                    time.sleep(wait)
-                    text = ask(call.anomaly_id, call.prompt)
+                    time.sleep(wait if may_call else 0)
+                    text = ask(call.anomaly_id, call.prompt) if may_call else None
                     wait = max(gap * lanes, error_pause if text is None else 0)
                     now = datetime.now(UTC).replace(tzinfo=None)
                     replies.append((call.reply_id, call.anomaly_id, text, now, call.prompt_hash))

@@ -12,6 +12,7 @@ from pricewarden.sources.tables import Source, read_tables
 
 # What the text model allows and what one request takes.
 REQUESTS_PER_DAY = 1000
+TOKENS_PER_DAY = 500_000
 TOKENS_PER_REQUEST = 300
 SECONDS_PER_REQUEST = 2.5
 

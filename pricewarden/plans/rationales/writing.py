@@ -53,17 +53,20 @@ def write_rationales(
         log.info("no finding awaits a rationale")
         return literal_table(spark, [], _OUTCOME_SCHEMA)
 
-    answers = replies(store, write_prompts(store, queue))
-    first = first_per_key(answers, [regrouped("anomaly_id")], REPLY_ORDER)
-    parsed = with_parsed_reply(queue.select(_waiting()).join(first, "anomaly_id", "left"))
-    outcome = parsed.select("anomaly_id", "reply_id", "status", *stored_texts(), "old_confidence")
-    outcome = _store_texts(store, outcome)
-
+    outcome = store_first_replies(store, queue, replies(store, write_prompts(store, queue)))
     asked, succeeded = outcome.select(F.count("*"), F.count_if(F.col("status") == OK)).first()
     log.info("rationales: %d succeeded, %d failed", succeeded, asked - succeeded)
     return outcome
 
 
+def store_first_replies(store: Store, asked: DataFrame, answers: DataFrame) -> DataFrame:
+    """Store what the first answer about each ``asked`` finding gives, and return the outcome."""
+    first = first_per_key(answers, [regrouped("anomaly_id")], REPLY_ORDER)
+    parsed = with_parsed_reply(asked.select(_waiting()).join(first, "anomaly_id", "left"))
+    outcome = parsed.select("anomaly_id", "reply_id", "status", *stored_texts(), "old_confidence")
+    return _store_texts(store, outcome)
+
+
 def retry_rationales(spark: SparkSession, source: Source) -> DataFrame:
     """Give each worklist finding its recorded replies in turn until one yields a rationale.
 
