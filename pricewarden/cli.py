@@ -18,6 +18,8 @@ _PACE_OPTIONS = ("files_per_batch", "interval")
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     given = parser.parse_args(arguments)
+    if not given.store and (not given.inputs or given.strict is not None):
+        parser.error("name a --store, or --inputs alone to work in scratch space")
     job, options = getattr(jobs, given.job), dict(given.option)
     if pace := {name: options.pop(name) for name in _PACE_OPTIONS if name in options}:
         options["pace"] = Pace(**pace)
@@ -33,7 +35,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s", filename=given.log_file)
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session(given.master, dict(given.conf))
-    source = Store(spark, given.store, given.inputs) if given.store else given.inputs
+    source = Store(spark, given.store, given.inputs or {}) if given.store else given.inputs
+    if given.strict is not None:
+        source.set_strict(given.strict)
     result = job(spark, source, **options)
     if given.output:
         result.write.format(given.format).option("header", True).save(given.output)
@@ -54,8 +58,13 @@ def _parser() -> argparse.ArgumentParser:
     )
     add = parser.add_argument
     add("job", choices=jobs.__all__, metavar="JOB", help="one of the jobs listed below")
-    add("--inputs", required=True, help="folder that holds the input tables")
+    add("--inputs", help="folder that holds the input tables that the job needs")
     add("--store", help="folder that keeps the tables between runs (default: scratch space)")
+    add(
+        "--strict",
+        action=argparse.BooleanOptionalAction,
+        help="from now on, have the store refuse writes that break its keys or references",
+    )
     add("--output", help="new folder for the job's result (default: print its first rows)")
     add("--format", default="parquet", help="file format of the output (default: parquet)")
     add("--log-file", help="append the log to this file instead of printing it")

@@ -12,6 +12,10 @@ from pricewarden.plans.detection.models import (
     nearest_fund_days,
     similar_days_in_asset_class,
 )
+from pricewarden.plans.detection.neighbour_graph import (
+    catch_up_neighbours,
+    maintain_fund_neighbours,
+)
 from pricewarden.plans.detection.new_prices import (
     fit_fund_forests,
     score_new_prices_forest,
@@ -40,6 +44,7 @@ from pricewarden.plans.evaluation.calibration import (
 )
 from pricewarden.plans.evaluation.error_kinds import error_kind_classifier
 from pricewarden.plans.evaluation.risk_weights import fit_risk_weights
+from pricewarden.plans.features.baselines import catch_up_baselines, maintain_fund_baselines
 from pricewarden.plans.features.series import rebuild_nav_path, weekday_panel
 from pricewarden.plans.features.trailing import (
     compute_features,
@@ -55,8 +60,9 @@ from pricewarden.plans.feed.screening import (
     feed_message_jumps,
     feed_tail_flags,
 )
+from pricewarden.plans.loading.admission import create_strict_store
 from pricewarden.plans.loading.funds import load_funds
-from pricewarden.plans.loading.layout import organize_store
+from pricewarden.plans.loading.layout import cluster_prices, organize_store
 from pricewarden.plans.loading.lifecycle import create_store, rehearse_reset, reset_store
 from pricewarden.plans.loading.prices import load_prices, merge_price_corrections, quarantine_feed
 from pricewarden.plans.quality.integrity import (
@@ -67,6 +73,7 @@ from pricewarden.plans.quality.integrity import (
 from pricewarden.plans.quality.reconciliation import price_reconciliation, threshold_audit
 from pricewarden.plans.quality.validation import validation_report
 from pricewarden.plans.rationales.prompts import audit_prompts, finding_context
+from pricewarden.plans.rationales.quota import explain_within_quota, rehearse_quota
 from pricewarden.plans.rationales.replies import (
     parse_replies,
     rationale_cause_matrix,
@@ -88,6 +95,8 @@ from pricewarden.plans.reports.figures import (
     kpi_summary,
     top_findings_per_fund,
 )
+from pricewarden.plans.reports.names import query_store, rehearse_names
+from pricewarden.plans.surveillance.catching_up import catch_up_store, rehearse_catch_up
 from pricewarden.plans.surveillance.recurring import explain_new_findings, surveillance_update
 from pricewarden.plans.surveillance.restart import rehearse_restart
 from pricewarden.plans.surveillance.run import surveillance_run
