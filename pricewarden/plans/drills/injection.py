@@ -43,15 +43,15 @@ def planned_changes(plan: DataFrame, prices: DataFrame) -> DataFrame:
     A stale entry holds its date's NAV over the next pricing dates and zeroes their returns; any
     other moves one NAV by its magnitude. Entries build on each other, rounding as they go, so they
     cannot be combined out of order. They interact only within a stretch of one fund's days that
-    stale entries link. A column expression folds each stretch. Only a hot fund, whose entries might
-    not fit one array, is streamed through a loop instead.
+    stale entries link. A column expression folds each stretch. Only a stretch whose entries might
+    not fit one array is streamed through a loop instead, and only a hot fund can have one.
     """
     steps = Groups.split(_steps(plan, prices), "fund_id", sized_by=plan)
     daily_return = F.when(F.col("kind") == policy.STALE_KIND, 0.0).otherwise(F.col("magnitude"))
     labels = plan.select(
         "plan_idx", daily_return.alias("daily_return"), F.col("kind").alias("anomaly_type")
     )
-    return steps.map(_folded, _streamed).rows().join(labels, "plan_idx")
+    return steps.map(_folded, _folded_or_streamed).rows().join(labels, "plan_idx")
 
 
 def with_changes(prices: DataFrame, changes: DataFrame) -> DataFrame:
@@ -157,6 +157,11 @@ def _folded(steps: DataFrame) -> DataFrame:
     return steps.groupBy(_STRETCH).agg(final).select(F.inline("final")).drop("day")
 
 
+def _folded_or_streamed(steps: DataFrame) -> DataFrame:
+    named = materialize(steps.withColumn("stretch", F.concat_ws(":", *_STRETCH)))
+    return Groups.split(named, "stretch").map(_folded, _streamed).rows()
+
+
 def _streamed(steps: DataFrame) -> DataFrame:
     in_turn = steps.repartition(*_STRETCH).sortWithinPartitions("fund_id", "plan_idx")
     return in_turn.mapInArrow(replay, from_arrow_schema(FINAL_PRICES))
