@@ -1,40 +1,115 @@
-"""JSON parsing without Spark's leniency towards single quotes, NaN and trailing text."""
+"""JSON parsing without Spark's leniency towards single quotes, NaN and trailing text.
+
+Nor do the parser's limits apply: values may nest to any depth, and numbers, keys and strings may
+have any length.
+"""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricewarden.functions.numeric import ColumnOrName, holds, let
+from pricewarden.functions.numeric import ColumnOrName, column, holds, let
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# Everything from the last number up to the next one outside a string, and that number.
-_UP_TO_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([0-9-][0-9.eE+-]*+)'
-# Two of the code points that Unicode reserves for a program's own use.
-_MARK = "\ufdd0\ufdd1"
-_MARKED = f'"?{_MARK}([0-9.eE+-]++){_MARK}"?'
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
+_ANY_DEPTH = {**_STRICT, "maxNestingDepth": str(2**31 - 1)}
+# The parser's limit on depth and on digits, so no shorter text can run into any of its limits.
+_PARSER_LIMIT = 1000
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_TOKEN = rf"{_STRING}|[\w.+-]++|\S"
+# Everything from the last match up to the next number outside a string, or the next valid string.
+_UP_TO_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)([0-9-][0-9.eE+-]*+)'
+_UP_TO_STRING = r'\G([^"]*+)"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 
-def is_json(text: ColumnOrName) -> Column:
-    """True if the text is exactly one strict JSON value.
 
-    ``from_json`` stops reading after the first value. The text is therefore put in a list ahead of
-    its own hash: the hash is read as the second item only if the text is one whole value.
+def readable_json(text: ColumnOrName) -> Column:
+    """The text in a form that Spark's JSON functions read; null unless it is one strict value.
+
+    That is the text itself, unless it exceeds the parser's limits. Then the numbers and structures
+    within it become strings of their compact JSON, which ``text_fields`` would make of them anyway.
     """
-    seal = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
-    return holds(F.get(F.from_json(wrapped, "array<string>", _STRICT), 1) == seal)
+    is_too_large = (F.length(text) > _PARSER_LIMIT) & _is_value_of_any_size(text)
+    return F.when(_is_value(text), column(text)).when(is_too_large, _flattened(text))
 
 
 def text_fields(text: ColumnOrName, keys: Sequence[str]) -> Column:
     """A struct of top-level keys. The last duplicate wins; non-strings give their compact JSON.
 
     Numbers keep their own spelling. The parser would print them anew, so they pass through it as
-    marked strings.
+    strings, marked with the text's own hash.
     """
 
-    def unmarked(fields: Column) -> Column:
-        return F.struct(*(F.regexp_replace(fields[key], _MARKED, "$1").alias(key) for key in keys))
+    def read(seal: Column) -> Column:
+        def sealed(template: str) -> Column:
+            return F.replace(F.lit(template), F.lit("#"), seal)
+
+        def unmarked(fields: Column) -> Column:
+            marks = [sealed(mark) for mark in ('"<#', '#>"', "<#", "#>")]
+            return F.struct(*(reduce(F.replace, marks, fields[key]).alias(key) for key in keys))
+
+        marked = F.regexp_replace(text, F.lit(_UP_TO_NUMBER), sealed('$1"<#$2#>"'))
+        schema = ", ".join(f"`{key}` string" for key in keys)
+        return let(F.from_json(marked, schema, _STRICT), unmarked)
+
+    return let(_seal(text), read)
+
+
+def _seal(text: ColumnOrName) -> Column:
+    """A word that the text cannot contain."""
+    return F.concat(F.lit("x"), F.hex(F.xxhash64(text)))
+
+
+def _is_value(text: ColumnOrName) -> Column:
+    """True if the text is exactly one strict JSON value within the parser's limits.
+
+    ``from_json`` stops reading after the first value. The text is therefore put in a list ahead of
+    its own hash: the hash is read as the second item only if the text is one whole value.
+    """
+    wrapped = F.concat(F.lit("["), text, F.lit(',"'), _seal(text), F.lit('"]'))
+    return holds(F.get(F.from_json(wrapped, "array<string>", _STRICT), 1) == _seal(text))
+
+
+def _is_value_of_any_size(text: ColumnOrName) -> Column:
+    """With its strings emptied and numbers cut short, the parser can skip over any value.
+
+    Nothing but a single value is valid both as an object's member and inside a list.
+    """
+    emptied = F.regexp_replace(text, _UP_TO_STRING, '$1""')
+    outline, seal = F.regexp_replace(emptied, "([0-9]{2})[0-9]++", "$1"), _seal(text)
+
+    def fits(place: str) -> Column:
+        wrapped = F.format_string(f'{{"skipped":{place},"seal":"%s"}}', outline, seal)
+        return holds(F.from_json(wrapped, "seal string", _ANY_DEPTH)["seal"] == seal)
+
+    return fits("%s") & fits("[%s]")
+
+
+def _flattened(text: ColumnOrName) -> Column:
+    """Valid JSON with its numbers and inner structures as strings, and overlong keys emptied."""
+
+    def inside(value: Column, margin: int) -> Column:
+        return F.substring(value, margin + 1, F.length(value) - 2 * margin)
+
+    def step(so_far: Column, token: Column) -> Column:
+        change = token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
+        before, after = so_far.depth, so_far.depth + change
+        parsed = F.from_json(F.format_string("[%s]", token), "array<string>", _STRICT)
+        compact = F.when(token.startswith('"'), inside(F.to_json(parsed), 1)).otherwise(token)
+        escaped = inside(F.to_json(F.array(compact)), 2)
+        quoted = F.concat_ws("", F.when(before <= 1, '"'), escaped, F.when(after <= 1, '"'))
+        is_key = so_far.text.endswith("{") | so_far.text.endswith(",")
+        written = (
+            F.when((F.greatest(before, after) > 1) | token.rlike("^[0-9-]"), quoted)
+            .when(is_key & (F.length(token) > _PARSER_LIMIT), '""')
+            .otherwise(token)
+        )
+        return F.struct(after.alias("depth"), F.concat(so_far.text, written).alias("text"))
 
-    marked = F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_MARK}$2{_MARK}"')
-    return let(F.from_json(marked, ", ".join(f"`{key}` string" for key in keys), _STRICT), unmarked)
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_TOKEN), 0), start, step)["text"]

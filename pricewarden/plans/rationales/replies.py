@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewarden.functions.prices import error_kind
-from pricewarden.functions.strict_json import is_json, text_fields
+from pricewarden.functions.strict_json import readable_json, text_fields
 from pricewarden.functions.text import ascii_lower, look_up, strip, to_ascii
 from pricewarden.sources.schemas import FINDINGS, MODEL_REPLIES, PRICES
 from pricewarden.sources.tables import Source, read_table, read_tables
@@ -36,18 +36,18 @@ def with_parsed_reply(replies: DataFrame) -> DataFrame:
     JSON ('not_object') and a missing text ('failed') give none, which leaves the finding open.
     """
     unfenced = F.replace(F.replace("reply_text", F.lit("```json")), F.lit("```"))
-    text = F.col("_text")
+    text, json = F.col("_text"), F.col("_json")
     status = (
         F.when(text.isNull(), FAILED)
-        .when(~is_json(text), MALFORMED)
+        .when(json.isNull(), MALFORMED)
         .when(text.startswith("{"), OK)
         .otherwise(NOT_OBJECT)
     )
     is_ok, is_malformed = F.col("status") == OK, F.col("status") == MALFORMED
-    fields = F.when(is_ok, text_fields(text, [*SENTENCES, "confidence"]))
+    fields = F.when(is_ok, text_fields(json, [*SENTENCES, "confidence"]))
 
     def field(key: str, if_null: str | None, if_missing: str) -> Column:
-        is_given = F.array_contains(F.json_object_keys(text), key)
+        is_given = F.array_contains(F.json_object_keys(json), key)
         return F.coalesce(F.col("_fields")[key], F.when(is_given, if_null).otherwise(if_missing))
 
     sentences = (
@@ -61,10 +61,11 @@ def with_parsed_reply(replies: DataFrame) -> DataFrame:
     }
     return (
         replies.withColumn("_text", strip(unfenced))
+        .withColumn("_json", readable_json(text))
         .withColumn("status", status)
         .withColumn("_fields", fields)
         .withColumns(outcome)
-        .drop("reply_text", "_text", "_fields")
+        .drop("reply_text", "_text", "_json", "_fields")
     )
 
 

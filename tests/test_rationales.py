@@ -56,14 +56,18 @@ def python_reading(text):
     return "ok", rationale.encode(errors="replace").decode()
 
 
-def test_replies_agree_with_a_strict_parser_on_mutated_texts(spark, tmp_path):
+@pytest.mark.parametrize(
+    "opening, count", [("{", 20_000), (f'{{"n": {"7" * 1200},', 3000)], ids=["plain", "long number"]
+)
+def test_replies_agree_with_a_strict_parser_on_mutated_texts(spark, tmp_path, opening, count):
     # The replies are made up and then corrupted at random, to probe the edges of the grammar.
     draw = random.Random(1)
     pieces = [*'{}[],:"\\ \n\t0.-+eE/\'', "", "null", "\\u12", "\x00", "\ufeff"]
     texts = []
     for text in draw.choices([text[:300] for text in REPLY_TEXTS if text], k=20_000):
         place = draw.randrange(len(text) + 1)
-        texts.append(text[:place] + draw.choice(pieces) + text[place + draw.randrange(3) :])
+        mutated = text[:place] + draw.choice(pieces) + text[place + draw.randrange(3) :]
+        texts.append(mutated.replace("{", opening, 1))
     replies = [{"reply_id": n, "anomaly_id": n, "reply_text": text} for n, text in enumerate(texts)]
 
     parsed = jobs.parse_replies(spark, write_tables(tmp_path, model_replies=replies))
@@ -82,6 +86,33 @@ def test_numbers_in_a_reply_keep_their_spelling(spark, tmp_path):
     )
 
 
+def test_no_reply_is_too_deep_or_too_long_to_be_json(spark, tmp_path):
+    # The replies are made up for the test.
+    number, deep = "9" * 1200, '[{"a":' * 1500 + r'"é \" [x"' + "}]" * 1500
+    marked = "﷐﷑12﷐﷑ <#3#>"
+    expected = {
+        number: ("not_object", None, None),
+        deep: ("not_object", None, None),
+        f'{{"observation": -{number}.5, "likely_cause": null, "confidence": true}}': (
+            "ok",
+            f"OBSERVATION: -{number}.5 CAUSE: None ACTION: ",
+            "true",
+        ),
+        f'{{"{"k" * 60_000}": 1, "likely_cause": {deep.replace(":", " : ")}}}': (
+            "ok",
+            f"OBSERVATION:  CAUSE: {deep} ACTION: ",
+            "High",
+        ),
+        f'{{"observation": "{marked}"}}': ("ok", f"OBSERVATION: {marked} CAUSE:  ACTION: ", "High"),
+    }
+    for broken in (f"0{number}", deep[:-1], f"{deep},1", f'{deep},"b":1', f"{deep}]"):
+        expected[broken] = "malformed", broken[:1000], "Low"
+    replies = [reply(n, text) for n, text in enumerate(expected)]
+    parsed = jobs.parse_replies(spark, write_tables(tmp_path, model_replies=replies))
+    found = parsed.orderBy("anomaly_id").select("status", "rationale", "confidence").collect()
+    assert found == list(expected.values())
+
+
 @pytest.mark.parametrize("job", [jobs.write_rationales, jobs.retry_rationales])
 def test_findings_raised_by_the_store_receive_their_replies(spark, tmp_path, job):
     # The replies are made up for the test.
