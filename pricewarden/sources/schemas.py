@@ -63,7 +63,7 @@ DERIVED_TABLES = (
     AWAITED_FINDINGS := "awaited_findings",
     ACCEPTED_REPLIES := "accepted_replies",
     REPLY_ARRIVALS := "reply_arrivals",
-    WATCHED_FINDINGS := "watched_findings",
+    OPEN_ESCALATIONS := "open_escalations",
     UNANSWERED_ESCALATIONS := "unanswered_escalations",
 )
 
@@ -257,15 +257,9 @@ STORED = {
     REPLY_ARRIVALS: Table(
         ["reply_id"], _struct(reply_id=LONG, anomaly_id=LONG, received_at=TIMESTAMP)
     ),
-    WATCHED_FINDINGS: Table(
+    OPEN_ESCALATIONS: Table(
         ["anomaly_id"],
-        _struct(
-            anomaly_id=LONG,
-            risk_score=DOUBLE,
-            created_at=TIMESTAMP,
-            deadline=TIMESTAMP,
-            answered=BOOLEAN,
-        ),
+        _struct(anomaly_id=LONG, risk_score=DOUBLE, created_at=TIMESTAMP, deadline=TIMESTAMP),
     ),
 }
 
@@ -292,7 +286,6 @@ LAYOUTS = {
     FUND_NEIGHBOURS: Layout("price_date", MONTH, FUND_DAY),
     MODEL_REQUESTS: Layout("quota_day", MONTH, ["quota_day"]),
     HOURLY_BREACHES: Layout("hour_start", MONTH, ["hour_start"]),
-    WATCHED_FINDINGS: Layout("created_at", MONTH, ["answered", "anomaly_id"]),
     ACCEPTED_REPLIES: Layout("price_date", MONTH, ["anomaly_id"]),
     REQUESTED_REPLIES: _BY_ARRIVAL,
     **dict.fromkeys([LIVE_PRICES, LIVE_FEATURE_INPUTS, LIVE_FEATURES], _BY_PRICE_DATE),

@@ -16,9 +16,9 @@ from pricewarden.sources.schemas import (
     AWAITED_FINDINGS,
     FINDINGS,
     MODEL_REPLIES,
+    OPEN_ESCALATIONS,
     REPLY_ARRIVALS,
     UNANSWERED_ESCALATIONS,
-    WATCHED_FINDINGS,
 )
 from pricewarden.sources.scratch import materialize
 from pricewarden.sources.store import Store
@@ -64,9 +64,10 @@ def stream_unanswered_escalations(
 
     The list goes to ``unanswered_escalations`` when both streams have been worked off, and after
     every batch of a job that keeps running. A reply counts whenever it is read, so a finding may
-    leave the list again.
+    leave the list again. Only the open escalations are kept, so answered ones cost a batch nothing.
     """
     store = Store.of(spark, source)
+    store.create(OPEN_ESCALATIONS)
     escalations = (
         pace.follow(store, FINDINGS)
         .where(awaits_rationale() & F.col("created_at").isNotNull())
@@ -78,35 +79,27 @@ def stream_unanswered_escalations(
         batch = materialize(batch)
         arrivals = batch.where(F.col("reply_id").isNotNull()).select(_ARRIVAL)
         append_unseen(store, REPLY_ARRIVALS, arrivals)
-        undecided = batch.where(F.col("reply_id").isNull()).select(_WATCH)
-        if store.exists(WATCHED_FINDINGS):
-            waiting = store[WATCHED_FINDINGS].where(~F.col("answered")).select(_WATCH)
-            undecided = undecided.unionByName(matching(waiting, arrivals, ["anomaly_id"]))
-        undecided = materialize(undecided.distinct())
-        store.upsert(WATCHED_FINDINGS, _with_answered(undecided, store))
+        new = batch.where(F.col("reply_id").isNull()).select(_WATCH).distinct()
+        new = _unanswered(new, around(store, REPLY_ARRIVALS, new, "created_at", "deadline"))
+        still_open = _unanswered(store[OPEN_ESCALATIONS], arrivals)
+        store.replace(OPEN_ESCALATIONS, still_open.union(new).distinct())
         if pace.interval:
             _list_unanswered(store)
 
     both = union_all([escalations.select(_WATCH), replies.select(_ARRIVAL)])
     pace.run(store, UNANSWERED_ESCALATIONS, both, apply)
-    store.create(WATCHED_FINDINGS)
     return _list_unanswered(store)
 
 
 def _list_unanswered(store: Store) -> DataFrame:
-    unanswered = store[WATCHED_FINDINGS].where(~F.col("answered"))
-    return store.replace(
-        UNANSWERED_ESCALATIONS, unanswered.select("anomaly_id", "risk_score", "deadline")
-    )
+    return store.replace(UNANSWERED_ESCALATIONS, store[OPEN_ESCALATIONS].drop("created_at"))
 
 
-def _with_answered(watched: DataFrame, store: Store) -> DataFrame:
+def _unanswered(watched: DataFrame, arrivals: DataFrame) -> DataFrame:
     in_time = (
-        around(store, REPLY_ARRIVALS, watched, "created_at", "deadline")
-        .join(watched, "anomaly_id")
+        arrivals.join(watched, "anomaly_id")
         .where(F.col("received_at").between(F.col("created_at"), F.col("deadline")))
-        .groupBy(regrouped("anomaly_id"))
-        .agg(F.lit(True).alias("answered"))
-        .select("key.anomaly_id", "answered")
+        .select(regrouped("anomaly_id"))
+        .distinct()
     )
-    return watched.join(in_time, "anomaly_id", "left").fillna({"answered": False})
+    return watched.join(in_time.select("key.anomaly_id"), "anomaly_id", "left_anti")
