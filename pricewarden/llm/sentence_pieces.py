@@ -24,6 +24,8 @@ _SLICE_SIZE = 2 << 20
 
 def read_model(path: str | Path | None = None) -> bytes:
     """Read a model file where the job is submitted; by default that in ``$TOKENIZER_DIR``."""
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"name a model, or set TOKENIZER_DIR to the folder of {DEFAULT_MODEL}")
     return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
 
 
@@ -42,7 +44,10 @@ def with_decoded_text(rows: DataFrame, model: bytes, verify: bool = True) -> Dat
 
 
 def with_round_trip(docs: DataFrame, model: bytes, verify: bool = True) -> DataFrame:
-    """Add both ``ids`` and ``decoded``, with one Python worker per task instead of two."""
+    """Add both ``ids`` and ``decoded``, with one Python worker per task instead of two.
+
+    Null text is empty: it has no ids and decodes to the empty text. No rows give no rows.
+    """
     codec = PieceCodec(model, verify)
 
     def there_and_back(texts: pa.Array) -> pa.Array:

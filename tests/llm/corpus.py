@@ -1,8 +1,10 @@
 """Made-up texts, and tables of them with the odd rows that every operator must survive."""
 
+import os
 import random
 from collections.abc import Iterable
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ ODD_TEXTS = [
     "  Two  spaces,\r\nTABS\tand a NUL \x00 ",
     "İstanbul ΟΔΟΣ straße ǅ 漢字かな 🙂🙂 é ▁ � <s>",
 ]
+needs_tokenizer = pytest.mark.skipif(
+    "TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR does not name the tokenizer's folder"
+)
 # Names that the operators use inside, for columns of the caller's own.
 CLASHING = "id row words hits count bucket root place stretch pool _salt a piece size".split()
 

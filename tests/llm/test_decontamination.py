@@ -51,6 +51,7 @@ def test_hits_equal_those_of_a_plain_search(spark, max_bytes):
     texts += [" ".join(other.split()[5 : 5 + n]) for n in (12, 13)]
     texts.append(f"{prose(3, 100_000)} 🙂 {other.replace(' ', ' -\n')}")
     docs = documents(spark, [*enumerate(texts), (None, long), (None, long)])
+    docs = docs.withColumns({"n_words": docs.text, "spans": docs.text})
     benchmark = literal_table(spark, items, ITEMS)
 
     rows = rows_of(with_benchmark_hits(docs, benchmark, Rule(max_bytes=max_bytes)))

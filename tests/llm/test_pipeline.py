@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from pricewarden.llm.sentence_pieces import read_model
 from pricewarden.sources.tables import literal_table
-from tests.llm.corpus import documents, edited, keeps_other_columns, prose
+from tests.llm.corpus import documents, edited, keeps_other_columns, needs_tokenizer, prose
 from tests.llm.test_toxicity import rude
 from tests.support import by_key
 
+pytestmark = needs_tokenizer
+
 ITEM = prose(9000, 40)
 # The address is made up for the test.
 PLANTED = {

@@ -8,11 +8,18 @@ from hypothesis import strategies as st
 from pricewarden.llm.kernels.agenda import Agenda
 from pricewarden.llm.kernels.pieces import PieceCodec
 from pricewarden.llm.queries import piece_round_trip
-from pricewarden.llm.sentence_pieces import read_model, with_decoded_text, with_token_ids
+from pricewarden.llm.sentence_pieces import (
+    read_model,
+    with_decoded_text,
+    with_round_trip,
+    with_token_ids,
+)
 from pricewarden.sources.tables import literal_table
-from tests.llm.corpus import ODD_TEXTS, documents, keeps_other_columns, prose
+from tests.llm.corpus import ODD_TEXTS, documents, keeps_other_columns, needs_tokenizer, prose
 from tests.support import by_key, rows_of, table_rows
 
+pytestmark = needs_tokenizer
+
 EXAMPLES = settings(max_examples=300, deadline=None, database=None, derandomize=True)
 
 
@@ -70,3 +77,15 @@ def test_digests_of_the_sample_documents(spark, codec, small_tables):
         texts = ",".join(map(str, ids)), codec.library.decode(ids)
         digests = [hashlib.sha256(text.encode()).hexdigest() for text in texts]
         assert list(found[doc["doc_id"]].values()) == [doc["doc_id"], len(ids), *digests]
+
+
+def test_the_round_trip_of_null_text_and_of_no_rows(spark):
+    (row,) = rows_of(with_round_trip(documents(spark, [(None, None)]), read_model()))
+    assert (row["ids"], row["decoded"]) == ([], "")
+    assert with_round_trip(documents(spark, []), read_model()).collect() == []
+
+
+def test_a_missing_setting_is_named(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="set TOKENIZER_DIR"):
+        read_model()
