@@ -2,6 +2,8 @@
 
 Common words mark running prose and are rare in menus and adverts. A signature is such an anchor
 with the chain of content words after it, and a text's fingerprint is the set of its signatures.
+A few content words, picked by their own hash, are anchors too, so that lists and unknown languages
+are signed by the same rule. An edit changes only the signatures next to it.
 """
 
 import math
@@ -11,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewarden.functions.numeric import let
+from pricewarden.functions.numeric import holds, let
 from pricewarden.llm.columns import joined, or_empty
 from pricewarden.llm.components import relabel
 from pricewarden.llm.hot_keys import salted_join
@@ -34,14 +36,15 @@ _WORD = r"[\p{L}\p{N}]+"
 
 
 class Chains(NamedTuple):
-    """After each of the ``anchors``, take every ``distance``-th content word, ``length`` in all."""
+    """After each anchor, take every ``distance``-th content word, ``length`` in all.
+
+    Besides the common ``anchors``, one in ``drawn_every`` of all other words starts a chain.
+    """
 
     anchors: Sequence[str] = ANCHORS
     length: int = 2
     distance: int = 1
-    # A text with less than one anchor in this many words is no prose in a known language. Each of
-    # its words then starts a chain, so that it is not judged by a stray anchor or two.
-    words_per_anchor: int = 50
+    drawn_every: int = 8
 
 
 DEFAULT_CHAINS = Chains()
@@ -50,32 +53,37 @@ DEFAULT_CHAINS = Chains()
 def spot_signatures(text: Column | str, chains: Chains = DEFAULT_CHAINS) -> Column:
     """The sorted, distinct 64-bit signatures of a whole text; none if it is null or has no words.
 
-    Case and punctuation are ignored. A chain that runs into the end of the text is cut short.
+    Case and punctuation are ignored. A chain that runs into the end of the text is cut short, and
+    one without any content word is no signature. The text's opening words always are one.
     """
     steps = [chains.distance * (link + 1) - 1 for link in range(chains.length)]
 
-    def is_anchor(word: Column) -> Column:
+    def is_common(word: Column) -> Column:
         return word.isin(*chains.anchors)
 
-    def signature(anchor: Column, content: Column, first: Column) -> Column:
-        return F.xxhash64(anchor, *(F.get(content, first + step) for step in steps))
-
-    def of_spots(words: Column, spots: Column) -> Column:
-        # Before the n-th anchor, at place p, lie p - n content words.
-        anchored = let(
-            F.filter(words, lambda word: ~is_anchor(word)),
-            lambda content: F.transform(spots, lambda p, n: signature(words[p], content, p - n)),
+    def is_drawn(word: Column) -> Column:
+        return F.crc32(word.cast("binary")) % chains.drawn_every == 0
+
+    def of_content(words: Column, content: Column) -> Column:
+        def signature(anchor: Column, first: Column) -> Column:
+            chain = [F.get(content, first + step) for step in steps]
+            return F.when(chain[0].isNotNull(), F.xxhash64(anchor, *chain))
+
+        spots = F.array_compact(F.transform(words, lambda word, at: F.when(is_common(word), at)))
+        opening = F.xxhash64(F.lit("^"), F.slice(words, 1, chains.length + 1))
+        return F.concat(
+            F.array(F.when(F.size(words) > 0, opening)),
+            # Before the n-th common word, at place p, lie p - n content words.
+            F.transform(spots, lambda p, n: signature(words[p], p - n)),
+            F.transform(content, lambda word, at: F.when(is_drawn(word), signature(word, at + 1))),
         )
-        everywhere = F.transform(words, lambda word, place: signature(word, words, place + 1))
-        is_prose = F.size(spots).cast("long") * chains.words_per_anchor >= F.size(words)
-        return F.when(is_prose, anchored).otherwise(everywhere)
 
     def of_words(words: Column) -> Column:
-        spots = F.array_compact(F.transform(words, lambda word, at: F.when(is_anchor(word), at)))
-        return let(spots, lambda found: of_spots(words, found))
+        content = F.filter(words, lambda word: ~is_common(word))
+        return let(content, lambda found: of_content(words, found))
 
     words = F.regexp_extract_all(F.lower(or_empty(text)), F.lit(_WORD), 0)
-    return F.sort_array(F.array_distinct(let(words, of_words)))
+    return F.sort_array(F.array_distinct(F.array_compact(let(words, of_words))))
 
 
 def fingerprint(signatures: Column | str) -> Column:
@@ -98,11 +106,39 @@ def pruned_jaccard(a: Column | str, b: Column | str, threshold: float = 0.0) ->
     return F.when(larger == 0, 1.0).when(smaller >= threshold * larger - TOLERANCE, share)
 
 
+def is_match(a: Column | str, b: Column | str, threshold: float = THRESHOLD) -> Column:
+    """Whether two sets reach the threshold. Only neighbouring length partitions are compared."""
+    partition_a, partition_b = (length_partition(F.size(one), threshold) for one in (a, b))
+    are_alike = holds(pruned_jaccard(a, b, threshold) >= threshold - TOLERANCE)
+    return (F.abs(partition_a - partition_b) <= 1) & are_alike
+
+
 def with_signatures(docs: DataFrame, chains: Chains = DEFAULT_CHAINS) -> DataFrame:
-    """Add ``signatures``. Nothing is shuffled."""
+    """Add ``signatures``, in place of any column of that name. Nothing is shuffled."""
     return docs.withColumn("signatures", spot_signatures("text", chains))
 
 
+def with_likeness(
+    docs: DataFrame,
+    others: Sequence[str],
+    threshold: float = THRESHOLD,
+    chains: Chains = DEFAULT_CHAINS,
+) -> DataFrame:
+    """Compare each row's ``text`` with its texts in the columns ``others``, such as revisions.
+
+    Add its ``signatures`` and ``fingerprint``, and for each other column X: ``X_signatures``,
+    ``X_fingerprint``, the Jaccard similarity ``near_X``, and ``matches_X`` from the threshold on.
+    Null texts are empty, and two texts without words are alike. Nothing is shuffled.
+    """
+    signed = {f"{name}_signatures": spot_signatures(name, chains) for name in others}
+    results = {"fingerprint": fingerprint("signatures")}
+    for name, other in zip(others, signed, strict=True):
+        results[f"{name}_fingerprint"] = fingerprint(other)
+        results[f"near_{name}"] = pruned_jaccard("signatures", other)
+        results[f"matches_{name}"] = is_match("signatures", other, threshold)
+    return with_signatures(docs, chains).withColumns(signed).withColumns(results)
+
+
 def signature_classes(
     docs: DataFrame, threshold: float = THRESHOLD, chains: Chains = DEFAULT_CHAINS
 ) -> DataFrame:
@@ -124,9 +160,8 @@ def signature_classes(
     sets = scratch_table(sets.drop("digest"), "signature-sets")
 
     def verify(pairs: DataFrame) -> DataFrame:
-        similarity = pruned_jaccard("signatures_a", "signatures_b", threshold)
         both = with_both(pairs, sets, "signatures")
-        return both.where(similarity >= threshold - TOLERANCE).select(pairs.columns)
+        return both.where(is_match("signatures_a", "signatures_b", threshold)).select(pairs.columns)
 
     size, token = F.size("signatures").alias("size"), F.explode("signatures").alias("token")
     own = length_partition(F.col("size"), threshold)

@@ -1,5 +1,6 @@
 import itertools
 import re
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pricewarden.llm.spot_signatures import (
     pruned_jaccard,
     signature_classes,
     spot_signatures,
+    with_likeness,
     with_signatures,
 )
 from pricewarden.sources.tables import literal_table
@@ -20,12 +22,12 @@ from tests.support import by_key, rows_of
 
 def chains_of(text: str | None, length: int = 2, distance: int = 1) -> set[tuple]:
     words = re.findall(r"[^\W_]+", (text or "").lower())
-    anchors = set(ANCHORS) if 50 * sum(word in ANCHORS for word in words) >= len(words) else set()
-    found = set()
+    common, found = set(ANCHORS), {("", *words[: length + 1])} if words else set()
     for at, word in enumerate(words):
-        if word in anchors or not anchors:
-            content = (words[n] for n in range(at + 1, len(words)) if words[n] not in anchors)
-            found.add((word, *itertools.islice(content, distance - 1, distance * length, distance)))
+        if word in common or zlib.crc32(word.encode()) % 8 == 0:
+            content = (words[n] for n in range(at + 1, len(words)) if words[n] not in common)
+            if chain := tuple(itertools.islice(content, distance - 1, distance * length, distance)):
+                found.add((word, *chain))
     return found
 
 
@@ -44,6 +46,31 @@ def test_likeness_is_the_jaccard_similarity_of_the_chains(spark, length, distanc
         assert row[2:] == (len(left), pytest.approx(jaccard(left, right)))
 
 
+def likeness(spark, pairs: list[tuple]) -> list[tuple[float, bool]]:
+    rows = [(n, *pair) for n, pair in enumerate(pairs)]
+    table = literal_table(spark, rows, "n int, text string, other string")
+    return with_likeness(table, ["other"]).orderBy("n")["near_other", "matches_other"].collect()
+
+
+def test_one_more_word_hardly_changes_a_text_however_few_common_words_it_has(spark):
+    def listing(common: int) -> str:
+        return " ".join("the" if n % 10 == 0 < common - n / 10 else f"w{n}" for n in range(1000))
+
+    texts = [listing(common) for common in (0, 1, 19, 20, 21, 100)]
+    pairs = [(text, f"{text} {word}") for text in texts for word in ("the", "more")]
+    assert all(near > 0.9 and matches for near, matches in likeness(spark, pairs))
+
+
+def test_texts_that_only_end_in_the_same_common_word_are_unlike(spark):
+    pairs = [
+        ("Revenue grew across every region we operate in", "Wipe muddy boots before coming in"),
+        ("the", "and"),
+        ("the", None),
+        (None, "?!"),
+    ]
+    assert likeness(spark, pairs) == [(0, False)] * 3 + [(1, True)]
+
+
 def test_sets_of_unlike_size_are_pruned(spark):
     ten, eight, seven = (F.sequence(F.lit(1), F.lit(n)) for n in (10, 8, 7))
     row = spark.range(1).select(pruned_jaccard(ten, eight, 0.8), pruned_jaccard(ten, seven, 0.8))
@@ -55,7 +82,7 @@ def test_sets_of_unlike_size_are_pruned(spark):
 def test_whole_texts_are_signed_without_python(spark):
     long = prose(1, 100_000)
     texts = [(1, long), (2, long + " the very end"), (None, None)]
-    signed = with_signatures(documents(spark, texts))
+    signed = with_signatures(documents(spark, texts).withColumn("signatures", F.lit("old")))
     rows = by_key(signed, "doc_id")
     assert len(rows[1]["signatures"]) == len(chains_of(long))
     assert rows[1]["signatures"] != rows[2]["signatures"]
