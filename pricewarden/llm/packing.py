@@ -16,6 +16,7 @@ import math
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pricewarden.functions.numeric import let
+from pricewarden.kernels.arrays import runs
 from pricewarden.llm.columns import or_empty
 from pricewarden.llm.kernels.matrices import Layout, segment_ids
 from pricewarden.llm.sentence_pieces import with_token_ids
@@ -31,8 +33,8 @@ from pricewarden.sources.tables import Folder
 
 # The text that is packed together: thousands of documents, enough to leave almost no padding.
 POOL_BYTES = 8 << 20
-# A pool that outgrows this many bytes of ids, as through repeated rows, is packed in instalments.
-MAX_POOL_MEMORY = 32 << 20
+# The most ids that a task packs at once, give or take a sequence. They take four bytes each.
+LOT_IDS = 8 << 20
 
 _SEGMENT = "doc_id bigint, piece int, row int, offset int, length int"
 _MATRIX = (
@@ -42,36 +44,36 @@ _MATRIX = (
 
 
 def pack_token_ids(
-    encoded: DataFrame, pools: int, layout: Layout, max_pool_memory: int = MAX_POOL_MEMORY
+    encoded: DataFrame, pools: int, layout: Layout, lot_ids: int = LOT_IDS
 ) -> DataFrame:
     """Pack ``(doc_id, ids)`` into matrices, with one shuffle.
 
     Documents are cut into pieces of one sequence and a rest. Pieces are dealt by hash to ``pools``,
-    so that even one huge document is spread, and each pool is packed on its own. Ties in length
-    are broken by id, which makes the result independent of the input's partitioning.
+    so that even one huge document is spread. Spark sorts each pool by that hash, and every
+    ``lot_ids`` of it are packed together. Ties in length are broken by id, and equal ids by the
+    hash of their content, so the result never depends on the input's order or partitioning.
 
     Null or no ids give no segment. Repeated rows and rows without id are packed like any other.
     Other columns are ignored, and no rows give no matrices.
     """
     schema = to_arrow_schema(StructType.fromDDL(_MATRIX))
 
-    def instalments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        held = []
-        for batch in batches:
-            held.append(batch)
-            if sum(part.nbytes for part in held) >= max_pool_memory:
-                yield pa.Table.from_batches(held)
-                held = []
-        if held:
-            yield pa.Table.from_batches(held)
-
-    def pack(
-        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        matrices = itertools.chain.from_iterable(map(layout.pack, instalments(batches)))
-        for number, matrix in enumerate(matrices):
-            row = {"pool": key[0].as_py(), "matrix": number, **matrix}
-            yield pa.RecordBatch.from_pylist([row], schema)
+    def lots(pool: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        def numbered() -> Iterator[pa.RecordBatch]:
+            earlier = 0
+            for batch in pool:
+                ends = earlier + pc.list_value_length(batch["ids"]).to_numpy().cumsum()
+                yield batch.append_column("lot", (ends - 1) // lot_ids)
+                earlier = ends[-1]
+
+        return (pa.Table.from_batches(batches) for _, batches in runs(numbered(), "lot"))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pool, members in runs(batches, "pool"):
+            matrices = itertools.chain.from_iterable(map(layout.pack, lots(members)))
+            for number, matrix in enumerate(matrices):
+                row = {"pool": pool, "matrix": number, **matrix}
+                yield pa.RecordBatch.from_pylist([row], schema)
 
     def cut(ids: Column) -> Column:
         starts = F.sequence(F.lit(1), F.size(ids), F.lit(layout.length))
@@ -83,10 +85,11 @@ def pack_token_ids(
     partitions = int(encoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         encoded.select(F.col("doc_id").cast("long").alias("doc_id"), pieces)
-        .withColumn("pool", F.pmod(F.hash("doc_id", "piece", F.size("ids")), F.lit(pools)))
+        .withColumn("draw", F.xxhash64("doc_id", "piece", "ids"))
+        .withColumn("pool", F.pmod("draw", F.lit(pools)).cast("int"))
         .repartitionById(min(pools, partitions), "pool")
-        .groupBy("pool")
-        .applyInArrow(pack, _MATRIX)
+        .sortWithinPartitions("pool", "draw")
+        .mapInArrow(pack, _MATRIX)
     )
 
 

@@ -8,7 +8,7 @@ from pricewarden.llm.kernels.matrices import Layout, from_npy
 from pricewarden.llm.packing import pack_token_ids, unpack_segments, write_packed
 from pricewarden.llm.sentence_pieces import read_model
 from pricewarden.sources.tables import literal_table
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, needs_tokenizer, prose
 from tests.support import by_key, grouped, rows_of, settings
 
 ENCODED = "doc_id bigint, ids array<int>"
@@ -46,6 +46,7 @@ def test_a_matrix_worked_out_by_hand(spark):
     assert from_npy(matrix["input_ids"]).dtype == np.uint16
 
 
+@needs_tokenizer
 def test_written_documents_come_back_whole(spark, tmp_path):
     texts = [*ODD_TEXTS, prose(0, 60_000), *(prose(n, n % 90) for n in range(600))]
     docs = documents(spark, enumerate(texts))
@@ -71,13 +72,27 @@ def test_one_shuffle_gives_the_same_result_for_any_partitioning(spark):
     assert by_key(one, "pool", "matrix") == by_key(other, "pool", "matrix")
 
 
-def test_a_flood_of_repeated_rows_is_packed_in_instalments(spark):
+def test_a_pool_of_many_lots_with_repeated_ids_is_packed_alike_however_it_arrives(spark):
+    rows = [(n % 50, [n] * (1 + n % 7)) for n in range(600)]
+    packings = []
+    for given, partitions, batch in ((rows, 1, "1000"), (rows[::-1], 3, "37")):
+        table = literal_table(spark, given, ENCODED).repartition(partitions)
+        with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch}):
+            segments = unpack_segments(pack_token_ids(table, 1, Layout(16), lot_ids=500))
+            packings.append(by_key(segments, "matrix", "row", "offset"))
+    assert packings[0] == packings[1]
+    assert sorted((row["doc_id"], row["ids"]) for row in packings[0].values()) == sorted(rows)
+    assert {matrix for matrix, _, _ in packings[0]} == set(range(5))
+
+
+def test_a_flood_of_repeated_rows_is_packed_in_several_lots(spark):
     table = literal_table(spark, [(None, [1, 2, 3])] * 500, ENCODED)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
-        segments = rows_of(unpack_segments(pack_token_ids(table, 4, Layout(30), 2000)))
+        segments = rows_of(unpack_segments(pack_token_ids(table, 4, Layout(30), lot_ids=500)))
     assert [(row["doc_id"], row["ids"]) for row in segments] == [(None, [1, 2, 3])] * 500
     assert len({row["matrix"] for row in segments}) > 1
 
 
+@needs_tokenizer
 def test_no_rows_give_no_matrices(spark, tmp_path):
     assert write_packed(documents(spark, []), tmp_path / "packed", read_model()).count() == 0
