@@ -4,6 +4,7 @@ Moderators confirm what is toxic but rarely certify what is clean, so no text is
 known negative. See ``positive_unlabelled`` for the risk that is minimised.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from functools import partial
@@ -22,6 +23,8 @@ from pricewarden.llm.tables import draw_ids, scratch_table
 from pricewarden.operators.keyed import first_per_key
 from pricewarden.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 MAX_EXAMPLES = 20_000
 MAX_FEATURES = 2048
 # A feature needs this many positives, this likelihood-ratio statistic for being commoner among
@@ -43,13 +46,14 @@ def fit_toxicity(
     confirmed: DataFrame,
     prior: float,
     max_examples: int = MAX_EXAMPLES,
-    max_features: int = MAX_FEATURES,
+    max_features: int | None = MAX_FEATURES,
 ) -> ToxicityModel:
     """Learn from the ``doc_id`` values that are ``confirmed`` toxic, and ``docs`` as unlabelled.
 
     ``prior`` is the share of toxic texts in ``docs``. At most ``max_examples`` positives and as
     many unlabelled documents are drawn, by a hash of their id, and read whole. Spark counts their
-    features and picks up to ``max_features``; only the sparse vectors over those are collected.
+    features and picks the telling ones; only the sparse vectors over those are collected. If there
+    are more than ``max_features``, the clearest stay and a warning is logged; None keeps them all.
 
     Null text is empty. Rows without id are not drawn, and a repeated id counts once. If there is
     nothing to learn from, as without rows or positives, the model scores every text as ``prior``.
@@ -66,15 +70,20 @@ def fit_toxicity(
 
 
 def fit_from_labels(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = MAX_EXAMPLES,
+    max_features: int | None = MAX_FEATURES,
 ) -> ToxicityModel:
     """Fit on an audit ``(doc_id, toxic)`` of random documents.
 
-    Its toxic rows are the positives and their share is the prior. Null labels are ignored.
+    Its toxic documents are the positives and their share is the prior. Null labels are ignored,
+    and a repeated id counts once, as toxic if any of its rows says so.
     """
-    toxic = F.col("toxic").cast("int")
-    prior = labels.agg(F.avg(toxic)).first()[0] or 0.0
-    return fit_toxicity(docs, labels.where(toxic == 1), prior, max_examples)
+    audited = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    prior = audited.agg(F.avg("toxic")).first()[0] or 0.0
+    confirmed = labels.where(F.col("toxic").cast("int") == 1)
+    return fit_toxicity(docs, confirmed, prior, max_examples, max_features)
 
 
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
@@ -114,7 +123,7 @@ def _training_sample(docs: DataFrame, confirmed: DataFrame, size: int) -> DataFr
 
 
 def _telling_features(
-    sample: DataFrame, positives: int, unlabelled: int, prior: float, limit: int
+    sample: DataFrame, positives: int, unlabelled: int, prior: float, limit: int | None
 ) -> list[int]:
     """The features that are most clearly commoner in positives than in the other texts drawn."""
 
@@ -152,9 +161,13 @@ def _telling_features(
         .join(counted(rest, "stray"), "feature", "left")
         .where((evidence > _LEAST_EVIDENCE) & purity)
         .orderBy(F.desc(evidence), "feature")
-        .limit(limit)
+        .select("feature")
     )
-    return sorted(row["feature"] for row in chosen.collect())
+    # Features are hashed, so even all of them are a bounded list.
+    ranked = chosen.collect() if limit is None else chosen.take(limit + 1)
+    if limit is not None and len(ranked) > limit:
+        log.warning("more than %d features tell toxic texts apart; raise max_features", limit)
+    return sorted(row["feature"] for row in ranked[:limit])
 
 
 def _examples(sample: DataFrame, vocabulary: np.ndarray) -> Examples:

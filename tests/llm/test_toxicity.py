@@ -1,13 +1,23 @@
+import math
 import random
+import re
 import zlib
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pricewarden.llm.positive_unlabelled import risk_slopes, sigmoid
+from pricewarden.llm.kernels.subwords import Subwords
+from pricewarden.llm.positive_unlabelled import Examples, fit_linear, risk_slopes, sigmoid
 from pricewarden.llm.queries import fit_outside_held_out, held_out, toxicity_scores
-from pricewarden.llm.toxicity import drop_toxic, fit_from_labels, fit_toxicity, with_toxicity
+from pricewarden.llm.toxicity import (
+    ToxicityModel,
+    drop_toxic,
+    fit_from_labels,
+    fit_toxicity,
+    with_toxicity,
+)
 from pricewarden.sources.tables import literal_table
 from tests.llm.corpus import ODD_TEXTS, documents, keeps_other_columns, prose
 from tests.support import by_key, rows_of, table_rows
@@ -51,6 +61,45 @@ def test_slopes_follow_the_corrected_risk(shift):
     assert risk_slopes(margins, positive, 0.3) == pytest.approx(measured, abs=1e-9)
 
 
+def test_training_reaches_the_least_risk_that_a_grid_search_finds():
+    draw, positive = np.random.default_rng(0), np.arange(400) < 100
+    values = draw.poisson(np.where(np.arange(400) < 190, 2.0, 0.3)).astype(float)
+
+    def risk(weight: float, bias: float) -> float:
+        scores = sigmoid(weight * values + bias)
+        negative_risk = scores[~positive].mean() - 0.3 * scores[positive].mean()
+        return -0.3 * np.log(scores[positive]).mean() + abs(negative_risk)
+
+    examples = Examples(np.arange(400), np.zeros(400, int), values, positive)
+    (weight,), bias = fit_linear(examples, 1, 0.3)
+    searched = min(risk(w, b) for w in np.linspace(0, 6, 61) for b in np.linspace(-6, 2, 81))
+    assert risk(weight, bias) <= searched + 1e-3
+
+
+def test_scores_equal_a_sum_over_single_words(spark, model):
+    weights, subwords = dict(zip(model.vocabulary, model.weights, strict=True)), Subwords()
+    docs = documents(spark, enumerate([*ODD_TEXTS, *(rude(n, 300) for n in range(5))]))
+    for row in rows_of(with_toxicity(docs.withColumn("score", docs.text), model)):
+        words = re.findall(r"[^\W_]+", (row["text"] or "").lower())
+        total = sum(weights.get(one, 0) for word in words for one in subwords.occurrences(word)[0])
+        margin = model.bias + total * math.sqrt(225 / (len(words) + 5))
+        assert row["score"] == pytest.approx(1 / (1 + math.exp(-margin)), rel=1e-5)
+
+
+def test_a_score_at_the_threshold_is_toxic(spark):
+    docs = documents(spark, [(1, "a")])
+    undecided = ToxicityModel(np.zeros(0, int), np.zeros(0), 0.0)
+    assert with_toxicity(docs, undecided)["score", "predicted"].first() == (0.5, 1)
+    assert drop_toxic(docs, undecided).isEmpty()
+
+
+def test_a_limit_on_features_is_reported_when_it_binds(corpus, model, caplog):
+    fit = partial(fit_toxicity, corpus, corpus.where("doc_id % 15 = 0"), 0.2, 600)
+    assert np.array_equal(fit(max_features=None).vocabulary, model.vocabulary)
+    assert "max_features" not in caplog.text
+    assert len(fit(max_features=5).vocabulary) == 5 and "max_features" in caplog.text
+
+
 def test_unconfirmed_and_unseen_toxic_texts_are_found(spark, corpus, model):
     unseen = documents(spark, [(n, (prose if n % 5 else rude)(n, 90)) for n in range(2000, 2200)])
     rows = rows_of(with_toxicity(corpus.union(unseen), model))
@@ -77,7 +126,8 @@ def test_held_out_labels_partitioning_and_repeats_do_not_change_the_model(corpus
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "a"), (None, "b")]])
 def test_with_nothing_to_learn_from_all_score_the_prior(spark, rows):
-    labels = literal_table(spark, [(1, 1), (2, 0), (3, 0), (4, 0), (5, None)], LABELS)
+    audit = [(1, 1), (1, 0), (2, 0), (3, 0), *[(4, 0)] * 5, (5, None)]
+    labels = literal_table(spark, audit, LABELS)
     docs = documents(spark, rows)
     scores = [row.score for row in with_toxicity(docs, fit_from_labels(docs, labels)).collect()]
     assert scores == pytest.approx([0.25] * len(rows))
