@@ -3,6 +3,8 @@
 import numpy as np
 
 _UNREACHED = -(1 << 40)
+# Chance matches end within a few items. More than this many diagonals take as many steps together.
+_IN_STEP = 4
 
 
 def banded_distance(a: np.ndarray, b: np.ndarray, limit: int) -> int | None:
@@ -26,16 +28,33 @@ def banded_distance(a: np.ndarray, b: np.ndarray, limit: int) -> int | None:
         high = centre + min(edits, goal + (limit - edits)) + 1
         advanced = np.maximum(reach[low:high], reach[low + 1 : high + 1]) + 1
         rows = np.minimum(np.maximum(advanced, reach[low - 1 : high - 1]), ends[low:high])
-        columns = rows + diagonals[low:high]
-        matching = a.take(rows, mode="clip") == b.take(columns, mode="clip")
-        for at in np.flatnonzero(matching & (rows < ends[low:high])):
-            rows[at] += _common_start(a[rows[at] :], b[columns[at] :])
+        _slide(a, b, rows, diagonals[low:high], ends[low:high])
         reach[low:high] = rows
         if reach[centre + goal] == len(a):
             return edits
     return None
 
 
+def _slide(
+    a: np.ndarray, b: np.ndarray, rows: np.ndarray, diagonals: np.ndarray, ends: np.ndarray
+) -> None:
+    """Advance each diagonal's row for as long as the sequences match there."""
+
+    def match(at: np.ndarray | slice) -> np.ndarray:
+        here = rows[at]
+        are_equal = a.take(here, mode="clip") == b.take(here + diagonals[at], mode="clip")
+        return are_equal & (here < ends[at])
+
+    moving = np.flatnonzero(match(slice(None)))
+    for _ in range(_IN_STEP):
+        if len(moving) <= _IN_STEP:
+            break
+        rows[moving] += 1
+        moving = moving[match(moving)]
+    for at in moving:
+        rows[at] += _common_start(a[rows[at] :], b[rows[at] + diagonals[at] :])
+
+
 def _common_start(a: np.ndarray, b: np.ndarray) -> int:
     """The length of the common prefix, found in growing strides."""
     length, done = min(len(a), len(b)), 0

@@ -16,6 +16,10 @@ def pack_words(hashes: np.ndarray) -> bytes:
     return (hashes >> 32).astype("<u4").tobytes()
 
 
+def unpack_words(words: bytes) -> np.ndarray:
+    return np.frombuffer(words, "<u4").astype(np.uint64)
+
+
 def labelled(shingles: np.ndarray) -> np.ndarray:
     """Make repeated shingles distinct by hashing each with its count of earlier occurrences."""
     order = np.argsort(shingles, kind="stable")
@@ -28,18 +32,20 @@ def labelled(shingles: np.ndarray) -> np.ndarray:
 class OrderMinHash(NamedTuple):
     """``sketches`` times, sample ``samples`` shingles of ``shingle_words`` words in text order.
 
-    Two texts of edit similarity s have one sketch in common with a probability of about
-    (s / (2 - s)) ** samples or more. With the defaults, a pair at 0.8 shares none once in 80,000.
+    Two texts that share the part s of their shingles, in order, agree in one sketch with a
+    probability of about (s / (2 - s)) ** samples. Edits at random places spoil many shingles: with
+    the defaults, long texts with 10%, 15% and 20% of their words replaced agree in no sketch once
+    in 200,000, 200 and 12 pairs.
     """
 
     shingle_words: int = 5
-    samples: int = 3
-    sketches: int = 32
+    samples: int = 2
+    sketches: int = 64
     seed: int = 0
 
     def shingles(self, words: bytes) -> np.ndarray:
         """The hash of each shingle of a packed text. A text too short for one is one shingle."""
-        hashes = np.frombuffer(words, "<u4").astype(np.uint64)
+        hashes = unpack_words(words)
         return window_hashes(hashes, min(self.shingle_words, max(len(hashes), 1)))
 
     def keys(self, words: bytes) -> np.ndarray:

@@ -4,7 +4,8 @@
 then settles every pair of a bucket, either by comparing it or by finding it connected already.
 """
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 from pricewarden.llm.components import connected_components, merged, relabel
 from pricewarden.llm.hot_keys import ROWS_PER_SALT, salted_join
 from pricewarden.llm.tables import checkpointed
+from pricewarden.operators.keyed import union_all
+
+log = logging.getLogger(__name__)
 
 # Keeps those of the pairs (a, b) that are similar, with all their columns.
 Verifier = Callable[[DataFrame], DataFrame]
@@ -50,7 +54,11 @@ def with_both(pairs: DataFrame, items: DataFrame, column: str) -> DataFrame:
 
 
 def link_buckets(
-    index: DataFrame, threshold: float, verify: Verifier, known: DataFrame | None = None
+    index: DataFrame,
+    threshold: float,
+    verify: Verifier,
+    known: DataFrame | None = None,
+    compared: Sequence[DataFrame] = (),
 ) -> DataFrame:
     """Extend the ``known`` components ``(node, root)`` by all similar pairs within a bucket.
 
@@ -58,14 +66,22 @@ def link_buckets(
     Members take turns to be compared with the strays, first few and then ever more, and
     components are merged in between. A large group of near copies thus closes in the first turn,
     and only sets that resemble nothing in their bucket are compared with all of it.
+
+    No pair is verified twice, nor is any pair ``a < b`` that was ``compared`` before.
     """
     if known is None:
         known = index.select(F.col("id").alias("node"), F.col("id").alias("root")).limit(0)
     members = _unsettled(relabel(index.withColumn("root", F.col("id")), known, "root"))
     last_turn = members.agg(F.coalesce(F.max("turn"), F.lit(-1))).first()[0]
     for turn in range(last_turn + 1):
-        pairs = checkpointed(_pairs_of_turn(members, turn, threshold))
-        links = checkpointed(verify(pairs).select("roots.*"))
+        pairs = _pairs_of_turn(members, turn, threshold)
+        if compared:
+            pairs = pairs.join(union_all(compared).select("a", "b"), ["a", "b"], "left_anti")
+        pairs = checkpointed(pairs)
+        if not (count := pairs.count()):
+            continue
+        log.info("turn %d of %d compares %d pairs", turn + 1, last_turn + 1, count)
+        links, compared = checkpointed(verify(pairs).select("roots.*")), [*compared, pairs]
         if links.count():
             found = connected_components(links)
             known = merged(known, found)

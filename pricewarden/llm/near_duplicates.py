@@ -1,11 +1,13 @@
 """Near-duplicate detection by Order MinHash, verified by banded alignment.
 
-A text is its sequence of five-word shingles, ignoring case and punctuation. Two texts are linked
-if the edit similarity of those sequences, ``1 - distance / longer length``, reaches the threshold.
-Unlike the Jaccard similarity of shingle sets, this tells a copy from a rearrangement.
+A text is its sequence of words, ignoring case and punctuation. Sketches of its five-word shingles
+propose partners, and two texts are linked if the edit similarity of their words,
+``1 - distance / longer length``, reaches the threshold. One changed word thus costs one edit, and
+unlike the Jaccard similarity of shingle sets, this tells a copy from a rearrangement.
 """
 
 import hashlib
+import logging
 from functools import partial
 
 import numpy as np
@@ -16,27 +18,35 @@ from pricewarden.llm.columns import or_empty, per_document
 from pricewarden.llm.components import connected_components, relabel
 from pricewarden.llm.hot_keys import salted_join
 from pricewarden.llm.kernels.alignment import banded_distance
-from pricewarden.llm.kernels.order_minhash import OrderMinHash, labelled, pack_words
-from pricewarden.llm.kernels.words import WordHasher, word_hashes
+from pricewarden.llm.kernels.order_minhash import OrderMinHash, labelled, pack_words, unpack_words
+from pricewarden.llm.kernels.words import WordHasher, window_hashes, word_hashes
 from pricewarden.llm.linking import TOLERANCE, link_buckets, rare_token_index, with_both
 from pricewarden.llm.tables import checkpointed, scratch_table
 from pricewarden.operators.keyed import first_per_key
 
+log = logging.getLogger(__name__)
+
 THRESHOLD = 0.8
 SKETCH = OrderMinHash()
+# A bucket of more texts than this, which are not all alike, has sampled boilerplate.
+CROWD = 16
 # The 64-bit words of a Bloom filter. Beyond some ten million ids it stops saving work.
 _FILTER_WORDS = 1 << 19
 
 
 def near_duplicate_classes(
-    docs: DataFrame, threshold: float = THRESHOLD, sketch: OrderMinHash = SKETCH
+    docs: DataFrame, threshold: float = THRESHOLD, sketch: OrderMinHash = SKETCH, crowd: int = CROWD
 ) -> DataFrame:
     """Return ``(doc_id, class_id)`` per row: the smallest id that a chain of links leads to.
 
     1. Texts with the same words collapse into one, so copies cost nothing further.
     2. Each text is aligned with the first text of every sketch bucket that it shares.
-    3. Where a bucket still holds several classes, its texts are linked exactly, through their
-       rarest shingles. No bucket is capped, and pairs within a class are never formed.
+    3. Where a bucket still holds several classes, these are aligned with each other. Texts in a
+       ``crowd`` first meet under their rarest shingles, which finds every pair that shares the
+       threshold's part of its shingles or holds that part of its words in one common passage.
+
+    No pair is aligned twice. A similar pair stays apart only if it shares no sketch, or if it
+    meets in crowds alone and has less in common than that.
 
     Null text is empty, and a text without words matches only its exact copies. Rows with one id
     are one document, linked by any of its texts. A row without id gets the class of an identified
@@ -52,21 +62,21 @@ def near_duplicate_classes(
         .agg(F.min("id").alias("id"), F.first("keys").alias("keys"), F.count("*").alias("count"))
         .where(F.col("id").isNotNull())
     )
-    components = _link(texts, _shared_buckets(originals), threshold, sketch)
+    components = _link(texts, _shared_buckets(originals), threshold, sketch, crowd)
     classes = relabel(originals.select("digest", F.col("id").alias("root")), components, "root")
     members = salted_join(sketches.drop("keys"), classes, "digest", "id", "left", originals)
     return members.select(F.col("id").alias("doc_id"), F.col("root").alias("class_id"))
 
 
 def drop_near_duplicates(
-    docs: DataFrame, threshold: float = THRESHOLD, sketch: OrderMinHash = SKETCH
+    docs: DataFrame, threshold: float = THRESHOLD, sketch: OrderMinHash = SKETCH, crowd: int = CROWD
 ) -> DataFrame:
     """Keep one row of each class, that with the smallest id, and all columns.
 
     Of several rows with that id, the first by text stays. Rows without id all stay.
     """
     contested = checkpointed(
-        near_duplicate_classes(docs, threshold, sketch)
+        near_duplicate_classes(docs, threshold, sketch, crowd)
         .groupBy("doc_id")
         .agg(F.max(F.col("doc_id") == F.col("class_id")).alias("stays"), F.count("*").alias("rows"))
         .where(~F.col("stays") | (F.col("rows") > 1))
@@ -76,16 +86,16 @@ def drop_near_duplicates(
     return clear.union(first_per_key(staying, ["doc_id"], ["row.text"])).select("row.*")
 
 
-def _sifted(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Part the rows whose ``doc_id`` may be ``listed`` from those whose id surely is not.
+def _sifted(rows: DataFrame, listed: DataFrame, key: str = "doc_id") -> tuple[DataFrame, DataFrame]:
+    """Part the rows whose id may be ``listed`` from those whose id surely is not.
 
     The ids are folded into a Bloom filter of fixed size, so most texts need no shuffle.
     """
-    word = F.pmod(F.xxhash64("doc_id"), F.lit(_FILTER_WORDS))
-    bit = F.expr("shiftleft(1L, hash(doc_id))")
+    word = F.pmod(F.xxhash64(key), F.lit(_FILTER_WORDS))
+    bit = F.expr(f"shiftleft(1L, hash({key}))")
     bloom = F.broadcast(listed.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
     is_set = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
-    matches = F.col("doc_id").isNotNull() & is_set
+    matches = F.col(key).isNotNull() & is_set
     return rows.join(bloom, matches, "left_semi"), rows.join(bloom, matches, "left_anti")
 
 
@@ -100,49 +110,72 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     return checkpointed(salted_join(entries, buckets.drop("count"), "bucket", "id", counts=buckets))
 
 
-def _link(texts: DataFrame, shared: DataFrame, threshold: float, sketch: OrderMinHash) -> DataFrame:
+def _link(
+    texts: DataFrame, shared: DataFrame, threshold: float, sketch: OrderMinHash, crowd: int
+) -> DataFrame:
     """The components of the texts in shared buckets."""
-    candidates = texts.join(shared.select("id"), "id", "left_semi")
+    candidates = _sifted(texts, shared, "id")[0].join(shared.select("id"), "id", "left_semi")
     words = scratch_table(candidates.select("id", _packed("text").alias("words")), "words")
-    verify = partial(_aligned_pairs, words=words, threshold=threshold, sketch=sketch)
+    lengths = checkpointed(words.select("id", (F.length("words") / 4).alias("size")))
+    verify = partial(_aligned_pairs, words=words, threshold=threshold)
 
     followers = shared.where(F.col("id") != F.col("leader"))
     pairs = followers.select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-    components = connected_components(checkpointed(verify(checkpointed(pairs))))
+    pairs = _of_like_length(checkpointed(pairs), lengths, threshold)
+    log.info("%d pairs hold the first text of a bucket", pairs.count())
+    components = connected_components(checkpointed(verify(pairs)))
 
-    unsettled = words.join(_in_mixed_buckets(followers, components), "id", "left_semi")
-    tokens = unsettled.select("id", _tokens("words", sketch).alias("tokens")).select(
-        "id", F.size("tokens").alias("size"), F.explode_outer("tokens").alias("token")
-    )
-    return link_buckets(rare_token_index(tokens, threshold), threshold, verify, components)
+    mixed, is_crowded = _in_mixed_buckets(followers, components), F.col("count") >= crowd
+    few = mixed.where(~is_crowded).join(lengths, "id").withColumn("room", F.col("size"))
+    crowded = words.join(mixed.where(is_crowded).select("id"), "id", "left_semi")
+    index = _under_rarest_shingles(crowded, threshold, sketch).unionByName(few.drop("count"))
+    return link_buckets(index, threshold, verify, components, [pairs])
+
+
+def _of_like_length(pairs: DataFrame, lengths: DataFrame, threshold: float) -> DataFrame:
+    """Drop the pairs that their lengths rule out, before any text is shuffled for them."""
+    needed = threshold * F.greatest("size_a", "size_b") - TOLERANCE
+    possible = with_both(pairs, lengths, "size").where(F.least("size_a", "size_b") >= needed)
+    return checkpointed(possible.select(pairs.columns))
 
 
 def _in_mixed_buckets(followers: DataFrame, components: DataFrame) -> DataFrame:
-    """The ids in those buckets whose followers are not all connected."""
+    """``(bucket, id, count)`` for the buckets whose ``count`` followers are not all connected."""
     mixed = checkpointed(
         relabel(followers.withColumn("root", F.col("id")), components, "root")
         .groupBy("bucket")
         .agg((F.min("root") != F.max("root")).alias("mixed"), F.count("*").alias("count"))
         .where("mixed")
     )
-    inside = salted_join(followers, mixed.select("bucket"), "bucket", "id", "left_semi", mixed)
-    return checkpointed(inside.select("id").distinct())
+    inside = salted_join(followers, mixed, "bucket", "id", counts=mixed)
+    return checkpointed(inside.select("bucket", "id", "count"))
 
 
-def _aligned_pairs(
-    pairs: DataFrame, words: DataFrame, threshold: float, sketch: OrderMinHash
-) -> DataFrame:
-    def similar(pair: dict[str, bytes]) -> bool:
-        a, b = sketch.shingles(pair["words_a"]), sketch.shingles(pair["words_b"])
-        longer = max(len(a), len(b))
-        limit = int((1 - threshold) * longer + TOLERANCE)
-        # Every shingle that the other text lacks takes an edit, which rules most pairs out cheaply.
+def _under_rarest_shingles(words: DataFrame, threshold: float, sketch: OrderMinHash) -> DataFrame:
+    # A common passage has a few shingles less than it has words.
+    size = F.length("words") / 4 - (sketch.shingle_words - 1) / threshold
+    tokens = words.select("id", size.alias("size"), _tokens("words", sketch).alias("token"))
+    return rare_token_index(tokens.withColumn("token", F.explode_outer("token")), threshold)
+
+
+def _aligned_pairs(pairs: DataFrame, words: DataFrame, threshold: float) -> DataFrame:
+    def lacking(a: np.ndarray, b: np.ndarray) -> int:
         known = np.sort(b)
-        common = np.count_nonzero(known.take(np.searchsorted(known, a), mode="clip") == a)
-        return bool(longer - common <= limit) and banded_distance(a, b, limit) is not None
+        return np.count_nonzero(known.take(np.searchsorted(known, a), mode="clip") != a)
+
+    def similar(pair: dict[str, bytes]) -> bool:
+        b, a = map(unpack_words, sorted(pair.values(), key=len))
+        limit, run = int((1 - threshold) * len(a) + TOLERANCE), min(len(b), 3)
+        # An edit spoils one word and the runs that hold it, which rules most pairs out cheaply.
+        return bool(
+            lacking(window_hashes(a, run), window_hashes(b, run)) <= run * limit
+            and lacking(labelled(a), labelled(b)) <= limit
+            and banded_distance(a, b, limit) is not None
+        )
 
     aligns = per_document(lambda: similar, "boolean")
-    both = with_both(pairs, words, "words")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    both = with_both(pairs, _sifted(words, ends, "id")[0], "words")
     return both.where(aligns(F.struct("words_a", "words_b"))).select(pairs.columns)
 
 

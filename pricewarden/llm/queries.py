@@ -37,7 +37,7 @@ def fingerprint_classes(spark: SparkSession, folder: Folder) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, folder: Folder) -> DataFrame:
-    """Each document's class by the edit similarity of its shingles."""
+    """Each document's class by the edit similarity of its words."""
     return near_duplicate_classes(corpus_table(spark, folder, "documents"))
 
 

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
@@ -56,3 +57,15 @@ def test_running_totals_across_blocks(spark):
     summed = table.select("values", preceding(F.col("values"), lambda a, b: a + b))
     for values, totals in summed.collect():
         assert totals == [sum(values[:n]) for n in range(len(values))]
+
+
+def test_no_pair_is_verified_twice(spark):
+    members = [(n, bucket, 1, 1) for n in range(40) for bucket in (1, 2 + n % 2)]
+    index, compared = literal_table(spark, members, "id long, bucket int, size int, room int"), []
+
+    def verify(pairs):
+        compared.extend(map(tuple, pairs.select("a", "b").collect()))
+        return pairs.limit(0)
+
+    link_buckets(index, 0.8, verify, compared=[literal_table(spark, [(0, 1)], "a long, b long")])
+    assert sorted(compared) == list(combinations(range(40), 2))[1:]

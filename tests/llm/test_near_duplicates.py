@@ -1,6 +1,7 @@
 import itertools
 import random
 import re
+from collections import Counter
 
 import numpy as np
 
@@ -21,25 +22,27 @@ def levenshtein(a, b) -> int:
     return row[-1]
 
 
-def shingles(text: str | None) -> list:
-    words = re.findall(r"[^\W_]+", (text or "").lower())
-    return [tuple(words[n : n + 5]) or text or "" for n in range(max(len(words) - 4, 1))]
+def words_of(text: str | None) -> list[str]:
+    return re.findall(r"[^\W_]+", (text or "").lower()) or [text or ""]
 
 
 def are_linked(a: list, b: list) -> bool:
+    """A word that the other text lacks takes an edit, which spares most pairs the full table."""
     longer = max(len(a), len(b))
-    return 2 * len({*a} & {*b}) > len({*a}) and 5 * levenshtein(a, b) <= longer
+    return 5 * (Counter(a) - Counter(b)).total() <= longer and 5 * levenshtein(a, b) <= longer
 
 
 def sketch_keys(text: str) -> set:
-    return set(OrderMinHash().keys(pack_words(word_hashes(WordHasher().letters(text)))))
+    sketch = OrderMinHash(samples=3, sketches=32)
+    return set(sketch.keys(pack_words(word_hashes(WordHasher().letters(text)))))
 
 
 def test_the_banded_distance_is_exact_up_to_its_limit():
     draw = np.random.default_rng(0)
     for _ in range(3000):
-        a, b = (draw.integers(3, size=draw.integers(12)) for _ in range(2))
-        limit, distance = int(draw.integers(14)), levenshtein(a, b)
+        size = draw.choice([12, 40])
+        a, b = (draw.integers(3, size=draw.integers(size)) for _ in range(2))
+        limit, distance = int(draw.integers(size + 2)), levenshtein(a, b)
         assert banded_distance(a, b, limit) == (distance if distance <= limit else None)
 
 
@@ -59,20 +62,32 @@ def test_sketches_depend_on_the_order_of_passages():
 def test_classes_equal_those_of_aligning_all_pairs(spark):
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE!", "la " * 50, "la " * 55, "la " * 200]
     for family in range(4):
-        texts += [edited(prose(family, 100), seed, seed % 7) for seed in range(14)]
+        texts += [edited(prose(family, 100), seed, seed) for seed in range(14)]
+        texts += [edited(prose(family, 100), seed, 40) for seed in range(14, 16)]
     drifting = prose(50, 100)
-    texts += [drifting := edited(drifting, seed, 3) for seed in range(10)]
+    texts += [drifting := edited(drifting, seed, 12) for seed in range(10)]
     texts += [f"{prose(60, 70)} {prose(100 + seed, 15 + seed)}" for seed in range(25)]
     texts += [f"{prose(70, 60)} {prose(71, 60)}", f"{prose(71, 60)} {prose(70, 60)}"]
     random.Random(0).shuffle(texts)
 
-    cut = [shingles(text) for text in texts]
+    cut = [words_of(text) for text in texts]
     ids = range(len(texts))
     links = [(a, b) for a, b in itertools.combinations(ids, 2) if are_linked(cut[a], cut[b])]
     found = near_duplicate_classes(documents(spark, enumerate(texts))).collect()
     assert sorted(map(tuple, found)) == sorted(classes_of(ids, links).items())
 
 
+def test_copies_are_found_up_to_the_threshold_and_none_beyond(spark):
+    originals = [prose(n, 60 + n % 100) for n in range(300)]
+    copies = [edited(text, n, len(text.split()) * n // 1200) for n, text in enumerate(originals)]
+    docs = documents(spark, enumerate(originals + copies))
+    classes = dict(near_duplicate_classes(docs).collect())
+    found = {n for n in range(300) if classes[300 + n] == n}
+    similar = {n for n in range(300) if are_linked(words_of(originals[n]), words_of(copies[n]))}
+    assert set(range(130)) <= found <= similar < set(range(300))
+    assert len(found) >= 0.97 * len(similar)
+
+
 def test_one_document_of_each_group_stays(spark):
     long, short = prose(1, 150_000), prose(2, 200)
     rows = [(1, long), (2, edited(long, 1, 200)), (3, long[: len(long) // 2]), (4, None), (5, "")]
