@@ -9,6 +9,9 @@ from collections.abc import Iterator
 
 # Quote marks at the start of a line; each ">" is one level.
 _MARKS = re.compile(r"(?:[ \t]{0,3}>)*+")
+_FENCE = re.compile(rf"{_MARKS.pattern}\s*(?:```|~~~)")
+_PROMPT = re.compile(r"(?:[> \t]*[ \t])?>>>(?:\s*$| (?!>))")
+_PROMPT_MARKS = 3
 # The line with which mail programs introduce a quote, in English, German, French and Spanish.
 _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|schrieb|écrit|escribió)\b.{0,80}:\s*$")
 _PASSAGE_END = re.compile(r"(?<=[.!?])\s+|\n\n")
@@ -19,34 +22,47 @@ def parse_message(text: str) -> dict:
     """Return ``own_text``, and ``passages`` as distinct (level, digest, weight); level 0 is own.
 
     A passage is a sentence, reduced to its case-folded words. Its digest therefore survives the
-    re-wrapping, indenting and trimming that quoting does. Its weight is its length. ``wholes``
-    describes all words of each level in the same way.
+    re-wrapping, indenting and trimming that quoting does. Its weight is its length. A level without
+    words is one passage of its signs. ``wholes`` describes each level as one passage, both alone
+    and together with the level that it quotes in turn. ``quotes`` counts the quoted levels.
     """
-    own_parts, sentences = [], defaultdict(list)
+    own_parts, blocks = [], defaultdict(list)
     for level, run in itertools.groupby(_levelled_lines(text), key=lambda line: line[0]):
         block = [content for _, content in run]
         if not level:
             own_parts.append("\n".join(block).strip("\r\n"))
-        folded = unicodedata.normalize("NFKC", "\n".join(map(str.strip, block))).casefold()
-        for sentence in _PASSAGE_END.split(folded):
-            if words := " ".join(_WORD.findall(sentence)).encode():
-                sentences[level].append(words)
-    levels = sentences.items()
+        blocks[level].append("\n".join(map(str.strip, block)))
+    sentences = {level: _sentences("\n\n".join(parts)) for level, parts in blocks.items()}
+    alone = sorted((level, " ".join(said)) for level, said in sentences.items() if said)
+    nested = [(level, f"{said}>{inner}") for (level, said), (_, inner) in itertools.pairwise(alone)]
+    distinct = ((level, one) for level, said in sentences.items() for one in dict.fromkeys(said))
     return {
         "own_text": "\n\n".join(part for part in own_parts if part.strip()),
-        "wholes": [_passage(level, b" ".join(said)) for level, said in levels],
-        "passages": [_passage(level, one) for level, said in levels for one in dict.fromkeys(said)],
+        "quotes": sum(level > 0 for level, _ in alone),
+        "wholes": list(itertools.starmap(_passage, alone + nested)),
+        "passages": list(itertools.starmap(_passage, distinct)),
     }
 
 
-def _passage(level: int, words: bytes) -> tuple[int, bytes, int]:
-    return level, hashlib.blake2b(words, digest_size=12).digest(), len(words)
+def _sentences(text: str) -> list[str]:
+    folded = unicodedata.normalize("NFKC", text).casefold()
+    worded = (" ".join(_WORD.findall(sentence)) for sentence in _PASSAGE_END.split(folded))
+    return list(filter(None, worded)) or "".join(folded.split()).split()
+
+
+def _passage(level: int, words: str) -> tuple[int, bytes, int]:
+    return level, hashlib.blake2b(words.encode(), digest_size=12).digest(), len(words)
 
 
 def _levelled_lines(text: str) -> Iterator[tuple[int, str]]:
     """Each line's quote level and content, without the attributions that lead into a quote."""
-    marks = [_MARKS.match(line) for line in text.split("\n")]
-    lines = [(mark[0].count(">"), mark.string[mark.end() :]) for mark in marks]
+    written = text.split("\n")
+    levels = [_MARKS.match(line)[0].count(">") for line in written]
+    if ">>>" in text:
+        levels = _without_prompts(written, levels)
+    if "```" in text or "~~~" in text:
+        levels = _within_fences(written, levels)
+    lines = [(n, line.split(">", n)[-1]) for n, line in zip(levels, written, strict=True)]
     filled = [at for at, (_, content) in enumerate(lines) if content.strip()]
     attributions = {
         at
@@ -54,3 +70,31 @@ def _levelled_lines(text: str) -> Iterator[tuple[int, str]]:
         if lines[following][0] > lines[at][0] and _ATTRIBUTION.search(lines[at][1])
     }
     return (line for at, line in enumerate(lines) if at not in attributions)
+
+
+def _without_prompts(lines: list[str], levels: list[int]) -> list[int]:
+    """Three marks in a row are an interpreter's prompt, unless a quote beside them is as deep."""
+    prompts = (bool(_PROMPT.match(line)) for line in lines)
+    grouped = itertools.groupby(zip(levels, prompts, strict=True))
+    runs = [(level, is_prompt, len(list(run))) for (level, is_prompt), run in grouped]
+    quoted = [0, *(0 if is_prompt else level for level, is_prompt, _ in runs), 0]
+    corrected = []
+    for at, (level, is_prompt, length) in enumerate(runs):
+        is_code = is_prompt and max(quoted[at], quoted[at + 2]) < level - 1
+        corrected += [level - _PROMPT_MARKS * is_code] * length
+    return corrected
+
+
+def _within_fences(lines: list[str], levels: list[int]) -> list[int]:
+    """The lines between two code fences have their level, whatever they begin with."""
+    corrected, opened = list(levels), None
+    for at, line in enumerate(lines):
+        if opened is not None and levels[at] < levels[opened]:
+            opened = None
+        if not _FENCE.match(line):
+            continue
+        if opened is None:
+            opened = at
+        elif levels[at] == levels[opened]:
+            corrected[opened:at], opened = [levels[at]] * (at - opened), None
+    return corrected

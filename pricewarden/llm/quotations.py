@@ -8,14 +8,15 @@ to whom is not given: it is read from the lines that begin with ``>``.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricewarden.functions.numeric import or_zero
 from pricewarden.llm.columns import or_empty, per_document
 from pricewarden.llm.components import roots
-from pricewarden.llm.hot_keys import salted_join
 from pricewarden.llm.kernels.quotes import parse_message
 from pricewarden.llm.tables import checkpointed, scratch_table
 from pricewarden.operators.groups import Groups
-from pricewarden.operators.sizing import checked_lookup
-from pricewarden.sources.scratch import materialize
+from pricewarden.operators.keyed import union_all
+from pricewarden.operators.ordering import MAXIMUM
+from pricewarden.operators.sizing import checked_broadcast, checked_lookup
 
 PART_TURNS = 256
 # One turn in ChatML, and the marks that a text must not be able to forge.
@@ -26,111 +27,142 @@ _TURN_MARK = r"<\|(im_start|im_end)\|>"
 def link_messages(messages: DataFrame) -> DataFrame:
     """Return each message without its quotes, with its place in a tree of replies.
 
-    The columns are ``conv_id, turn, role, text, message_id, parent_id, parent_turn, root_id,
-    depth``. A quote belongs to the first message of the same ``conv_id`` whose whole own text it
-    is, if that has a smaller turn. Otherwise each of its sentences is traced in the same way, and
-    the message with the most quoted text wins, the later one on ties. The parent is the winner of
-    the shallowest quote level. A message that quotes nothing known may still get a parent from the
-    nested quotes of a reply to it.
+    To ``conv_id, turn, role, text`` are added ``message_id, parent_id, parent_turn, root_id,
+    depth``, the ``position`` in its tree, and the number of ``unmatched_quotes``.
+
+    A quote belongs to the latest earlier message of the same ``conv_id`` whose whole own text it
+    is; one that also quoted what the next level shows is preferred. Failing that, each of its
+    sentences is traced in the same way, and the message with the most quoted text wins, the later
+    one on ties. The parent is the winner of the shallowest quote level. A message that quotes
+    nothing known may still get a parent from the nested quotes of a reply to it. Fenced code and
+    interpreter prompts are no quotes, and a text without words is known by its signs.
 
     Null text is empty, and null ``conv_id`` is a place of its own. A message without turn stands
     alone. Repeated rows count once. Other columns are ignored, and no rows give no rows.
     """
-    parsed = _parsed(messages)
-    parents = materialize(_parents(_quoted_messages(parsed)))
-    ancestry = roots(parents.select(F.col("message_id").alias("node"), "parent"))
-    return (
-        parsed.drop("passages")
-        .dropDuplicates(["message_id"])
-        .join(parents, "message_id", "left")
-        .join(ancestry.withColumnRenamed("node", "message_id"), "message_id", "left")
-        .select(
-            "conv_id",
-            "turn",
-            "role",
-            F.col("own_text").alias("text"),
-            "message_id",
-            F.col("parent").alias("parent_id"),
-            "parent_turn",
-            F.coalesce("root", "message_id").alias("root_id"),
-            F.coalesce("depth", F.lit(0)).alias("depth"),
-        )
-    )
+    return _linked(messages).rows().drop("place")
 
 
-def build_conversations(linked: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
+def build_conversations(messages: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """Gather each tree of ``link_messages`` in reply order: no message before the one it answers.
 
     Return ``conv_id, root_id, part``, the arrays ``turns`` and ``parent_turns``, the greatest
-    ``depth`` and the ``chat`` in ChatML. A conversation goes on in further parts after every
-    ``part_turns`` messages, and a hot one is ordered across tasks. A null role reads "unknown".
+    ``depth``, the ``unmatched_quotes`` that were dropped, and the ``chat`` in ChatML. A tree goes
+    on in further parts after every ``part_turns`` messages. A null role reads "unknown".
+
+    Replies are worked out on ids. Texts are shuffled once, or twice where a ``conv_id`` is hot.
     """
-    in_order = Groups.split(linked, "root_id").with_position(["turn", "message_id"], "position")
     role = F.regexp_replace(F.coalesce("role", F.lit("unknown")), r"\s+", " ")
     said = F.format_string(_TURN, _defused(role), _defused(F.col("text"))).alias("said")
     gathered = F.sort_array(F.collect_list(F.struct("position", "turn", "parent_turn", said)))
-    return (
-        in_order.rows()
-        .withColumn("part", F.floor(F.col("position") / part_turns))
-        .groupBy("conv_id", "root_id", "part")
-        .agg(gathered.alias("messages"), F.max("depth").alias("depth"))
-        .select(
-            "conv_id",
-            "root_id",
-            "part",
-            F.col("messages.turn").alias("turns"),
-            F.col("messages.parent_turn").alias("parent_turns"),
-            "depth",
-            F.array_join("messages.said", "").alias("chat"),
+
+    def gather(linked: DataFrame) -> DataFrame:
+        part = F.floor(F.col("position") / part_turns).alias("part")
+        return linked.groupBy("place", "conv_id", "root_id", part).agg(
+            gathered["turn"].alias("turns"),
+            gathered["parent_turn"].alias("parent_turns"),
+            F.max("depth").alias("depth"),
+            F.sum("unmatched_quotes").alias("unmatched_quotes"),
+            F.array_join(gathered["said"], "").alias("chat"),
         )
-    )
+
+    return _linked(messages).map(gather).rows().drop("place")
 
 
 def _defused(text: Column) -> Column:
     return F.regexp_replace(text, _TURN_MARK, "< |$1| >")
 
 
+def _linked(messages: DataFrame) -> Groups:
+    """Texts meet their links in a shuffle by place, which also serves to gather conversations."""
+    parsed, identity = _parsed(messages), ["place", "message_id"]
+    links = _links(parsed)
+    said = F.struct("conv_id", "turn", "role", F.col("own_text").alias("text")).alias("said")
+    link = F.struct(*links.drop(*identity, "turn").columns).alias("link")
+    halves = union_all([parsed.select(*identity, said), links.select(*identity, link)])
+
+    def merge(rows: DataFrame) -> DataFrame:
+        both = (F.first(name, ignorenulls=True).alias(name) for name in ("said", "link"))
+        return rows.groupBy(identity).agg(*both).select("said.*", *identity, "link.*")
+
+    return Groups.split(halves, "place", sized_by=parsed).spread().map(merge)
+
+
 def _parsed(messages: DataFrame) -> DataFrame:
     kind = "array<struct<level: int, digest: binary, weight: int>>"
-    parse = per_document(lambda: parse_message, f"own_text string, wholes {kind}, passages {kind}")
+    returns = f"own_text string, quotes int, wholes {kind}, passages {kind}"
     given = messages.select("conv_id", "turn", "role", or_empty().alias("text"))
-    identity = F.md5(F.to_json(F.struct("*"))).alias("message_id")
-    parsed = given.select("conv_id", "turn", "role", identity, parse("text").alias("parsed"))
+    parsed = given.select(
+        *given.drop("text").columns,
+        F.xxhash64("conv_id").alias("place"),
+        F.md5(F.to_json(F.struct("*"))).alias("message_id"),
+        per_document(lambda: parse_message, returns)("text").alias("parsed"),
+    )
     return scratch_table(parsed.select("*", "parsed.*").drop("parsed"), "messages")
 
 
-def _quoted_messages(parsed: DataFrame) -> DataFrame:
+def _links(parsed: DataFrame) -> DataFrame:
+    """Each distinct message's parent, root and position, without any text."""
+    quoted = checkpointed(_quoted_messages(parsed.where(F.col("turn").isNotNull())))
+    parents = checkpointed(_parents(quoted))
+    ancestry = roots(parents.select(F.col("message_id").alias("node"), "parent"))
+    links = checkpointed(
+        parsed.select("place", "message_id", "turn", "quotes")
+        .dropDuplicates(["message_id"])
+        .join(parents, "message_id", "left")
+        .join(ancestry.withColumnRenamed("node", "message_id"), "message_id", "left")
+        .join(quoted.groupBy("message_id").count(), "message_id", "left")
+        .select(
+            "place",
+            "message_id",
+            "turn",
+            F.col("parent").alias("parent_id"),
+            "parent_turn",
+            F.coalesce("root", "message_id").alias("root_id"),
+            or_zero("depth").alias("depth"),
+            (F.col("quotes") - or_zero("count")).alias("unmatched_quotes"),
+        )
+    )
+    return Groups.split(links, "root_id").with_position(["turn", "message_id"], "position").rows()
+
+
+def _quoted_messages(messages: DataFrame) -> DataFrame:
     """For each message and quote level, the ``origin``: the turn and id of the message quoted.
 
-    Mail programs quote in full, which takes one row to match. Sentences are shuffled only for the
+    Mail programs quote in full, which takes few rows to match. Sentences are shuffled only for the
     places in which a quote was trimmed or has no known original.
     """
-    dated = parsed.where(F.col("turn").isNotNull()).withColumn("place", F.xxhash64("conv_id"))
-    wholes = _passages(dated, "wholes")
-    quotes = checkpointed(_traced(wholes, wholes).drop("weight").distinct())
+    traced = _traced(_passages(messages, "wholes"))
+    quotes = checkpointed(traced.groupBy("place", "message_id", "level").agg(_weightiest()))
     in_full = quotes.where(F.col("origin").isNotNull()).drop("place")
     trimmed = quotes.where(F.col("origin").isNull())
     places = checked_lookup(trimmed.select("place").distinct())
     if places is None:
         return in_full
-    return in_full.unionByName(_by_sentences(trimmed, dated.join(places, "place", "left_semi")))
+    return in_full.unionByName(_by_sentences(trimmed, messages.join(places, "place", "left_semi")))
 
 
 def _by_sentences(trimmed: DataFrame, messages: DataFrame) -> DataFrame:
     """The origin of most of each trimmed quote's text."""
     levels = trimmed.groupBy("message_id").agg(F.collect_set("level").alias("levels"))
-    quoting = messages.dropDuplicates(["message_id"]).join(levels, "message_id")
+    quoting = messages.join(checked_broadcast(levels), "message_id").dropDuplicates(["message_id"])
     wanted = F.filter("passages", lambda passage: F.array_contains("levels", passage.level))
+    written = _passages(messages, "passages").where(F.col("level") == 0)
     return (
-        _traced(_passages(quoting, wanted), _passages(messages, "passages"))
+        _traced(_passages(quoting, wanted).union(written))
         .where(F.col("origin").isNotNull())
         .groupBy("message_id", "level", "origin")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("message_id", "level")
-        .agg(F.max(F.struct("weight", "origin"))["origin"].alias("origin"))
+        .agg(_weightiest())
     )
 
 
+def _weightiest() -> Column:
+    found = F.when(F.col("origin").isNotNull(), F.struct("weight", "origin"))
+    return F.max(found)["origin"].alias("origin")
+
+
 def _passages(messages: DataFrame, listed: Column | str) -> DataFrame:
     """One row per listed passage, under a key that matches within its ``conv_id`` alone."""
     passage = F.unhex(F.md5(F.concat_ws(":", F.hex("digest"), F.col("conv_id").cast("string"))))
@@ -138,16 +170,20 @@ def _passages(messages: DataFrame, listed: Column | str) -> DataFrame:
     return rows.withColumn("passage", passage).drop("conv_id", "digest")
 
 
-def _traced(quoted: DataFrame, written: DataFrame) -> DataFrame:
-    """Give each quoted passage the ``origin`` that wrote it first; null unless that was earlier."""
-    firsts = (
-        written.where(F.col("level") == 0)
-        .groupBy("passage")
-        .agg(F.min(F.struct("turn", "message_id")).alias("first"))
-    )
-    met = salted_join(quoted.where(F.col("level") > 0), firsts, "passage", "message_id", "left")
-    origin = F.when(F.col("first.turn") < F.col("turn"), F.col("first"))
-    return met.select("place", "message_id", "level", "weight", origin.alias("origin"))
+def _traced(passages: DataFrame) -> DataFrame:
+    """Give each quoted passage the ``origin`` that last wrote it in an earlier turn, if any."""
+    is_own, order = F.col("level") == 0, ["turn", F.desc("level")]
+    writer = F.when(is_own, F.struct("turn", "message_id"))
+
+    def trace(by_passage: Groups) -> DataFrame:
+        return by_passage.with_running(order, "origin", writer, MAXIMUM).rows().where(~is_own)
+
+    # Only a hot place can hold a hot passage, and places are much cheaper to count.
+    places = Groups.split(passages, "place")
+    return places.map(
+        lambda rows: trace(Groups("passage", rows)),
+        lambda rows: trace(Groups.split(rows, "passage")),
+    ).rows()
 
 
 def _parents(quoted: DataFrame) -> DataFrame:

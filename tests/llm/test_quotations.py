@@ -1,13 +1,17 @@
 """All messages in here are made up for the tests."""
 
+import random
+from collections import Counter
+from itertools import pairwise
+
+import pytest
 from pyspark.sql import functions as F
 
 from pricewarden.llm.kernels.quotes import parse_message
 from pricewarden.llm.quotations import build_conversations, link_messages
-from pricewarden.sources.scratch import materialize
 from pricewarden.sources.tables import literal_table
 from tests.llm.corpus import prose
-from tests.support import by_key, rows_of
+from tests.support import by_key, grouped, rows_of
 
 QUESTION = "Where is the spare key? I looked under the mat and found nothing."
 
@@ -26,6 +30,75 @@ def test_a_message_is_taken_apart_by_level():
     assert parse_message("As Kim wrote:\nno quote")["own_text"] == "As Kim wrote:\nno quote"
 
 
+@pytest.mark.parametrize(
+    "own", [">>> 1 + 1\n2", "Try:\n>>> x = 1\n>>>\n>>> x", "```\n> npm test\n>> log\n```\nDone."]
+)
+def test_code_is_no_quote(own):
+    parsed = parse_message(f"> How?\n{own}\n\n> Why?\n>> Well.\n>>> So.")
+    assert (parsed["own_text"], parsed["quotes"]) == (own, 3)
+    (quoted,) = parse_message("> " + own.replace("\n", "\n> "))["wholes"]
+    assert quoted[1:] == parsed["wholes"][0][1:]
+
+
+def test_equal_and_wordless_turns_get_their_own_replies(spark):
+    said = [
+        "Coming?",
+        "> Coming?\nYes.",
+        "> Yes.\nWith cake?",
+        "> With cake?\nYes.",
+        "> Yes.\nThe latest is meant.",
+        "> Yes.\n>> Coming?\nThe next level says otherwise.",
+        "> With cake?\n🎂 👍",
+        "> 🎂\n> 👍\n>> With cake?\nSigns are quoted too.",
+    ]
+    table = messages(spark, [(1, turn, "user", text) for turn, text in enumerate(said)])
+    found = rows_of(link_messages(table).orderBy("turn"))
+    assert [row["parent_turn"] for row in found] == [None, 0, 1, 2, 3, 1, 2, 6]
+
+
+def random_thread(seed: int, length: int) -> list[list[list[str]]]:
+    """The sentences of each message by level. Replies branch, repeat each other and trim quotes."""
+    draw, thread = random.Random(seed), []
+    for _ in range(length):
+        own = [f"Point {n}." for n in draw.sample(range(12), draw.randint(1, 3))]
+        quoted = draw.choice([[], [["Lost."]], *thread])[: draw.randint(1, 3)]
+        thread.append([own, *(level[-draw.choice([1, 2, 3, 3]) :] for level in quoted)])
+    return thread
+
+
+def parents_by_search(thread: list[list[list[str]]]) -> dict[int, int]:
+    def origin(turn: int, level: int) -> int | None:
+        shown, earlier = thread[turn][level : level + 2], range(turn)
+        for width in (len(shown), 1):
+            if equal := [n for n in earlier if thread[n][:width] == shown[:width]]:
+                return equal[-1]
+        weights = Counter()
+        for sentence in shown[0]:
+            if writers := [n for n in earlier if sentence in thread[n][0]]:
+                weights[writers[-1]] += len(sentence.rstrip("."))
+        return max(weights, key=lambda n: (weights[n], n), default=None)
+
+    claims = []
+    for turn, levels in enumerate(thread):
+        origins = [origin(turn, level) for level in range(1, len(levels))]
+        chain = [turn, *(n for n in origins if n is not None)]
+        claims += [(child == turn, parent, child) for child, parent in pairwise(chain)]
+    return {child: parent for _, parent, child in sorted(claims) if parent < child}
+
+
+def test_random_threads_are_linked_as_by_searching_all_earlier_messages(spark, any_groups):
+    threads = [random_thread(seed, 150 if seed == 0 else 25) for seed in range(12)]
+    rows = [
+        (place, turn, "user", "\n".join("> " * n + " ".join(said) for n, said in enumerate(levels)))
+        for place, thread in enumerate(threads)
+        for turn, levels in enumerate(thread)
+    ]
+    found = grouped(link_messages(messages(spark, rows)).dropna(subset="parent_id"), "conv_id")
+    for place, thread in enumerate(threads):
+        parents = {row["turn"]: row["parent_turn"] for row in found[place]}
+        assert parents == parents_by_search(thread)
+
+
 def test_replies_are_linked_by_what_they_quote(spark):
     long, rewrapped = prose(1, 50_000), "> I looked under the mat\n> and found nothing."
     rows = [
@@ -48,16 +121,18 @@ def test_replies_are_linked_by_what_they_quote(spark):
         (None, 0, "user", long),
         (None, 1, "user", f"> {long}"),
     ]
-    linked = materialize(link_messages(messages(spark, rows)))
-    found = by_key(linked, "conv_id", "turn")
+    table = messages(spark, rows)
+    found = by_key(link_messages(table), "conv_id", "turn")
     assert len(found) == len(rows) - 1
     parents = {key: row["parent_turn"] for key, row in found.items() if row["parent_id"]}
     in_first = {2: 0, 3: 1, 4: 2, 5: 4, 6: 5, 7: 6, 10: 0, 11: 8}
     assert parents == {(1, turn): parent for turn, parent in in_first.items()} | {(None, 1): 0}
     assert (found[1, 7]["depth"], found[1, 7]["root_id"]) == (5, found[1, 0]["message_id"])
     assert [found[key]["text"] for key in ((1, 2), (2, 2), (None, 1))] == ["Try the shed.", "", ""]
+    unmatched = {key for key, row in found.items() if row["unmatched_quotes"]}
+    assert unmatched == {(1, 5), (1, 8), (1, None), (2, 1)}
 
-    chats = {tuple(row["turns"]): row["chat"] for row in rows_of(build_conversations(linked))}
+    chats = {tuple(row["turns"]): row["chat"] for row in rows_of(build_conversations(table))}
     assert (0, 2, 4, 5, 6, 7, 10) in chats
     assert chats[1, 3] == (
         "<|im_start|>user\nLunch at noon?<|im_end|>\n"
@@ -83,11 +158,11 @@ def test_a_full_quote_finds_a_message_that_only_repeats_earlier_sentences(spark)
 
 def test_a_huge_conversation_goes_on_in_parts(spark, any_groups):
     replies = [(1, n, "user", f"> {QUESTION}\nReply {n}") for n in range(1, 1000)]
-    linked = link_messages(messages(spark, [(1, 0, "user", QUESTION), *replies]))
-    parts = by_key(build_conversations(linked, part_turns=300), "part")
+    table = messages(spark, [(1, 0, "user", QUESTION), *replies])
+    parts = by_key(build_conversations(table, part_turns=300), "part")
     assert [turn for n in range(4) for turn in parts[n]["turns"]] == list(range(1000))
     assert max(len(part["turns"]) for part in parts.values()) == 300
 
 
 def test_no_messages_give_no_conversations(spark):
-    assert build_conversations(link_messages(messages(spark, []))).collect() == []
+    assert build_conversations(messages(spark, [])).collect() == []
