@@ -4,7 +4,8 @@ E-mail addresses, IP addresses, card numbers and international phone numbers fol
 For everything less certain, broad patterns propose candidates (``kinds``), and regex, gazetteer and
 context labelers vote on each (``labelers``). Expectation-maximisation estimates from their
 agreement how reliable each labeler is, and its soft labels train the classifier that decides
-(``model``). No labelled example is needed.
+(``model``). That also sees a span's shape and the words around it, and so finds spans of which no
+labeler knows. No labelled example is needed.
 """
 
 from pricewarden.llm.personal_data.model import SpanModel, fit_span_model

@@ -52,5 +52,14 @@ THING_CUES = """
 # Words after a number that show it to be a quantity.
 UNITS = "bytes dollars eur euros kg km metres miles percent seconds times usd years".split()
 
-# Verbs that follow the name of someone who speaks.
-SPEECH_VERBS = "asked dijo dit explained replied said sagte says schrieb told wrote".split()
+# Words that lead up to a person's name, and verbs that follow one.
+PERSON_CUES = "ask colleague friend meet met name patient signed thank thanks".split()
+PERSON_VERBS = """
+    asked died dijo dit explained habite lives married replied said sagte says schrieb told vive
+    wohnt works wrote
+""".split()
+
+# Words that are capitalised in titles and at the start of a sentence, but belong to no name.
+FUNCTION_WORDS = """
+    And As At But By Das Der Die For From In Is Of On Or That The This To With
+""".split()

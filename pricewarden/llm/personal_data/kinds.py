@@ -20,6 +20,8 @@ _OPEN, _CLOSE = r"(?<![\p{L}0-9])", r"(?![\p{L}0-9])"
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _CAPITALISED = r"\p{Lu}\p{Ll}++"
 _SALUTATIONS = "Call Contact Dear Dr Frau Hello Herr Hi Madame Monsieur Mr Mrs Ms Prof Señor Señora"
+_NO_GIVEN_NAME = "|".join([*_SALUTATIONS.split(), *gazetteers.FUNCTION_WORDS])
+_NO_NAME = [*gazetteers.THING_WORDS, *gazetteers.FUNCTION_WORDS]
 
 
 class Kind(NamedTuple):
@@ -160,13 +162,13 @@ VOTED = (
     Kind(
         "name",
         ANY_TEXT,
-        rf"\p{{Lu}}(?<![\p{{L}}0-9].)\p{{Ll}}++(?= \p{{Lu}})(?<!{_SALUTATIONS.replace(' ', '|')})"
+        rf"\p{{Lu}}(?<![\p{{L}}0-9].)\p{{Ll}}++(?= \p{{Lu}})(?<!{_NO_GIVEN_NAME})"
         rf"(?: \p{{Lu}}\.)?(?: {_CAPITALISED}){{1,2}}{_CLOSE}",
         known=any_word(gazetteers.GIVEN_NAMES),
-        # A word said twice, or one that names a thing.
-        foreign=rf"^(\p{{L}}++) \1{_CLOSE}|{any_word(gazetteers.THING_WORDS)}",
-        cues_before=[*_SALUTATIONS.split(), "name", "patient", "signed"],
-        cues_after=gazetteers.SPEECH_VERBS,
+        # A word said twice, or one that is part of a title or names a thing.
+        foreign=rf"^(\p{{L}}++) \1{_CLOSE}|{any_word(_NO_NAME)}",
+        cues_before=[*_SALUTATIONS.split(), *gazetteers.PERSON_CUES],
+        cues_after=gazetteers.PERSON_VERBS,
     ),
 )
 

@@ -18,7 +18,11 @@ _LENGTH_STEP, _LENGTH_LEVELS = 6, 6
 # How the text before a span may end, and how the text after it may begin; anything else is level 0.
 _LEAD_INS = (r"""[:="'] ?\z""", r"[\p{L}0-9] \z")
 _LEAD_OUTS = (r"""^["',.;]""", r"^ [\p{L}0-9]")
-TRAIT_LEVELS = (_LENGTH_LEVELS, len(_LEAD_INS) + 1, len(_LEAD_OUTS) + 1)
+# A shape has one letter for each run of capitals, small letters or digits.
+_SHAPES = {r"\p{Lu}++": "A", r"\p{Ll}++": "a", "[0-9]++": "9"}
+_FIRST_WORD, _LAST_WORD = r"([\p{L}0-9]++)", r"([\p{L}0-9]++)[^\p{L}0-9]*+\z"
+HASHED_LEVELS = 1024
+TRAIT_LEVELS = (_LENGTH_LEVELS, len(_LEAD_INS) + 1, len(_LEAD_OUTS) + 1, *[HASHED_LEVELS] * 4)
 
 
 def candidates(text: Column, kinds: Sequence[Kind]) -> Column:
@@ -71,15 +75,33 @@ def votes(candidate: Column) -> Column:
 
 
 def traits(candidate: Column) -> Column:
-    """What the classifier sees beyond the votes: levels of length and of punctuation around."""
+    """What the classifier sees beyond the votes, each as one of its ``TRAIT_LEVELS``.
+
+    These are the span's length, the punctuation before and after it, and hashes of the word before,
+    the word after, its own first word and its shape.
+    """
 
     def level(place: Column, patterns: Sequence[str]) -> Column:
-        return F.array_position(F.array(*map(place.rlike, patterns)), True).cast("int")
+        return F.array_position(F.array(*map(place.rlike, patterns)), True)
+
+    def hashed(value: Column) -> Column:
+        return F.crc32(value.cast("binary")) % HASHED_LEVELS
 
-    length = F.least(F.floor(F.length(candidate.value) / _LENGTH_STEP), F.lit(_LENGTH_LEVELS - 1))
+    def word(place: Column, pattern: str) -> Column:
+        return hashed(F.lower(F.regexp_extract(place, pattern, 1)))
+
+    shape = candidate.value
+    for run, letter in _SHAPES.items():
+        shape = F.regexp_replace(shape, run, letter)
     return F.array(
-        length.cast("int"), level(candidate.before, _LEAD_INS), level(candidate.after, _LEAD_OUTS)
-    )
+        F.least(F.floor(F.length(candidate.value) / _LENGTH_STEP), F.lit(_LENGTH_LEVELS - 1)),
+        level(candidate.before, _LEAD_INS),
+        level(candidate.after, _LEAD_OUTS),
+        word(candidate.before, _LAST_WORD),
+        word(candidate.after, _FIRST_WORD),
+        word(candidate.value, _FIRST_WORD),
+        hashed(shape),
+    ).cast("array<int>")
 
 
 def _located(found: Column) -> Column:

@@ -1,11 +1,12 @@
 """Learning from the labelers' agreement which candidates are personal data.
 
-Votes and traits take few values, so one aggregation reduces any corpus to a bounded table of
-counts: at most kinds x 3^5 votes x 54 traits, some 100,000 rows, and in practice a few hundred.
-Those counts are all that either model needs, so both are fitted on every candidate.
+Votes take few values, so one aggregation reduces any corpus to at most kinds x 3^5 counts, from
+which the labelers' reliabilities are estimated. The classifier then learns from each example twice,
+with its votes and without them, so that it can judge a span on which every labeler is silent.
 """
 
-import math
+import json
+from collections import Counter
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -24,21 +25,33 @@ from pricewarden.llm.personal_data.labelers import (
     traits,
     votes,
 )
+from pricewarden.llm.tables import checkpointed
+
+MAX_EXAMPLES = 10_000
 
 # Before any data, a labeler is taken to be right this often, on the strength of this many votes.
 _PRIOR_RELIABILITY, _PRIOR_VOTES = 0.8, 20.0
 # Labelers are assumed to beat chance; otherwise the two classes could swap their meaning.
 _RELIABILITY_RANGE = 0.55, 0.99
 _MAX_STEPS, _CONVERGED = 500, 1e-9
+# Labelers are taken to know a tenth of all true spans at least, so their silence counts against a
+# span with a tenth of a label's weight. Before any data, it stands for these log-odds.
+_SILENCE_WEIGHT, _PRIOR_SILENCE = 0.1, -2.0
+_WEIGHT_PLACES = 3
 _TRAIT_STARTS = np.cumsum([0, *TRAIT_LEVELS[:-1]]).tolist()
 
 
 class KindModel(NamedTuple):
-    """One kind's estimated ``reliabilities`` by labeler, and its logistic classifier."""
+    """One kind's estimated ``reliabilities`` by labeler, and its logistic classifier.
+
+    That adds a weight for each vote, one for the ``silence`` of all, and one for each trait. A vote
+    never weighs less than its labeler's reliability warrants.
+    """
 
     candidates: int
     reliabilities: dict[str, float]
     vote_weights: list[float]
+    silence: float
     trait_weights: list[float]
 
 
@@ -46,83 +59,148 @@ SpanModel = Mapping[str, KindModel]
 
 
 def probability(candidate: Column, model: SpanModel) -> Column:
-    """How likely the candidate is personal data; 0 if no labeler speaks for it."""
+    """How likely the candidate is personal data."""
 
     def weighed(cast: Column, weights: Column) -> Column:
-        by_vote = F.transform(cast, lambda vote, labeler: vote * weights[labeler])
-        starts = F.lit([len(LABELERS) + start for start in _TRAIT_STARTS])
+        signs = F.array_append(cast, (~_is_voted(cast)).cast("int"))
+        by_vote = F.transform(signs, lambda vote, labeler: vote * weights[labeler])
+        starts = F.lit([len(LABELERS) + 1 + start for start in _TRAIT_STARTS])
         by_trait = F.zip_with(traits(candidate), starts, lambda level, at: weights[at + level])
         margin = F.aggregate(F.concat(by_vote, by_trait), F.lit(0.0), lambda a, b: a + b)
-        return F.when(F.array_max(cast) > 0, 1 / (1 + F.exp(-margin))).otherwise(0.0)
+        return 1 / (1 + F.exp(-margin))
 
-    listed = {name: F.lit(kind.vote_weights + kind.trait_weights) for name, kind in model.items()}
+    def literal(kind: KindModel) -> Column:
+        weights = [*kind.vote_weights, kind.silence, *kind.trait_weights]
+        return F.from_json(F.lit(json.dumps(weights)), "array<double>")
+
+    listed = {name: literal(kind) for name, kind in model.items()}
     return let(votes(candidate), lambda cast: weighed(cast, by_kind(candidate, listed)))
 
 
-def fit_span_model(docs: DataFrame) -> SpanModel:
-    """Fit each kind on all its candidates in the whole texts, with one pass and one small shuffle.
+def fit_span_model(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> SpanModel:
+    """Fit each kind in one pass over the whole texts.
 
-    Null text is empty, and repeated rows count each time. A kind without candidates, as in an empty
+    Reliabilities are estimated from all candidates, and repeated rows count each time. The
+    classifier sees equal examples once, and draws by hash about ``max_examples`` at most of those
+    with votes and as many without. Null text is empty. A kind without candidates, as in an empty
     table, gets a plain majority vote.
     """
     found = F.col("found")
     evidence = found.kind.alias("kind"), votes(found).alias("votes"), traits(found).alias("traits")
     each = docs.select(F.explode(candidates(or_empty(), VOTED)).alias("found"))
-    counts = sorted(each.groupBy(*evidence).count().collect())
-    return {k.name: _fit_kind([row for row in counts if row["kind"] == k.name]) for k in VOTED}
+    examples = checkpointed(each.groupBy(*evidence).count())
+    totals = F.sum("count").alias("candidates"), F.count("*").alias("examples")
+    patterns = sorted(examples.groupBy("kind", "votes").agg(*totals).collect())
+    sample = sorted(_drawn(examples, patterns, max_examples).collect())
+
+    def fit(name: str) -> KindModel:
+        own = ([row for row in rows if row.kind == name] for rows in (patterns, sample))
+        return _fit_kind(*own)
+
+    return {kind.name: fit(kind.name) for kind in VOTED}
 
 
 def estimate_reliabilities(cast: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Expectation-maximisation over vote patterns, after Dawid and Skene (1979).
 
-    Labelers are independent given the truth. Return how often each is right when it votes, and the
-    probability of personal data for each pattern.
+    Labelers are independent given the truth, which has even odds before any vote. Return how often
+    each is right when it votes, and the probability of personal data for each pattern.
     """
-    reliabilities, share = np.full(cast.shape[1], _PRIOR_RELIABILITY), 0.5
+    reliabilities = np.full(cast.shape[1], _PRIOR_RELIABILITY)
+    # A lone vote neither agrees nor disagrees with anything.
+    counts = counts * (abs(cast).sum(axis=1) > 1)
     for _ in range(_MAX_STEPS):
-        truth = _sigmoid(_logit(share) + cast @ _logit(reliabilities))
+        truth, before = _sigmoid(cast @ _logit(reliabilities)), reliabilities
         right = (counts * truth) @ (cast > 0) + (counts * (1 - truth)) @ (cast < 0)
         estimate = (right + _PRIOR_VOTES * _PRIOR_RELIABILITY) / (counts @ abs(cast) + _PRIOR_VOTES)
-        before = np.append(reliabilities, share)
         reliabilities = estimate.clip(*_RELIABILITY_RANGE)
-        share = (counts @ truth + _PRIOR_VOTES / 2) / (counts.sum() + _PRIOR_VOTES)
-        if abs(np.append(reliabilities, share) - before).max() < _CONVERGED:
+        if abs(reliabilities - before).max() < _CONVERGED:
             break
     return reliabilities, truth
 
 
-def _fit_kind(rows: list[Row]) -> KindModel:
-    voted = [row for row in rows if any(row["votes"])]
-    cast = np.array([row["votes"] for row in voted], float).reshape(-1, len(LABELERS))
-    levels = np.array([row["traits"] for row in voted], int).reshape(-1, len(TRAIT_LEVELS))
-    counts = np.array([row["count"] for row in voted], float)
-    reliabilities, truth = estimate_reliabilities(cast, counts)
-
-    indicators = np.eye(sum(TRAIT_LEVELS))[levels + _TRAIT_STARTS].sum(axis=1)
-    start = np.append(_logit(reliabilities), np.zeros(sum(TRAIT_LEVELS)))
-    weights = _fit_logistic(np.hstack([cast, indicators]), truth, counts, start).tolist()
+def _is_voted(cast: Column | str) -> Column:
+    return F.exists(cast, lambda vote: vote != 0)
+
+
+def _drawn(examples: DataFrame, patterns: list[Row], size: int) -> DataFrame:
+    """About ``size`` examples at most of each kind, both of those with votes and of the others."""
+    totals = Counter()
+    for row in patterns:
+        totals[row.kind, any(row.votes)] += row.examples
+    alike = {
+        name: F.when(_is_voted("votes"), totals[name, True]).otherwise(totals[name, False])
+        for name, *_ in VOTED
+    }
+    draw = F.pmod(F.xxhash64("votes", "traits"), by_kind(F.struct("kind"), alike))
+    return examples.where(draw < size).drop("count")
+
+
+def _fit_kind(patterns: list[Row], sample: list[Row]) -> KindModel:
+    def matrix(rows: list[Row], name: str, width: int) -> np.ndarray:
+        return np.array([row[name] for row in rows], int).reshape(-1, width)
+
+    def share_drawn(is_voted: bool) -> float:
+        total = sum(row.examples for row in patterns if any(row.votes) == is_voted)
+        return (1 + np.count_nonzero(has_votes == is_voted)) / (1 + total)
+
+    voted = [row for row in patterns if any(row.votes)]
+    counts = np.array([row.candidates for row in voted], float)
+    reliabilities, truth = estimate_reliabilities(matrix(voted, "votes", len(LABELERS)), counts)
+    soft_labels = dict(zip((tuple(row.votes) for row in voted), truth, strict=True))
+
+    cast = matrix(sample, "votes", len(LABELERS))
+    levels = matrix(sample, "traits", len(TRAIT_LEVELS))
+    labels = np.array([soft_labels.get(tuple(row.votes), 0.0) for row in sample])
+    has_votes = cast.any(axis=1)
+    importance = np.where(has_votes, 1.0, _SILENCE_WEIGHT * share_drawn(True) / share_drawn(False))
+    twice = np.concatenate([np.arange(len(sample)), np.flatnonzero(has_votes)])
+    cast = np.vstack([cast, np.zeros_like(cast[has_votes])])
+    sign_weights, trait_weights = _fit_logistic(
+        np.column_stack([cast, ~cast.any(axis=1)]),
+        levels[twice] + _TRAIT_STARTS,
+        labels[twice],
+        importance[twice],
+        start=np.append(_logit(reliabilities), _PRIOR_SILENCE),
+    )
     return KindModel(
-        candidates=sum(row["count"] for row in rows),
+        candidates=sum(row.candidates for row in patterns),
         reliabilities=dict(zip(LABELERS, reliabilities.tolist(), strict=True)),
-        vote_weights=weights[: len(LABELERS)],
-        trait_weights=weights[len(LABELERS) :],
+        vote_weights=np.maximum(sign_weights[:-1], _logit(reliabilities)).tolist(),
+        silence=sign_weights[-1],
+        trait_weights=trait_weights,
     )
 
 
 def _fit_logistic(
-    features: np.ndarray, soft_labels: np.ndarray, counts: np.ndarray, start: np.ndarray
-) -> np.ndarray:
-    """Logistic regression by damped Newton steps, with a unit Gaussian prior around ``start``."""
-    weights = start.copy()
+    signs: np.ndarray,
+    places: np.ndarray,
+    soft_labels: np.ndarray,
+    importance: np.ndarray,
+    start: np.ndarray,
+) -> tuple[list[float], list[float]]:
+    """The weights of the columns of ``signs``, and of the indicators that ``places`` lists.
+
+    They have a unit Gaussian prior around ``start`` and 0. An example has one indicator in each
+    column, so the weights of a column take their damped Newton steps together.
+    """
+    prior = np.append(start, np.zeros(sum(TRAIT_LEVELS)))
+    weights, margins = prior.copy(), signs @ start
+    columns = [(np.full(len(signs), at), values) for at, values in enumerate(signs.T)]
+    columns += [(len(start) + at, np.ones(len(signs))) for at in places.T]
     for _ in range(_MAX_STEPS):
-        scores = _sigmoid(features @ weights)
-        gradient = (counts * (scores - soft_labels)) @ features + weights - start
-        curvature = (features.T * (counts * scores * (1 - scores))) @ features + np.eye(len(start))
-        step = np.linalg.solve(curvature, gradient)
-        weights -= step / max(1.0, math.hypot(*step))
-        if abs(step).max() < _CONVERGED:
+        before = weights.copy()
+        for at, values in columns:
+            scores, weighed = _sigmoid(margins), importance * values
+            slope = np.bincount(at, weighed * (scores - soft_labels), len(prior)) + weights - prior
+            curvature = np.bincount(at, weighed * values * scores * (1 - scores), len(prior)) + 1
+            step = (slope / curvature).clip(-1, 1)[at]
+            weights[at] -= step
+            margins -= values * step
+        if abs(weights - before).max() < 10.0**-_WEIGHT_PLACES:
             break
-    return weights
+    rounded = weights.round(_WEIGHT_PLACES).tolist()
+    return rounded[: len(start)], rounded[len(start) :]
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -1,13 +1,16 @@
 """All names, numbers, addresses and keys in here are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from pricewarden.llm.personal_data import fit_span_model, redact, with_personal_spans
+from pricewarden.llm.personal_data import fit_span_model, gazetteers, redact, with_personal_spans
 from pricewarden.llm.personal_data.model import estimate_reliabilities
 from pricewarden.llm.queries import personal_data_spans
 from tests.llm.corpus import ODD_TEXTS, documents, keeps_other_columns, prose
@@ -31,6 +34,7 @@ REDACTIONS = {
     "she lives at 12 Maple Street, upstairs": "she lives at [ADDRESS], upstairs",
     "write to jo [at] example [dot] com": "write to [SPELLED_EMAIL]",
     "Dear Maria Quillfeather, ask Dr. Zorbo Plinth": "Dear [NAME], ask Dr. [NAME]",
+    "Priya Raman lives here, so ask Wei Zhang today": "[NAME] lives here, so ask [NAME] today",
 }
 CLEAN = [
     "Licensed under the Apache License, Version 2.0.",
@@ -39,6 +43,7 @@ CLEAN = [
     "Blue Mountains rise in 1999 over 256.1.1.1",
     "order 000-12-3456 went to George Washington University",
     "Mark Mark Mark Mark",
+    "Call Of Duty",
     prose(1, 2000),
 ]
 
@@ -85,7 +90,8 @@ def test_rule_based_spans_equal_those_of_the_plain_patterns(spark, model):
     draw = random.Random(0)
     parts = [*"@@..--++ ()_aZ é🙂\n1", "25", "0256", "007.", "4111111111111111", "a@b.c", "+49 30"]
     texts = [*ODD_TEXTS, *REDACTIONS, *("".join(draw.choices(parts, k=60)) for _ in range(1500))]
-    found = with_personal_spans(documents(spark, enumerate(texts)), model)
+    docs = documents(spark, enumerate(texts))
+    found = with_personal_spans(docs.withColumn("spans", docs.text), model)
     assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
     for row in rows_of(found):
         spans = [(s["kind"], s["start"], s["end"]) for s in row["spans"] if s["kind"] in RULES]
@@ -103,10 +109,83 @@ def test_redaction_changes_personal_data_and_nothing_else(spark, model):
     assert [row["text"][:99] for row in rows if row["text"] != expected[row["before"]]] == []
 
 
+def planted(seed: int) -> tuple[str, str | None, int, int]:
+    """A text with one span, and its kind and offsets; a look-alike has no kind.
+
+    No sentence holds a cue word for names, and two names in three are not in the gazetteer.
+    """
+    draw = random.Random(seed)
+
+    def word() -> str:
+        return "".join(draw.choices(["ba", "de", "fi", "go", "ka", "le", "mu", "ri"], k=3)).title()
+
+    def number(digits: int) -> int:
+        return draw.randrange(2 * 10 ** (digits - 1), 6 * 10 ** (digits - 1))
+
+    given = draw.choice([word(), word(), draw.choice(gazetteers.GIVEN_NAMES).title()])
+    key = f"{draw.getrandbits(128):032x}"
+    kind, value, sentences = draw.choice(
+        [
+            ("name", f"{given} {word()}", ["nurse {} smiled", "then {} nodded", "tenant {} pays"]),
+            (None, f"{word()} {word()}", ["the {} stands", "a {} costs more", "near {} lies"]),
+            ("secret", key, ["the token {} expires", 'password = "{}"']),
+            (None, key, ["commit {} fixed it", "file {} was copied"]),
+            ("local_phone", f"({number(3)}) 555-{number(4)}", ["call {} now", "try {} later"]),
+            ("national_id", f"{number(3)}-{number(2)}-{number(4)}", ["SSN {}", "mine is {}"]),
+            (None, f"000-{number(2)}-{number(4)}", ["order {} left", "part {} fits"]),
+            ("address", f"{number(2)} {word()} Road", ["ship to {}, please", "moved to {} once"]),
+            (None, f"{number(2)} {word()} {word()}", ["all {} stand there"]),
+        ]
+    )
+    before, after = draw.choice(sentences).split("{}")
+    return before + value + after, kind, len(before), len(before + value)
+
+
+@pytest.fixture(scope="module")
+def planted_model(spark):
+    return fit_span_model(documents(spark, [(n, planted(n)[0]) for n in range(6000)]), 500)
+
+
+def test_precision_and_recall_on_unseen_planted_spans(spark, planted_model):
+    cases = {n: planted(n) for n in range(10_000, 12_000)}
+    docs = documents(spark, [(n, text) for n, (text, *_) in cases.items()])
+    rows = rows_of(with_personal_spans(docs, planted_model))
+    found = {(s["kind"], s["start"], s["end"], row["doc_id"]) for row in rows for s in row["spans"]}
+    true = {(*span, n) for n, (_, *span) in cases.items() if span[0]}
+    right, claimed, due = (Counter(s[0] for s in spans) for spans in (found & true, found, true))
+    assert set(claimed) == set(due)
+    for kind in due:
+        print(f"{kind}: {right[kind]} right of {claimed[kind]} found and {due[kind]} planted")
+        assert right[kind] >= 0.95 * max(claimed[kind], due[kind]), kind
+
+
+def test_a_probability_equals_the_weights_looked_up_by_hand(spark, planted_model):
+    def by_hand(cast: list[int], before: str, value: str, after: str) -> float:
+        fitted, hashed = planted_model["name"], (before, after, value.split()[0].lower(), "Aa Aa")
+        places = [len(value) // 6, 6 + 2, 9 + 2]
+        places += [12 + 1024 * n + zlib.crc32(one.encode()) % 1024 for n, one in enumerate(hashed)]
+        margin = np.dot(cast, fitted.vote_weights) if any(cast) else fitted.silence
+        return 1 / (1 + math.exp(-margin - sum(fitted.trait_weights[at] for at in places)))
+
+    cases = [
+        ([0, 0, listed, cue_before, cue_after], before, value, after)
+        for before, cue_before in {"nurse": 0, "dear": 1, "version": -1}.items()
+        for value, listed in {"Zorbo Plinth": 0, "Anna Quill": 1, "Plinth Museum": -1}.items()
+        for after, cue_after in {"nodded": 0, "said": 1, "miles": -1}.items()
+    ]
+    docs = documents(spark, [(n, " ".join(case[1:])) for n, case in enumerate(cases)])
+    for row in rows_of(with_personal_spans(docs, planted_model, threshold=0.0)):
+        (span,) = row["spans"]
+        assert span["probability"] == pytest.approx(by_hand(*cases[row["doc_id"]]))
+
+
 def test_an_empty_table_gives_a_majority_vote(spark):
     fitted = fit_span_model(documents(spark, []))
     assert all(len(set(kind.vote_weights)) == 1 for kind in fitted.values())
     assert redact(documents(spark, []), fitted).collect() == []
+    tied = documents(spark, [(1, "Dear Plinth Museum")])
+    assert with_personal_spans(tied, fitted, 0.49).first().spans[0].probability == 0.5
+    assert with_personal_spans(tied, fitted).first().spans == []
 
 
 def test_spans_of_the_sample_documents(spark, small_tables):
