@@ -2,8 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the tables
 ``labels`` and ``benchmark``. All but the last return the columns of ``docs``. Null text counts as
-empty and stays null, and an empty table passes through every stage. The operators' docstrings say
-what becomes of null ids and repeated rows.
+empty and stays null, and an empty table passes through every stage. Texts of any length are read
+whole. Further columns pass unchanged whatever their names, until the last stage leaves them out.
+The operators' docstrings say what becomes of null ids, ties and repeated rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
