@@ -12,15 +12,17 @@ from pricewarden.llm.tables import checkpointed
 from pricewarden.operators.keyed import union_all
 
 
-def roots(parents: DataFrame) -> DataFrame:
+def roots(parents: DataFrame, size: int | None = None) -> DataFrame:
     """Follow a forest ``(node, parent)`` to its roots, doubling the stride at each step.
 
     Return ``(node, root, depth)`` for every node that has a parent. A node that has reached its
     root takes no further step, so a few deep trees do not make all others pay for their depth.
+    ``size`` is that of ``checkpointed``.
     """
     start = {"root": F.col("parent"), "depth": F.lit(1).cast("long"), "open": F.lit(True)}
-    paths, arrived = checkpointed(parents.withColumns(start).select("node", *start)), []
-    while (climbing := paths.where("open")).count():
+    paths, arrived = checkpointed(parents.withColumns(start).select("node", *start), size), []
+    size = paths.count() if size is None else size
+    while not (climbing := paths.where("open")).isEmpty():
         above = union_all([paths, *arrived]).select(
             F.col("node").alias("root"), F.struct("root", "depth", "open").alias("above")
         )
@@ -31,7 +33,8 @@ def roots(parents: DataFrame) -> DataFrame:
                 F.coalesce("above.root", "root").alias("root"),
                 (F.col("depth") + or_zero("above.depth")).alias("depth"),
                 holds("above.open").alias("open"),
-            )
+            ),
+            size,
         )
     return union_all([paths, *arrived]).drop("open")
 
@@ -47,7 +50,8 @@ def relabel(rows: DataFrame, components: DataFrame, *columns: str) -> DataFrame:
 
 def merged(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Combine components with ``later`` ones, which join only roots and lone nodes of theirs."""
-    return checkpointed(relabel(earlier, later, "root").unionByName(later))
+    size = earlier.count() + later.count()
+    return checkpointed(relabel(earlier, later, "root").unionByName(later), size)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -59,7 +63,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ordered = links.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent")
     )
-    trees = roots(ordered.groupBy("node").agg(F.min("parent").alias("parent"))).drop("depth")
+    parents, size = ordered.groupBy("node").agg(F.min("parent").alias("parent")), links.count()
+    trees = roots(parents, size).drop("depth")
     contracted = relabel(links.select("a", "b"), trees, "a", "b")
-    between = checkpointed(contracted.where(F.col("a") != F.col("b")))
-    return merged(trees, connected_components(between)) if between.count() else trees
+    between = checkpointed(contracted.where(F.col("a") != F.col("b")), size)
+    return trees if between.isEmpty() else merged(trees, connected_components(between))

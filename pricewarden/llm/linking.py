@@ -72,7 +72,7 @@ def link_buckets(
     if known is None:
         known = index.select(F.col("id").alias("node"), F.col("id").alias("root")).limit(0)
     members = _unsettled(relabel(index.withColumn("root", F.col("id")), known, "root"))
-    last_turn = members.agg(F.coalesce(F.max("turn"), F.lit(-1))).first()[0]
+    size, last_turn = members.agg(F.count("*"), F.coalesce(F.max("turn"), F.lit(-1))).first()
     for turn in range(last_turn + 1):
         pairs = _pairs_of_turn(members, turn, threshold)
         if compared:
@@ -86,13 +86,14 @@ def link_buckets(
             found = connected_components(links)
             known = merged(known, found)
             if turn < last_turn:
-                members = checkpointed(relabel(members, found, "root", "anchor"))
+                members = checkpointed(relabel(members, found, "root", "anchor"), size)
     return known
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
     """The members of buckets with several components, each with its turn."""
     members = checkpointed(members)
+    size = members.count()
     buckets = checkpointed(
         members.groupBy("bucket", "root")
         .count()
@@ -102,13 +103,14 @@ def _unsettled(members: DataFrame) -> DataFrame:
             F.sum("count").alias("count"),
             (F.sum("count") - F.max("count")).alias("strays"),
         )
-        .where(F.col("strays") > 0)
+        .where(F.col("strays") > 0),
+        size,
     )
     # The draw depends on the id alone, so that the buckets of one group propose the same pairs.
     draw = F.shiftrightunsigned(F.xxhash64("id"), 11) / 2.0**53
     turn = F.floor(F.log(float(_GROWTH), F.greatest(draw * F.col("strays"), F.lit(1.0))))
     placed = salted_join(members, buckets, "bucket", "id", counts=buckets)
-    return checkpointed(placed.withColumn("turn", turn))
+    return checkpointed(placed.withColumn("turn", turn), size)
 
 
 def _pairs_of_turn(members: DataFrame, turn: int, threshold: float) -> DataFrame:

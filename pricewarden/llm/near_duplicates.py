@@ -119,13 +119,13 @@ def _link(
     lengths = checkpointed(words.select("id", (F.length("words") / 4).alias("size")))
     verify = partial(_aligned_pairs, words=words, threshold=threshold)
 
-    followers = shared.where(F.col("id") != F.col("leader"))
+    followers, size = shared.where(F.col("id") != F.col("leader")), shared.count()
     pairs = followers.select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-    pairs = _of_like_length(checkpointed(pairs), lengths, threshold)
+    pairs = checkpointed(_of_like_length(checkpointed(pairs, size), lengths, threshold), size)
     log.info("%d pairs hold the first text of a bucket", pairs.count())
     components = connected_components(checkpointed(verify(pairs)))
 
-    mixed, is_crowded = _in_mixed_buckets(followers, components), F.col("count") >= crowd
+    mixed, is_crowded = _in_mixed_buckets(followers, components, size), F.col("count") >= crowd
     few = mixed.where(~is_crowded).join(lengths, "id").withColumn("room", F.col("size"))
     crowded = words.join(mixed.where(is_crowded).select("id"), "id", "left_semi")
     index = _under_rarest_shingles(crowded, threshold, sketch).unionByName(few.drop("count"))
@@ -136,26 +136,28 @@ def _of_like_length(pairs: DataFrame, lengths: DataFrame, threshold: float) -> D
     """Drop the pairs that their lengths rule out, before any text is shuffled for them."""
     needed = threshold * F.greatest("size_a", "size_b") - TOLERANCE
     possible = with_both(pairs, lengths, "size").where(F.least("size_a", "size_b") >= needed)
-    return checkpointed(possible.select(pairs.columns))
+    return possible.select(pairs.columns)
 
 
-def _in_mixed_buckets(followers: DataFrame, components: DataFrame) -> DataFrame:
+def _in_mixed_buckets(followers: DataFrame, components: DataFrame, size: int) -> DataFrame:
     """``(bucket, id, count)`` for the buckets whose ``count`` followers are not all connected."""
     mixed = checkpointed(
         relabel(followers.withColumn("root", F.col("id")), components, "root")
         .groupBy("bucket")
         .agg((F.min("root") != F.max("root")).alias("mixed"), F.count("*").alias("count"))
-        .where("mixed")
+        .where("mixed"),
+        size,
     )
     inside = salted_join(followers, mixed, "bucket", "id", counts=mixed)
-    return checkpointed(inside.select("bucket", "id", "count"))
+    return checkpointed(inside.select("bucket", "id", "count"), size)
 
 
 def _under_rarest_shingles(words: DataFrame, threshold: float, sketch: OrderMinHash) -> DataFrame:
     # A common passage has a few shingles less than it has words.
     size = F.length("words") / 4 - (sketch.shingle_words - 1) / threshold
     tokens = words.select("id", size.alias("size"), _tokens("words", sketch).alias("token"))
-    return rare_token_index(tokens.withColumn("token", F.explode_outer("token")), threshold)
+    tokens = scratch_table(tokens, "shingles").withColumn("token", F.explode("token"))
+    return rare_token_index(tokens, threshold)
 
 
 def _aligned_pairs(pairs: DataFrame, words: DataFrame, threshold: float) -> DataFrame:

@@ -33,14 +33,21 @@ def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, fresh_folder(rows.sparkSession, purpose))
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
+def checkpointed(rows: DataFrame, size: int | None = None) -> DataFrame:
     """Checkpoint narrow rows, to be read by no more tasks than their number warrants.
 
     A session's partitions are sized for the texts, while the late steps of a loop hold a few ids.
+    Rows that are known to be made from about ``size`` rows are also written by so few tasks.
     """
-    spark, table = rows.sparkSession, materialize(rows)
-    tasks = max(spark.sparkContext.defaultParallelism, table.count() // task_rows(spark), 2)
-    return table.coalesce(tasks)
+    spark = rows.sparkSession
+
+    def tasks(count: int) -> int:
+        return max(spark.sparkContext.defaultParallelism, count // task_rows(spark), 2)
+
+    if size is not None:
+        return materialize(rows.coalesce(tasks(size)))
+    table = materialize(rows)
+    return table.coalesce(tasks(table.count()))
 
 
 def draw_ids(ids: DataFrame, size: int) -> DataFrame:
