@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pricewarden.llm.components import connected_components, merged, relabel
 from pricewarden.llm.hot_keys import ROWS_PER_SALT, salted_join
 from pricewarden.llm.tables import checkpointed
-from pricewarden.operators.keyed import union_all
+from pricewarden.operators.keyed import attach, union_all
+from pricewarden.operators.sizing import checked_broadcast
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +45,22 @@ def rare_token_index(tokens: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def able_to_link(sets: DataFrame, threshold: float) -> DataFrame:
+    """Of the sets ``(id, root, size, tokens)``, those that may share enough with another root's.
+
+    A set has no more in common with outsiders than its whole component has. Counting that takes
+    only aggregations, and rules out every component that shares mere boilerplate with the others.
+    """
+    held = sets.select("root", F.explode("tokens").alias("token")).distinct()
+    holders = held.groupBy("token").agg(F.min("root").alias("root"), F.count("*").alias("count"))
+    private = holders.where(F.col("count") == 1).select("root", F.lit(-1).alias("shared"))
+    tally = held.select("root", F.lit(1).alias("shared")).union(private)
+    rooms = tally.groupBy("root").agg(F.sum("shared").alias("room"))
+    has_room = F.col("room") >= threshold * F.col("size") - TOLERANCE
+    able = attach(sets, rooms, ["root"]).where(has_room).select("id")
+    return checkpointed(sets.join(checked_broadcast(able), "id", "left_semi"))
+
+
 def with_both(pairs: DataFrame, items: DataFrame, column: str) -> DataFrame:
     """Add a column of ``items``, found by ``id``, for both ends: ``<column>_a``, ``<column>_b``."""
     result = pairs

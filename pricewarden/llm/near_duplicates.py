@@ -20,7 +20,13 @@ from pricewarden.llm.hot_keys import salted_join
 from pricewarden.llm.kernels.alignment import banded_distance
 from pricewarden.llm.kernels.order_minhash import OrderMinHash, labelled, pack_words, unpack_words
 from pricewarden.llm.kernels.words import WordHasher, window_hashes, word_hashes
-from pricewarden.llm.linking import TOLERANCE, link_buckets, rare_token_index, with_both
+from pricewarden.llm.linking import (
+    TOLERANCE,
+    able_to_link,
+    link_buckets,
+    rare_token_index,
+    with_both,
+)
 from pricewarden.llm.tables import checkpointed, scratch_table
 from pricewarden.operators.keyed import first_per_key
 
@@ -127,7 +133,8 @@ def _link(
 
     mixed, is_crowded = _in_mixed_buckets(followers, components, size), F.col("count") >= crowd
     few = mixed.where(~is_crowded).join(lengths, "id").withColumn("room", F.col("size"))
-    crowded = words.join(mixed.where(is_crowded).select("id"), "id", "left_semi")
+    crowded = mixed.where(is_crowded).select("id", F.col("id").alias("root")).distinct()
+    crowded = words.join(relabel(crowded, components, "root"), "id")
     index = _under_rarest_shingles(crowded, threshold, sketch).unionByName(few.drop("count"))
     return link_buckets(index, threshold, verify, components, [pairs])
 
@@ -155,8 +162,9 @@ def _in_mixed_buckets(followers: DataFrame, components: DataFrame, size: int) ->
 def _under_rarest_shingles(words: DataFrame, threshold: float, sketch: OrderMinHash) -> DataFrame:
     # A common passage has a few shingles less than it has words.
     size = F.length("words") / 4 - (sketch.shingle_words - 1) / threshold
-    tokens = words.select("id", size.alias("size"), _tokens("words", sketch).alias("token"))
-    tokens = scratch_table(tokens, "shingles").withColumn("token", F.explode("token"))
+    sets = words.select("id", "root", size.alias("size"), _tokens("words", sketch).alias("tokens"))
+    sets = able_to_link(scratch_table(sets, "shingles"), threshold)
+    tokens = sets.select("id", "size", F.explode("tokens").alias("token"))
     return rare_token_index(tokens, threshold)
 
 
