@@ -25,6 +25,7 @@ Verifier = Callable[[DataFrame], DataFrame]
 TOLERANCE = 1e-9
 # A bucket's first turn makes about this many pairs per member, and each later one that times more.
 _GROWTH = 16
+_KEPT_OVERLAP = 1 / 3
 
 
 def rare_token_index(tokens: DataFrame, threshold: float) -> DataFrame:
@@ -45,6 +46,19 @@ def rare_token_index(tokens: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def thinned_index(sets: DataFrame, threshold: float) -> DataFrame:
+    """The ``rare_token_index`` of sets ``(id, size, tokens)``, from about half of their tokens.
+
+    Each set leaves out its largest tokens, but so few that the smallest third of any sufficient
+    overlap stays on both sides. No pair is lost, and the tokens left out are never shuffled.
+    """
+    spare = F.floor((1 - _KEPT_OVERLAP) * threshold * F.greatest("size", F.lit(0)))
+    kept = F.slice(F.sort_array("tokens"), 1, (F.size("tokens") - spare).cast("int"))
+    tokens = sets.select("id", "size", F.explode(kept).alias("token"))
+    index = rare_token_index(tokens, _KEPT_OVERLAP * threshold)
+    return index.withColumn("room", F.col("room") / _KEPT_OVERLAP)
+
+
 def able_to_link(sets: DataFrame, threshold: float) -> DataFrame:
     """Of the sets ``(id, root, size, tokens)``, those that may share enough with another root's.
 

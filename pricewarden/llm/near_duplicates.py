@@ -20,13 +20,7 @@ from pricewarden.llm.hot_keys import salted_join
 from pricewarden.llm.kernels.alignment import banded_distance
 from pricewarden.llm.kernels.order_minhash import OrderMinHash, labelled, pack_words, unpack_words
 from pricewarden.llm.kernels.words import WordHasher, window_hashes, word_hashes
-from pricewarden.llm.linking import (
-    TOLERANCE,
-    able_to_link,
-    link_buckets,
-    rare_token_index,
-    with_both,
-)
+from pricewarden.llm.linking import TOLERANCE, able_to_link, link_buckets, thinned_index, with_both
 from pricewarden.llm.tables import checkpointed, scratch_table
 from pricewarden.operators.keyed import first_per_key
 
@@ -163,9 +157,7 @@ def _under_rarest_shingles(words: DataFrame, threshold: float, sketch: OrderMinH
     # A common passage has a few shingles less than it has words.
     size = F.length("words") / 4 - (sketch.shingle_words - 1) / threshold
     sets = words.select("id", "root", size.alias("size"), _tokens("words", sketch).alias("tokens"))
-    sets = able_to_link(scratch_table(sets, "shingles"), threshold)
-    tokens = sets.select("id", "size", F.explode("tokens").alias("token"))
-    return rare_token_index(tokens, threshold)
+    return thinned_index(able_to_link(scratch_table(sets, "shingles"), threshold), threshold)
 
 
 def _aligned_pairs(pairs: DataFrame, words: DataFrame, threshold: float) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pricewarden.llm.columns import preceding
 from pricewarden.llm.components import connected_components, roots
 from pricewarden.llm.hot_keys import salted_join
-from pricewarden.llm.linking import link_buckets
+from pricewarden.llm.linking import able_to_link, link_buckets, thinned_index
 from pricewarden.sources.tables import literal_table
 from tests.llm.corpus import classes_of
-from tests.support import settings
+from tests.support import grouped, settings
 
 
 def test_components_of_chains_and_of_a_hub_with_the_largest_id(spark):
@@ -69,3 +69,20 @@ def test_no_pair_is_verified_twice(spark):
 
     link_buckets(index, 0.8, verify, compared=[literal_table(spark, [(0, 1)], "a long, b long")])
     assert sorted(compared) == list(combinations(range(40), 2))[1:]
+
+
+def test_sets_that_overlap_enough_meet_in_the_index_and_boilerplate_alone_does_not(spark):
+    draw = random.Random(0)
+    sets = [draw.sample(range(low, low + 30), draw.randint(20, 28)) for low in [0, 20, 40] * 20]
+    sets += [[*range(10), *range(100 * n, 100 * n + 10)] for n in range(60, 70)]
+    rows = [(n, n, len(tokens), tokens) for n, tokens in enumerate(sets)]
+    table = literal_table(spark, rows, "id long, root long, size int, tokens array<bigint>")
+    met = {
+        tuple(sorted((x["id"], y["id"])))
+        for bucket in grouped(thinned_index(able_to_link(table, 0.8), 0.8), "bucket").values()
+        for x, y in combinations(bucket, 2)
+        if min(x["room"], y["room"]) >= 0.8 * max(x["size"], y["size"]) - 1e-9
+    }
+    pairs = combinations(enumerate(map(set, sets)), 2)
+    similar = {(m, n) for (m, a), (n, b) in pairs if 5 * len(a & b) >= 4 * max(len(a), len(b))}
+    assert similar and similar <= met and max(map(max, met)) < 60
