@@ -112,7 +112,8 @@ def link_buckets(
         if not (count := pairs.count()):
             continue
         log.info("turn %d of %d compares %d pairs", turn + 1, last_turn + 1, count)
-        links, compared = checkpointed(verify(pairs).select("roots.*")), [*compared, pairs]
+        links = checkpointed(verify(pairs).select("roots.*").distinct(), count)
+        compared = [*compared, pairs]
         if links.count():
             found = connected_components(links)
             known = merged(known, found)
