@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from pricewarden.llm.components import connected_components, merged, relabel
 from pricewarden.llm.hot_keys import ROWS_PER_SALT, salted_join
-from pricewarden.llm.tables import checkpointed
-from pricewarden.operators.keyed import attach, union_all
+from pricewarden.llm.kernels.edit_links import TOLERANCE
+from pricewarden.llm.tables import checkpointed, scratch_table
+from pricewarden.operators.keyed import union_all
 from pricewarden.operators.sizing import checked_broadcast
 
 log = logging.getLogger(__name__)
@@ -21,11 +22,8 @@ log = logging.getLogger(__name__)
 # Keeps those of the pairs (a, b) that are similar, with all their columns.
 Verifier = Callable[[DataFrame], DataFrame]
 
-# Keeps a product like 0.8 * 15 from rounding up past the whole number that it stands for.
-TOLERANCE = 1e-9
 # A bucket's first turn makes about this many pairs per member, and each later one that times more.
 _GROWTH = 16
-_KEPT_OVERLAP = 1 / 3
 
 
 def rare_token_index(tokens: DataFrame, threshold: float) -> DataFrame:
@@ -46,33 +44,26 @@ def rare_token_index(tokens: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def thinned_index(sets: DataFrame, threshold: float) -> DataFrame:
-    """The ``rare_token_index`` of sets ``(id, size, tokens)``, from about half of their tokens.
+def component_index(sets: DataFrame, threshold: float) -> DataFrame:
+    """The ``rare_token_index`` of the components of sets ``(root, size, tokens)``, by their roots.
 
-    Each set leaves out its largest tokens, but so few that the smallest third of any sufficient
-    overlap stays on both sides. No pair is lost, and the tokens left out are never shuffled.
-    """
-    spare = F.floor((1 - _KEPT_OVERLAP) * threshold * F.greatest("size", F.lit(0)))
-    kept = F.slice(F.sort_array("tokens"), 1, (F.size("tokens") - spare).cast("int"))
-    tokens = sets.select("id", "size", F.explode(kept).alias("token"))
-    index = rare_token_index(tokens, _KEPT_OVERLAP * threshold)
-    return index.withColumn("room", F.col("room") / _KEPT_OVERLAP)
-
-
-def able_to_link(sets: DataFrame, threshold: float) -> DataFrame:
-    """Of the sets ``(id, root, size, tokens)``, those that may share enough with another root's.
-
-    A set has no more in common with outsiders than its whole component has. Counting that takes
-    only aggregations, and rules out every component that shares mere boilerplate with the others.
+    A component counts as one set, with all tokens of its members and the size of the smallest, so
+    two components meet if any of their members overlap enough. A large group of near copies is thus
+    indexed once. Aggregations first rule out those that share mere boilerplate with the others.
     """
     held = sets.select("root", F.explode("tokens").alias("token")).distinct()
+    held = scratch_table(held, "component-tokens")
     holders = held.groupBy("token").agg(F.min("root").alias("root"), F.count("*").alias("count"))
     private = holders.where(F.col("count") == 1).select("root", F.lit(-1).alias("shared"))
-    tally = held.select("root", F.lit(1).alias("shared")).union(private)
-    rooms = tally.groupBy("root").agg(F.sum("shared").alias("room"))
-    has_room = F.col("room") >= threshold * F.col("size") - TOLERANCE
-    able = attach(sets, rooms, ["root"]).where(has_room).select("id")
-    return checkpointed(sets.join(checked_broadcast(able), "id", "left_semi"))
+    tally = [held.select("root", F.lit(1).alias("shared")), private, sets.select("root", "size")]
+    able = (
+        union_all(tally)
+        .groupBy("root")
+        .agg(F.sum("shared").alias("room"), F.min("size").alias("size"))
+        .where(F.col("room") >= threshold * F.col("size") - TOLERANCE)
+    )
+    tokens = held.join(checked_broadcast(able.drop("room")), "root")
+    return rare_token_index(checkpointed(tokens.withColumnRenamed("root", "id")), threshold)
 
 
 def with_both(pairs: DataFrame, items: DataFrame, column: str) -> DataFrame:

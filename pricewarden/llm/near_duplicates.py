@@ -15,14 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewarden.llm.columns import or_empty, per_document
+from pricewarden.llm.component_tiles import touching_components
 from pricewarden.llm.components import connected_components, relabel
 from pricewarden.llm.hot_keys import salted_join
-from pricewarden.llm.kernels.alignment import banded_distance
+from pricewarden.llm.kernels.edit_links import TOLERANCE, are_similar
 from pricewarden.llm.kernels.order_minhash import OrderMinHash, labelled, pack_words, unpack_words
 from pricewarden.llm.kernels.words import WordHasher, window_hashes, word_hashes
-from pricewarden.llm.linking import TOLERANCE, able_to_link, link_buckets, thinned_index, with_both
+from pricewarden.llm.linking import component_index, link_buckets, with_both
 from pricewarden.llm.tables import checkpointed, scratch_table
 from pricewarden.operators.keyed import first_per_key
+from pricewarden.operators.sizing import checked_broadcast
 
 log = logging.getLogger(__name__)
 
@@ -41,12 +43,13 @@ def near_duplicate_classes(
 
     1. Texts with the same words collapse into one, so copies cost nothing further.
     2. Each text is aligned with the first text of every sketch bucket that it shares.
-    3. Where a bucket still holds several classes, these are aligned with each other. Texts in a
-       ``crowd`` first meet under their rarest shingles, which finds every pair that shares the
-       threshold's part of its shingles or holds that part of its words in one common passage.
+    3. Where a bucket still holds several classes, their texts are aligned with each other.
+    4. In a ``crowd``, classes first meet under their rarest shingles, and are then aligned in
+       tiles. That finds every pair that shares the threshold's part of its shingles or holds that
+       part of its words in one common passage.
 
-    No pair is aligned twice. A similar pair stays apart only if it shares no sketch, or if it
-    meets in crowds alone and has less in common than that.
+    A similar pair stays apart only if it shares no sketch, or if it meets in crowds alone and has
+    less in common than that.
 
     Null text is empty, and a text without words matches only its exact copies. Rows with one id
     are one document, linked by any of its texts. A row without id gets the class of an identified
@@ -127,10 +130,16 @@ def _link(
 
     mixed, is_crowded = _in_mixed_buckets(followers, components, size), F.col("count") >= crowd
     few = mixed.where(~is_crowded).join(lengths, "id").withColumn("room", F.col("size"))
+    components = link_buckets(few.drop("count"), threshold, verify, components, [pairs])
+
     crowded = mixed.where(is_crowded).select("id", F.col("id").alias("root")).distinct()
-    crowded = words.join(relabel(crowded, components, "root"), "id")
-    index = _under_rarest_shingles(crowded, threshold, sketch).unionByName(few.drop("count"))
-    return link_buckets(index, threshold, verify, components, [pairs])
+    crowded = checkpointed(relabel(crowded, components, "root"), size)
+    if crowded.isEmpty():
+        return components
+    members = scratch_table(words.join(checked_broadcast(crowded), "id"), "crowded-words")
+    touching = partial(touching_components, members=members, threshold=threshold)
+    index = _under_rarest_shingles(members, threshold, sketch)
+    return link_buckets(index, threshold, touching, components)
 
 
 def _of_like_length(pairs: DataFrame, lengths: DataFrame, threshold: float) -> DataFrame:
@@ -156,24 +165,13 @@ def _in_mixed_buckets(followers: DataFrame, components: DataFrame, size: int) ->
 def _under_rarest_shingles(words: DataFrame, threshold: float, sketch: OrderMinHash) -> DataFrame:
     # A common passage has a few shingles less than it has words.
     size = F.length("words") / 4 - (sketch.shingle_words - 1) / threshold
-    sets = words.select("id", "root", size.alias("size"), _tokens("words", sketch).alias("tokens"))
-    return thinned_index(able_to_link(scratch_table(sets, "shingles"), threshold), threshold)
+    sets = words.select("root", size.alias("size"), _tokens("words", sketch).alias("tokens"))
+    return component_index(sets, threshold)
 
 
 def _aligned_pairs(pairs: DataFrame, words: DataFrame, threshold: float) -> DataFrame:
-    def lacking(a: np.ndarray, b: np.ndarray) -> int:
-        known = np.sort(b)
-        return np.count_nonzero(known.take(np.searchsorted(known, a), mode="clip") != a)
-
     def similar(pair: dict[str, bytes]) -> bool:
-        b, a = map(unpack_words, sorted(pair.values(), key=len))
-        limit, run = int((1 - threshold) * len(a) + TOLERANCE), min(len(b), 3)
-        # An edit spoils one word and the runs that hold it, which rules most pairs out cheaply.
-        return bool(
-            lacking(window_hashes(a, run), window_hashes(b, run)) <= run * limit
-            and lacking(labelled(a), labelled(b)) <= limit
-            and banded_distance(a, b, limit) is not None
-        )
+        return are_similar(*pair.values(), threshold)
 
     aligns = per_document(lambda: similar, "boolean")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("id"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pricewarden.llm.columns import preceding
 from pricewarden.llm.components import connected_components, roots
 from pricewarden.llm.hot_keys import salted_join
-from pricewarden.llm.linking import able_to_link, link_buckets, thinned_index
+from pricewarden.llm.linking import component_index, link_buckets
 from pricewarden.sources.tables import literal_table
 from tests.llm.corpus import classes_of
 from tests.support import grouped, settings
@@ -79,10 +79,19 @@ def test_sets_that_overlap_enough_meet_in_the_index_and_boilerplate_alone_does_n
     table = literal_table(spark, rows, "id long, root long, size int, tokens array<bigint>")
     met = {
         tuple(sorted((x["id"], y["id"])))
-        for bucket in grouped(thinned_index(able_to_link(table, 0.8), 0.8), "bucket").values()
+        for bucket in grouped(component_index(table, 0.8), "bucket").values()
         for x, y in combinations(bucket, 2)
         if min(x["room"], y["room"]) >= 0.8 * max(x["size"], y["size"]) - 1e-9
     }
     pairs = combinations(enumerate(map(set, sets)), 2)
     similar = {(m, n) for (m, a), (n, b) in pairs if 5 * len(a & b) >= 4 * max(len(a), len(b))}
     assert similar and similar <= met and max(map(max, met)) < 60
+
+
+def test_a_large_component_is_indexed_once_and_met_through_any_member(spark):
+    rows = [(0, 21, [*range(20), 100 + n]) for n in range(2000)]
+    rows += [(0, 10, [*range(50, 60)]), (1, 21, [*range(20), 99]), (2, 10, [*range(52, 62)])]
+    table = literal_table(spark, rows, "root long, size int, tokens array<bigint>")
+    buckets = grouped(component_index(table, 0.8), "bucket").values()
+    assert {tuple(sorted(row["id"] for row in bucket)) for bucket in buckets} >= {(0, 1), (0, 2)}
+    assert sum(map(len, buckets)) < 40

@@ -5,10 +5,12 @@ from collections import Counter
 
 import numpy as np
 
+from pricewarden.llm.component_tiles import touching_components
 from pricewarden.llm.kernels.alignment import banded_distance
 from pricewarden.llm.kernels.order_minhash import OrderMinHash, labelled, pack_words
 from pricewarden.llm.kernels.words import WordHasher, word_hashes
 from pricewarden.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from pricewarden.sources.tables import literal_table
 from tests.llm.corpus import ODD_TEXTS, classes_of, documents, edited, keeps_other_columns, prose
 from tests.support import rows_of
 
@@ -77,6 +79,24 @@ def test_classes_equal_those_of_aligning_all_pairs(spark):
     assert sorted(map(tuple, found)) == sorted(classes_of(ids, links).items())
 
 
+def test_tiles_link_the_components_that_all_pairs_of_their_texts_link(spark):
+    draw = np.random.default_rng(0)
+    roots = [0] * 40 + [1] * 9 + [2] * 3 + list(range(3, 20))
+    texts = [np.where(draw.random(30) < 0.2, draw.integers(9, size=30), range(30)) for _ in roots]
+    texts = [text[draw.integers(4) :].astype("<u4") for text in texts]
+    rows = [(root, n, texts[n].tobytes()) for n, root in enumerate(roots)]
+    members = literal_table(spark, rows, "root long, id long, words binary")
+    pairs = list(itertools.combinations(range(20), 2))
+    expected = {
+        (x, y)
+        for (x, a), (y, b) in itertools.combinations(zip(roots, map(list, texts)), 2)
+        if x != y and are_linked(a, b)
+    }
+    offered = literal_table(spark, pairs, "a long, b long")
+    found = touching_components(offered, members, 0.8, tile_bytes=500).collect()
+    assert 0 < len(expected) < len(pairs) and sorted(map(tuple, found)) == sorted(expected)
+
+
 def test_copies_are_found_up_to_the_threshold_and_none_beyond(spark):
     originals = [prose(n, 60 + n % 100) for n in range(300)]
     copies = [edited(text, n, len(text.split()) * n // 1200) for n, text in enumerate(originals)]
