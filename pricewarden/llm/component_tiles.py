@@ -5,10 +5,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewarden.llm.kernels.edit_links import linked_guests
-from pricewarden.llm.linking import with_both
 from pricewarden.llm.tables import checkpointed
 from pricewarden.operators.keyed import attach
-from pricewarden.operators.sizing import checked_broadcast
+from pricewarden.operators.sizing import BROADCAST_ROWS
 
 # Each side of a tile holds about this many bytes of packed words, or one longer text.
 TILE_BYTES = 1 << 18
@@ -38,30 +37,30 @@ def touching_components(
         return pa.table([pa.array(roots, key[0].type) for roots in found], ["a", "b"])
 
     links = (
-        members.join(checked_broadcast(_seats(pairs, members, tile_bytes)), "root")
+        members.join(_seats(pairs, members, tile_bytes), "root")
         .withColumn("row", along("rows", is_host))
         .withColumn("column", along("columns", ~is_host))
         .groupBy("host", "row", "column")
         .applyInArrow(align, ends)
     )
-    return pairs.join(checkpointed(links), ["a", "b"], "left_semi")
+    return pairs.join(links, ["a", "b"], "left_semi")
 
 
 def _seats(pairs: DataFrame, members: DataFrame, tile_bytes: int) -> DataFrame:
     """``(host, root, rows, columns)``: each component in each grid, with the size of that grid."""
-    totals = members.groupBy(F.col("root").alias("id")).agg(F.sum(F.length("words")).alias("bytes"))
-    weighed = [F.struct(F.col(f"bytes_{e}").alias("bytes"), F.col(e).alias("id")) for e in "ab"]
-    larger, smaller = F.greatest(*weighed), F.least(*weighed)
-    visits = with_both(pairs, totals, "bytes").select(
-        larger["id"].alias("host"),
-        smaller["id"].alias("root"),
-        larger["bytes"].alias("own"),
-        smaller["bytes"].alias("visiting"),
+    size, weighed = pairs.count(), F.struct("bytes", "root")
+    totals = members.groupBy("root").agg(F.sum(F.length("words")).alias("bytes"))
+    visits = checkpointed(
+        attach(pairs.withColumn("root", F.explode(F.array("a", "b"))), totals, ["root"])
+        .groupBy("a", "b")
+        .agg(F.max(weighed).alias("larger"), F.min(weighed).alias("smaller"))
+        .withColumn("host", F.col("larger.root")),
+        size,
     )
-    visits = checkpointed(visits, pairs.count())
     grids = visits.groupBy("host").agg(
-        F.ceil(F.max("own") / tile_bytes).alias("rows"),
-        F.ceil(F.sum("visiting") / tile_bytes).alias("columns"),
+        F.ceil(F.max("larger.bytes") / tile_bytes).alias("rows"),
+        F.ceil(F.sum("smaller.bytes") / tile_bytes).alias("columns"),
     )
-    present = visits.select("host", F.explode(F.array("host", "root")).alias("root")).distinct()
-    return attach(present, grids, ["host"])
+    guests = attach(visits.select("host", "smaller.root"), grids, ["host"])
+    seats = guests.unionByName(grids.withColumn("root", F.col("host")))
+    return F.broadcast(seats) if 2 * size <= BROADCAST_ROWS else seats

@@ -24,7 +24,6 @@ from pricewarden.llm.kernels.words import WordHasher, window_hashes, word_hashes
 from pricewarden.llm.linking import component_index, link_buckets, with_both
 from pricewarden.llm.tables import checkpointed, scratch_table
 from pricewarden.operators.keyed import first_per_key
-from pricewarden.operators.sizing import checked_broadcast
 
 log = logging.getLogger(__name__)
 
@@ -43,10 +42,9 @@ def near_duplicate_classes(
 
     1. Texts with the same words collapse into one, so copies cost nothing further.
     2. Each text is aligned with the first text of every sketch bucket that it shares.
-    3. Where a bucket still holds several classes, their texts are aligned with each other.
-    4. In a ``crowd``, classes first meet under their rarest shingles, and are then aligned in
-       tiles. That finds every pair that shares the threshold's part of its shingles or holds that
-       part of its words in one common passage.
+    3. Where a bucket still holds several classes, these are aligned with each other in tiles.
+       Classes in a ``crowd`` first meet under their rarest shingles, which finds every pair that
+       shares the threshold's part of its shingles or holds that part of its words in one passage.
 
     A similar pair stays apart only if it shares no sketch, or if it meets in crowds alone and has
     less in common than that.
@@ -120,26 +118,27 @@ def _link(
     candidates = _sifted(texts, shared, "id")[0].join(shared.select("id"), "id", "left_semi")
     words = scratch_table(candidates.select("id", _packed("text").alias("words")), "words")
     lengths = checkpointed(words.select("id", (F.length("words") / 4).alias("size")))
-    verify = partial(_aligned_pairs, words=words, threshold=threshold)
 
     followers, size = shared.where(F.col("id") != F.col("leader")), shared.count()
     pairs = followers.select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
     pairs = checkpointed(_of_like_length(checkpointed(pairs, size), lengths, threshold), size)
     log.info("%d pairs hold the first text of a bucket", pairs.count())
-    components = connected_components(checkpointed(verify(pairs)))
+    components = connected_components(checkpointed(_aligned_pairs(pairs, words, threshold)))
 
     mixed, is_crowded = _in_mixed_buckets(followers, components, size), F.col("count") >= crowd
-    few = mixed.where(~is_crowded).join(lengths, "id").withColumn("room", F.col("size"))
-    components = link_buckets(few.drop("count"), threshold, verify, components, [pairs])
-
-    crowded = mixed.where(is_crowded).select("id", F.col("id").alias("root")).distinct()
-    crowded = checkpointed(relabel(crowded, components, "root"), size)
-    if crowded.isEmpty():
+    if mixed.isEmpty():
         return components
-    members = scratch_table(words.join(checked_broadcast(crowded), "id"), "crowded-words")
-    touching = partial(touching_components, members=members, threshold=threshold)
-    index = _under_rarest_shingles(members, threshold, sketch)
-    return link_buckets(index, threshold, touching, components)
+    unsettled = mixed.groupBy("id", "root").agg(F.bool_or(is_crowded).alias("crowded"))
+    members = scratch_table(words.join(unsettled, "id"), "unsettled-words")
+    few = (
+        mixed.where(~is_crowded)
+        .join(lengths, "id")
+        .groupBy("bucket", F.col("root").alias("id"))
+        .agg(F.min("size").alias("size"), F.max("size").alias("room"))
+    )
+    index = _under_rarest_shingles(members.where("crowded"), threshold, sketch).unionByName(few)
+    verify = partial(touching_components, members=members, threshold=threshold)
+    return link_buckets(index, threshold, verify, components)
 
 
 def _of_like_length(pairs: DataFrame, lengths: DataFrame, threshold: float) -> DataFrame:
@@ -150,16 +149,17 @@ def _of_like_length(pairs: DataFrame, lengths: DataFrame, threshold: float) -> D
 
 
 def _in_mixed_buckets(followers: DataFrame, components: DataFrame, size: int) -> DataFrame:
-    """``(bucket, id, count)`` for the buckets whose ``count`` followers are not all connected."""
+    """``(bucket, id, root, count)`` where a bucket's ``count`` followers are not all connected."""
+    rooted = followers.select("bucket", "id", F.col("id").alias("root"))
+    rooted = checkpointed(relabel(rooted, components, "root"), size)
     mixed = checkpointed(
-        relabel(followers.withColumn("root", F.col("id")), components, "root")
-        .groupBy("bucket")
+        rooted.groupBy("bucket")
         .agg((F.min("root") != F.max("root")).alias("mixed"), F.count("*").alias("count"))
         .where("mixed"),
         size,
     )
-    inside = salted_join(followers, mixed, "bucket", "id", counts=mixed)
-    return checkpointed(inside.select("bucket", "id", "count"), size)
+    inside = salted_join(rooted, mixed, "bucket", "id", counts=mixed)
+    return checkpointed(inside.select("bucket", "id", "root", "count"), size)
 
 
 def _under_rarest_shingles(words: DataFrame, threshold: float, sketch: OrderMinHash) -> DataFrame:
