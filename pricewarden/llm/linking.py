@@ -24,6 +24,8 @@ Verifier = Callable[[DataFrame], DataFrame]
 
 # A bucket's first turn makes about this many pairs per member, and each later one that times more.
 _GROWTH = 16
+# One edit spoils several shingles, so components with this part of the overlap are compared too.
+_NEAR_MISS = 0.85
 
 
 def rare_token_index(tokens: DataFrame, threshold: float) -> DataFrame:
@@ -63,7 +65,9 @@ def component_index(sets: DataFrame, threshold: float) -> DataFrame:
         .where(F.col("room") >= threshold * F.col("size") - TOLERANCE)
     )
     tokens = held.join(checked_broadcast(able.drop("room")), "root")
-    return rare_token_index(checkpointed(tokens.withColumnRenamed("root", "id")), threshold)
+    tokens = checkpointed(tokens.withColumnRenamed("root", "id"))
+    index = rare_token_index(tokens, _NEAR_MISS * threshold)
+    return index.withColumn("room", F.col("room") / _NEAR_MISS)
 
 
 def with_both(pairs: DataFrame, items: DataFrame, column: str) -> DataFrame:
