@@ -37,10 +37,34 @@ def rare_token_index(tokens: DataFrame, threshold: float) -> DataFrame:
     on, which bounds the overlap with any set that it first meets there.
     """
     shared = checkpointed(tokens.groupBy("token").count().where(F.col("count") > 1))
+    return _under_rarest(tokens, shared.withColumn("weight", F.lit(1)), threshold)
+
+
+def _passages(tokens: DataFrame) -> DataFrame:
+    """One token for all that the same ``count`` sets share, with their number as its ``weight``.
+
+    The tokens of a passage would otherwise each propose the same pairs.
+    """
+    holders = [
+        F.count("*").alias("count"),
+        F.min("id").alias("first"),
+        F.bit_xor(F.xxhash64("id")).alias("checksum"),
+    ]
+    return checkpointed(
+        tokens.groupBy("token")
+        .agg(*holders)
+        .where(F.col("count") > 1)
+        .groupBy("count", "first", "checksum")
+        .agg(F.min("token").alias("token"), F.count("*").alias("weight"))
+        .select("token", "count", "weight")
+    )
+
+
+def _under_rarest(tokens: DataFrame, shared: DataFrame, threshold: float) -> DataFrame:
     commonest_first = Window.partitionBy("id").orderBy(F.desc("count"), "token")
     return (
         salted_join(tokens, shared, "token", "id", counts=shared)
-        .withColumn("room", F.row_number().over(commonest_first))
+        .withColumn("room", F.sum("weight").over(commonest_first))
         .where(F.col("room") >= threshold * F.col("size") - TOLERANCE)
         .select(F.col("token").alias("bucket"), "id", "size", "room")
     )
@@ -51,7 +75,8 @@ def component_index(sets: DataFrame, threshold: float) -> DataFrame:
 
     A component counts as one set, with all tokens of its members and the size of the smallest, so
     two components meet if any of their members overlap enough. A large group of near copies is thus
-    indexed once. Aggregations first rule out those that share mere boilerplate with the others.
+    indexed once, and a shared passage makes one bucket. Aggregations first rule out the components
+    that share mere boilerplate with the others.
     """
     held = sets.select("root", F.explode("tokens").alias("token")).distinct()
     held = scratch_table(held, "component-tokens")
@@ -66,7 +91,7 @@ def component_index(sets: DataFrame, threshold: float) -> DataFrame:
     )
     tokens = held.join(checked_broadcast(able.drop("room")), "root")
     tokens = checkpointed(tokens.withColumnRenamed("root", "id"))
-    index = rare_token_index(tokens, _NEAR_MISS * threshold)
+    index = _under_rarest(tokens, _passages(tokens), _NEAR_MISS * threshold)
     return index.withColumn("room", F.col("room") / _NEAR_MISS)
 
 
@@ -152,8 +177,9 @@ def _pairs_of_turn(members: DataFrame, turn: int, threshold: float) -> DataFrame
     def each_of(tiles: Column) -> Column:
         return F.explode(F.sequence(F.lit(0), tiles - 1))
 
-    member = F.struct("id", "root", "size", "room")
-    strays = members.where(F.col("root") != F.col("anchor")).select(
+    is_stray = F.col("root") != F.col("anchor")
+    member = F.struct("id", "root", "size", "room", "turn", is_stray.alias("stray"))
+    strays = members.where(is_stray).select(
         "bucket", one_of(rows).alias("row"), each_of(columns).alias("column"), member.alias("x")
     )
     called = members.where(F.col("turn") == turn).select(
@@ -161,8 +187,11 @@ def _pairs_of_turn(members: DataFrame, turn: int, threshold: float) -> DataFrame
     )
     needed = threshold * F.greatest("x.size", "y.size") - TOLERANCE
     ends = F.least("x.root", "y.root").alias("a"), F.greatest("x.root", "y.root").alias("b")
+    # Two strays meet once, when the first of them is called.
+    is_new = ~F.col("y.stray") | (F.struct("y.turn", "y.id") < F.struct("x.turn", "x.id"))
     return (
         strays.join(called, ["bucket", "row", "column"])
+        .where(is_new)
         .where((F.col("x.root") != F.col("y.root")) & (F.least("x.room", "y.room") >= needed))
         .select(
             F.least("x.id", "y.id").alias("a"),

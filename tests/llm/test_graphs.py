@@ -95,3 +95,10 @@ def test_a_large_component_is_indexed_once_and_met_through_any_member(spark):
     buckets = grouped(component_index(table, 0.8), "bucket").values()
     assert {tuple(sorted(row["id"] for row in bucket)) for bucket in buckets} >= {(0, 1), (0, 2)}
     assert sum(map(len, buckets)) < 40
+
+
+def test_a_shared_passage_makes_one_bucket(spark):
+    rows = [(n, 101, [*range(100), 1000 + n]) for n in range(50)]
+    table = literal_table(spark, rows, "root long, size int, tokens array<bigint>")
+    [bucket] = grouped(component_index(table, 0.8), "bucket").values()
+    assert sorted(row["id"] for row in bucket) == list(range(50))
