@@ -54,17 +54,24 @@ def merged(earlier: DataFrame, later: DataFrame) -> DataFrame:
     return checkpointed(relabel(earlier, later, "root").unionByName(later), size)
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Map linked nodes ``(a, b)`` to the smallest node of their component, as ``(node, root)``.
+def contracted(links: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """Hook each node of ``size`` links ``(a, b)`` onto its smallest neighbour.
 
-    Roots themselves are not listed. Each node hooks onto its smallest neighbour, the trees are
-    contracted, and the same is done with the links that remain between trees.
+    Return the resulting trees as ``(node, root)``, and the links that remain between their roots.
     """
     ordered = links.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent")
     )
-    parents, size = ordered.groupBy("node").agg(F.min("parent").alias("parent")), links.count()
+    parents = ordered.groupBy("node").agg(F.min("parent").alias("parent"))
     trees = roots(parents, size).drop("depth")
-    contracted = relabel(links.select("a", "b"), trees, "a", "b")
-    between = checkpointed(contracted.where(F.col("a") != F.col("b")), size)
+    between = relabel(links.select("a", "b"), trees, "a", "b").where(F.col("a") != F.col("b"))
+    return trees, checkpointed(between, size)
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Map linked nodes ``(a, b)`` to the smallest node of their component, as ``(node, root)``.
+
+    Roots themselves are not listed. The links are contracted until none remains.
+    """
+    trees, between = contracted(links, links.count())
     return trees if between.isEmpty() else merged(trees, connected_components(between))

@@ -110,6 +110,7 @@ def link_buckets(
     verify: Verifier,
     known: DataFrame | None = None,
     compared: Sequence[DataFrame] = (),
+    connect: Callable[[DataFrame], DataFrame] = connected_components,
 ) -> DataFrame:
     """Extend the ``known`` components ``(node, root)`` by all similar pairs within a bucket.
 
@@ -135,7 +136,7 @@ def link_buckets(
         links = checkpointed(verify(pairs).select("roots.*").distinct(), count)
         compared = [*compared, pairs]
         if links.count():
-            found = connected_components(links)
+            found = connect(links)
             known = merged(known, found)
             if turn < last_turn:
                 members = checkpointed(relabel(members, found, "root", "anchor"), size)

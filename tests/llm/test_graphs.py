@@ -2,12 +2,16 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from pricewarden.llm.columns import preceding
 from pricewarden.llm.components import connected_components, roots
 from pricewarden.llm.hot_keys import salted_join
+from pricewarden.llm.kernels.union_find import smallest_connected
 from pricewarden.llm.linking import component_index, link_buckets
+from pricewarden.llm.quick_components import quick_components
+from pricewarden.operators.sizing import TASK_ROWS_SETTING
 from pricewarden.sources.tables import literal_table
 from tests.llm.corpus import classes_of
 from tests.support import grouped, settings
@@ -20,6 +24,26 @@ def test_components_of_chains_and_of_a_hub_with_the_largest_id(spark):
     assert found == {n: c for n, c in classes_of([*nodes, 99], links).items() if n != c}
 
 
+def random_links(seed: int, nodes: int) -> tuple[list[tuple], dict]:
+    draw = random.Random(seed)
+    links = [(draw.randrange(nodes), draw.randrange(nodes)) for _ in range(nodes * 3 // 4)]
+    return links, {n: c for n, c in classes_of(range(nodes), links).items() if n != c}
+
+
+def test_union_find_gives_the_components_of_random_links():
+    for seed in range(300):
+        links, expected = random_links(seed, 1 + seed % 60)
+        assert smallest_connected(links) == expected
+
+
+@pytest.mark.parametrize("task_rows", [30, 1000])
+def test_components_do_not_depend_on_how_many_links_a_task_may_hold(spark, task_rows):
+    links, expected = random_links(0, 80)
+    with settings(spark, {TASK_ROWS_SETTING: str(task_rows)}):
+        found = quick_components(literal_table(spark, links, "a long, b long")).collect()
+    assert sorted(map(tuple, found)) == sorted(expected.items())
+
+
 def test_roots_count_the_depth(spark):
     chain = literal_table(spark, [(n, n - 1) for n in range(1, 12)], "node long, parent long")
     assert sorted(map(tuple, roots(chain).collect())) == [(n, 0, n) for n in range(1, 12)]
