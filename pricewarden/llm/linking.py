@@ -95,12 +95,18 @@ def component_index(sets: DataFrame, threshold: float) -> DataFrame:
     return index.withColumn("room", F.col("room") / _NEAR_MISS)
 
 
-def with_both(pairs: DataFrame, items: DataFrame, column: str) -> DataFrame:
-    """Add a column of ``items``, found by ``id``, for both ends: ``<column>_a``, ``<column>_b``."""
+def with_both(pairs: DataFrame, items: DataFrame, column: str, hot: str = "ab") -> DataFrame:
+    """Add a column of ``items``, found by ``id``, for both ends: ``<column>_a``, ``<column>_b``.
+
+    ``hot`` names the ends at which one id may have any number of partners.
+    """
     result = pairs
     for end, other in ("ab", "ba"):
         values = items.select(F.col("id").alias(end), F.col(column).alias(f"{column}_{end}"))
-        result = salted_join(result, values, end, other, counts=pairs.groupBy(end).count())
+        if end in hot:
+            result = salted_join(result, values, end, other, counts=pairs.groupBy(end).count())
+        else:
+            result = result.join(values, end)
     return result
 
 

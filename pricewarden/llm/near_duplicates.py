@@ -11,19 +11,21 @@ import logging
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewarden.llm.columns import or_empty, per_document
 from pricewarden.llm.component_tiles import touching_components
-from pricewarden.llm.components import connected_components, relabel
+from pricewarden.llm.components import merged, relabel, roots
 from pricewarden.llm.hot_keys import salted_join
 from pricewarden.llm.kernels.edit_links import TOLERANCE, are_similar
-from pricewarden.llm.kernels.order_minhash import OrderMinHash, labelled, pack_words, unpack_words
-from pricewarden.llm.kernels.words import WordHasher, window_hashes, word_hashes
+from pricewarden.llm.kernels.order_minhash import OrderMinHash, labelled, pack_words
+from pricewarden.llm.kernels.words import WordHasher, word_hashes
 from pricewarden.llm.linking import component_index, link_buckets, with_both
+from pricewarden.llm.quick_components import quick_components
 from pricewarden.llm.tables import checkpointed, scratch_table
 from pricewarden.operators.keyed import first_per_key
+from pricewarden.operators.sizing import spread
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +43,8 @@ def near_duplicate_classes(
     """Return ``(doc_id, class_id)`` per row: the smallest id that a chain of links leads to.
 
     1. Texts with the same words collapse into one, so copies cost nothing further.
-    2. Each text is aligned with the first text of every sketch bucket that it shares.
+    2. Each text is aligned with the first text of every sketch bucket that it shares: the likeliest
+       of these first, and the others only where that has not connected them.
     3. Where a bucket still holds several classes, these are aligned with each other in tiles.
        Classes in a ``crowd`` first meet under their rarest shingles, which finds every pair that
        shares the threshold's part of its shingles or holds that part of its words in one passage.
@@ -120,10 +123,9 @@ def _link(
     lengths = checkpointed(words.select("id", (F.length("words") / 4).alias("size")))
 
     followers, size = shared.where(F.col("id") != F.col("leader")), shared.count()
-    pairs = followers.select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-    pairs = checkpointed(_of_like_length(checkpointed(pairs, size), lengths, threshold), size)
-    log.info("%d pairs hold the first text of a bucket", pairs.count())
-    components = connected_components(checkpointed(_aligned_pairs(pairs, words, threshold)))
+    met = followers.groupBy("leader", "id").count().toDF("a", "b", "buckets")
+    pairs = _of_like_length(checkpointed(met, size), lengths, threshold)
+    components = _around_leaders(pairs, words, threshold, size)
 
     mixed, is_crowded = _in_mixed_buckets(followers, components, size), F.col("count") >= crowd
     if mixed.isEmpty():
@@ -138,14 +140,36 @@ def _link(
     )
     index = _under_rarest_shingles(members.where("crowded"), threshold, sketch).unionByName(few)
     verify = partial(touching_components, members=members, threshold=threshold)
-    return link_buckets(index, threshold, verify, components)
+    return link_buckets(index, threshold, verify, components, connect=quick_components)
+
+
+def _around_leaders(pairs: DataFrame, words: DataFrame, threshold: float, size: int) -> DataFrame:
+    """The components of the similar ones among the pairs of a leader ``a`` and a follower ``b``.
+
+    A follower's likeliest leader shares most ``buckets`` with it. The links to those form a forest,
+    and the other pairs need aligning only if they join two of its trees.
+    """
+    likeliest_first = Window.partitionBy("b").orderBy(F.desc("buckets"), "a")
+    is_likeliest = (F.row_number().over(likeliest_first) == 1).alias("likeliest")
+    pairs = checkpointed(spread(pairs, ["b"], size).select("a", "b", is_likeliest), size)
+    forest = _aligned_pairs(pairs.where("likeliest").select("b", "a"), words, threshold)
+    trees = roots(forest.distinct().toDF("node", "parent"), size).drop("depth")
+
+    others = pairs.where(~F.col("likeliest")).withColumns({"x": F.col("a"), "y": F.col("b")})
+    others = relabel(others, trees, "x", "y").where(F.col("x") != F.col("y"))
+    others = checkpointed(spread(others, ["b"], size), size)
+    if not (count := others.count()):
+        return trees
+    log.info("%d pairs of a leader and a follower lie between trees", count)
+    links = _aligned_pairs(others, words, threshold).select("x", "y").distinct().toDF("a", "b")
+    return merged(trees, quick_components(checkpointed(links, count)))
 
 
 def _of_like_length(pairs: DataFrame, lengths: DataFrame, threshold: float) -> DataFrame:
     """Drop the pairs that their lengths rule out, before any text is shuffled for them."""
     needed = threshold * F.greatest("size_a", "size_b") - TOLERANCE
-    possible = with_both(pairs, lengths, "size").where(F.least("size_a", "size_b") >= needed)
-    return possible.select(pairs.columns)
+    sized = with_both(pairs, lengths, "size", hot="a")
+    return sized.where(F.least("size_a", "size_b") >= needed).select(pairs.columns)
 
 
 def _in_mixed_buckets(followers: DataFrame, components: DataFrame, size: int) -> DataFrame:
@@ -175,7 +199,7 @@ def _aligned_pairs(pairs: DataFrame, words: DataFrame, threshold: float) -> Data
 
     aligns = per_document(lambda: similar, "boolean")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-    both = with_both(pairs, _sifted(words, ends, "id")[0], "words")
+    both = with_both(pairs, _sifted(words, ends, "id")[0], "words", hot="a")
     return both.where(aligns(F.struct("words_a", "words_b"))).select(pairs.columns)
 
 
