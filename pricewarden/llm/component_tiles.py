@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pricewarden.llm.kernels.edit_links import linked_guests
 from pricewarden.llm.tables import checkpointed
 from pricewarden.operators.keyed import attach
-from pricewarden.operators.sizing import BROADCAST_ROWS
+from pricewarden.operators.sizing import BROADCAST_ROWS, spread
 
 # Each side of a tile holds about this many bytes of packed words, or one longer text.
 TILE_BYTES = 1 << 18
@@ -22,7 +22,7 @@ def touching_components(
     host. A host's texts and those of all its guests are cut into a grid, so a text is shuffled once
     for each tile and not for each partner, and no task gets a large component whole.
     """
-    ends = pairs.select("a", "b").schema
+    ends, size = pairs.select("a", "b").schema, pairs.count()
     is_host = F.col("root") == F.col("host")
 
     def along(axis: str, is_cut: Column) -> Column:
@@ -36,19 +36,19 @@ def touching_components(
         found = ([end(host, root) for root in linked] for end in (min, max))
         return pa.table([pa.array(roots, key[0].type) for roots in found], ["a", "b"])
 
-    links = (
-        members.join(_seats(pairs, members, tile_bytes), "root")
+    tiled = (
+        members.join(_seats(pairs, size, members, tile_bytes), "root")
         .withColumn("row", along("rows", is_host))
         .withColumn("column", along("columns", ~is_host))
-        .groupBy("host", "row", "column")
-        .applyInArrow(align, ends)
     )
+    tile = ["host", "row", "column"]
+    links = spread(tiled, tile, size + members.count()).groupBy(*tile).applyInArrow(align, ends)
     return pairs.join(links, ["a", "b"], "left_semi")
 
 
-def _seats(pairs: DataFrame, members: DataFrame, tile_bytes: int) -> DataFrame:
+def _seats(pairs: DataFrame, size: int, members: DataFrame, tile_bytes: int) -> DataFrame:
     """``(host, root, rows, columns)``: each component in each grid, with the size of that grid."""
-    size, weighed = pairs.count(), F.struct("bytes", "root")
+    weighed = F.struct("bytes", "root")
     totals = members.groupBy("root").agg(F.sum(F.length("words")).alias("bytes"))
     visits = checkpointed(
         attach(pairs.withColumn("root", F.explode(F.array("a", "b"))), totals, ["root"])
