@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricewarden.functions.numeric import let
 from pricewarden.llm.columns import or_empty, preceding
-from pricewarden.llm.personal_data.kinds import CERTAIN, KINDS, Kind
+from pricewarden.llm.personal_data.kinds import CERTAIN, KINDS
 from pricewarden.llm.personal_data.labelers import by_kind, candidates
 from pricewarden.llm.personal_data.model import SpanModel, probability
 
