@@ -29,12 +29,13 @@ def summary(value: Column) -> list[Column]:
     ]
 
 
-def merged(summaries: DataFrame, key: Sequence[str], quantile: float) -> DataFrame:
+def merged(summaries: DataFrame, key: Sequence[str], quantile: float, **more: Column) -> DataFrame:
     """Merge each key's summaries, of which there must be a bounded number.
 
     Gives ``points``, ``mean_value``, both deviations and the interpolated ``tail_cutoff`` of the
     absolute values. That is exact unless the row is ``unsure``: then the summaries for which
-    ``hides_candidates`` holds must be made again in full, and the next merge is exact.
+    ``hides_candidates`` holds must be made again in full, and the next merge is exact. Any
+    ``more`` aggregates are taken in the same pass.
     """
     moments = F.when(F.col("points") > 0, F.struct("points", "mean", "squares"))
     totals = summaries.groupBy(*key).agg(
@@ -43,6 +44,7 @@ def merged(summaries: DataFrame, key: Sequence[str], quantile: float) -> DataFra
         F.max("greatest").alias("greatest"),
         F.sort_array(F.flatten(F.collect_list("largest")), asc=False).alias("known"),
         F.max(_hidden_bound()).alias("hidden"),
+        *(aggregate.alias(name) for name, aggregate in more.items()),
     )
     points = F.col("moments.points")
 
@@ -66,6 +68,7 @@ def merged(summaries: DataFrame, key: Sequence[str], quantile: float) -> DataFra
         below.alias("bracket"),
         from_top(_RESERVE * (depth + 1)).alias("kept_above"),
         _exceeds(F.col("hidden"), below).alias("unsure"),
+        *more,
     )
 
 
@@ -74,10 +77,10 @@ def hides_candidates() -> Column:
     return _exceeds(_hidden_bound(), F.col("bracket"))
 
 
-def shortened() -> Column:
-    """On a summary joined to its merged row: its ``largest`` values that are worth storing."""
-    needed = F.filter("largest", lambda value: _exceeds(value, F.col("kept_above")))
-    return F.slice("largest", 1, F.size(needed) + 2)
+def shortened(largest: Column) -> Column:
+    """On a merged row: those ``largest`` values of one of its summaries that are worth storing."""
+    needed = F.filter(largest, lambda value: _exceeds(value, F.col("kept_above")))
+    return F.slice(largest, 1, F.size(needed) + 2)
 
 
 def _hidden_bound() -> Column:

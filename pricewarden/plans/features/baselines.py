@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewarden.operators.features import has_features, model_values
+from pricewarden.operators.keyed import union_all
 from pricewarden.operators.summaries import hides_candidates, merged, shortened, summary
 from pricewarden.plans.features.trailing import merge_delivery, update_features
 from pricewarden.policy import FLAG_QUANTILE
 from pricewarden.session import together
 from pricewarden.sources.followers import Follower
-from pricewarden.sources.lookups import fund_months, in_months, matching, with_month
+from pricewarden.sources.lookups import fund_months, in_months, matching, with_month, without
 from pricewarden.sources.schemas import BASELINE_MONTHS, FUND_BASELINES, FUND_MONTH, PRICES
 from pricewarden.sources.scratch import materialize
 from pricewarden.sources.store import Store
@@ -42,11 +43,10 @@ def catch_up_baselines(spark: SparkSession, source: Source) -> DataFrame:
     follower = Follower(store, FUND_BASELINES, [PRICES])
     if not follower.is_current:
         if (changed := follower.changes(PRICES)) is None:
-            write, fresh = store.replace, _summaries(store[PRICES])
-            baselines = materialize(merged(fresh, _SERIES, FLAG_QUANTILE))
+            write, baselines = store.replace, _baselines(_summaries(store[PRICES]))
         else:
-            write, (fresh, baselines) = store.upsert, _renewed(store, fund_months(changed))
-        months = fresh.join(baselines.drop("points"), _SERIES).withColumn("largest", shortened())
+            write, baselines = store.upsert, _renewed(store, fund_months(changed))
+        months = baselines.select(*_SERIES, F.inline("fresh"))
         together(
             spark, lambda: write(BASELINE_MONTHS, months), lambda: write(FUND_BASELINES, baselines)
         )
@@ -54,29 +54,47 @@ def catch_up_baselines(spark: SparkSession, source: Source) -> DataFrame:
     return store[FUND_BASELINES].where(F.col("points") > 0)
 
 
-def _renewed(store: Store, months: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The new summaries that changes in some funds' months call for, and those funds' baselines."""
-    stored = matching(store[BASELINE_MONTHS], months, ["fund_id"])
+def _renewed(store: Store, months: DataFrame) -> DataFrame:
+    """The ``_baselines`` of some funds, after changes in some of their months."""
 
-    def merged_with(fresh: DataFrame) -> DataFrame:
-        kept = stored.join(fresh, FUND_MONTH, "left_anti")
-        return materialize(merged(fresh.unionByName(kept), _SERIES, FLAG_QUANTILE))
+    def stored_of(funds: DataFrame, renewed: DataFrame) -> DataFrame:
+        def kept(rows: DataFrame) -> DataFrame:
+            rows = without(matching(rows, funds, ["fund_id"]), renewed, FUND_MONTH)
+            return rows.repartition("fund_id")
 
-    fresh = _summaries(in_months(store, PRICES, months))
-    baselines = merged_with(fresh)
+        return store.gathered(BASELINE_MONTHS, kept)
+
+    def renewing(months: DataFrame) -> DataFrame:
+        fresh = _summaries(in_months(store, PRICES, months))
+        return _baselines(union_all([fresh, stored_of(months, months)]))
+
+    baselines = renewing(months)
     unsure = baselines.where("unsure").select(*_SERIES, "bracket")
     if unsure.isEmpty():
-        return fresh, baselines
-    hiding = stored.join(unsure, _SERIES).where(hides_candidates()).select(FUND_MONTH)
-    fresh = fresh.union(_summaries(in_months(store, PRICES, materialize(hiding.subtract(months)))))
-    return fresh, merged_with(fresh)
+        return baselines
+    hiding = stored_of(unsure, months).join(unsure, _SERIES).where(hides_candidates())
+    wider = hiding.select(FUND_MONTH).unionByName(matching(months, unsure, ["fund_id"]))
+    certain = without(baselines, unsure, ["fund_id"])
+    return certain.unionByName(renewing(materialize(wider.distinct())))
+
+
+def _baselines(summaries: DataFrame) -> DataFrame:
+    """Each series' baseline, with the list of its ``fresh`` summaries as they are to be stored."""
+    month = F.struct(*(name for name in summaries.columns if name not in {*_SERIES, "is_fresh"}))
+    fresh = F.collect_list(F.when(F.col("is_fresh"), month))
+    short = F.transform("fresh", lambda one: one.withField("largest", shortened(one["largest"])))
+    baselines = merged(summaries, _SERIES, FLAG_QUANTILE, fresh=fresh)
+    return materialize(baselines.withColumn("fresh", short))
 
 
 def _summaries(prices: DataFrame) -> DataFrame:
-    """A fund has one price per date, so a month's lists are short. It may have no points at all."""
-    per_feature = (
-        F.struct(F.lit(name).alias("feature"), *summary(F.when(has_features(), value)))
-        for name, value in model_values().items()
-    )
-    months = with_month(prices).groupBy(FUND_MONTH).agg(F.array(*per_feature).alias("features"))
-    return materialize(months.select(*FUND_MONTH, F.inline("features")))
+    """A fund has one price per date, so a month's lists are short. It may have no points at all.
+
+    The shuffle is by fund, so that it also serves to merge the summaries.
+    """
+    values = {name: F.when(has_features(), value) for name, value in model_values().items()}
+    points = with_month(prices).withColumns(values).select(*FUND_MONTH, *values)
+    per_feature = (F.struct(F.lit(name).alias("feature"), *summary(F.col(name))) for name in values)
+    months = points.repartition("fund_id").groupBy(FUND_MONTH)
+    months = months.agg(F.array(*per_feature).alias("features"))
+    return months.select(*FUND_MONTH, F.inline("features"), F.lit(True).alias("is_fresh"))
