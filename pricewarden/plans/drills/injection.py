@@ -16,6 +16,7 @@ from pricewarden.operators.ordering import so_far
 from pricewarden.operators.sizing import checked_broadcast
 from pricewarden.plans.drills.planning import unmatched_plan_entries
 from pricewarden.session import together
+from pricewarden.sources.lookups import matching
 from pricewarden.sources.schemas import (
     APPLIED_ENTRIES,
     ERROR_PLAN,
@@ -115,18 +116,16 @@ def _steps(plan: DataFrame, prices: DataFrame) -> DataFrame:
         .otherwise(STALE_DATES_ODD)
     )
     entries = materialize(
-        plan.join(priced.select(*FUND_DAY, "day"), FUND_DAY)
+        plan.join(matching(priced, plan, FUND_DAY).select(*FUND_DAY, "day"), FUND_DAY)
         .withColumns({"length": length, "factor": 1 + F.col("magnitude")})
         .select("plan_idx", "fund_id", "day", "length", "factor")
     )
 
     # After this aggregation a fund has one row per date at most, whatever its share of the plan.
     fund_day, covered = ["fund_id", "day"], F.sequence("day", F.col("day") + F.col("length") - 1)
-    days = (
-        entries.select("fund_id", F.posexplode(covered).alias("offset", "day"))
-        .groupBy(fund_day)
-        .agg((F.max("offset") == 0).alias("starts_stretch"))
-    )
+    days = entries.select("fund_id", F.posexplode(covered).alias("offset", "day"))
+    priced = matching(priced, days, fund_day)
+    days = days.groupBy(fund_day).agg((F.max("offset") == 0).alias("starts_stretch"))
     by_day = so_far(Window.partitionBy("fund_id").orderBy("day"))
     stretches = days.select(*fund_day, F.count_if("starts_stretch").over(by_day).alias("stretch"))
     targets = materialize(priced.select(*fund_day, "nav_id", "nav_value").join(stretches, fund_day))

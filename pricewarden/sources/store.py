@@ -30,7 +30,7 @@ from pricewarden.sources.buckets import read_buckets, write_buckets
 from pricewarden.sources.constraints import RULES, ConstraintViolation, Offer
 from pricewarden.sources.files import FileSystem
 from pricewarden.sources.schemas import BUCKET_ORDERS, INPUTS, INT, LAYOUTS, LONG, STORED, conform
-from pricewarden.sources.scratch import fresh_folder
+from pricewarden.sources.scratch import fresh_folder, materialize
 from pricewarden.sources.tables import Folder, Source, read_table
 
 log = logging.getLogger(__name__)
@@ -243,8 +243,13 @@ class Store:
 
     def update(self, name: str, changes: DataFrame, label: str = "") -> DataFrame:
         """Set the columns of ``changes`` on the stored rows that it names by key."""
-        key = STORED[name].key
+        key, schema = STORED[name]
         other_columns = self[name].drop(*(set(changes.columns) - set(key)))
+        if [schema[part].dataType for part in key] == [LONG]:
+            # Picking the named rows first keeps all others out of the join's shuffle.
+            changes = materialize(changes)
+            masks = checked_broadcast(key_masks(conform(changes, schema), *key))
+            other_columns = other_columns.join(masks, in_mask(*key), "left_semi")
         return self.upsert(name, other_columns.join(changes, key), label)
 
     def compact(self, name: str) -> None:

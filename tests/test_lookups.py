@@ -3,13 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pricewarden import Store
+from pricewarden import Store, jobs
 from pricewarden.operators import sizing
 from pricewarden.sources import store as store_module
 from pricewarden.sources.lookups import matching, without
 from pricewarden.sources.schemas import PRICES
 from pricewarden.sources.tables import literal_table
-from tests.support import assert_same_rows, settings
+from tests.one_fund import day, several_funds
+from tests.support import assert_same_rows, settings, write_tables
 
 
 @pytest.fixture
@@ -59,3 +60,17 @@ def test_a_much_updated_table_is_read_without_a_shuffle(spark, tmp_path, few_bro
 
     store.upsert(PRICES, prices(spark, 4.0, 1).union(prices(spark, 4.0, 1)))
     assert store[PRICES].where("nav_id = 0").select("nav_value").collect() == [(4.0,)]
+
+
+def test_planting_errors_shuffles_only_the_touched_prices(spark, tmp_path, few_broadcasts, capsys):
+    class ShowsUpdates(Store):
+        def write_files(self, rows, folder: str) -> None:
+            if f"/{PRICES}/" in folder and "-upsert" in folder:
+                rows.explain()
+            super().write_files(rows, folder)
+
+    entry = {"plan_idx": 0, "fund_id": 1, "price_date": day(5), "kind": "jump", "magnitude": 0.1}
+    inputs = write_tables(tmp_path, error_plan=[entry], **several_funds(2, days=30))
+    touched = jobs.inject_errors(spark, ShowsUpdates(spark, tmp_path / "store", inputs))
+    assert touched.select("nav_id", "daily_return").collect() == [(1005, 0.1)]
+    assert "LeftSemi, BuildRight" in capsys.readouterr().out
