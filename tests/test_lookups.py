@@ -9,10 +9,17 @@ from pricewarden.sources import store as store_module
 from pricewarden.sources.lookups import matching, without
 from pricewarden.sources.schemas import PRICES
 from pricewarden.sources.tables import literal_table
-from tests.one_fund import day, several_funds
+from tests.one_fund import day, message, several_funds
 from tests.support import assert_same_rows, settings, write_tables
 
 
+class ShowsUpdates(Store):
+    def write_files(self, rows, folder: str) -> None:
+        if f"/{PRICES}/" in folder and "-upsert" in folder:
+            rows.explain()
+        super().write_files(rows, folder)
+
+
 @pytest.fixture
 def few_broadcasts(spark, monkeypatch):
     monkeypatch.setattr(sizing, "BROADCAST_ROWS", 20)
@@ -63,14 +70,17 @@ def test_a_much_updated_table_is_read_without_a_shuffle(spark, tmp_path, few_bro
 
 
 def test_planting_errors_shuffles_only_the_touched_prices(spark, tmp_path, few_broadcasts, capsys):
-    class ShowsUpdates(Store):
-        def write_files(self, rows, folder: str) -> None:
-            if f"/{PRICES}/" in folder and "-upsert" in folder:
-                rows.explain()
-            super().write_files(rows, folder)
-
     entry = {"plan_idx": 0, "fund_id": 1, "price_date": day(5), "kind": "jump", "magnitude": 0.1}
     inputs = write_tables(tmp_path, error_plan=[entry], **several_funds(2, days=30))
     touched = jobs.inject_errors(spark, ShowsUpdates(spark, tmp_path / "store", inputs))
     assert touched.select("nav_id", "daily_return").collect() == [(1005, 0.1)]
     assert "LeftSemi, BuildRight" in capsys.readouterr().out
+
+
+def test_a_delivery_is_written_straight_from_one_shuffle(spark, tmp_path, few_broadcasts, capsys):
+    inputs = write_tables(tmp_path, nav_feed=[message(1, 30, 0.002)], **several_funds(1, days=30))
+    rewritten = jobs.refresh_features(spark, ShowsUpdates(spark, tmp_path / "store", inputs))
+    assert rewritten.select("price_date", "from_feed").collect() == [(day(30), True)]
+    plan = capsys.readouterr().out
+    # The prices are shuffled once, and so is the fund master.
+    assert "Window" in plan and plan.count("Exchange hashpartitioning") == 2
