@@ -84,3 +84,13 @@ def test_a_delivery_is_written_straight_from_one_shuffle(spark, tmp_path, few_br
     plan = capsys.readouterr().out
     # The prices are shuffled once, and so is the fund master.
     assert "Window" in plan and plan.count("Exchange hashpartitioning") == 2
+
+
+def test_prompts_pick_their_funds_before_any_shuffle(spark, awkward, few_broadcasts, capsys):
+    class ShowsWrites(Store):
+        def write_files(self, rows, folder: str) -> None:
+            rows.explain()
+            super().write_files(rows, folder)
+
+    assert not jobs.audit_prompts(spark, ShowsWrites.scratch(spark, awkward)).isEmpty()
+    assert "LeftSemi, BuildRight" in capsys.readouterr().out
