@@ -19,6 +19,7 @@ from pricewarden.llm.components import relabel
 from pricewarden.llm.hot_keys import salted_join
 from pricewarden.llm.linking import TOLERANCE, link_buckets, rare_token_index, with_both
 from pricewarden.llm.tables import scratch_table
+from pricewarden.sources.lookups import matching, without
 
 THRESHOLD = 0.8
 
@@ -156,11 +157,11 @@ def signature_classes(
     signed = with_signatures(docs, chains).select(F.col("doc_id").alias("id"), "signatures")
     signed = scratch_table(signed.withColumn("digest", F.md5(joined("signatures"))), "signatures")
     firsts = signed.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("count"))
-    sets = signed.join(firsts.select("id"), "id", "left_semi").dropDuplicates(["id"])
-    sets = scratch_table(sets.drop("digest"), "signature-sets")
+    sets = _once_per_id(matching(signed.drop("digest"), firsts, ["id"]))
 
     def verify(pairs: DataFrame) -> DataFrame:
-        both = with_both(pairs, sets, "signatures")
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+        both = with_both(pairs, matching(sets, ends, ["id"]), "signatures")
         return both.where(is_match("signatures_a", "signatures_b", threshold)).select(pairs.columns)
 
     size, token = F.size("signatures").alias("size"), F.explode("signatures").alias("token")
@@ -174,3 +175,12 @@ def signature_classes(
     classes = relabel(firsts.select("digest", F.col("id").alias("root")), components, "root")
     members = salted_join(signed.drop("signatures"), classes, "digest", "id", "left", firsts)
     return members.select(F.col("id").alias("doc_id"), F.col("root").alias("class_id"))
+
+
+def _once_per_id(sets: DataFrame) -> DataFrame:
+    """One row for each id; only those of a repeated id are shuffled whole."""
+    repeated = sets.groupBy("id").count().where(F.col("count") > 1)
+    if repeated.isEmpty():
+        return sets
+    once = matching(sets, repeated, ["id"]).dropDuplicates(["id"])
+    return without(sets, repeated, ["id"]).unionByName(scratch_table(once, "signature-sets"))

@@ -5,6 +5,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
+from pricewarden.llm.linking import with_both
 from pricewarden.llm.spot_signatures import (
     ANCHORS,
     Chains,
@@ -103,5 +104,19 @@ def test_classes_equal_those_of_comparing_all_pairs(spark):
     assert sorted(found, key=str) == sorted(((n, expected.get(n)) for n, _ in rows), key=str)
 
 
+def test_only_the_signatures_of_candidates_are_fetched(spark, monkeypatch):
+    fetched = []
+
+    def watched(pairs, items, column):
+        fetched.extend(row.id for row in items.select("id").collect())
+        return with_both(pairs, items, column)
+
+    monkeypatch.setattr("pricewarden.llm.spot_signatures.with_both", watched)
+    texts = [prose(0, 200) + " the very end", *(prose(seed, 200) for seed in range(20))]
+    classes = dict(signature_classes(documents(spark, list(enumerate(texts)))).collect())
+    assert classes == {n: n for n in range(21)} | {1: 0}
+    assert set(fetched) == {0, 1}
+
+
 def test_no_rows_give_no_classes(spark):
     assert signature_classes(documents(spark, [])).count() == 0
